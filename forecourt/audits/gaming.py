@@ -10,7 +10,7 @@ from forecourt.functions.amounts import litres, price_per_unit, share
 from forecourt.functions.flags import holds, is_standing
 from forecourt.operators.joins import attach, with_group_totals
 from forecourt.operators.quantiles import cumulative_histogram, is_quantile
-from forecourt.rules import STANDARD_GOALS, Goals
+from forecourt.rules import NEAR_MINIMUM_MARGIN, STANDARD_GOALS, Goals
 from forecourt.sales.days import DAY_KEYS, attendant_fuel_lines
 from forecourt.sales.lines import fuel_lines, station_lines
 from forecourt.sources.tables import Source, open_tables
@@ -18,7 +18,10 @@ from forecourt.storage.scratch import materialize
 
 
 def split_fill_suspects(
-    spark: SparkSession, source: Source, margin: Decimal = Decimal(2), goals: Goals = STANDARD_GOALS
+    spark: SparkSession,
+    source: Source,
+    margin: Decimal = NEAR_MINIMUM_MARGIN,
+    goals: Goals = STANDARD_GOALS,
 ) -> DataFrame:
     """Fills rung up as several lines at most ``margin`` over the minimum, to lift the count goal.
 

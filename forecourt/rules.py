@@ -21,6 +21,11 @@ TRACKED_PRODUCTS = {"gca": 12577, "gc": 12578, "et": 12576}
 MARKED_PRIZE = Decimal("3.00")
 MARK = "X"
 
+# Litres above the line minimum within which a fill may have been cut to size, and litres from
+# which it points to a lorry rather than a car.
+NEAR_MINIMUM_MARGIN = Decimal(2)
+LARGE_FILL_QUANTITY = Decimal(60)
+
 
 class Netting(StrEnum):
     """How a sale line with several returns is netted."""

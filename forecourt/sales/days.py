@@ -40,10 +40,14 @@ class Scorecard:
         }
 
     @property
-    def columns(self) -> list[str]:
-        return [self._count, *self._tracked, self._total]
-
-    def measures(self, counted: Column | None = None, quantity: str = "net_quantity") -> list[Column]:
+    def schema(self) -> str:
+        """The measures' names and types, as DDL."""
+        volumes = [f"{name} decimal(18,3)" for name in (*self._tracked, self._total)]
+        return ", ".join([f"{self._count} bigint", *volumes])
+
+    def measures(
+        self, counted: Column | None = None, quantity: str = "net_quantity"
+    ) -> list[Column]:
         """Qualifying lines, each tracked product's volume and the total volume.
 
         A line of another product adds 0 to a tracked volume, which is therefore null only if all

@@ -84,7 +84,7 @@ booked AS (
                AND date_trunc('month', sold_at) = month_start AS in_month
     FROM rung_up JOIN till_sessions USING (session_id) WHERE company_id IS NOT NULL
 ),
-live AS (SELECT * FROM booked WHERE standing AND business_date IS NOT NULL),
+live AS MATERIALIZED (SELECT * FROM booked WHERE standing AND business_date IS NOT NULL),
 fuel AS (SELECT * FROM live SEMI JOIN fuels USING (product_id) WHERE quantity IS NOT NULL),
 named AS (
     SELECT *, person_name AS attendant

@@ -48,6 +48,16 @@ def staging_folder(parent: SharedPath, label: str) -> Iterator[SharedPath]:
     folder.file_system.delete(folder.hadoop_path, True)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and read them from there.
 
@@ -60,7 +70,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
-def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and return the named aggregates, measured during the write."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.storage.paths import SharedPath
-from forecourt.storage.scratch import staging_folder
+from forecourt.storage.scratch import cached, staging_folder
 
 
 class PartitionedTable:
@@ -82,9 +82,21 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._rows.read()
 
+    def read_touched_by(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of just the partitions that ``changes`` fall in."""
+        if not self._rows.folder.exists():
+            return self.read()
+        touched = changes.agg(F.collect_set(self._partition)).first()[0]
+        return self.read().where(F.col(self._partition).isin(touched))
+
     def applied_batches(self) -> list[str]:
+        self.recover()
         return self._applied.names()
 
+    def has_applied(self, batch: str) -> bool:
+        self.recover()
+        return (self._applied / batch).exists()
+
     def add(self, batch: str, changes: DataFrame) -> None:
         """Add each changed row's measures to the stored row of its key, or insert it."""
         measures = [name for name in self._rows.schema.names if name not in self._keys]
@@ -107,19 +119,13 @@ class KeyedTable:
         self, batch: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``."""
-        self.recover()
-        if (self._applied / batch).exists():
+        if self.has_applied(batch):
             return
-        changes.persist()
-        try:
-            touched = changes.agg(F.collect_set(self._partition)).first()[0]
-            merged = combine(self.read().where(F.col(self._partition).isin(touched)), changes)
-            with staging_folder(self._staging, batch) as staged:
-                self._rows.conform(merged).write.parquet(staged.uri, "append")
-                (staged / "_READY").touch()
-                self._publish(batch, staged)
-        finally:
-            changes.unpersist()
+        with cached(changes), staging_folder(self._staging, batch) as staged:
+            merged = combine(self.read_touched_by(changes), changes)
+            self._rows.conform(merged).write.parquet(staged.uri, "append")
+            (staged / "_READY").touch()
+            self._publish(batch, staged)
 
     def recover(self) -> None:
         """Finish a merge that was staged in full but stopped before it was recorded."""
