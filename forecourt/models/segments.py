@@ -9,7 +9,7 @@ from forecourt.operators.joins import with_match_flag
 from forecourt.rules import LARGE_FILL_QUANTITY, STANDARD_GOALS, Goals
 from forecourt.sales.lines import live_lines
 from forecourt.sources.tables import SalesTables, Source, open_tables
-from forecourt.storage.scratch import materialize_observed
+from forecourt.storage.scratch import materialize
 
 SHARES = ("fuel_share", "qualifying_share", "large_share", "tracked_share")
 
@@ -26,23 +26,29 @@ def attendant_segments(
 
     Segments are numbered from 0 by rising fuel share, so the shop comes first.
     """
-    profiles = _profiles(open_tables(spark, source), min_lines, goals)
-    profiles, seen = materialize_observed(profiles, attendants=F.count("*"))
-    if not seen["attendants"]:
+    profiles = materialize(_profiles(open_tables(spark, source), min_lines, goals))
+    centres = _centres(profiles, segments, seed)
+    if not centres:
         return profiles.withColumn("segment", F.lit(0))
 
-    vectors = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(profiles)
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit(vectors)
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
-
     def squared_distance(centre: list[float]) -> Column:
         return sum((F.col(name) - mean) ** 2 for name, mean in zip(SHARES, centre))
 
-    distances = F.array(*map(squared_distance, centres))
+    distances = F.array(*map(squared_distance, sorted(centres)))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return profiles.withColumn("segment", nearest.cast("int"))
 
 
+def _centres(profiles: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    """The k-means centres or, if there are no more profiles than segments, the profiles."""
+    first_profiles = profiles.select(*SHARES).distinct().take(segments + 1)
+    if len(first_profiles) <= segments:
+        return [list(profile) for profile in first_profiles]
+    vectors = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(profiles)
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit(vectors)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _profiles(tables: SalesTables, min_lines: int, goals: Goals) -> DataFrame:
     fuel, quantity = F.col("fuel"), F.col("quantity")
     kinds = (

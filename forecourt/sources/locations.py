@@ -4,13 +4,26 @@ import re
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.storage.paths import SharedPath
 
+# CSV files have a header and quote as in RFC 4180, so a name may hold quotes and line breaks.
+FORMAT_OPTIONS = {
+    "csv": {
+        "header": True,
+        "enforceSchema": False,
+        "multiLine": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+}
+
 _GLOB_CHARACTERS = re.compile(r"([\\{}\[\]*?])")
 
 
@@ -41,25 +54,25 @@ class Folder:
     file_format: str = "parquet"
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.load(self._pattern(table), self.file_format, SCHEMAS[table])
+        return self._load(self.spark.read.schema(SCHEMAS[table]), table)
 
     def stream(self, table: str, **options: str) -> DataFrame:
         # The file source takes a folder or a glob, so a lone file is named as a one-choice glob.
         name = f"{{{table}}}" if self._path(table).is_file() else table
-        reader = self.spark.readStream
-        return reader.load(self._pattern(name), self.file_format, SCHEMAS[table], **options)
+        return self._load(self.spark.readStream.schema(SCHEMAS[table]).options(**options), name)
 
     def stored_schema(self, table: str) -> StructType | None:
         if not self._path(table).exists():
             return None
-        return self.spark.read.load(self._pattern(table), self.file_format).schema
+        return self._load(self.spark.read, table).schema
 
     def _path(self, table: str) -> SharedPath:
         return SharedPath(self.spark, self.path) / f"{table}.{self.file_format}"
 
-    def _pattern(self, name: str) -> str:
+    def _load(self, reader: DataFrameReader | DataStreamReader, name: str) -> DataFrame:
         folder = _GLOB_CHARACTERS.sub(r"\\\1", self.path)
-        return f"{folder}/{name}.{self.file_format}"
+        options = FORMAT_OPTIONS.get(self.file_format, {})
+        return reader.load(f"{folder}/{name}.{self.file_format}", self.file_format, **options)
 
 
 @dataclass(frozen=True)
@@ -70,13 +83,20 @@ class Database:
     name: str
 
     def read(self, table: str) -> DataFrame:
-        return conform(self.spark.table(f"{self.name}.{table}"), table)
+        return conform(self._renamed(self.spark.table(self._stored_name(table)), table), table)
 
     def stream(self, table: str, **options: str) -> DataFrame:
-        reader = self.spark.readStream.options(**options)
-        return conform(reader.table(f"{self.name}.{table}"), table)
+        stored = self.spark.readStream.options(**options).table(self._stored_name(table))
+        return conform(self._renamed(stored, table), table)
 
     def stored_schema(self, table: str) -> StructType | None:
-        if not self.spark.catalog.tableExists(f"{self.name}.{table}"):
+        if not self.spark.catalog.tableExists(self._stored_name(table)):
             return None
-        return self.spark.table(f"{self.name}.{table}").schema
+        return self._renamed(self.spark.table(self._stored_name(table)), table).schema
+
+    def _stored_name(self, table: str) -> str:
+        return f"{self.name}.{table}"
+
+    def _renamed(self, stored: DataFrame, table: str) -> DataFrame:
+        """The stored rows under the declared column names."""
+        return stored

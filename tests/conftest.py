@@ -1,9 +1,19 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
-from forecourt.session import build_session
+from forecourt.session import build_session, session_settings
+from forecourt.sources.schemas import SCHEMAS
+from forecourt.sources.tables import SalesTables, open_tables
+from tests.chains import messy_chain, write_table
+
+# Each example runs Spark jobs, so there are few of them and they have no deadline.
+hypothesis.settings.register_profile(
+    "spark", max_examples=6, deadline=None, database=None, derandomize=True
+)
+hypothesis.settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -23,3 +33,29 @@ def spark():
 def samples() -> Path:
     """The folder that holds the sample chains sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(spark, samples) -> SalesTables:
+    """A sample chain of ten stations. Tests share it, so its category tree is walked only once."""
+    return open_tables(spark, samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def messy(spark, tmp_path_factory) -> SalesTables:
+    return open_tables(spark, messy_chain().write(tmp_path_factory.mktemp("messy")))
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> SalesTables:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in SCHEMAS:
+        write_table(folder, table, [])
+    return open_tables(spark, folder)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keeps small shuffles apart, so that groups span partitions as they do on large data."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -1,11 +1,17 @@
-"""Helpers for comparing jobs with plain SQL and for running them under other settings."""
+"""Helpers for building rows, comparing results, reading plans and stopping jobs halfway."""
 
+from collections.abc import Iterable
+from contextlib import AbstractContextManager
+from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from forecourt.sources.schemas import SCHEMAS
 
@@ -16,6 +22,46 @@ LIKE_A_CLUSTER = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def stopping(owner: type, method: str, after_it: bool) -> AbstractContextManager:
+    """Make a method raise :class:`Stopped`, instead of or just after doing its work."""
+    original = getattr(owner, method)
+
+    def stop(*arguments):
+        if after_it:
+            original(*arguments)
+        raise Stopped
+
+    return patch.object(owner, method, stop)
+
+
+def decimals(text: str) -> tuple[Decimal, ...]:
+    return tuple(map(Decimal, text.split()))
+
+
+def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files below a folder. Every write gives its files new names."""
+    files = set(folder.rglob("*.parquet"))
+    assert files
+    return files
+
+
+def one_edit_apart(a: str, b: str) -> bool:
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    shorter, longer = sorted((a, b), key=len)
+    return any(longer[:at] + longer[at + 1 :] == shorter for at in range(len(longer)))
+
+
 def run_sql(folder: Path, statement: str) -> pa.Table:
     """Run a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:
