@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.amounts import litres, share, sum_or_zero
+from forecourt.functions.amounts import litres, share, sum_litres
 from forecourt.operators.joins import with_group_totals
 from forecourt.rules import TRACKED_PRODUCTS
 from forecourt.sales.days import attendant_fuel_lines
@@ -19,7 +19,7 @@ def rolling_attendant_volume(spark: SparkSession, source: Source) -> DataFrame:
     days = (
         attendant_fuel_lines(open_tables(spark, source))
         .groupBy("attendant_id", "business_date")
-        .agg(litres(F.sum("quantity")).alias("volume"))
+        .agg(sum_litres("quantity").alias("volume"))
         .withColumn("day_number", F.unix_date("business_date"))
     )
     career = Window.partitionBy("attendant_id").orderBy("day_number")
@@ -45,7 +45,7 @@ def tracked_fuel_mix(spark: SparkSession, source: Source) -> DataFrame:
     )
 
     def volume(product_id: int) -> Column:
-        return litres(sum_or_zero(F.when(F.col("product_id") == product_id, F.col("quantity"))))
+        return sum_litres(F.when(F.col("product_id") == product_id, F.col("quantity")))
 
     mix = lines.groupBy("company_id", "attendant_id", "month_start").agg(
         *[volume(product).alias(f"volume_{label}") for label, product in TRACKED_PRODUCTS.items()]

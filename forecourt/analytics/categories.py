@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.amounts import money, sum_or_zero
+from forecourt.functions.amounts import cents, from_cents, sum_or_zero
 from forecourt.functions.flags import first_verdict
 from forecourt.operators.hierarchy import lineages, subtree
 from forecourt.sales.lines import live_lines
@@ -58,13 +58,12 @@ def category_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     together, so counting each receipt once per ancestor needs no shuffle of the climbed rows.
     """
     tables = open_tables(spark, source)
-    by_receipt = (
-        live_lines(tables)
-        .join(tables.products, "product_id")
-        .groupBy("sale_id", "company_id", "category_id")
-        .agg(F.count("*").alias("lines"), money(F.sum("gross")).alias("gross"))
-        .repartition("sale_id")
+    by_category = (
+        tables.receipt_lines.join(tables.products, "product_id")
+        .groupBy("sale_id", "category_id", "line_cancelled")
+        .agg(F.count("*").alias("lines"), F.sum(cents("gross")).alias("cents"))
     )
+    by_receipt = live_lines(tables, by_category).repartition("sale_id")
     is_own = F.col("category_id") == F.col("ancestor_id")
     return (
         by_receipt.join(lineages(tables.categories), "category_id")
@@ -73,13 +72,13 @@ def category_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.sum(F.when(is_own, F.col("lines")).otherwise(0)).alias("own_lines"),
             F.sum("lines").alias("lines"),
-            money(F.sum("gross")).alias("gross"),
+            F.sum("cents").alias("cents"),
         )
         .groupBy("company_id", F.col("ancestor_id").alias("category_id"))
         .agg(
             F.sum("own_lines").alias("own_lines"),
             F.sum("lines").alias("subtree_lines"),
             F.count("*").alias("subtree_receipts"),
-            money(sum_or_zero("gross")).alias("subtree_gross"),
+            from_cents(sum_or_zero("cents")).alias("subtree_gross"),
         )
     )

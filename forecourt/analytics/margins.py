@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.amounts import money, prorate, revenue, share, sum_or_zero
+from forecourt.functions.amounts import money, prorate, share, sum_money
 from forecourt.operators.ordering import running_max, scan_groups
 from forecourt.sales.lines import live_lines
-from forecourt.sales.pricing import unless_returned
+from forecourt.sales.pricing import with_adjustments, with_cost, zero_if_returned
 from forecourt.sales.returns import with_returned_flag
 from forecourt.sources.schemas import ADJUSTMENTS
 from forecourt.sources.tables import Source, open_tables
@@ -18,19 +18,16 @@ def product_margins(spark: SparkSession, source: Source) -> DataFrame:
     Lines with a return are left out, as they have no cost.
     """
     tables = open_tables(spark, source)
-    # Twelve amounts become one before the lines go through the joins' shuffles.
-    lines = tables.receipt_lines.withColumn("paid", money(revenue()))
-    costed = F.col("paid").isNotNull() & F.col("stock_value").isNotNull()
+    lines = with_returned_flag(with_adjustments(tables.receipt_lines), tables).where("NOT returned")
+    costed = F.col("revenue").isNotNull() & F.col("cost").isNotNull()
     return (
-        live_lines(tables.replace(receipt_lines=lines))
-        .join(tables.return_links.select("line_id").distinct(), "line_id", "left_anti")
-        .join(tables.stock_movements, "stock_movement_id", "left")
+        live_lines(tables, with_cost(lines, tables))
         .groupBy("company_id", "product_id", "month_start")
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(costed).alias("costed_lines"),
-            money(sum_or_zero(F.when(costed, F.col("paid")))).alias("revenue"),
-            money(sum_or_zero(F.when(costed, F.col("stock_value")))).alias("cost"),
+            sum_money(F.when(costed, F.col("revenue"))).alias("revenue"),
+            sum_money(F.when(costed, F.col("cost"))).alias("cost"),
         )
         .withColumn("margin", money(F.col("revenue") - F.col("cost")))
         .withColumn("margin_rate", share("margin", "revenue"))
@@ -43,19 +40,18 @@ def adjustment_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     The kinds are added up side by side and become rows only afterwards.
     """
     tables = open_tables(spark, source)
-    lines = with_returned_flag(live_lines(tables), tables)
-    lines = lines.withColumns({name: unless_returned(F.col(name)) for name in ADJUSTMENTS})
+    lines = zero_if_returned(with_returned_flag(tables.receipt_lines, tables), *ADJUSTMENTS)
     components = [
         F.struct(
             F.lit(name).alias("component"),
-            money(sum_or_zero(name)).alias("amount"),
+            sum_money(F.nullifzero(name)).alias("amount"),
             F.count_if(F.col(name) != 0).alias("adjusted_lines"),
             F.count_if(F.isnull(name)).alias("null_lines"),
         )
         for name in ADJUSTMENTS
     ]
     keys = ["company_id", "month_start"]
-    totals = lines.groupBy(keys).agg(F.array(*components).alias("components"))
+    totals = live_lines(tables, lines).groupBy(keys).agg(F.array(*components).alias("components"))
     return totals.select(*keys, F.inline("components"))
 
 
@@ -68,16 +64,15 @@ def carried_forward_costs(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     keys = ["company_id", "product_id"]
     lines = (
-        live_lines(tables)
+        live_lines(tables, with_cost(tables.receipt_lines, tables))
         .dropna(subset=["product_id", "sold_at"])
         .where(F.col("quantity") > 0)
-        .join(tables.stock_movements, "stock_movement_id", "left")
-        .select(*keys, "sold_at", "line_id", "quantity", "stock_value")
-        .withColumn("uncosted", F.isnull("stock_value"))
+        .select(*keys, "sold_at", "line_id", "quantity", "cost")
+        .withColumn("uncosted", F.isnull("cost"))
     )
-    offer = F.when(~F.col("uncosted"), F.struct("sold_at", "line_id", "quantity", "stock_value"))
+    offer = F.when(~F.col("uncosted"), F.struct("sold_at", "line_id", "quantity", "cost"))
     scanned = scan_groups(lines, keys, ["sold_at", "uncosted", "line_id"], donor=running_max(offer))
-    estimate = prorate(F.col("donor.stock_value"), F.col("quantity"), F.col("donor.quantity"))
+    estimate = prorate(F.col("donor.cost"), F.col("quantity"), F.col("donor.quantity"))
     return scanned.where("uncosted").select(
         "line_id",
         *keys,

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.amounts import litres, money, price_per_unit, share
+from forecourt.functions.amounts import price_per_unit, share, sum_litres, sum_money
 from forecourt.functions.flags import first_verdict
 from forecourt.operators.ordering import group_sum, running_count, running_sum, scan_groups
 from forecourt.sales.lines import fuel_lines, live_lines
@@ -49,7 +49,7 @@ def monthly_volume_growth(spark: SparkSession, source: Source) -> DataFrame:
     volumes = (
         fuel_lines(open_tables(spark, source))
         .groupBy(*_STATION_PRODUCT, "month_start")
-        .agg(litres(F.sum("quantity")).alias("volume"))
+        .agg(sum_litres("quantity").alias("volume"))
     )
     months = Window.partitionBy(*_STATION_PRODUCT).orderBy("month_start")
     follows_on = F.lag("month_start").over(months) == F.add_months("month_start", -1)
@@ -73,7 +73,7 @@ def product_abc_classes(
         live_lines(open_tables(spark, source))
         .dropna(subset="product_id")
         .groupBy(*_STATION_PRODUCT)
-        .agg(money(F.sum("gross")).alias("revenue"))
+        .agg(sum_money("gross").alias("revenue"))
         .where("revenue > 0")
     )
     ranked = scan_groups(

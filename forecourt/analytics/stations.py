@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.amounts import litres, money, revenue, share
+from forecourt.functions.amounts import share, sum_litres, sum_money
 from forecourt.functions.flags import holds
 from forecourt.operators.components import connected_components
 from forecourt.operators.joins import with_group_totals
 from forecourt.rules import STANDARD_GOALS, STANDING_FLAG, Goals
 from forecourt.sales.lines import fuel_lines, live_lines, standing_lines
+from forecourt.sales.pricing import with_adjustments
 from forecourt.sources.tables import Source, open_tables
 
 
@@ -29,7 +30,7 @@ def hourly_demand_profile(
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(F.col("quantity") >= goals.min_line_quantity).alias("qualifying_lines"),
-            litres(F.sum("quantity")).alias("volume"),
+            sum_litres("quantity").alias("volume"),
             F.count_distinct("attendant_id", "sale_date").alias("attendant_hours"),
         )
         .withColumn("volume_per_attendant_hour", share("volume", "attendant_hours"))
@@ -45,16 +46,14 @@ def session_closing_totals(spark: SparkSession, source: Source) -> DataFrame:
         F.min("issued_at").alias("first_issued_at"),
         F.max("issued_at").alias("last_issued_at"),
     )
-    # Twelve amounts become one before the lines go through the join's shuffle.
-    priced = tables.receipt_lines.withColumn("paid", money(revenue()))
     lines = (
-        standing_lines(tables.replace(receipt_lines=priced))
+        standing_lines(tables, with_adjustments(tables.receipt_lines))
         .groupBy("session_id")
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("attendant_id").alias("attendants"),
-            money(F.sum("paid")).alias("takings"),
-            F.count_if(F.isnull("paid")).alias("unpriced_lines"),
+            sum_money("revenue").alias("takings"),
+            F.count_if(F.isnull("revenue")).alias("unpriced_lines"),
         )
     )
     return (
@@ -79,7 +78,7 @@ def company_sales_calendar(spark: SparkSession, source: Source) -> DataFrame:
     sales = (
         fuel_lines(tables)
         .groupBy(keys)
-        .agg(F.count("*").alias("line_count"), litres(F.sum("quantity")).alias("volume"))
+        .agg(F.count("*").alias("line_count"), sum_litres("quantity").alias("volume"))
     )
     selling_date = F.when(F.col("line_count") > 0, F.col("business_date"))
     last_sale = F.max(selling_date).over(Window.partitionBy("company_id").orderBy("business_date"))

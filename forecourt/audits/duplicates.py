@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.amounts import money, sum_or_zero
+from forecourt.functions.amounts import sum_money
 from forecourt.functions.names import fold_name
 from forecourt.operators.joins import attach, tiled_join, with_group_totals
 from forecourt.operators.similarity import one_edit_pairs
@@ -33,7 +33,7 @@ def double_posted_receipts(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.array(*map(F.sum, hashes)).alias("fingerprint"),
             F.count("*").alias("line_count"),
-            money(sum_or_zero("gross")).alias("gross"),
+            sum_money("gross").alias("gross"),
         )
     )
     alike = [*moment, "fingerprint", "line_count", "gross"]

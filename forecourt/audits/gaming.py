@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.amounts import litres, price_per_unit, share
+from forecourt.functions.amounts import price_per_unit, share, sum_litres
 from forecourt.functions.flags import holds, is_standing
 from forecourt.operators.joins import attach, with_group_totals
 from forecourt.operators.quantiles import cumulative_histogram, is_quantile
@@ -32,7 +32,7 @@ def split_fill_suspects(
         attendant_fuel_lines(open_tables(spark, source))
         .where(F.col("quantity").between(minimum, minimum + margin))
         .groupBy("sale_id", "product_id", "attendant_id", "company_id", "business_date")
-        .agg(F.count("*").alias("line_count"), litres(F.sum("quantity")).alias("volume"))
+        .agg(F.count("*").alias("line_count"), sum_litres("quantity").alias("volume"))
         .where("line_count > 1")
     )
     return with_group_totals(fills, DAY_KEYS, day_extra_lines=F.sum(F.col("line_count") - 1))

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.amounts import litres, sum_or_zero
+from forecourt.functions.amounts import sum_litres
 from forecourt.functions.clock import month_of
 from forecourt.rules import STANDARD_GOALS, Goals, Netting
-from forecourt.sales.days import DAY_KEYS, Scorecard, attendant_days, netted_month_lines, per_goal
-from forecourt.sales.lines import in_business_month, measured_fuel_lines, registered_only
+from forecourt.sales.days import DAY_KEYS, Scorecard, attendant_days, netted_prize_lines, per_goal
+from forecourt.sales.lines import in_business_month, live_lines, month_lines, registered_only
 from forecourt.sales.returns import with_net_amounts
 from forecourt.sources.tables import Source, open_tables
 
@@ -45,8 +45,9 @@ def netting_award_changes(
     """Days and goals whose outcome changes if each sale and each return is counted just once."""
     tables = open_tables(spark, source)
     per_link, once = Scorecard(goals), Scorecard(goals, "once_")
+    lines = with_net_amounts(netted_prize_lines(tables), tables, Netting.ONCE, prefix="once")
     changes = (
-        with_net_amounts(netted_month_lines(tables), tables, Netting.ONCE, prefix="once")
+        month_lines(tables, lines)
         .groupBy(*DAY_KEYS)
         .agg(*per_link.measures(), *once.measures(quantity="once_quantity"))
         .select(*DAY_KEYS, per_goal(met_per_link=per_link.met(), met_once=once.met()))
@@ -60,11 +61,14 @@ def period_cutoff_losses(
 ) -> DataFrame:
     """Days with lines that no monthly report counts, as their dates fall in different months."""
     tables = open_tables(spark, source)
-    lines = measured_fuel_lines(tables).dropna(subset=["issued_at", "sold_at"])
-    lines = with_net_amounts(lines.withColumn("kept", in_business_month()), tables)
+    lines = (
+        live_lines(tables, netted_prize_lines(tables))
+        .dropna(subset=["issued_at", "sold_at"])
+        .withColumn("kept", in_business_month())
+    )
 
     def volume(condition: Column) -> Column:
-        return litres(sum_or_zero(F.when(condition, F.col("net_quantity"))))
+        return sum_litres(F.when(condition, F.col("net_quantity")))
 
     days = lines.groupBy(*DAY_KEYS).agg(
         F.count_if(~F.col("kept")).alias("lost_lines"),

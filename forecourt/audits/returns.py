@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.amounts import money, share, sum_or_zero
+from forecourt.functions.amounts import share, sum_money
 from forecourt.functions.clock import duration
 from forecourt.functions.flags import holds
 from forecourt.operators.joins import attach
 from forecourt.sales.lines import live_lines
+from forecourt.sales.returns import linked_returns
 from forecourt.sources.tables import Source, open_tables
 from forecourt.storage.scratch import materialize
 
@@ -21,12 +22,7 @@ def return_link_audit(spark: SparkSession, source: Source) -> DataFrame:
     sale of which more came back than was sold, or lead to a return dated before the sale.
     """
     tables = open_tables(spark, source)
-    returns = tables.return_lines.withColumn("has_return", F.lit(True))
-    links = materialize(
-        tables.return_links.groupBy("line_id", "return_line_id")
-        .agg(F.count("*").alias("copies"))
-        .join(returns.drop("returned_amount"), "return_line_id", "left")
-    )
+    links = materialize(linked_returns(tables).drop("returned_amount"))
     targets = links.groupBy("return_line_id").agg(F.count("line_id").alias("sales"))
     sources = (
         links.groupBy("line_id")
@@ -51,15 +47,14 @@ def return_rates(
 ) -> DataFrame:
     """How many of each product's lines came back, how soon and for how much, by month of sale."""
     tables = open_tables(spark, source)
-    returns = tables.return_links.distinct().join(tables.return_lines, "return_line_id")
+    returns = linked_returns(tables).where("has_return")
     keys = ["product_id", "month_start"]
     # Lines without a return share a null key, so they are added up before the shuffle.
     returned_line = F.when(F.isnotnull("return_line_id"), F.col("line_id")).alias("returned_line")
     wait = F.when(F.col("returned_at") >= F.col("sold_at"), F.col("returned_at") - F.col("sold_at"))
     line_count = F.sum(F.when(F.isnull("returned_line"), F.col("rows")).otherwise(1))
     return (
-        live_lines(tables)
-        .join(returns, "line_id", "left")
+        live_lines(tables, tables.receipt_lines.join(returns, "line_id", "left"))
         .groupBy(*keys, returned_line)
         .agg(
             F.count("*").alias("rows"),
@@ -75,6 +70,6 @@ def return_rates(
                 F.count_if(F.col("wait") <= duration(days=days)).alias(f"within_{days}d")
                 for days in within_days
             ],
-            money(sum_or_zero("amount")).alias("returned_amount"),
+            sum_money("amount").alias("returned_amount"),
         )
     )

@@ -1,13 +1,10 @@
 """Exact decimal arithmetic on money and quantities."""
 
-from functools import reduce
-from operator import add
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.sources.schemas import DISCOUNTS, SURCHARGES
-
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -23,29 +20,46 @@ def litres(value: Column | str) -> Column:
     return _column(value).cast("decimal(18,3)")
 
 
-def sum_or_zero(value: Column | str) -> Column:
-    """The sum of the non-null values, 0 without any."""
-    return F.coalesce(F.sum(value), F.lit(0))
+def cents(value: Column | str) -> Column:
+    """An amount as a whole number of hundredths."""
+    return (_column(value) * 100).cast("bigint")
 
 
-def share(part: Column | str, whole: Column | str) -> Column:
-    """``part / whole`` as a double; null if ``whole`` is 0."""
-    return F.try_divide(_column(part).cast("double"), _column(whole).cast("double"))
+def from_cents(value: Column) -> Column:
+    return money(value * Decimal("0.01"))
+
+
+def millilitres(value: Column | str) -> Column:
+    """A quantity as a whole number of thousandths."""
+    return (_column(value) * 1000).cast("bigint")
 
 
-def discount() -> Column:
-    """A sale line's six discounts together; null if any of them is."""
-    return reduce(add, map(F.col, DISCOUNTS))
+def from_millilitres(value: Column) -> Column:
+    return litres(value * Decimal("0.001"))
 
 
-def surcharge() -> Column:
-    """A sale line's five surcharges together; null if any of them is."""
-    return reduce(add, map(F.col, SURCHARGES))
+def sum_litres(value: Column | str) -> Column:
+    """The exact sum of the non-null quantities, 0 without any.
+
+    A sum of decimals outgrows 64 bits in its type, which makes it about twice as slow to add up
+    and to shuffle as this sum of whole thousandths.
+    """
+    return from_millilitres(sum_or_zero(millilitres(value)))
 
 
-def revenue() -> Column:
-    """What the customer paid for a sale line: gross less discounts plus surcharges."""
-    return F.col("gross") - discount() + surcharge()
+def sum_money(value: Column | str) -> Column:
+    """The exact sum of the non-null amounts, 0 without any, added up as whole cents."""
+    return from_cents(sum_or_zero(cents(value)))
+
+
+def sum_or_zero(value: Column | str) -> Column:
+    """The sum of the non-null values, 0 without any."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
+def share(part: Column | str, whole: Column | str) -> Column:
+    """``part / whole`` as a double; null if ``whole`` is 0."""
+    return F.try_divide(_column(part).cast("double"), _column(whole).cast("double"))
 
 
 def price_per_unit(amount: Column | str, places: int) -> Column:

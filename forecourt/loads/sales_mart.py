@@ -27,5 +27,6 @@ def sales_mart_publish(
     """
     tables = open_tables(spark, source)
     ids = ("line_id", "month_start", "company_id", "business_date", "product_id", "attendant_id")
-    rows = priced_lines(live_lines(tables), tables, netting).select(*ids, *PRICED_COLUMNS)
+    lines = live_lines(tables, priced_lines(tables.receipt_lines, tables, netting))
+    rows = lines.select(*ids, *PRICED_COLUMNS)
     return publish_months(rows, output_folder(spark, output) / "sales_mart", months)

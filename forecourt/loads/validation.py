@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.amounts import litres, money, revenue
+from forecourt.functions.amounts import litres, money
 from forecourt.functions.flags import first_verdict, holds
 from forecourt.operators.joins import with_match_flag
 from forecourt.rules import CANCELLED_FLAG, STANDING_FLAG
+from forecourt.sales.pricing import with_adjustments
 from forecourt.sources.tables import SalesTables, Source, open_tables
 from forecourt.storage.scratch import Output, output_folder
 from forecourt.storage.tables import PartitionedTable
@@ -43,5 +44,5 @@ def judge_lines(tables: SalesTables) -> DataFrame:
         negative_total=F.col("revenue") < 0,
         otherwise=ACCEPTED,
     )
-    priced = lines.withColumn("revenue", revenue())
+    priced = with_adjustments(lines)
     return priced.select(*tables.receipt_lines.columns, verdict.alias("verdict"))

@@ -74,7 +74,8 @@ def _signal_counts(tables: SalesTables, goals: Goals) -> DataFrame:
         counts.append(F.count_if(could_show).alias(f"{signal}_chances"))
         counts.append(F.count_if(could_show & shows).alias(f"{signal}_lines"))
     return (
-        with_returned_flag(station_lines(tables).dropna(subset=list(DAY_KEYS)), tables)
+        station_lines(tables, with_returned_flag(tables.receipt_lines, tables))
+        .dropna(subset=list(DAY_KEYS))
         .transform(with_match_flag, tables.fuel_products, "product_id", "fuel")
         .groupBy(*DAY_KEYS)
         .agg(F.count("*").alias("line_count"), *counts)

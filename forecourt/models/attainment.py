@@ -40,6 +40,7 @@ def goal_attainment_scores(
         )
     )
     weekdays = days.where(is_past).groupBy("weekday").agg(F.avg("level").alias("weekday_level"))
+    # Seven rows at most.
     days = days.join(F.broadcast(weekdays), "weekday", "left").fillna(0, ["weekday_level"])
     days = materialize(_with_history(days.withColumn("excess", F.expr("level - weekday_level"))))
     probability = fit_probability(days.where(is_past), _FEATURES, "met", step=0.05)
@@ -68,4 +69,5 @@ def _with_history(days: DataFrame) -> DataFrame:
         "own_form": earlier_mean("excess", *seller, last=_FORM_DAYS),
         "own_hit_rate": earlier_mean(F.col("met").cast("int"), *seller),
     }
-    return attach(days.withColumns(own), stations, station_date).select(*DAY_KEYS, "met", *_FEATURES)
+    described = attach(days.withColumns(own), stations, station_date)
+    return described.select(*DAY_KEYS, "met", *_FEATURES)

@@ -4,11 +4,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.amounts import sum_litres
 from forecourt.functions.clock import month_of
 from forecourt.operators.joins import attach, with_group_totals
 from forecourt.plans.periods import listed_products, plan_days
 from forecourt.rules import Netting
-from forecourt.sales.days import DAY_KEYS, attendant_fuel_lines
+from forecourt.sales.days import DAY_KEYS
+from forecourt.sales.lines import live_lines, raw_fuel_lines
 from forecourt.sales.returns import with_net_amounts
 from forecourt.sources.tables import SalesTables, Source, open_tables
 
@@ -80,9 +82,10 @@ def _station_months(tables: SalesTables) -> DataFrame:
         .agg(*[(F.sum if name == "prize" else F.min)(name).alias(name) for name in LEVERS])
     )
     return (
-        with_net_amounts(attendant_fuel_lines(tables), tables, Netting.ONCE)
+        live_lines(tables, with_net_amounts(raw_fuel_lines(tables), tables, Netting.ONCE))
+        .dropna(subset="attendant_id")
         .groupBy(*DAY_KEYS)
-        .agg(F.sum("net_quantity").alias("volume"))
+        .agg(sum_litres("net_quantity").alias("volume"))
         .where("volume > 0")
         .transform(attach, terms, ["company_id", "business_date"], "inner")
         .groupBy("company_id", month_of("business_date").alias("month_start"))
@@ -113,18 +116,21 @@ def _regress(changes: DataFrame, levers: list[str], totals: Row) -> dict[str, tu
     varying = [i for i in range(len(levers)) if products[i, i] > _NEGLIGIBLE_VARIATION]
     gram = products[np.ix_(varying, varying)]
     spare = min(totals.comparisons - totals.months, totals.stations) - len(varying)
-    if not varying or spare < 1 or np.linalg.matrix_rank(gram, _NEGLIGIBLE_VARIATION) < len(varying):
+    rank = np.linalg.matrix_rank(gram, _NEGLIGIBLE_VARIATION) if varying else 0
+    if spare < 1 or rank < max(len(varying), 1):
         return {}
 
     names = [levers[i] for i in varying]
     inverse = np.linalg.inv(gram)
-    slopes = inverse @ products[varying, -1]
-    residual = F.col("volume") - sum(F.col(name) * slope for name, slope in zip(names, slopes.tolist()))
-    scores = changes.groupBy("company_id").agg(*[F.sum(F.col(n) * residual).alias(n) for n in names])
+    slopes = (inverse @ products[varying, -1]).tolist()
+    residual = F.col("volume") - sum(F.col(name) * slope for name, slope in zip(names, slopes))
+    scores = changes.groupBy("company_id").agg(
+        *[F.sum(F.col(name) * residual).alias(name) for name in names]
+    )
     spread = np.array(scores.agg(_cross_products(names)).first()[0])
     covariance = inverse @ spread @ inverse * totals.stations / spare
     errors = np.sqrt(np.diag(covariance).clip(min=0))
-    return dict(zip(names, zip(slopes.tolist(), errors.tolist())))
+    return dict(zip(names, zip(slopes, errors.tolist())))
 
 
 def _cross_products(names: list[str]) -> Column:

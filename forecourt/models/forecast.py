@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.amounts import litres, share, sum_or_zero
+from forecourt.functions.amounts import share, sum_litres, sum_or_zero
 from forecourt.sales.lines import fuel_lines
 from forecourt.sources.tables import Source, open_tables
 from forecourt.storage.scratch import materialize_observed
@@ -37,7 +37,7 @@ def volume_forecast(
     sold = F.greatest("volume", F.lit(0))
     by_weekday = [sum_or_zero(F.when(known & (weekday == n), sold)) for n in range(_WEEK)]
     volumes, seen = materialize_observed(
-        daily.agg(litres(F.sum("quantity")).alias("volume")),
+        daily.agg(sum_litres("quantity").alias("volume")),
         **{f"weekday_{n}": total.cast("double") for n, total in enumerate(by_weekday)},
     )
     chain_pattern = F.lit([seen[f"weekday_{n}"] for n in range(_WEEK)])[weekday]
@@ -53,7 +53,8 @@ def volume_forecast(
     )
 
     # The windows hold one row per date of the history and the horizon.
-    station, same_weekday = Window.partitionBy("company_id"), Window.partitionBy("company_id", weekday)
+    station = Window.partitionBy("company_id")
+    same_weekday = Window.partitionBy("company_id", weekday)
     level = F.when(known & (day >= F.col("opened")), share(sold, chain_pattern))
     own_weeks = F.count(level).over(same_weekday)
     own_level = F.coalesce(F.percentile(level, 0.5).over(same_weekday), F.lit(0))

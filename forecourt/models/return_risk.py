@@ -56,7 +56,7 @@ def return_risk_scores(
 def _described_lines(tables: SalesTables, score_from: date, goals: Goals) -> DataFrame:
     """Live lines with their ids, traits and outcome. Past lines are dealt into folds."""
     products = with_match_flag(tables.products, tables.fuel_products, "product_id", "fuel")
-    lines = with_returned_flag(live_lines(tables), tables).join(products, "product_id", "left")
+    lines = live_lines(tables, with_returned_flag(tables.receipt_lines, tables))
     fuel, quantity, minimum = F.col("fuel"), F.col("quantity"), goals.min_line_quantity
     traits = (
         fuel,
@@ -65,7 +65,7 @@ def _described_lines(tables: SalesTables, score_from: date, goals: Goals) -> Dat
         F.col("discount_direct") > 0,
     )
     is_past = F.col("business_date") < score_from
-    return lines.select(
+    return lines.join(products, "product_id", "left").select(
         "line_id",
         "returned",
         is_past.alias("is_past"),

@@ -39,7 +39,7 @@ def two_way_effects(observations: DataFrame, penalty: float, tolerance: float) -
     previous = None
     for _ in range(_MAX_STEPS):
         state, sums = materialize_observed(
-            _with_probe_image(state.withColumn("probe", F.expr("residual / diagonal")), cells, penalty),
+            _with_probe(state, cells, penalty),
             error=F.expr("coalesce(max(abs(residual) / row_sum), 0)"),
             energy=F.expr("sum(probe * residual)"),
             curvature=F.expr("sum(probe * probe_image)"),
@@ -68,8 +68,9 @@ def _cells(observations: DataFrame, penalty: float) -> DataFrame:
     return materialize(attach(cells, settings, ["setting"]))
 
 
-def _with_probe_image(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
-    """Add ``probe_image``, the product of ``S`` and the vector in ``probe``."""
+def _with_probe(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
+    """Add ``probe``, the residual over the diagonal, and ``probe_image``, ``S`` times that."""
+    state = state.withColumn("probe", F.expr("residual / diagonal"))
     settings = (
         cells.join(state.select("subject", "probe"), "subject")
         .groupBy("setting")

@@ -27,7 +27,7 @@ def lineages(categories: DataFrame) -> DataFrame:
 def subtree(categories: DataFrame, root_id: int) -> DataFrame:
     """The root at ``depth`` 1 and each descendant once; no rows if the root does not exist."""
     depth = F.array_position("lineage", F.lit(root_id).cast("bigint")).cast("int")
-    return lineages(categories).select("category_id", "parent_id", depth.alias("depth")).where("depth > 0")
+    return lineages(categories).withColumn("depth", depth).where("depth > 0").drop("lineage")
 
 
 def _chain_walks(walks: DataFrame) -> DataFrame:

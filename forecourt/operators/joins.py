@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 from forecourt.storage.scratch import materialize
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark puts the size of the rows within the session's limit for broadcasts."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(size)) <= limit
+
+
 def with_match_flag(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether ``table``, which has each ``key`` at most once, has the row's."""
     matched = rows.join(table.select(key, F.lit(True).alias(flag)), key, "left")

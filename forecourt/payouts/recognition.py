@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.amounts import litres
+from forecourt.functions.amounts import litres, sum_litres
 from forecourt.operators.joins import attach
 from forecourt.operators.ordering import group_sum, running_count, running_sum, scan_groups
 from forecourt.rules import STANDARD_GOALS, Goals
@@ -21,8 +21,8 @@ def attendant_leaderboard(spark: SparkSession, source: Source, places: int = 3)
     """
     tables = open_tables(spark, source)
     keys = ["company_id", "month_start", "attendant_id"]
-    volume = litres(F.sum("net_quantity")).alias("volume")
-    volumes = netted_month_lines(tables).groupBy(keys).agg(volume).dropna(subset="volume")
+    lines = netted_month_lines(tables).dropna(subset="net_quantity")
+    volumes = lines.groupBy(keys).agg(sum_litres("net_quantity").alias("volume"))
     entries = scan_groups(
         registered_only(volumes, tables),
         ["month_start"],

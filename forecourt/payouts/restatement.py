@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from forecourt.functions.amounts import litres, money
 from forecourt.functions.clock import month_of
 from forecourt.functions.flags import holds
-from forecourt.rules import STANDARD_GOALS, Goals
-from forecourt.sales.days import DAY_KEYS, Scorecard, netted_month_lines
-from forecourt.sales.lines import registered_only
+from forecourt.rules import STANDARD_GOALS, Goals, Netting
+from forecourt.sales.days import DAY_KEYS, Scorecard, netted_prize_lines
+from forecourt.sales.lines import month_lines, registered_only
+from forecourt.sales.returns import linked_returns, net, netting_terms
 from forecourt.sources.tables import SalesTables, Source, open_tables
 from forecourt.storage.scratch import Output, output_folder
 from forecourt.storage.tables import KeyedTable, PartitionedTable
@@ -60,7 +61,7 @@ def paid_and_owed(tables: SalesTables, goals: Goals) -> DataFrame:
     then, now = Scorecard(goals, "closing_"), Scorecard(goals)
     loaded_in_time = ~_after_closing(month_of("loaded_at"))
     months = (
-        _with_closing_quantity(netted_month_lines(tables), tables)
+        month_lines(tables, _with_closing_quantity(netted_prize_lines(tables), tables))
         .groupBy(*DAY_KEYS, "month_start")
         .agg(*then.measures(loaded_in_time, "closing_quantity"), *now.measures())
         .groupBy(_KEYS)
@@ -73,8 +74,8 @@ def paid_and_owed(tables: SalesTables, goals: Goals) -> DataFrame:
 
 
 def _after_closing(month: Column) -> Column:
-    """Whether news of that month came too late for a line's own month. Undated news did not."""
-    return holds(month > F.col("month_start"))
+    """Whether news of that month came too late for the month of the sale. Undated news did not."""
+    return holds(month > month_of("sold_at"))
 
 
 def _with_closing_quantity(lines: DataFrame, tables: SalesTables) -> DataFrame:
@@ -83,23 +84,23 @@ def _with_closing_quantity(lines: DataFrame, tables: SalesTables) -> DataFrame:
     A line's returns become running totals, each valid for a span of months, so that at most one
     of them joins the line.
     """
-    returns = tables.return_links.join(tables.return_lines, "return_line_id", "left")
-    by_month = returns.groupBy("line_id", month_of("returned_at").alias("known_from")).agg(
-        F.count("returned_quantity").alias("terms"), F.sum("returned_quantity").alias("back")
+    by_month = (
+        linked_returns(tables)
+        .groupBy("line_id", month_of("returned_at").alias("known_from"))
+        .agg(*netting_terms("quantity", "returned_quantity", Netting.PER_LINK))
     )
     months = Window.partitionBy("line_id").orderBy(F.asc_nulls_first("known_from"))
     so_far = by_month.select(
         F.col("line_id").alias("returned_line"),
         "known_from",
         F.lead("known_from").over(months).alias("outdated_from"),
-        F.sum("terms").over(months).alias("terms"),
-        F.sum("back").over(months).alias("back"),
+        F.sum("quantity_times").over(months).alias("quantity_times"),
+        F.sum("quantity_back").over(months).alias("quantity_back"),
     )
     valid = (
         (F.col("line_id") == F.col("returned_line"))
         & ~_after_closing(F.col("known_from"))
         & (F.isnull("outdated_from") | _after_closing(F.col("outdated_from")))
     )
-    closing = litres(F.expr("IF(returned_line IS NULL, quantity, quantity * terms - back)"))
-    with_returns = lines.join(so_far, valid, "left")
-    return with_returns.select(*lines.columns, closing.alias("closing_quantity"))
+    closing = litres(net("quantity")).alias("closing_quantity")
+    return lines.join(so_far, valid, "left").select(*lines.columns, closing)

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.amounts import money
+from forecourt.functions.clock import on_dates
 from forecourt.plans.periods import dated_plans, plan_days
-from forecourt.report.company import in_period
 from forecourt.report.grid import calendar_grid
 from forecourt.rules import MARKED_PRIZE, Goals
-from forecourt.sales.days import DAY_KEYS, Scorecard
-from forecourt.sales.lines import measured_fuel_lines, registered_only
-from forecourt.sales.returns import with_net_amounts
+from forecourt.sales.days import DAY_KEYS, Scorecard, netted_prize_lines
+from forecourt.sales.lines import live_lines, registered_only
 from forecourt.sources.tables import SalesTables, Source, open_tables
 
 
@@ -63,10 +62,11 @@ def _plan_attendant_days(tables: SalesTables, card: Scorecard) -> DataFrame:
     Lines are netted before they meet the plans and added up right after, so the copies that
     overlapping plans make of a line are never netted or shuffled one by one.
     """
-    lines = with_net_amounts(measured_fuel_lines(tables), tables)
+    lines = live_lines(tables, netted_prize_lines(tables))
+    period = (F.col("start_date"), F.col("end_date"))
     days = (
         lines.join(plan_days(tables), ["company_id", "business_date"])
-        .where(in_period(F.col("start_date"), F.col("end_date")))
+        .where(on_dates("issued_at", *period) & on_dates("sold_at", *period))
         .where(F.array_contains("product_ids", F.col("product_id")))
         .groupBy("plan_id", *DAY_KEYS)
         .agg(*card.measures())

@@ -10,7 +10,7 @@ from forecourt.report.company import DETAIL_ORDER
 from forecourt.report.grid import calendar_grid
 from forecourt.rules import STANDARD_GOALS, Goals
 from forecourt.sales.days import DAY_KEYS, Scorecard, attendant_days
-from forecourt.sales.lines import in_business_month, measured_fuel_lines, with_names
+from forecourt.sales.lines import month_lines, raw_prize_lines, with_names
 from forecourt.sources.tables import SalesTables, Source, open_tables
 
 
@@ -51,7 +51,7 @@ def sorted_sales_listing(spark: SparkSession, source: Source) -> DataFrame:
     Names compare by code point with nulls last, and ``line_id`` breaks ties.
     """
     tables = open_tables(spark, source)
-    lines = with_names(measured_fuel_lines(tables).where(in_business_month()), tables)
+    lines = with_names(month_lines(tables, raw_prize_lines(tables)), tables)
     order = [*map(F.asc_nulls_last, DETAIL_ORDER), "line_id"]
     return number_rows(lines.select("line_id", *DETAIL_ORDER), order, "row_no")
 

@@ -1,43 +1,21 @@
 """The incentive report of one company and period, and each stage on the way to it."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.clock import on_dates
 from forecourt.report.grid import calendar_grid
 from forecourt.report.params import CAMPAIGN_RUN, FEBRUARY_RUN, JANUARY_RUN, ReportParams
+from forecourt.report.scope import narrow_to_run
 from forecourt.sales.days import Scorecard
-from forecourt.sales.lines import measured_fuel_lines, with_names
+from forecourt.sales.lines import with_names
 from forecourt.sales.pricing import PRICED_COLUMNS, priced_lines
 from forecourt.sales.returns import with_net_amounts
-from forecourt.sources.tables import SalesTables, Source, open_tables
+from forecourt.sources.schemas import ADJUSTMENTS
+from forecourt.sources.tables import Source, open_tables
 
 DETAIL_ORDER = ("company_name", "attendant", "category_name", "product_name")
 
 
-def in_period(first: Column | date, last: Column | date) -> Column:
-    """Whether a line's business date, receipt time and own time all lie in the period."""
-    return (
-        on_dates("business_date", first, last)
-        & on_dates("issued_at", first, last)
-        & on_dates("sold_at", first, last)
-    )
-
-
-def lines_in_scope(tables: SalesTables, params: ReportParams) -> DataFrame:
-    """The uncancelled fuel lines of the run's company, period and products.
-
-    Every condition reaches the table scans.
-    """
-    return measured_fuel_lines(tables).where(
-        (F.col("company_id") == params.company_id)
-        & in_period(params.start_date, params.end_date)
-        & F.col("product_id").isin(list(params.product_ids))
-    )
-
-
 def sales_detail(
     spark: SparkSession, source: Source, params: ReportParams = JANUARY_RUN, ordered: bool = False
 ) -> DataFrame:
@@ -45,8 +23,8 @@ def sales_detail(
 
     ``ordered`` sorts by company, attendant, category and product name.
     """
-    tables = open_tables(spark, source)
-    lines = priced_lines(lines_in_scope(tables, params), tables, params.netting)
+    tables = narrow_to_run(open_tables(spark, source), params, *ADJUSTMENTS)
+    lines = priced_lines(tables.receipt_lines, tables, params.netting)
     detail = with_names(lines, tables).select(
         "company_name",
         "category_name",
@@ -67,9 +45,9 @@ def daily_totals(
     spark: SparkSession, source: Source, params: ReportParams = CAMPAIGN_RUN
 ) -> DataFrame:
     """Qualifying lines, tracked volumes and total volume per attendant and day of month."""
-    tables = open_tables(spark, source)
+    tables = narrow_to_run(open_tables(spark, source), params)
     card = Scorecard(params.goals)
-    lines = with_net_amounts(lines_in_scope(tables, params), tables, params.netting)
+    lines = with_net_amounts(tables.receipt_lines, tables, params.netting)
     day = F.dayofmonth("business_date").alias("day")
     by_id = lines.groupBy("company_id", "attendant_id", "month_start", day).agg(*card.measures())
     named = by_id.join(tables.companies, "company_id").join(tables.attendants, "attendant_id")

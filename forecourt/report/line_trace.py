@@ -7,16 +7,16 @@ from forecourt.functions.flags import any_null, first_verdict, holds, is_standin
 from forecourt.operators.joins import with_match_flag
 from forecourt.rules import Netting
 from forecourt.sales.days import DAY_KEYS
-from forecourt.sales.lines import in_business_month, measured_fuel_lines, registered_only
-from forecourt.sales.pricing import with_adjustments, with_cost, with_unit_price
+from forecourt.sales.lines import in_business_month, month_lines, raw_prize_lines, registered_only
+from forecourt.sales.pricing import with_adjustments, with_cost, with_unit_price, zero_if_returned
 from forecourt.sales.returns import with_net_amounts, with_returned_flag
-from forecourt.sources.tables import Source, open_tables
+from forecourt.sources.tables import SalesTables, Source, open_tables
 
 
 def eligible_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The lines that monthly reports count, with the attendant day that each is credited to."""
     tables = open_tables(spark, source)
-    lines = registered_only(measured_fuel_lines(tables).where(in_business_month()), tables)
+    lines = registered_only(month_lines(tables, raw_prize_lines(tables)), tables)
     return lines.select("line_id", "sale_id", *DAY_KEYS, "product_id", "quantity", "gross")
 
 
@@ -68,19 +68,21 @@ def net_of_returns(spark: SparkSession, source: Source) -> DataFrame:
 def line_adjustments(spark: SparkSession, source: Source) -> DataFrame:
     """Every sale line's total discount and total surcharge, both 0 once it has a return."""
     tables = open_tables(spark, source)
-    lines = with_adjustments(with_returned_flag(tables.receipt_lines, tables))
-    return lines.select("line_id", "returned", "discount", "surcharge")
+    return _as_reported(with_adjustments(tables.receipt_lines), tables, "discount", "surcharge")
 
 
 def net_unit_price(spark: SparkSession, source: Source) -> DataFrame:
     """Every sale line's price per unit after discounts and surcharges, 0 once it has a return."""
     tables = open_tables(spark, source)
-    lines = with_unit_price(with_returned_flag(tables.receipt_lines, tables))
-    return lines.select("line_id", "returned", "unit_price")
+    return _as_reported(with_unit_price(tables.receipt_lines), tables, "unit_price")
 
 
 def line_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Every sale line's stock value: null without a stock movement, 0 once it has a return."""
     tables = open_tables(spark, source)
-    lines = with_cost(with_returned_flag(tables.receipt_lines, tables), tables)
-    return lines.select("line_id", "returned", "cost")
+    return _as_reported(with_cost(tables.receipt_lines, tables), tables, "cost")
+
+
+def _as_reported(lines: DataFrame, tables: SalesTables, *amounts: str) -> DataFrame:
+    flagged = with_returned_flag(lines, tables).select("line_id", "returned", *amounts)
+    return zero_if_returned(flagged, *amounts)

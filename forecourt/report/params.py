@@ -38,8 +38,8 @@ class ReportParams:
     @property
     def row_keys(self) -> list[str]:
         """The columns that identify a row of the grid."""
-        wanted = {"attendant": True, "attendant_id": self.by_attendant_id, "month_start": self.by_month}
-        return [name for name, is_wanted in wanted.items() if is_wanted]
+        optional = {"attendant_id": self.by_attendant_id, "month_start": self.by_month}
+        return ["attendant", *[name for name, is_wanted in optional.items() if is_wanted]]
 
 
 # The runs that the report jobs make when they are given no parameters.

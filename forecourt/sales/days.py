@@ -7,15 +7,10 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.amounts import litres, money
+from forecourt.functions.amounts import from_millilitres, litres, millilitres, money, sum_litres
 from forecourt.functions.flags import holds
 from forecourt.rules import Goals
-from forecourt.sales.lines import (
-    fuel_lines,
-    in_business_month,
-    measured_fuel_lines,
-    registered_only,
-)
+from forecourt.sales.lines import fuel_lines, month_lines, raw_prize_lines, registered_only
 from forecourt.sales.returns import with_net_amounts
 from forecourt.sources.tables import SalesTables
 
@@ -57,20 +52,22 @@ class Scorecard:
         def only_counted(value: Column) -> Column:
             return value if counted is None else F.when(counted, value)
 
-        sold = F.col(quantity)
+        qualifies = F.col(quantity) >= self.goals.min_line_quantity
+        sold = millilitres(quantity)
         volumes = {
             name: F.when(F.col("product_id") == product_id, sold).otherwise(0)
             for name, product_id in self._tracked.items()
         }
         volumes[self._total] = sold
         return [
-            F.count_if(only_counted(sold >= self.goals.min_line_quantity)).alias(self._count),
-            *[litres(F.sum(only_counted(volume))).alias(name) for name, volume in volumes.items()],
+            F.count_if(only_counted(qualifies)).alias(self._count),
+            *[from_millilitres(F.sum(only_counted(volumes[name]))).alias(name) for name in volumes],
         ]
 
     def pooled_measures(self) -> list[Column]:
         """The aggregates that pool several rows of measures into one."""
-        volumes = [litres(F.sum(name)).alias(name) for name in (*self._tracked, self._total)]
+        names = (*self._tracked, self._total)
+        volumes = [from_millilitres(F.sum(millilitres(name))).alias(name) for name in names]
         return [F.sum(self._count).alias(self._count), *volumes]
 
     def achieved(self) -> dict[str, Column]:
@@ -107,9 +104,14 @@ def per_goal(**columns: Mapping[str, Column]) -> Column:
     return F.inline(F.array(*rows))
 
 
+def netted_prize_lines(tables: SalesTables) -> DataFrame:
+    """The raw lines of the products that can earn a prize, with their net amounts."""
+    return with_net_amounts(raw_prize_lines(tables), tables)
+
+
 def netted_month_lines(tables: SalesTables) -> DataFrame:
     """The lines that monthly reports count, with net amounts, still to be ``registered_only``."""
-    return with_net_amounts(measured_fuel_lines(tables).where(in_business_month()), tables)
+    return month_lines(tables, netted_prize_lines(tables))
 
 
 def attendant_days(tables: SalesTables, card: Scorecard) -> DataFrame:
@@ -126,4 +128,4 @@ def attendant_fuel_lines(tables: SalesTables) -> DataFrame:
 def gross_day_volumes(tables: SalesTables) -> DataFrame:
     """The fuel ``volume`` of every attendant's working day at every company, before returns."""
     days = attendant_fuel_lines(tables).groupBy(*DAY_KEYS)
-    return days.agg(litres(F.sum("quantity")).alias("volume"))
+    return days.agg(sum_litres("quantity").alias("volume"))

@@ -1,6 +1,10 @@
 """Which sale lines count, from the widest selection to the narrowest.
 
-No join here carries a broadcast hint: all tables but the catalogue grow with the chain, so Spark
+A selection starts from all raw lines, or from ``lines`` that were narrowed or enriched first. Work
+on single lines belongs there: the join with till sessions then comes last and leaves each shift's
+lines together, so that totals by day or station shrink before their shuffle.
+
+No join here carries a broadcast hint. All tables but the catalogue grow with the chain, so Spark
 picks the strategy from their measured sizes and splits hot keys adaptively.
 """
 
@@ -12,33 +16,42 @@ from forecourt.functions.flags import is_standing
 from forecourt.sources.tables import SalesTables
 
 
-def standing_lines(tables: SalesTables) -> DataFrame:
+def standing_lines(tables: SalesTables, lines: DataFrame | None = None) -> DataFrame:
     """Lines with their receipts, where neither is cancelled."""
-    return tables.receipt_lines.join(tables.receipts, "sale_id").where(is_standing())
+    return _with_receipts(tables, lines).where(is_standing())
 
 
-def station_lines(tables: SalesTables) -> DataFrame:
+def station_lines(tables: SalesTables, lines: DataFrame | None = None) -> DataFrame:
     """Lines, cancelled or not, with their receipt and a till session that names a company."""
     sessions = tables.till_sessions.where(F.col("company_id").isNotNull())
-    return tables.receipt_lines.join(tables.receipts, "sale_id").join(sessions, "session_id")
+    return _with_receipts(tables, lines).join(sessions, "session_id")
 
 
-def live_lines(tables: SalesTables) -> DataFrame:
+def live_lines(tables: SalesTables, lines: DataFrame | None = None) -> DataFrame:
     """Uncancelled lines that are booked to a company and a business date, with ``month_start``."""
-    lines = station_lines(tables).where(is_standing() & F.col("business_date").isNotNull())
-    return lines.withColumn("month_start", month_of("business_date"))
+    booked = station_lines(tables, lines).where(is_standing() & F.col("business_date").isNotNull())
+    return booked.withColumn("month_start", month_of("business_date"))
 
 
 def fuel_lines(tables: SalesTables) -> DataFrame:
     """Live lines of fuel products that have a quantity."""
-    lines = live_lines(tables).where(F.col("quantity").isNotNull())
-    return lines.join(tables.fuel_products, "product_id", "left_semi")
+    return live_lines(tables, raw_fuel_lines(tables).where(F.col("quantity").isNotNull()))
+
+
+def month_lines(tables: SalesTables, lines: DataFrame) -> DataFrame:
+    """Those of the lines that are live and lie wholly in the month they are booked to."""
+    return live_lines(tables, lines).where(in_business_month())
+
 
+def raw_fuel_lines(tables: SalesTables) -> DataFrame:
+    """The raw lines of fuel products."""
+    return tables.receipt_lines.join(tables.fuel_products, "product_id", "left_semi")
 
-def measured_fuel_lines(tables: SalesTables) -> DataFrame:
-    """Live lines of the products that can earn a prize: fuels with a known unit of measure."""
+
+def raw_prize_lines(tables: SalesTables) -> DataFrame:
+    """The raw lines of the products that can earn a prize: fuels with a known unit of measure."""
     products = tables.fuel_products.join(tables.measure_units, "unit_id", "left_semi")
-    return live_lines(tables).join(products, "product_id", "left_semi")
+    return tables.receipt_lines.join(products, "product_id", "left_semi")
 
 
 def in_business_month() -> Column:
@@ -66,3 +79,7 @@ def with_names(lines: DataFrame, tables: SalesTables) -> DataFrame:
         .join(tables.categories, "category_id")
         .join(tables.measure_units, "unit_id")
     )
+
+
+def _with_receipts(tables: SalesTables, lines: DataFrame | None) -> DataFrame:
+    return (tables.receipt_lines if lines is None else lines).join(tables.receipts, "sale_id")

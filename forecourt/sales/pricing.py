@@ -1,36 +1,41 @@
 """Prices, discounts, surcharges and costs of sale lines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.amounts import discount, money, price_per_unit, revenue, surcharge
+from forecourt.functions.amounts import money, price_per_unit
 from forecourt.rules import Netting
 from forecourt.sales.returns import with_net_amounts
+from forecourt.sources.schemas import DISCOUNTS, SURCHARGES
 from forecourt.sources.tables import SalesTables
 
 PRICED_COLUMNS = ("unit_price", "quantity", "gross", "discount", "surcharge", "cost")
 
 
-def unless_returned(value: Column) -> Column:
-    """The value, or 0 on a ``returned`` line, however small the return."""
-    return F.when(F.col("returned"), 0).otherwise(value)
-
-
 def with_adjustments(lines: DataFrame) -> DataFrame:
-    """Add the total ``discount`` and ``surcharge`` to lines that have a ``returned`` flag."""
-    totals = {"discount": discount(), "surcharge": surcharge()}
-    return lines.withColumns({name: unless_returned(money(sum_)) for name, sum_ in totals.items()})
+    """Add the total ``discount`` and ``surcharge``, and the ``revenue`` that they leave of gross.
+
+    Each is null if any of its parts is. Done before a join, this spares the shuffle eleven columns.
+    """
+    discount, surcharge = F.expr(" + ".join(DISCOUNTS)), F.expr(" + ".join(SURCHARGES))
+    adjusted = lines.withColumns({"discount": money(discount), "surcharge": money(surcharge)})
+    return adjusted.withColumn("revenue", money(F.expr("gross - discount + surcharge")))
 
 
 def with_unit_price(lines: DataFrame) -> DataFrame:
-    """Add ``unit_price``, the revenue per unit sold, to lines that have a ``returned`` flag."""
-    return lines.withColumn("unit_price", unless_returned(price_per_unit(revenue(), places=3)))
+    """Add the adjustments and ``unit_price``, the revenue per unit sold."""
+    return with_adjustments(lines).withColumn("unit_price", price_per_unit("revenue", places=3))
 
 
 def with_cost(lines: DataFrame, tables: SalesTables) -> DataFrame:
-    """Add ``cost``, the value of the stock movement, to lines that have a ``returned`` flag."""
-    stocked = lines.join(tables.stock_movements, "stock_movement_id", "left")
-    return stocked.withColumn("cost", unless_returned(money("stock_value")))
+    """Add ``cost``, the value of the line's stock movement; null without one."""
+    costs = tables.stock_movements.select("stock_movement_id", money("stock_value").alias("cost"))
+    return lines.join(costs, "stock_movement_id", "left")
+
+
+def zero_if_returned(lines: DataFrame, *columns: str) -> DataFrame:
+    """Set the columns to 0 on lines that are flagged as ``returned``, however small the return."""
+    return lines.withColumns({name: F.expr(f"IF(returned, 0, {name})") for name in columns})
 
 
 def priced_lines(
@@ -38,10 +43,10 @@ def priced_lines(
 ) -> DataFrame:
     """Price and cost the lines, and replace their ``quantity`` and ``gross`` by the net values."""
     return (
-        with_net_amounts(lines, tables, netting)
-        .withColumn("returned", F.col("net_links") > 0)
-        .transform(with_adjustments)
-        .transform(with_unit_price)
+        with_unit_price(lines)
+        .transform(with_net_amounts, tables, netting)
         .transform(with_cost, tables)
+        .withColumn("returned", F.col("net_links") > 0)
+        .transform(zero_if_returned, "unit_price", "discount", "surcharge", "cost")
         .withColumns({"quantity": F.col("net_quantity"), "gross": F.col("net_gross")})
     )

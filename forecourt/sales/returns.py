@@ -1,7 +1,7 @@
 """Netting sale lines against their returns.
 
 Returns are reduced to one row per sale line before they meet the lines, so the largest table never
-fans out and needs no regrouping. They have no date filter: a late return changes an earlier period.
+fans out and needs no regrouping. They have no date filter: a late return changes a closed period.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,13 @@ from forecourt.rules import Netting
 from forecourt.sources.tables import SalesTables
 
 
+def linked_returns(tables: SalesTables) -> DataFrame:
+    """Each different return link, with its ``copies`` and, if it ``has_return``, that return."""
+    links = tables.return_links.groupBy("line_id", "return_line_id")
+    returns = tables.return_lines.withColumn("has_return", F.lit(True))
+    return links.agg(F.count("*").alias("copies")).join(returns, "return_line_id", "left")
+
+
 def with_returned_flag(lines: DataFrame, tables: SalesTables) -> DataFrame:
     """Add ``returned``: whether the line has any return link, even one that leads nowhere."""
     linked = tables.return_links.select("line_id").distinct()
@@ -22,33 +29,38 @@ def with_returned_flag(lines: DataFrame, tables: SalesTables) -> DataFrame:
 def with_net_amounts(
     lines: DataFrame, tables: SalesTables, netting: Netting = Netting.PER_LINK, prefix: str = "net"
 ) -> DataFrame:
-    """Add ``<prefix>_quantity``, ``<prefix>_gross`` and the number of ``<prefix>_links`` netted.
+    """Add ``<prefix>_quantity``, ``<prefix>_gross`` and the number of return ``<prefix>_links``.
 
     A line without return links keeps its own values. Links that lead to no value are skipped, and
     if all do, the net is unknown: null. Nothing is clamped at zero.
     """
-    once = Netting(netting) is Netting.ONCE
-    links = tables.return_links.distinct() if once else tables.return_links
     totals = (
-        links.join(tables.return_lines, "return_line_id", "left")
+        linked_returns(tables)
         .groupBy("line_id")
         .agg(
-            F.count("*").alias("_links"),
-            F.count("returned_quantity").alias("_quantity_terms"),
-            F.sum("returned_quantity").alias("_quantity_back"),
-            F.count("returned_amount").alias("_gross_terms"),
-            F.sum("returned_amount").alias("_gross_back"),
+            F.sum("copies").alias("_links"),
+            *netting_terms("quantity", "returned_quantity", netting),
+            *netting_terms("gross", "returned_amount", netting),
         )
     )
-
-    def net(measure: str) -> Column:
-        sold = F.col(measure) if once else F.col(measure) * F.col(f"_{measure}_terms")
-        netted = sold - F.col(f"_{measure}_back")
-        return F.when(F.col("_links").isNull(), F.col(measure)).otherwise(netted)
-
     return lines.join(totals, "line_id", "left").select(
         *lines.columns,
         F.coalesce("_links", F.lit(0)).alias(f"{prefix}_links"),
         litres(net("quantity")).alias(f"{prefix}_quantity"),
         money(net("gross")).alias(f"{prefix}_gross"),
     )
+
+
+def netting_terms(sold: str, returned: str, netting: Netting) -> list[Column]:
+    """Aggregates over a line's linked returns: how often its sale counts, and what came back."""
+    if Netting(netting) is Netting.ONCE:
+        times, back = F.lit(1), F.sum(returned)
+    else:
+        times = F.sum(F.when(F.isnotnull(returned), F.col("copies")).otherwise(0))
+        back = F.sum(F.col(returned) * F.col("copies"))
+    return [times.alias(f"{sold}_times"), back.alias(f"{sold}_back")]
+
+
+def net(sold: str) -> Column:
+    """A line's net value, after a left join with its :func:`netting_terms`."""
+    return F.expr(f"IF({sold}_times IS NULL, {sold}, {sold} * {sold}_times - {sold}_back)")

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.amounts import money, sum_or_zero
+from forecourt.functions.amounts import sum_money, sum_or_zero
 from forecourt.functions.clock import duration, slot_start
 from forecourt.functions.flags import holds
 from forecourt.rules import CANCELLED_FLAG
-from forecourt.sales.lines import standing_lines, station_lines
+from forecourt.sales.lines import raw_fuel_lines, standing_lines, station_lines
 from forecourt.sources.tables import SalesTables, Source, open_tables
 from forecourt.storage.scratch import Output, cached, output_folder
 from forecourt.storage.tables import KeyedTable, PartitionedTable
@@ -47,9 +47,8 @@ def stream_hourly_volume(
     tables = pace.arriving(open_tables(spark, source), "receipt_lines")
     folder = output_folder(spark, output) / "hourly_volume"
     lines = (
-        standing_lines(tables)
+        standing_lines(tables, raw_fuel_lines(tables))
         .dropna(subset="sold_at")
-        .join(tables.fuel_products, "product_id", "left_semi")
         .select("line_id", "product_id", "sold_at", "loaded_at", "quantity", "gross")
     )
     hours = KeyedTable(folder / "hours", _HOURS_SCHEMA, _HOUR_KEYS, "sale_date")
@@ -151,7 +150,7 @@ def _span(stretches: DataFrame, *keys: str) -> DataFrame:
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         F.sum("line_count").alias("line_count"),
-        money(sum_or_zero("gross")).alias("gross"),
+        sum_money("gross").alias("gross"),
     )
 
 

@@ -13,7 +13,8 @@ FROM days
 STREAM_COUNT_GOAL_ALERTS = f"""{WITH_SALES}
 SELECT company_id, attendant_id, business_date, line_id, sold_at
 FROM fuel WHERE attendant_id IS NOT NULL AND quantity >= 20
-QUALIFY row_number() OVER (PARTITION BY company_id, attendant_id, business_date ORDER BY line_id) = 8
+WINDOW arrival AS (PARTITION BY company_id, attendant_id, business_date ORDER BY line_id)
+QUALIFY row_number() OVER arrival = 8
 """
 
 STREAM_HOURLY_VOLUME = f"""{WITH_SALES},
@@ -36,8 +37,8 @@ gaps AS (
     WINDOW career AS (PARTITION BY company_id, attendant_id ORDER BY sold_at)
 ),
 numbered AS (
-    SELECT *, sum(starts::INT) OVER (PARTITION BY company_id, attendant_id ORDER BY sold_at) AS spell
-    FROM gaps
+    SELECT *, sum(starts::INT) OVER career AS spell FROM gaps
+    WINDOW career AS (PARTITION BY company_id, attendant_id ORDER BY sold_at)
 )
 SELECT company_id, attendant_id, min(sold_at) AS started_at, max(sold_at) AS ended_at,
        count(*) AS line_count, coalesce(sum(gross), 0)::DECIMAL(18,2) AS gross

@@ -1,8 +1,7 @@
 """Small made-up chains of fuel stations. All names and figures are invented for the tests."""
 
-import random
 from collections.abc import Iterable, Mapping
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -82,97 +81,3 @@ class Chain:
         for table, rows in self.rows.items():
             write_table(folder, table, rows)
         return folder
-
-
-def messy_chain(seed: int = 0) -> Chain:
-    """A chain that is dense in nulls, unknown ids, repeats, ties and values right at the limits."""
-    rng = random.Random(seed)
-    chain = Chain()
-    rows = chain.rows
-
-    def dirty(value, *faults, chance: float = 0.03):
-        return rng.choice([None, *faults]) if rng.random() < chance else value
-
-    rows["companies"] += [(3, "North"), (4, None), (5, "Never open")]
-    rows["people"] += [(4, "Ana"), (5, None), (6, None), (7, "ana"), (8, "Ågot"), (9, "")]
-    rows["measure_units"] += [(2, None)]
-    deep_branch = [(400 + level, 399 + level, dirty("Level", chance=0.2)) for level in range(20)]
-    broken = [(600, 601, "A"), (601, 600, "B"), (602, 601, "C"), (603, 603, "D"), (604, 999, None)]
-    rows["categories"] += deep_branch + broken
-    rows["products"] += [
-        (12580, None, None, 419, 2),
-        (12581, "007", "In a cycle", 602, 1),
-        (12582, "007", "No unit", 399, None),
-        (12583, "008", "P12576", 401, 1),
-        (30001, "009", "No category", 999, 1),
-    ]
-    products = [ETHANOL, ADDITIVE, REGULAR] * 4 + [product[0] for product in rows["products"]]
-    dates = "01-01 01-16 01-17 01-18 01-31 02-01 02-16 02-20 02-29 03-09 03-10 03-18 05-01".split()
-    dates = [date.fromisoformat(f"2024-{day}") for day in dates]
-
-    def add_returns(line: dict, sold_at: datetime) -> None:
-        for _ in range(rng.choice([1, 1, 2, 4])):
-            return_id = len(rows["return_lines"]) + 1
-            wait = timedelta(hours=rng.choice([-1, 0, 24, 25, 168, 720, 721]))
-            quantity = rng.choice([-1, 0, 1, 10, 20, 500])
-            rows["return_lines"].append(
-                (return_id, *[dirty(v, chance=0.1) for v in (quantity, quantity, sold_at + wait)])
-            )
-            link = (
-                dirty(line["line_id"], -1),
-                dirty(return_id, -1, 1, chance=0.1),
-                dirty(RETURN_LINK_TYPE, RETURN_LINK_TYPE.upper(), "other", chance=0.1),
-            )
-            rows["record_links"] += [link] * rng.choice([1, 1, 1, 2])
-
-    def add_line(sale_id: int, issued_at: datetime, attendant: int) -> dict:
-        line_id = len(rows["receipt_lines"]) + 1
-        sold_at = issued_at - timedelta(minutes=rng.choice([0, 0, 10]), microseconds=rng.random() < 0.1)
-        quantity = Decimal(rng.choice(["0", "-30", "0.003", "16", "19.999", "22", "60", "120"] + ["20"] * 6))
-        price = Decimal(rng.choice(["5", "5", "5", "5.005", "6", "6.01", "4", "0"]))
-        delay = timedelta(seconds=rng.choice([-0.5, -60, 0, 60, 86_400, 86_400.5, 86_401, 2_000_000]))
-        line = {
-            "line_id": line_id,
-            "sale_id": dirty(sale_id, -1),
-            "product_id": dirty(rng.choice(products), -1),
-            "attendant_id": dirty(attendant, -1),
-            "stock_movement_id": dirty(line_id, -1, 1, chance=0.3),
-            "sold_at": dirty(sold_at),
-            "line_cancelled": dirty("N", "n", "N ", "", *"S" * 20, chance=0.7 if attendant == 3 else 0.03),
-            "quantity": dirty(quantity),
-            "gross": dirty(round(quantity * price, 2)),
-            **{name: dirty(0, "0.01", "-0.07", 900) for name in ADJUSTMENTS},
-            "loaded_at": dirty(sold_at + delay),
-        }
-        rows["receipt_lines"].append(line)
-        rows["stock_movements"].append((line_id, dirty(rng.choice(["0", "-0.05", "0.01", "77.77"]))))
-        if rng.random() < 0.15:
-            add_returns(line, sold_at)
-        return line
-
-    for session_id in range(1, 91):
-        day, company = rng.choice(dates), rng.choice([1, 1, 1, 2, 3, 4])
-        rows["till_sessions"].append((session_id, dirty(company, -1), dirty(day)))
-        opens = datetime.combine(day, time(rng.choice([1, 2, 23])))
-        staff = [rng.choice([1, 2, 4]), rng.randint(2 * company, 2 * company + 1), rng.randint(5, 6)]
-        for _ in range(rng.choice([0, 5, 20, 30])):
-            sale_id = len(rows["receipts"]) + 1
-            issued_at = opens + timedelta(minutes=rng.choice([0, 10, 15, 25, 30, 60, 150, 241]))
-            receipt = (dirty(session_id, -1), dirty(issued_at), dirty("N", "S", "n"))
-            rows["receipts"].append((sale_id, *receipt))
-            attendant = rng.choice(staff)
-            lines = [add_line(sale_id, issued_at, attendant) for _ in range(rng.choice([0, 1, 2, 5]))]
-            if rng.random() < 0.05:
-                rows["receipts"].append((sale_id + 1, *receipt))
-                for line in reversed(lines):
-                    ids = {"line_id": len(rows["receipt_lines"]) + 1, "sale_id": sale_id + 1}
-                    rows["receipt_lines"].append(line | ids)
-
-    for plan_id in range(1, 61):
-        start = rng.choice(dates)
-        end = dirty(start + timedelta(days=rng.choice([-1, 0, 15, 28, 29, 30, 31, 60])), date.max)
-        listed = dirty(rng.sample(products, 4), [], [None], [ETHANOL, None, -1], chance=0.2)
-        terms = [dirty(term, 0) for term in (20, rng.choice([2, 8]), 120, 400, rng.choice([3, 3, 5]))]
-        plan = (plan_id, dirty(rng.randint(1, 3), -1), dirty(start), end, listed, *terms)
-        rows["goal_plans"] += [plan] * rng.choice([1, 1, 2])
-    return chain

@@ -7,7 +7,8 @@ import pytest
 from forecourt.session import build_session, session_settings
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import SalesTables, open_tables
-from tests.chains import messy_chain, write_table
+from tests.chains import write_table
+from tests.messy import MessyChain
 
 # Each example runs Spark jobs, so there are few of them and they have no deadline.
 hypothesis.settings.register_profile(
@@ -43,7 +44,7 @@ def sample(spark, samples) -> SalesTables:
 
 @pytest.fixture(scope="session")
 def messy(spark, tmp_path_factory) -> SalesTables:
-    return open_tables(spark, messy_chain().write(tmp_path_factory.mktemp("messy")))
+    return open_tables(spark, MessyChain().write(tmp_path_factory.mktemp("messy")))
 
 
 @pytest.fixture(scope="session")

@@ -15,12 +15,6 @@ from pyspark.sql.types import StructType
 
 from forecourt.sources.schemas import SCHEMAS
 
-# Makes small inputs behave like large ones: nothing is broadcast and no partitions are merged.
-LIKE_A_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 class Stopped(Exception):
     """Stands for a job that is killed."""
@@ -93,10 +87,3 @@ def assert_matches_sql(result: DataFrame, folder: Path, statement: str) -> int:
             close = [pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted]
             assert list(got) == close
     return actual.num_rows
-
-
-def final_plan(result: DataFrame) -> str:
-    """Run a DataFrame and return the physical plan that adaptive execution settled on."""
-    result.collect()
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    return plan.split("== Initial Plan ==")[0]

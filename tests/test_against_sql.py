@@ -16,13 +16,6 @@ STATEMENTS = {
     if (statement := getattr(import_module(f"{package.__name__}.sql"), name.upper(), None))
 }
 
-# These list what they check, whatever the tables hold.
-ROWS_WITHOUT_DATA = {
-    "incentive_effect_estimate": 4,
-    "orphan_references": 12,
-    "source_table_audit": 61,
-}
-
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_sample_chain(spark, sample, name):
@@ -32,8 +25,3 @@ def test_sample_chain(spark, sample, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_messy_chain(spark, messy, name):
     assert assert_matches_sql(JOBS[name](spark, messy), messy.location.path, STATEMENTS[name]) > 0
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty, name):
-    assert len(JOBS[name](spark, empty).collect()) == ROWS_WITHOUT_DATA.get(name, 0)

@@ -90,12 +90,12 @@ def test_similar_names_match_comparing_every_pair(spark, sample):
     added = [(-number, name) for number, name in enumerate(names, start=1)]
     people = sample.people.union(frame(spark, SCHEMAS["people"].toDDL(), added))
 
-    everyone = people.toArrow()
     folding = r"trim(regexp_replace(lower(strip_accents(person_name)), '\s+', ' ', 'g'), ' ')"
-    folded = duckdb.from_arrow(everyone).select(f"*, {folding} AS folded").filter("len(folded) >= 8")
+    everyone = duckdb.from_arrow(people.toArrow()).select(f"*, {folding} AS folded")
+    pairs = combinations(sorted(everyone.filter("len(folded) >= 8").fetchall()), 2)
     expected = [
         (a, b, int(folded_a != folded_b), name_a == name_b)
-        for (a, name_a, folded_a), (b, name_b, folded_b) in combinations(sorted(folded.fetchall()), 2)
+        for (a, name_a, folded_a), (b, name_b, folded_b) in pairs
         if folded_a == folded_b or one_edit_apart(folded_a, folded_b)
     ]
     assert rows_of(audits.similar_person_names(spark, sample.replace(people=people))) == expected

@@ -45,7 +45,8 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, sample):
     actual, naive = rows.actual_volume.astype(float), rows.naive_volume.astype(float)
     assert (rows.forecast_volume - actual).abs().mean() < 0.85 * (naive - actual).abs().mean()
 
-    changed = table_of(models.volume_forecast(spark, tripled_from(sample, date(2024, 3, 18))), *keys)
+    other_future = tripled_from(sample, date(2024, 3, 18))
+    changed = table_of(models.volume_forecast(spark, other_future), *keys)
     assert list(changed.actual_volume) == list(3 * rows.actual_volume)
     assert list(changed.forecast_volume) == list(rows.forecast_volume)
 
@@ -57,7 +58,7 @@ def test_the_forecast_covers_every_known_company_and_date(spark, messy):
     SELECT company_id, DATE '2024-03-18' + ahead AS business_date,
            sum(if(day = DATE '2024-03-18' + ahead, quantity, 0))::DECIMAL(18,3) AS actual_volume,
            sum(if(day = DATE '2024-03-11' + ahead % 7, quantity, 0))::DECIMAL(18,3) AS naive_volume
-    FROM (SELECT company_id, quantity, business_date AS day, unnest(range(14))::INT AS ahead FROM fuel)
+    FROM (SELECT * RENAME (business_date AS day), unnest(range(14))::INT AS ahead FROM fuel)
     GROUP BY company_id, ahead HAVING min(day) <= DATE '2024-03-17'
     """
     assert_matches_sql(forecast.drop("forecast_volume"), messy.location.path, statement)

@@ -46,7 +46,7 @@ def test_each_line_is_loaded_once_into_either_table(spark, chain, tmp_path):
         (payouts.monthly_payouts, "monthly_payouts", "payout", (3, 0)),
     ],
 )
-def test_republishing_replaces_only_those_months(spark, chain, tmp_path, job, table, column, values):
+def test_only_named_months_are_republished(spark, chain, tmp_path, job, table, column, values):
     source, output = tmp_path / "in", tmp_path / "out"
     job(spark, chain.write(source), output)
     january = data_files(output / table / f"month_start={JANUARY}")

@@ -10,7 +10,8 @@ from forecourt import streaming
 from forecourt.storage.tables import PartitionedTable
 from forecourt.streaming import sql
 from forecourt.streaming.pace import Pace
-from tests.chains import Chain, messy_chain, write_table
+from tests.chains import Chain, write_table
+from tests.messy import MessyChain
 from tests.support import assert_matches_sql, rows_of, stopping
 
 
@@ -18,7 +19,7 @@ class Feed:
     """A messy chain, of which the given tables arrive in interleaved parts."""
 
     def __init__(self, folder: Path, parts: int, *tables: str):
-        chain = messy_chain()
+        chain = MessyChain()
         self.folder, self.parts = folder, parts
         self.rows = {table: chain.rows.pop(table) for table in tables}
         chain.write(folder)
@@ -60,8 +61,8 @@ def test_late_lines_are_set_aside_once(spark, tmp_path):
 
 def test_a_resumed_stream_raises_each_alert_once(spark, tmp_path):
     alerts = run_with_a_stop(spark, streaming.stream_count_goal_alerts, tmp_path, step="append")
-    in_order_of_arrival = sql.STREAM_COUNT_GOAL_ALERTS.replace("BY line_id", "BY line_id % 2, line_id")
-    assert_matches_sql(alerts, tmp_path / "in", in_order_of_arrival)
+    even_ids_first = sql.STREAM_COUNT_GOAL_ALERTS.replace("BY line_id", "BY line_id % 2, line_id")
+    assert_matches_sql(alerts, tmp_path / "in", even_ids_first)
 
 
 def test_a_late_line_joins_two_spells(spark, tmp_path):
