@@ -1,15 +1,18 @@
 """Logins that sell at two stations at once."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.clock import duration, slot_number
+from forecourt.functions.clock import MINUTES_PER_DAY, duration, slot_number
 from forecourt.functions.flags import holds
 from forecourt.operators.joins import attach
 from forecourt.sales.lines import live_lines
 from forecourt.sources.tables import Source, open_tables
 from forecourt.storage.scratch import materialize
 
+_DATE = ["attendant_id", "sale_date"]
 _SLOT = ["attendant_id", "slot"]
 
 
@@ -23,7 +26,9 @@ def concurrent_logins(spark: SparkSession, source: Source, minutes: int = 10) ->
         live_lines(open_tables(spark, source))
         .dropna(subset=["attendant_id", "sold_at"])
         .select("attendant_id", "company_id", "sold_at")
-    ).withColumn("slot", slot_number("sold_at", minutes))
+    ).withColumns({"sale_date": F.to_date("sold_at"), "slot": slot_number("sold_at", minutes)})
+    dates = materialize(_roaming_dates(lines, math.ceil(minutes / MINUTES_PER_DAY)))
+    lines = lines.join(dates, _DATE, "left_semi")
 
     reach = duration(minutes=minutes)
     clashes = holds(
@@ -33,7 +38,7 @@ def concurrent_logins(spark: SparkSession, source: Source, minutes: int = 10) ->
     )
     return (
         attach(lines, _contested_slots(lines), _SLOT)
-        .groupBy("attendant_id", F.to_date("sold_at").alias("sale_date"))
+        .groupBy(_DATE)
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(clashes).alias("clashing_lines"),
@@ -44,6 +49,20 @@ def concurrent_logins(spark: SparkSession, source: Source, minutes: int = 10) ->
     )
 
 
+def _roaming_dates(lines: DataFrame, days: int) -> DataFrame:
+    """The dates with a login's sales at several companies within ``days``; no others can clash.
+
+    The window holds one row per date.
+    """
+    dates = lines.groupBy(_DATE).agg(
+        F.min("company_id").alias("lowest"), F.max("company_id").alias("highest")
+    )
+    career = Window.partitionBy("attendant_id").orderBy(F.unix_date("sale_date"))
+    nearby = career.rangeBetween(-days, days)
+    roams = F.min("lowest").over(nearby) != F.max("highest").over(nearby)
+    return dates.withColumn("roams", roams).where("roams").select(_DATE)
+
+
 def _contested_slots(lines: DataFrame) -> DataFrame:
     """The slots of a login in which lines can clash.
 

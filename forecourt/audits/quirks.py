@@ -1,4 +1,4 @@
-"""What three quirks of the classic report cost or give: pooled names, netting and cut-offs."""
+"""What three quirks of the report cost or give: pooled names, netting and cut-offs."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,7 +1,7 @@
 """Whether the source tables are fit for a report run."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
 
@@ -38,28 +38,29 @@ _SECONDS_PER_DAY = 86_400
 def source_table_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The exact numbers of rows, nulls and different values of every column of every table.
 
-    Raises a ``SchemaError`` first if a table or column is missing or has the wrong type. All cells
-    are then counted together, in one scan of each table and one shuffle of narrow rows.
+    Raises a ``SchemaError`` first if a table or column is missing or has the wrong type. Each
+    column is then read once, and the cells of all tables are counted together as narrow rows.
     """
     tables = open_tables(spark, source)
     tables.check_schemas()
     columns = [(table, field) for table, schema in SCHEMAS.items() for field in schema]
-    cells = defaultdict(list)
+    numbers, texts = defaultdict(dict), defaultdict(dict)
     for index, (table, field) in enumerate(columns):
-        cells[table].append(F.struct(F.lit(index).alias("index"), *_number_and_text(field)))
-
-    is_null = F.isnull("number") & F.isnull("text")
-    profiles = (
-        _stack(tables, cells)
-        .groupBy("index", "number", "text")
-        .count()
-        .groupBy("index")
-        .agg(
+        number = _whole_number(field)
+        if number is None:
+            texts[table][index] = F.col(field.name).cast("string")
+        else:
+            numbers[table][index] = number.cast("bigint")
+
+    def profile(cells: DataFrame) -> DataFrame:
+        values = cells.groupBy("index", "value").count()
+        return values.groupBy("index").agg(
             F.sum("count").alias("row_count"),
-            sum_or_zero(F.when(is_null, F.col("count"))).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
+            sum_or_zero(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
         )
-    )
+
+    profiles = profile(_cells(tables, numbers)).union(profile(_cells(tables, texts)))
     return _labelled(
         profiles,
         table_name=[table for table, _ in columns],
@@ -75,25 +76,23 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     tables = tables.replace(record_links=tables.return_links.toDF("source_id", "target_id"))
-
-    def mention(index: int, column: str, refers: bool) -> Column:
-        return F.expr(f"struct({index} AS index, {column} AS id, {refers} AS refers)")
-
-    mentions = defaultdict(list)
+    references, keys = defaultdict(dict), defaultdict(dict)
     for index, (foreign_key, target) in enumerate(FOREIGN_KEYS.items()):
         table, column = foreign_key.split(".")
-        mentions[table].append(mention(index, column, refers=True))
-        mentions[target].append(mention(index, SCHEMAS[target].names[0], refers=False))
+        references[table][index] = F.col(column)
+        keys[target][index] = F.col(SCHEMAS[target].names[0])
 
-    is_orphan = F.col("id").isNotNull() & F.col("unknown")
+    is_orphan = F.col("value").isNotNull() & F.col("unknown")
     findings = (
-        _stack(tables, mentions)
-        .groupBy("index", "id")
+        _cells(tables, references)
+        .withColumn("refers", F.lit(True))
+        .union(_cells(tables, keys).withColumn("refers", F.lit(False)))
+        .groupBy("index", "value")
         .agg(F.count_if("refers").alias("uses"), F.bool_and("refers").alias("unknown"))
         .groupBy("index")
         .agg(
             F.sum("uses").alias("checked_rows"),
-            sum_or_zero(F.when(F.isnull("id"), F.col("uses"))).alias("null_rows"),
+            sum_or_zero(F.when(F.isnull("value"), F.col("uses"))).alias("null_rows"),
             sum_or_zero(F.when(is_orphan, F.col("uses"))).alias("orphan_rows"),
             F.count_if(is_orphan).alias("missing_ids"),
         )
@@ -123,27 +122,27 @@ def late_arrival_profile(
     )
 
 
-def _number_and_text(field: StructField) -> tuple[Column, Column]:
-    """A column's value, without loss, as a whole ``number`` where it fits one, else as ``text``."""
-    value, number, text = F.col(field.name), F.lit(None), F.lit(None)
+def _whole_number(field: StructField) -> Column | None:
+    """A column's values as whole numbers, without loss, if its type allows that."""
     match field.dataType:
         case IntegralType():
-            number = value
+            return F.col(field.name)
         case DecimalType(scale=scale):
-            number = value * 10**scale
+            return F.col(field.name) * 10**scale
         case DateType():
-            number = F.unix_date(value)
+            return F.unix_date(field.name)
         case TimestampNTZType():
-            number = since_epoch(field.name).cast("decimal(19,6)") * 10**6
-        case _:
-            text = value
-    return number.cast("bigint").alias("number"), text.cast("string").alias("text")
+            return since_epoch(field.name).cast("decimal(19,6)") * 10**6
+    return None
 
 
-def _stack(tables: SalesTables, structs: dict[str, list[Column]]) -> DataFrame:
-    """One row per row of each named table and struct listed for it."""
-    parts = [getattr(tables, name).select(F.inline(F.array(*structs[name]))) for name in structs]
-    return reduce(DataFrame.unionByName, parts)
+def _cells(tables: SalesTables, columns: Mapping[str, Mapping[int, Column]]) -> DataFrame:
+    """One ``index`` and ``value`` per row of each named table and column listed for it."""
+    parts = []
+    for table, by_index in columns.items():
+        wide = getattr(tables, table).select([by_index[i].alias(str(i)) for i in by_index])
+        parts.append(wide.unpivot([], None, "index", "value"))
+    return reduce(DataFrame.union, parts).withColumn("index", F.col("index").cast("int"))
 
 
 def _labelled(counts: DataFrame, **labels: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
-_MINUTES_PER_DAY = 24 * 60
+MINUTES_PER_DAY = 24 * 60
 
 
 def month_of(moment: Column | str) -> Column:
@@ -35,7 +35,7 @@ def since_epoch(moment: str) -> Column:
 
 def slot_number(moment: str, minutes: int) -> Column:
     """The number of the slot that a time falls in, when time is cut into slots of ``minutes``."""
-    midnight = F.unix_date(F.to_date(moment)).cast("bigint") * _MINUTES_PER_DAY
+    midnight = F.unix_date(F.to_date(moment)).cast("bigint") * MINUTES_PER_DAY
     return F.floor((midnight + F.hour(moment) * 60 + F.minute(moment)) / minutes)
 
 

@@ -3,7 +3,7 @@
 MLlib keeps all coefficients in one place, but here their number grows with the data. So they stay
 in DataFrames. The settings' effects are eliminated from the normal equations, which leaves a system
 ``S x = b`` with one unknown per subject. That is solved by conjugate gradients, in the form of
-Chronopoulos and Gear (1989), which needs a single round of sums per step.
+Chronopoulos and Gear (1989), which needs just one set of sums per step.
 
 No entry of ``S`` off the diagonal is positive and every row sum is. Hence no unknown is further
 from its solution than the largest ratio of a residual to its row sum, which is the stopping rule.

@@ -10,7 +10,7 @@ from forecourt.rules import MARKED_PRIZE, STANDARD_GOALS, Goals, Netting
 
 @dataclass(frozen=True)
 class ReportParams:
-    """One run of the report. The defaults of the last four fields give the classic figures.
+    """One run of the report. Each of the last four fields can switch off one of its quirks.
 
     Attributes:
         company_id: The one company reported.

@@ -17,7 +17,7 @@ SHARED_LOGIN_ID = 1
 # The fuels that have a volume goal of their own: additive petrol, regular petrol and ethanol.
 TRACKED_PRODUCTS = {"gca": 12577, "gc": 12578, "et": 12576}
 
-# The only prize that the classic calendar grid marks, and the mark that it prints.
+# The only prize that the calendar grid marks by default, and the mark that it prints.
 MARKED_PRIZE = Decimal("3.00")
 MARK = "X"
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.session import shuffle_partitions
 from forecourt.storage.paths import SharedPath
 from forecourt.storage.scratch import cached, staging_folder
 
@@ -136,5 +137,8 @@ class KeyedTable:
 
     def _publish(self, batch: str, staged: SharedPath) -> None:
         merged = staged.spark.read.schema(self._rows.schema).parquet(staged.uri)
-        self._rows.replace_partitions(merged.hint("rebalance", self._partition))
+        # Ranges give a small partition a single file and still spread a large one over all tasks.
+        tasks = shuffle_partitions(staged.spark)
+        ranges = merged.repartitionByRange(tasks, self._partition, *self._keys)
+        self._rows.replace_partitions(ranges)
         (self._applied / batch).touch()

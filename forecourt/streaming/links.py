@@ -68,7 +68,7 @@ def stream_return_matching(
 def _first_copies(rows: DataFrame) -> DataFrame:
     """Each different row of a stream once.
 
-    Streaming deduplication does nothing before its shuffle. A first round per input partition
+    Streaming deduplication does nothing before its shuffle. A first pass per input partition
     keeps a flood of equal rows from reaching a single task.
     """
     thinned = rows.withColumn("_origin", F.spark_partition_id()).dropDuplicates()
