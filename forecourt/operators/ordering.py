@@ -8,9 +8,11 @@ they are safe to broadcast.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import attach
@@ -82,15 +84,18 @@ def scan_groups(
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order, with a single shuffle."""
+    """Number all rows from 1 with a single shuffle. ``order`` must tell all rows apart.
+
+    The carries are just the slices' sizes, one number each.
+    """
     local = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
-    local = local.withColumn("_slice", F.shiftright("_id", _POSITION_BITS))
-    earlier_rows = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
-    offsets = local.groupBy("_slice").count().select("_slice", earlier_rows.alias("_offset"))
-    number = F.col("_offset") + F.col("_id") % (1 << _POSITION_BITS) + 1
-    return local.join(F.broadcast(offsets), "_slice").select(number.alias(name), *rows.columns)
+    slice_number, position = F.shiftright("_id", _POSITION_BITS), F.col("_id") % 2**_POSITION_BITS
+    sizes = dict(local.groupBy(slice_number).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    first_number = F.lit(np.fromiter(starts, np.int64))[slice_number.cast("int")]
+    return local.select((first_number + position).alias(name), *rows.columns)
 
 
-def _frame(window, scan: Scan, end: int):
+def _frame(window: WindowSpec, scan: Scan, end: int) -> WindowSpec:
     last = Window.unboundedFollowing if scan.whole_group else end
     return window.rowsBetween(Window.unboundedPreceding, last)

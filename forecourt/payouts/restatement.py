@@ -1,6 +1,7 @@
 """Restating closed months when lines and returns arrive after the prizes were paid."""
 
 import uuid
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,36 +24,32 @@ _JOURNAL_SCHEMA = f"{_KEY_SCHEMA}, adjustment decimal(18,2), run_id string"
 
 
 def late_change_adjustments(
-    spark: SparkSession, source: Source, output: Output = None, goals: Goals = STANDARD_GOALS
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    through: date | None = None,
+    goals: Goals = STANDARD_GOALS,
 ) -> DataFrame:
-    """The prize money to claw back or pay on top, per company, attendant and month.
+    """The prize money to claw back or pay on top, per company, attendant and closed month.
 
     ``<output>/payouts`` keeps what was ``paid`` at each month's end, which never changes once it
     is stored, beside what is ``owed`` now. ``<output>/journal`` receives the part of their
     difference that it does not hold yet, so a rerun adds nothing and later news adds only itself.
+    While a month is still open, pass a date of the last closed one as ``through``.
     """
     folder = output_folder(spark, output)
     payouts = KeyedTable(folder / "payouts", _PAYOUTS_SCHEMA, _KEYS, "month_start")
     journal = PartitionedTable(folder / "journal", _JOURNAL_SCHEMA, "month_start")
     run_id = uuid.uuid4().hex
 
-    payouts.recover()
-    closed = payouts.read().select(*_KEYS, F.col("paid").alias("stored"))
-    restated = paid_and_owed(open_tables(spark, source), goals).join(closed, _KEYS, "full")
-    amounts = {"paid": F.coalesce("stored", "paid"), "owed": F.coalesce("owed", F.lit(0))}
-    payouts.upsert(run_id, restated.withColumns(amounts))
+    amounts = paid_and_owed(open_tables(spark, source), goals)
+    if through is not None:
+        amounts = amounts.where(F.col("month_start") <= through)
+    _merge_restated(payouts, amounts, run_id)
 
-    adjustments = payouts.read().where("paid <> owed")
-    adjustments = adjustments.withColumn("adjustment", money(F.col("owed") - F.col("paid")))
-    booked = journal.read().select(*_KEYS, (-F.col("adjustment")).alias("adjustment"))
-    outstanding = (
-        adjustments.select(*_KEYS, "adjustment")
-        .unionByName(booked)
-        .groupBy(_KEYS)
-        .agg(F.sum("adjustment").alias("adjustment"))
-        .where("adjustment <> 0")
-    )
-    journal.append(outstanding.withColumn("run_id", F.lit(run_id)))
+    differences = payouts.read().where("paid <> owed")
+    adjustments = differences.withColumn("adjustment", money(F.col("owed") - F.col("paid")))
+    _book_outstanding(journal, adjustments, run_id)
     return adjustments
 
 
@@ -73,6 +70,27 @@ def paid_and_owed(tables: SalesTables, goals: Goals) -> DataFrame:
     return registered_only(months, tables)
 
 
+def _merge_restated(payouts: KeyedTable, amounts: DataFrame, run_id: str) -> None:
+    """Store the closing amounts that are new, and set what is owed on every row."""
+    payouts.recover()
+    closed = payouts.read().select(*_KEYS, F.col("paid").alias("stored"))
+    merged = {"paid": F.coalesce("stored", "paid"), "owed": F.coalesce("owed", F.lit(0))}
+    payouts.upsert(run_id, amounts.join(closed, _KEYS, "full").withColumns(merged))
+
+
+def _book_outstanding(journal: PartitionedTable, adjustments: DataFrame, run_id: str) -> None:
+    """Append whatever makes the journal's entries add up to the adjustments."""
+    booked = journal.read().select(*_KEYS, (-F.col("adjustment")).alias("adjustment"))
+    outstanding = (
+        adjustments.select(*_KEYS, "adjustment")
+        .unionByName(booked)
+        .groupBy(_KEYS)
+        .agg(F.sum("adjustment").alias("adjustment"))
+        .where("adjustment <> 0")
+    )
+    journal.append(outstanding.withColumn("run_id", F.lit(run_id)))
+
+
 def _after_closing(month: Column) -> Column:
     """Whether news of that month came too late for the month of the sale. Undated news did not."""
     return holds(month > month_of("sold_at"))

@@ -59,13 +59,14 @@ def _plan_scorecard() -> Scorecard:
 def _plan_attendant_days(tables: SalesTables, card: Scorecard) -> DataFrame:
     """Each plan's attendant days, with their measures and the plan's goals and prize.
 
-    Lines are netted before they meet the plans and added up right after, so the copies that
-    overlapping plans make of a line are never netted or shuffled one by one.
+    Plans are attached to till sessions, so the lines meet them in a join that they need anyway,
+    and a large company is spread over its sessions. The copies that overlapping plans make of a
+    line are added up right there, before any shuffle.
     """
-    lines = live_lines(tables, netted_prize_lines(tables))
+    sessions = tables.till_sessions.join(plan_days(tables), ["company_id", "business_date"])
     period = (F.col("start_date"), F.col("end_date"))
     days = (
-        lines.join(plan_days(tables), ["company_id", "business_date"])
+        live_lines(tables.replace(till_sessions=sessions), netted_prize_lines(tables))
         .where(on_dates("issued_at", *period) & on_dates("sold_at", *period))
         .where(F.array_contains("product_ids", F.col("product_id")))
         .groupBy("plan_id", *DAY_KEYS)

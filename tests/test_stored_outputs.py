@@ -86,14 +86,14 @@ def test_the_journal_receives_each_adjustment_once(spark, chain, tmp_path):
     source, output = tmp_path / "in", tmp_path / "out"
 
     def restate() -> tuple[list, list]:
-        result = payouts.late_change_adjustments(spark, chain.write(source), output)
+        result = payouts.late_change_adjustments(spark, chain.write(source), output, FEBRUARY)
         journal = spark.read.parquet(str(output / "journal"))
         amounts = rows_of(result, "month_start", "paid", "owed", "adjustment")
         return amounts, rows_of(journal, "month_start", "adjustment")
 
     chain.take_back(1, 1, "2024-02-01 00:00")
     chain.take_back(2, 1, "2024-02-29 23:59")
-    chain.take_back(3, 1, None)
+    chain.take_back(3, 1, "2024-04-01 00:00")
     clawed_back = ([(JANUARY, 3, 0, -3)], [(JANUARY, -3)])
     assert restate() == clawed_back
     assert restate() == clawed_back
