@@ -47,25 +47,22 @@ def return_rates(
 ) -> DataFrame:
     """How many of each product's lines came back, how soon and for how much, by month of sale."""
     tables = open_tables(spark, source)
-    returns = linked_returns(tables).where("has_return")
-    keys = ["product_id", "month_start"]
-    # Lines without a return share a null key, so they are added up before the shuffle.
-    returned_line = F.when(F.isnotnull("return_line_id"), F.col("line_id")).alias("returned_line")
     wait = F.when(F.col("returned_at") >= F.col("sold_at"), F.col("returned_at") - F.col("sold_at"))
-    line_count = F.sum(F.when(F.isnull("returned_line"), F.col("rows")).otherwise(1))
+    # Unlike an outer join, this inner one can be split where one line has very many returns.
+    returned = (
+        linked_returns(tables)
+        .where("has_return")
+        .join(tables.receipt_lines, "line_id")
+        .groupBy("line_id", "has_return")
+        .agg(F.min(wait).alias("wait"), sum_money("returned_amount").alias("amount"))
+    )
     return (
-        live_lines(tables, tables.receipt_lines.join(returns, "line_id", "left"))
-        .groupBy(*keys, returned_line)
-        .agg(
-            F.count("*").alias("rows"),
-            F.min(wait).alias("wait"),
-            F.sum("returned_amount").alias("amount"),
-        )
-        .groupBy(keys)
+        live_lines(tables, tables.receipt_lines.join(returned, "line_id", "left"))
+        .groupBy("product_id", "month_start")
         .agg(
-            line_count.alias("line_count"),
-            F.count("returned_line").alias("returned_lines"),
-            share(F.count("returned_line"), line_count).alias("return_rate"),
+            F.count("*").alias("line_count"),
+            F.count("has_return").alias("returned_lines"),
+            share(F.count("has_return"), F.count("*")).alias("return_rate"),
             *[
                 F.count_if(F.col("wait") <= duration(days=days)).alias(f"within_{days}d")
                 for days in within_days

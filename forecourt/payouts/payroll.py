@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.amounts import money
-from forecourt.functions.clock import month_of
+from forecourt.functions.clock import month_of, on_dates
 from forecourt.operators.ordering import running_count, scan_groups
 from forecourt.rules import STANDARD_GOALS, Goals
 from forecourt.sales.days import DAY_KEYS, Scorecard, attendant_days
-from forecourt.sources.tables import Source, open_tables
+from forecourt.sources.tables import SalesTables, Source, open_tables
 from forecourt.storage.scratch import Output, output_folder
 from forecourt.storage.tables import publish_months
 
@@ -52,6 +52,8 @@ def monthly_payouts(
     to the months of these dates. Returns everything exported so far.
     """
     tables = open_tables(spark, source)
+    if months:
+        tables = _spanning(tables, months)
     card = Scorecard(goals)
     keys = ["company_id", "attendant_id", "month_start"]
     totals = {
@@ -68,3 +70,13 @@ def monthly_payouts(
         .select(*keys, "attendant", *totals)
     )
     return publish_months(rows, output_folder(spark, output) / "monthly_payouts", months)
+
+
+def _spanning(tables: SalesTables, months: Sequence[date]) -> SalesTables:
+    """The sales from the first of the months to the last, so that scans skip all other history."""
+    period = (min(months).replace(day=1), F.last_day(F.lit(max(months))))
+    return tables.where(
+        till_sessions=on_dates("business_date", *period),
+        receipts=on_dates("issued_at", *period),
+        receipt_lines=on_dates("sold_at", *period),
+    )

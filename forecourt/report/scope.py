@@ -1,6 +1,6 @@
 """Cutting the tables of the whole chain down to one company's report run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.clock import month_of, on_dates
@@ -46,11 +46,14 @@ def narrow_to_run(tables: SalesTables, params: ReportParams, *columns: str) -> S
     if is_small_chain:
         return tables.replace(receipt_lines=lines)
 
-    links = materialize(tables.return_links.join(lines, "line_id", "left_semi"))
-    return tables.replace(
-        receipt_lines=lines,
-        return_links=links,
-        return_lines=tables.return_lines.join(links, "return_line_id", "left_semi"),
-        stock_movements=tables.stock_movements.join(lines, "stock_movement_id", "left_semi"),
-        attendants=tables.attendants.join(lines, "attendant_id", "left_semi"),
+    links = materialize(tables.record_links.where(_is_in("source_id", lines, "line_id")))
+    return tables.replace(receipt_lines=lines, record_links=links).where(
+        return_lines=_is_in("return_line_id", links, "target_id"),
+        stock_movements=_is_in("stock_movement_id", lines, "stock_movement_id"),
+        people=_is_in("person_id", lines, "attendant_id"),
     )
+
+
+def _is_in(key: str, rows: DataFrame, column: str) -> Column:
+    """Whether ``key`` occurs in that column of ``rows``. Spark runs this as a semi-join."""
+    return F.col(key).isin(rows.select(column).distinct())

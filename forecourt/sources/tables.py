@@ -1,9 +1,11 @@
 """The bundle of point-of-sale tables that every job reads."""
 
 import os
+from collections.abc import Callable, Collection
 from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.hierarchy import subtree
@@ -11,23 +13,17 @@ from forecourt.rules import STANDARD_CODES, Codes
 from forecourt.sources.locations import Folder, Location
 from forecourt.sources.schemas import SCHEMAS, schema_problems
 
-_DERIVED_FROM = {
-    "attendants": {"people"},
-    "fuel_products": {"categories", "products"},
-    "return_links": {"record_links"},
-}
-
 
 class SchemaError(ValueError):
     """The stored tables lack something that their declared schemas call for."""
 
 
 def _table(name: str) -> cached_property:
-    return cached_property(lambda tables: tables.location.read(name))
+    return cached_property(lambda tables: tables._open(name))
 
 
 class SalesTables:
-    """The tables of one installation as DataFrames, each opened on first use."""
+    """The tables of one installation as DataFrames. Only those that a job uses have to exist."""
 
     receipt_lines = _table("receipt_lines")
     receipts = _table("receipts")
@@ -45,6 +41,7 @@ class SalesTables:
     def __init__(self, location: Location, codes: Codes = STANDARD_CODES):
         self.location = location
         self.codes = codes
+        self._open: Callable[[str], DataFrame] = location.read
 
     @cached_property
     def attendants(self) -> DataFrame:
@@ -63,15 +60,18 @@ class SalesTables:
         links = self.record_links.where(F.col("link_type") == self.codes.return_link_type)
         return links.selectExpr("source_id AS line_id", "target_id AS return_line_id")
 
-    def replace(self, **frames: DataFrame) -> "SalesTables":
+    def replace(self, **frames: DataFrame) -> Self:
         """A copy in which the named tables are swapped for the given DataFrames."""
-        unknown = [name for name in frames if not hasattr(SalesTables, name)]
-        if unknown:
-            raise ValueError(f"no such table: {', '.join(unknown)}")
-        tables = SalesTables(self.location, self.codes)
-        stale = {name for name, inputs in _DERIVED_FROM.items() if inputs & frames.keys()}
-        vars(tables).update({name: kept for name, kept in vars(self).items() if name not in stale})
-        vars(tables).update(frames)
+        return self._copy(frames, frames.get)
+
+    def where(self, **conditions: Column) -> Self:
+        """A copy in which the named tables are filtered by the given conditions."""
+        return self._copy(conditions, lambda name: self._rows(name).where(conditions[name]))
+
+    def with_fixed_fuels(self) -> Self:
+        """A copy whose own copies all share one walk of the category tree."""
+        tables = self.replace()
+        tables.fuel_products = self.fuel_products
         return tables
 
     def check_schemas(self) -> None:
@@ -84,6 +84,19 @@ class SalesTables:
         if problems:
             raise SchemaError("; ".join(problems))
 
+    def _rows(self, name: str) -> DataFrame:
+        """A table as this bundle has opened it or, if it has not, as it is stored now."""
+        return vars(self)[name] if name in vars(self) else self._open(name)
+
+    def _copy(self, changed: Collection[str], open_changed: Callable[[str], DataFrame]) -> Self:
+        if unknown := [name for name in changed if name not in SCHEMAS]:
+            raise ValueError(f"no such table: {', '.join(unknown)}")
+        tables = type(self)(self.location, self.codes)
+        tables._open = lambda name: open_changed(name) if name in changed else self._rows(name)
+        if "fuel_products" in vars(self) and {"categories", "products"}.isdisjoint(changed):
+            tables.fuel_products = self.fuel_products
+        return tables
+
 
 Source = str | os.PathLike | SalesTables
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,11 +22,15 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first write."""
-        spark = self.folder.spark
-        if self.folder.exists():
-            return spark.read.schema(self.schema).parquet(self.folder.uri).select(self.schema.names)
+        if not self.folder.exists():
+            return self.empty()
+        stored = self.folder.spark.read.schema(self.schema).parquet(self.folder.uri)
+        return stored.select(self.schema.names)
+
+    def empty(self) -> DataFrame:
+        """No rows, in a form that lets the optimizer drop any join or union with them."""
         blanks = dict.fromkeys(self.schema.names, F.lit(None))
-        return self.conform(spark.range(1).withColumns(blanks).where(F.lit(False)))
+        return self.conform(self.folder.spark.range(1).withColumns(blanks).where(F.lit(False)))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the table's columns from ``rows`` and cast them to its types."""
@@ -52,10 +56,14 @@ def publish_months(
     table = PartitionedTable(folder, rows.schema, "month_start")
     if months is None:
         table.replace_partitions(rows)
-    else:
-        for month_start in sorted({day.replace(day=1) for day in months}):
-            month = rows.where(F.col("month_start") == month_start).drop("month_start")
-            month.write.parquet((folder / f"month_start={month_start}").uri, "overwrite")
+        return table.read()
+
+    wanted, written = {day.replace(day=1) for day in months}, Observation()
+    rows = rows.where(F.col("month_start").isin(sorted(wanted)))
+    table.replace_partitions(rows.observe(written, F.collect_set("month_start").alias("months")))
+    for month_start in wanted.difference(written.get["months"]):
+        no_rows = table.empty().drop("month_start")
+        no_rows.write.parquet((folder / f"month_start={month_start}").uri, "overwrite")
     return table.read()
 
 

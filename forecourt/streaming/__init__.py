@@ -4,7 +4,7 @@ Every job keeps its tables and its checkpoints under ``output``. Run with the sa
 it resumes where it stopped and neither loses nor recounts a row.
 
 Lines count however late they are, so no watermark could ever evict a running total. Totals are
-therefore kept in Parquet tables split by date, where a micro-batch rewrites only the dates that it
+therefore kept in Parquet tables split by date, where a micro-batch rewrites only the part that it
 touches, and not in the state store. That also keeps adaptive execution on for the joins.
 """
 

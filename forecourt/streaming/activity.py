@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.amounts import sum_money, sum_or_zero
-from forecourt.functions.clock import duration, slot_start
+from forecourt.functions.amounts import sum_litres, sum_money
+from forecourt.functions.clock import duration, month_of, slot_start
 from forecourt.functions.flags import holds
 from forecourt.rules import CANCELLED_FLAG
 from forecourt.sales.lines import raw_fuel_lines, standing_lines, station_lines
@@ -13,11 +13,15 @@ from forecourt.storage.scratch import Output, cached, output_folder
 from forecourt.storage.tables import KeyedTable, PartitionedTable
 from forecourt.streaming.pace import CATCH_UP, Pace
 
-_HOUR_KEYS = ("product_id", "hour_start", "sale_date")
+_HOUR_KEYS = ("product_id", "hour_start", "month_start")
 _HOURS_SCHEMA = """
-    product_id bigint, hour_start timestamp_ntz, sale_date date,
+    product_id bigint, hour_start timestamp_ntz, month_start date,
     line_count bigint, volume decimal(18,3), gross decimal(18,2), late_lines bigint
 """
+_LATE_LINES_SCHEMA = """
+    line_id bigint, sale_id bigint, product_id bigint, sold_at timestamp_ntz,
+    loaded_at timestamp_ntz, quantity decimal(15,3), gross decimal(15,2), batch string
+"""
 
 _SELLER = ("company_id", "attendant_id")
 _SLOT_KEYS = (*_SELLER, "slot_start", "slot_date")
@@ -44,33 +48,30 @@ def stream_hourly_volume(
     A line uploaded more than ``late_after_hours`` after its sale is only counted as late, and is
     set aside in ``<output>/hourly_volume/late_lines``. When it reaches this job does not matter.
     """
-    tables = pace.arriving(open_tables(spark, source), "receipt_lines")
+    tables = open_tables(spark, source).with_fixed_fuels()
     folder = output_folder(spark, output) / "hourly_volume"
-    lines = (
-        standing_lines(tables, raw_fuel_lines(tables))
-        .dropna(subset="sold_at")
-        .select("line_id", "product_id", "sold_at", "loaded_at", "quantity", "gross")
-    )
-    hours = KeyedTable(folder / "hours", _HOURS_SCHEMA, _HOUR_KEYS, "sale_date")
-    late_schema = f"{lines.schema.toDDL()}, batch string"
-    late_lines = PartitionedTable(folder / "late_lines", late_schema, "batch")
+    hours = KeyedTable(folder / "hours", _HOURS_SCHEMA, _HOUR_KEYS, "month_start")
+    late_lines = PartitionedTable(folder / "late_lines", _LATE_LINES_SCHEMA, "batch")
     is_late = holds(F.col("loaded_at") - F.col("sold_at") > duration(hours=late_after_hours))
+    clock = {"hour_start": slot_start("sold_at", 60), "month_start": month_of("sold_at")}
 
-    def take_in(batch: str, lines: DataFrame) -> None:
-        clock = {"hour_start": slot_start("sold_at", 60), "sale_date": F.to_date("sold_at")}
+    def take_in(batch: str, arrived: SalesTables) -> None:
+        lines = standing_lines(arrived, raw_fuel_lines(arrived)).dropna(subset="sold_at")
+        lines = late_lines.conform(lines.withColumn("batch", F.lit(batch)))
         with cached(lines):
-            late_lines.replace_partitions(lines.where(is_late).withColumn("batch", F.lit(batch)))
+            late_lines.replace_partitions(lines.where(is_late))
             by_hour = lines.withColumns(clock).groupBy(*_HOUR_KEYS)
             totals = by_hour.agg(
                 F.count_if(~is_late).alias("line_count"),
-                sum_or_zero(F.when(~is_late, F.col("quantity"))).alias("volume"),
-                sum_or_zero(F.when(~is_late, F.col("gross"))).alias("gross"),
+                sum_litres(F.when(~is_late, F.col("quantity"))).alias("volume"),
+                sum_money(F.when(~is_late, F.col("gross"))).alias("gross"),
                 F.count_if(is_late).alias("late_lines"),
             )
             hours.add(batch, totals)
 
-    pace.for_each_batch(lines, folder, take_in)
-    return hours.read().drop("sale_date")
+    columns = ["product_id", "loaded_at", "quantity", "gross"]
+    pace.for_each_batch_of_lines(tables, columns, folder, take_in)
+    return hours.read().drop("month_start")
 
 
 def stream_work_spells(
@@ -86,20 +87,20 @@ def stream_work_spells(
     stretch of work per slot. Spells are chained from the stretches, which lets a late line join
     two spells without undoing anything.
     """
-    tables = pace.arriving(open_tables(spark, source), "receipt_lines")
+    tables = open_tables(spark, source)
     folder = output_folder(spark, output) / "work_spells"
     stretches = KeyedTable(folder / "stretches", _STRETCHES_SCHEMA, _SLOT_KEYS, "slot_date")
 
     def widen(stored: DataFrame, new: DataFrame) -> DataFrame:
         return _span(stored.unionByName(new), *_SLOT_KEYS)
 
-    def take_in(batch: str, moments: DataFrame) -> None:
+    def take_in(batch: str, arrived: SalesTables) -> None:
+        moments = _slotted_lines(arrived, gap_minutes).selectExpr(
+            *_SLOT_KEYS, "sold_at AS started_at", "sold_at AS ended_at", "1 AS line_count", "gross"
+        )
         stretches.merge(batch, _span(moments, *_SLOT_KEYS), widen)
 
-    moments = _slotted_lines(tables, gap_minutes).selectExpr(
-        *_SLOT_KEYS, "sold_at AS started_at", "sold_at AS ended_at", "1L AS line_count", "gross"
-    )
-    pace.for_each_batch(moments, folder, take_in)
+    pace.for_each_batch_of_lines(tables, ["attendant_id", "gross"], folder, take_in)
 
     # A window holds at most one row per slot.
     career = Window.partitionBy(*_SELLER).orderBy("slot_start")
@@ -121,19 +122,19 @@ def stream_cancel_bursts(
     ``<output>/cancel_bursts`` keeps counts per quarter hour, a fourth of what sliding windows would
     store. Only hours with ``min_cancelled`` cancellations are put together from them.
     """
-    tables = pace.arriving(open_tables(spark, source), "receipt_lines")
+    tables = open_tables(spark, source)
     folder = output_folder(spark, output) / "cancel_bursts"
     quarters = KeyedTable(folder / "quarters", _CANCELLATIONS_SCHEMA, _SLOT_KEYS, "slot_date")
 
-    def take_in(batch: str, lines: DataFrame) -> None:
+    def take_in(batch: str, arrived: SalesTables) -> None:
+        lines = _slotted_lines(arrived, _QUARTER_MINUTES)
         counts = lines.groupBy(*_SLOT_KEYS).agg(
             F.count("*").alias("line_count"),
             F.count_if(F.col("line_cancelled") == CANCELLED_FLAG).alias("cancelled_lines"),
         )
         quarters.add(batch, counts)
 
-    lines = _slotted_lines(tables, _QUARTER_MINUTES).select(*_SLOT_KEYS, "line_cancelled")
-    pace.for_each_batch(lines, folder, take_in)
+    pace.for_each_batch_of_lines(tables, ["attendant_id"], folder, take_in)
     return _cancel_bursts(quarters.read(), min_cancelled)
 
 

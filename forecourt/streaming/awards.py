@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.rules import STANDARD_GOALS, Goals
-from forecourt.sales.days import DAY_KEYS, Scorecard, attendant_fuel_lines, netted_month_lines
-from forecourt.sales.lines import registered_only
-from forecourt.sources.tables import Source, open_tables
+from forecourt.sales.days import DAY_KEYS, Scorecard, attendant_days, attendant_fuel_lines
+from forecourt.sources.tables import SalesTables, Source, open_tables
 from forecourt.storage.scratch import Output, cached, output_folder
 from forecourt.storage.tables import KeyedTable, PartitionedTable
 from forecourt.streaming.pace import CATCH_UP, Pace
@@ -24,7 +23,7 @@ def stream_daily_awards(
     goals: Goals = STANDARD_GOALS,
 ) -> DataFrame:
     """Keep a board of every attendant day's totals and prize money in ``<output>/daily_awards``."""
-    tables = pace.arriving(open_tables(spark, source), "receipt_lines")
+    tables = open_tables(spark, source).with_fixed_fuels()
     folder = output_folder(spark, output) / "daily_awards"
     card = Scorecard(goals)
     schema = f"{_DAY_SCHEMA}, {card.schema}, payout decimal(18,2)"
@@ -35,12 +34,11 @@ def stream_daily_awards(
         days = parts.groupBy(*DAY_KEYS).agg(*card.pooled_measures())
         return days.withColumn("payout", card.goals_met() * goals.prize)
 
-    def take_in(batch: str, lines: DataFrame) -> None:
-        days = lines.groupBy(*DAY_KEYS).agg(*card.measures())
-        board.merge(batch, registered_only(days, tables), rescore)
+    def take_in(batch: str, arrived: SalesTables) -> None:
+        board.merge(batch, attendant_days(arrived, card), rescore)
 
-    lines = netted_month_lines(tables).select(*DAY_KEYS, "product_id", "net_quantity")
-    pace.for_each_batch(lines, folder, take_in)
+    columns = ["attendant_id", "product_id", "quantity", "gross"]
+    pace.for_each_batch_of_lines(tables, columns, folder, take_in)
     return board.read().select(*DAY_KEYS, "qualifying_lines", "total_volume", "payout")
 
 
@@ -58,18 +56,20 @@ def stream_count_goal_alerts(
     """
     if goals.count_goal < 1:
         raise ValueError("a line can only set off an alert for a count goal of 1 or more")
-    tables = pace.arriving(open_tables(spark, source), "receipt_lines")
+    tables = open_tables(spark, source).with_fixed_fuels()
     folder = output_folder(spark, output) / "count_goal_alerts"
     counts = KeyedTable(folder / "counts", _COUNTS_SCHEMA, DAY_KEYS, "business_date")
     log = PartitionedTable(folder / "log", _ALERTS_SCHEMA, "batch")
     keys = list(DAY_KEYS)
 
-    def take_in(batch: str, lines: DataFrame) -> None:
+    def take_in(batch: str, arrived: SalesTables) -> None:
         if counts.has_applied(batch):
             return
+        fills = attendant_fuel_lines(arrived).where(F.col("quantity") >= goals.min_line_quantity)
         # No later line of a batch can set off the alert, and Spark drops them before the shuffle.
         turn = F.row_number().over(Window.partitionBy(keys).orderBy("line_id"))
-        leading = lines.withColumn("turn", turn).where(F.col("turn") <= goals.count_goal)
+        leading = fills.select(*keys, "line_id", "sold_at", turn.alias("turn"))
+        leading = leading.where(F.col("turn") <= goals.count_goal)
         with cached(leading):
             alerts = (
                 leading.join(counts.read_touched_by(leading), keys, "left")
@@ -79,6 +79,6 @@ def stream_count_goal_alerts(
             log.append(alerts.withColumn("batch", F.lit(batch)))
             counts.add(batch, leading.groupBy(keys).agg(F.count("*").alias("counted")))
 
-    fills = attendant_fuel_lines(tables).where(F.col("quantity") >= goals.min_line_quantity)
-    pace.for_each_batch(fills.select(*keys, "line_id", "sold_at"), folder, take_in)
+    columns = ["attendant_id", "product_id", "quantity"]
+    pace.for_each_batch_of_lines(tables, columns, folder, take_in)
     return log.read().drop("batch")

@@ -1,9 +1,10 @@
 """Opening tables as streams and running the queries on them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.session import session_settings
@@ -56,12 +57,40 @@ class Pace:
             for query in running:
                 query.stop()
 
-    def for_each_batch(
-        self, rows: DataFrame, folder: SharedPath, take_in: Callable[[str, DataFrame], None]
+    def for_each_batch_of_lines(
+        self,
+        tables: SalesTables,
+        columns: Sequence[str],
+        folder: SharedPath,
+        take_in: Callable[[str, SalesTables], None],
     ) -> None:
-        """Run ``take_in(batch name, rows)`` on each micro-batch. A replay has the same name."""
-        writer = rows.writeStream.foreachBatch(lambda batch, number: take_in(str(number), batch))
-        self.run(folder, batches=writer)
+        """Call ``take_in`` with each micro-batch's name and the tables with only its sale lines.
+
+        The lines have their id, receipt, time and cancel flag, and the given ``columns``. A batch
+        that is replayed after a stop has the same name and the same lines.
+        """
+
+        def take_in_batch(lines: DataFrame, number: int) -> None:
+            take_in(str(number), _with_only(tables, lines))
+
+        lines = self.arriving(tables, "receipt_lines").receipt_lines
+        lines = lines.select("line_id", "sale_id", "sold_at", "line_cancelled", *columns)
+        self.run(folder, lines=lines.writeStream.foreachBatch(take_in_batch))
 
 
 CATCH_UP = Pace()
+
+
+def _with_only(tables: SalesTables, lines: DataFrame) -> SalesTables:
+    """The tables with just these lines, and receipts and links cut to the range of their ids.
+
+    Ids rise with time, so the scans of a micro-batch skip the files of older history.
+    """
+    line_ids, sale_ids = lines.agg(
+        F.array(F.min("line_id"), F.max("line_id")), F.array(F.min("sale_id"), F.max("sale_id"))
+    ).first()
+    tables = tables.replace(receipt_lines=lines)
+    return tables.where(
+        receipts=F.col("sale_id").between(*sale_ids),
+        record_links=F.col("source_id").between(*line_ids),
+    )

@@ -2,17 +2,18 @@
 
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from forecourt import streaming
-from forecourt.storage.tables import PartitionedTable
+from forecourt.storage.tables import KeyedTable, PartitionedTable
 from forecourt.streaming import sql
 from forecourt.streaming.pace import Pace
 from tests.chains import Chain, write_table
 from tests.messy import MessyChain
-from tests.support import assert_matches_sql, rows_of, stopping
+from tests.support import Stopped, assert_matches_sql, rows_of, stopping
 
 
 class Feed:
@@ -34,8 +35,9 @@ def run_with_a_stop(spark, job, tmp_path: Path, step: str = "replace_partitions"
     feed.deliver("receipt_lines", 1)
     job(spark, feed.folder, output)
     feed.deliver("receipt_lines", 0)
-    with stopping(PartitionedTable, step, after_it=True), pytest.raises(StreamingQueryException):
-        job(spark, feed.folder, output)
+    with stopping(PartitionedTable, step, after_it=True):
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            job(spark, feed.folder, output)
     return job(spark, feed.folder, output)
 
 
@@ -78,6 +80,28 @@ def test_a_late_line_joins_two_spells(spark, tmp_path):
     ]
 
 
+def test_a_running_stream_sees_the_receipts_that_arrive_with_its_lines(spark, tmp_path):
+    source, chain = tmp_path / "in", Chain()
+    chain.sell(300)
+    chain.write(source)
+    chain.sell(100)
+    merge = KeyedTable.merge
+
+    def deliver_more_then_stop(board, batch, *arguments):
+        merge(board, batch, *arguments)
+        if batch != "0":
+            raise Stopped
+        for table in ("till_sessions", "receipts", "receipt_lines"):
+            write_table(source, table, chain.rows[table][1:], part=1)
+
+    live = Pace(interval="100 milliseconds")
+    with patch.object(KeyedTable, "merge", deliver_more_then_stop):
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            streaming.stream_daily_awards(spark, source, tmp_path, live)
+    board = spark.read.parquet(str(tmp_path / "daily_awards" / "board" / "rows"))
+    assert rows_of(board, "total_volume", "payout") == [(400, 3)]
+
+
 def test_links_seen_before_a_restart_are_not_stored_again(spark, tmp_path):
     feed, output = Feed(tmp_path / "in", 2, "record_links"), tmp_path / "out"
     links = feed.rows["record_links"]
