@@ -89,8 +89,8 @@ contents AS (
 ),
 items AS (
     SELECT *, count(DISTINCT sale_id) OVER () AS n,
-           count(*) OVER (PARTITION BY product_id) / n AS own
-    FROM contents
+           count(*) OVER (PARTITION BY product_id) AS receipts, receipts / n AS own
+    FROM contents QUALIFY receipts * 2000 >= n
 ),
 pairs AS (
     SELECT sale_id, a.n, a.product_id AS product_a, b.product_id AS product_b,
