@@ -11,7 +11,7 @@ from typing import Any, get_args, get_origin
 from forecourt.jobs import JOBS
 from forecourt.rules import STANDARD_CODES, Codes
 from forecourt.session import build_session
-from forecourt.sources.locations import FORMAT_OPTIONS, Database, Folder
+from forecourt.sources.locations import TEXT_FORMATS, Database, Folder
 from forecourt.sources.tables import SalesTables
 from forecourt.sources.till_system import TillDatabase
 
@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = {p.name: _parsed(p.name, p.default, arguments) for p in _parameters(arguments.job)}
     result = JOBS[arguments.job](spark, tables, **options)
     if arguments.result:
-        writer = result.write.options(**FORMAT_OPTIONS.get(arguments.result_format, {}))
+        writer = result.write.options(**TEXT_FORMATS.get(arguments.result_format, {}))
         writer.save(arguments.result, arguments.result_format)
     else:
         result.show(_PREVIEW_ROWS)

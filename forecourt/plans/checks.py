@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.flags import any_null, first_verdict
 from forecourt.operators.joins import tiled_join, with_match_flag
-from forecourt.plans.periods import dated_plans, listed_products, on_covered_dates
+from forecourt.plans.periods import GOAL_TERMS, dated_plans, listed_products, on_covered_dates
 from forecourt.rules import MARKED_PRIZE
 from forecourt.sources.tables import Source, open_tables
 from forecourt.storage.scratch import materialize
@@ -30,14 +30,13 @@ def plan_validation(spark: SparkSession, source: Source) -> DataFrame:
         .transform(with_match_flag, tables.companies, "company_id", "has_company")
         .transform(with_match_flag, with_unknown_product, "plan_id", "has_unknown_product")
     )
-    amounts = ("min_line_quantity", "count_goal", "product_goal", "total_goal", "prize")
     verdict = first_verdict(
         missing_value=any_null(*columns),
         reversed_dates=F.col("start_date") > F.col("end_date"),
         unknown_company=~F.col("has_company"),
         no_products=F.col("product_count") == 0,
         unknown_product=F.col("has_unknown_product"),
-        bad_amount=F.least(*amounts) <= 0,
+        bad_amount=F.least(*GOAL_TERMS) <= 0,
         days_collide=_repeats_a_day_of_month(),
         blank_grid=F.col("prize") != MARKED_PRIZE,
         otherwise="ok",

@@ -1,4 +1,4 @@
-"""The dates and products that goal plans cover."""
+"""The terms of goal plans, and the dates and products that they cover."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from forecourt.operators.joins import attach
 from forecourt.sources.tables import SalesTables
 
+# The columns of a plan that correspond to the fields of ``Goals``.
+GOAL_TERMS = ("min_line_quantity", "count_goal", "product_goal", "total_goal", "prize")
+
 
 def listed_products() -> Column:
     """A plan's different non-null product ids; none for a null list."""

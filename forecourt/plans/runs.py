@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.amounts import money
 from forecourt.functions.clock import on_dates
-from forecourt.plans.periods import dated_plans, plan_days
+from forecourt.plans.periods import GOAL_TERMS, dated_plans, plan_days
 from forecourt.report.grid import calendar_grid
 from forecourt.rules import MARKED_PRIZE, Goals
 from forecourt.sales.days import DAY_KEYS, Scorecard, netted_prize_lines
@@ -39,12 +39,11 @@ def plan_award_grids(
     """
     tables = open_tables(spark, source)
     card = _plan_scorecard()
-    terms = ["count_goal", "product_goal", "total_goal", "prize"]
     awards = (
         _plan_attendant_days(tables, card)
         .join(tables.companies, "company_id", "left_semi")
         .join(tables.attendants, "attendant_id")
-        .groupBy("plan_id", *terms, "attendant", F.dayofmonth("business_date").alias("day"))
+        .groupBy("plan_id", *GOAL_TERMS, "attendant", F.dayofmonth("business_date").alias("day"))
         .agg(*card.pooled_measures())
         .withColumns(card.awards())
     )
@@ -52,8 +51,7 @@ def plan_award_grids(
 
 
 def _plan_scorecard() -> Scorecard:
-    terms = ("min_line_quantity", "count_goal", "product_goal", "total_goal", "prize")
-    return Scorecard(Goals(**{name: F.col(name) for name in terms}))
+    return Scorecard(Goals(**{name: F.col(name) for name in GOAL_TERMS}))
 
 
 def _plan_attendant_days(tables: SalesTables, card: Scorecard) -> DataFrame:

@@ -1,6 +1,5 @@
 """Places that hold the point-of-sale tables: a folder of files or a catalog database."""
 
-import re
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -12,20 +11,21 @@ from pyspark.sql.types import StructType
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.storage.paths import SharedPath
 
-# CSV files have a header and quote as in RFC 4180, so a name may hold quotes and line breaks.
-FORMAT_OPTIONS = {
+# Text that does not fit its declared type stops a job. CSV files have a header and quote as in
+# RFC 4180, so a name may hold quotes and line breaks.
+TEXT_FORMATS = {
+    "json": {"mode": "FAILFAST", "ignoreNullFields": False},
     "csv": {
+        "mode": "FAILFAST",
         "header": True,
         "enforceSchema": False,
         "multiLine": True,
         "escape": '"',
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
-    }
+    },
 }
 
-_GLOB_CHARACTERS = re.compile(r"([\\{}\[\]*?])")
-
 
 class Location(Protocol):
     """Somewhere to read the tables from, by name."""
@@ -37,7 +37,10 @@ class Location(Protocol):
         """The table's rows as they arrive, in its declared schema."""
 
     def stored_schema(self, table: str) -> StructType | None:
-        """The schema that the table really has, or None if it is missing."""
+        """The schema that the table really has, or None if it is missing.
+
+        Text files have no types of their own, so their columns count as having the declared ones.
+        """
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
@@ -59,20 +62,23 @@ class Folder:
     def stream(self, table: str, **options: str) -> DataFrame:
         # The file source takes a folder or a glob, so a lone file is named as a one-choice glob.
         name = f"{{{table}}}" if self._path(table).is_file() else table
-        return self._load(self.spark.readStream.schema(SCHEMAS[table]).options(**options), name)
+        return self._load(self.spark.readStream.schema(SCHEMAS[table]), name, **options)
 
     def stored_schema(self, table: str) -> StructType | None:
         if not self._path(table).exists():
             return None
-        return self._load(self.spark.read, table).schema
+        stored = self._load(self.spark.read, table, multiLine=False).schema
+        if self.file_format not in TEXT_FORMATS:
+            return stored
+        return StructType([field for field in SCHEMAS[table] if field.name in stored.names])
 
     def _path(self, table: str) -> SharedPath:
         return SharedPath(self.spark, self.path) / f"{table}.{self.file_format}"
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, name: str) -> DataFrame:
-        folder = _GLOB_CHARACTERS.sub(r"\\\1", self.path)
-        options = FORMAT_OPTIONS.get(self.file_format, {})
-        return reader.load(f"{folder}/{name}.{self.file_format}", self.file_format, **options)
+    def _load(self, reader: DataFrameReader | DataStreamReader, name: str, **options) -> DataFrame:
+        pattern = f"{SharedPath(self.spark, self.path).pattern}/{name}.{self.file_format}"
+        options = TEXT_FORMATS.get(self.file_format, {}) | options
+        return reader.load(pattern, self.file_format, **options)
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,13 @@
 """Paths on any file system that Spark can reach, such as HDFS or an object store."""
 
+import re
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_GLOB_CHARACTERS = re.compile(r"([\\{}\[\]*?])")
 
 
 @dataclass(frozen=True)
@@ -16,6 +20,11 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    @property
+    def pattern(self) -> str:
+        """The path as Spark's readers need it, since they take every path for a glob."""
+        return _GLOB_CHARACTERS.sub(r"\\\1", self.uri)
+
     @cached_property
     def hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
@@ -37,6 +46,9 @@ class SharedPath:
         entries = self.file_system.listStatus(self.hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def read_parquet(self, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.pattern)
+
     def touch(self) -> None:
         """Create an empty file here, and its parent folders, unless it exists."""
         self.file_system.createNewFile(self.hadoop_path)

@@ -64,10 +64,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and it gives later joins the true
     size of the rows in place of an estimate.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    folder = scratch_folder(rows.sparkSession)
     rows.write.mode("append").parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    return folder.read_parquet(rows.schema)
 
 
 def materialize_observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:

@@ -24,8 +24,13 @@ class PartitionedTable:
         """The stored rows; none before the first write."""
         if not self.folder.exists():
             return self.empty()
-        stored = self.folder.spark.read.schema(self.schema).parquet(self.folder.uri)
-        return stored.select(self.schema.names)
+        return self.folder.read_parquet(self.schema).select(self.schema.names)
+
+    def read_partition(self, value: str) -> DataFrame:
+        """One partition's rows without its column. The other partitions are not even listed."""
+        column = self.partition_by[0]
+        others = StructType([field for field in self.schema if field.name != column])
+        return PartitionedTable(self.folder / f"{column}={value}", others).read()
 
     def empty(self) -> DataFrame:
         """No rows, in a form that lets the optimizer drop any join or union with them."""
@@ -144,7 +149,7 @@ class KeyedTable:
                 self._publish(batch, staged)
 
     def _publish(self, batch: str, staged: SharedPath) -> None:
-        merged = staged.spark.read.schema(self._rows.schema).parquet(staged.uri)
+        merged = staged.read_parquet(self._rows.schema)
         # Ranges give a small partition a single file and still spread a large one over all tasks.
         tasks = shuffle_partitions(staged.spark)
         ranges = merged.repartitionByRange(tasks, self._partition, *self._keys)

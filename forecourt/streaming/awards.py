@@ -74,7 +74,7 @@ def stream_count_goal_alerts(
             alerts = (
                 leading.join(counts.read_touched_by(leading), keys, "left")
                 .where(F.coalesce("counted", F.lit(0)) + F.col("turn") == goals.count_goal)
-                .join(log.read().where(F.col("batch") == batch), keys, "left_anti")
+                .join(log.read_partition(batch), keys, "left_anti")
             )
             log.append(alerts.withColumn("batch", F.lit(batch)))
             counts.add(batch, leading.groupBy(keys).agg(F.count("*").alias("counted")))

@@ -22,6 +22,7 @@ def spark():
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone whose clocks change within the sample data, to expose any use of the time zone.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -25,3 +25,23 @@ def test_sample_chain(spark, sample, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_messy_chain(spark, messy, name):
     assert assert_matches_sql(JOBS[name](spark, messy), messy.location.path, STATEMENTS[name]) > 0
+
+
+@pytest.mark.parametrize(
+    ("name", "options", "default", "changed"),
+    [
+        ("attendant_leaderboard", {"places": 1}, "place <= 3", "place <= 1"),
+        ("award_streaks", {"min_days": 1}, "streak_days >= 3", "streak_days >= 1"),
+        ("category_subtree", {"root_id": 600}, "399", "600"),
+        ("concurrent_logins", {"minutes": 25}, "10 MINUTES", "25 MINUTES"),
+        ("concurrent_logins", {"minutes": 2000}, "10 MINUTES", "2000 MINUTES"),
+        ("goal_sensitivity", {"candidates": [-5, 0, 20]}, "range(50, 1001, 50)", "[-5, 0, 20]"),
+        ("staff_sharing_groups", {"min_lines": 70}, ">= 10", ">= 70"),
+        ("stream_work_spells", {"gap_minutes": 7}, "90 MINUTES", "7 MINUTES"),
+    ],
+)
+def test_other_parameters(spark, messy, name, options, default, changed):
+    assert default in STATEMENTS[name]
+    statement = STATEMENTS[name].replace(default, changed)
+    result = JOBS[name](spark, messy, **options)
+    assert assert_matches_sql(result, messy.location.path, statement) > 0

@@ -64,8 +64,9 @@ def test_only_named_months_are_republished(spark, chain, tmp_path, job, table, c
     "job", [loads.sales_mart_publish, payouts.monthly_payouts, payouts.award_ledger]
 )
 def test_a_rerun_gives_the_same_table(spark, messy, tmp_path, job):
-    first = rows_of(job(spark, messy, tmp_path))
-    assert rows_of(job(spark, messy, tmp_path)) == first
+    output = tmp_path / "with [odd] {name}"
+    first = rows_of(job(spark, messy, output))
+    assert rows_of(job(spark, messy, output)) == first != []
 
 
 def test_upload_batches_resume_after_a_stop_and_are_never_applied_twice(spark, messy, tmp_path):

@@ -111,6 +111,7 @@ def test_links_seen_before_a_restart_are_not_stored_again(spark, tmp_path):
     stored = streaming.stream_link_dedup(spark, feed.folder, output)
 
     assert_matches_sql(stored, feed.folder, sql.STREAM_LINK_DEDUP)
+    assert any(output.rglob("*.changelog")), "the state is not kept in RocksDB"
     quarantine = spark.read.parquet(str(output / "link_dedup" / "quarantine"))
     assert quarantine.count() == sum(None in link for link in links + links[::2])
 
