@@ -1,11 +1,11 @@
 """Estimating how fuel sales respond to the prize and the goals."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.amounts import sum_litres
 from forecourt.functions.clock import month_of
+from forecourt.models.regression import clustered_slopes
 from forecourt.operators.joins import attach, with_group_totals
 from forecourt.plans.periods import listed_products, plan_days
 from forecourt.rules import Netting
@@ -17,12 +17,7 @@ from forecourt.sources.tables import SalesTables, Source, open_tables
 # Each term of a plan, and the factor that makes it a tenth more generous.
 LEVERS = {"prize": 1.1, "count_goal": 0.9, "product_goal": 0.9, "total_goal": 0.9}
 
-_RESULT_SCHEMA = """
-    lever string, factor double, elasticity double, std_error double,
-    stations bigint, comparisons bigint, typical_volume double
-"""
 _Z_95 = 1.96
-_NEGLIGIBLE_VARIATION = 1e-9
 
 
 def incentive_effect_estimate(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,28 +33,28 @@ def incentive_effect_estimate(spark: SparkSession, source: Source) -> DataFrame:
     little to tell.
     """
     changes = _relative_changes(_station_months(open_tables(spark, source)))
-    levers = list(LEVERS)
-    totals = changes.agg(
-        _cross_products([*levers, "volume"]).alias("products"),
+    slopes = clustered_slopes(changes, "volume", list(LEVERS), cluster="company_id")
+    levers = [
+        F.struct(
+            F.lit(lever).alias("lever"),
+            F.lit(factor).alias("factor"),
+            F.lit(slopes[lever].estimate).cast("double").alias("elasticity"),
+            F.lit(slopes[lever].std_error).cast("double").alias("std_error"),
+        )
+        for lever, factor in LEVERS.items()
+    ]
+    evidence = changes.agg(
         F.count_distinct("company_id").alias("stations"),
-        F.size(F.collect_set("month_start")).alias("months"),
         F.count("*").alias("comparisons"),
         F.avg("typical_volume").alias("typical_volume"),
-    ).first()
-
-    fitted = _regress(changes, levers, totals)
-    rows = [
-        (lever, factor, *fitted.get(lever, (None, None)))
-        + (totals.stations, totals.comparisons, totals.typical_volume)
-        for lever, factor in LEVERS.items()
-    ]
+    )
 
     def extra_volume(errors: float) -> Column:
         elasticity = F.col("elasticity") + errors * F.col("std_error")
         return F.col("typical_volume") * (F.pow("factor", elasticity) - 1)
 
     ends = (extra_volume(-_Z_95), extra_volume(_Z_95))
-    return spark.createDataFrame(rows, _RESULT_SCHEMA).withColumns(
+    return evidence.select(F.inline(F.array(*levers)), "*").withColumns(
         {
             "extra_volume": extra_volume(0),
             "extra_volume_low": F.least(*ends),
@@ -108,31 +103,3 @@ def _relative_changes(months: DataFrame) -> DataFrame:
     return with_group_totals(changes, ["month_start"], **averages).withColumns(
         {name: F.col(name) - F.col(f"chain_{name}") for name in measures}
     )
-
-
-def _regress(changes: DataFrame, levers: list[str], totals: Row) -> dict[str, tuple[float, float]]:
-    """Least-squares slope and station-clustered standard error of each lever that has one."""
-    products = np.array(totals.products, dtype=float)
-    varying = [i for i in range(len(levers)) if products[i, i] > _NEGLIGIBLE_VARIATION]
-    gram = products[np.ix_(varying, varying)]
-    spare = min(totals.comparisons - totals.months, totals.stations) - len(varying)
-    rank = np.linalg.matrix_rank(gram, _NEGLIGIBLE_VARIATION) if varying else 0
-    if spare < 1 or rank < max(len(varying), 1):
-        return {}
-
-    names = [levers[i] for i in varying]
-    inverse = np.linalg.inv(gram)
-    slopes = (inverse @ products[varying, -1]).tolist()
-    residual = F.col("volume") - sum(F.col(name) * slope for name, slope in zip(names, slopes))
-    scores = changes.groupBy("company_id").agg(
-        *[F.sum(F.col(name) * residual).alias(name) for name in names]
-    )
-    spread = np.array(scores.agg(_cross_products(names)).first()[0])
-    covariance = inverse @ spread @ inverse * totals.stations / spare
-    errors = np.sqrt(np.diag(covariance).clip(min=0))
-    return dict(zip(names, zip(slopes, errors.tolist())))
-
-
-def _cross_products(names: list[str]) -> Column:
-    """The matrix of the summed products of every two columns, as an aggregate."""
-    return F.array(*[F.array(*[F.sum(F.col(a) * F.col(b)) for b in names]) for a in names])

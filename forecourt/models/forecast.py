@@ -10,6 +10,7 @@ from forecourt.sales.lines import fuel_lines
 from forecourt.sources.tables import Source, open_tables
 from forecourt.storage.scratch import materialize_observed
 
+_KEYS = ["company_id", "business_date"]
 _WEEK = 7
 _HISTORY_WEEKS = 4
 # The chain's weekday pattern weighs as much as this many weeks of a station's own.
@@ -28,29 +29,17 @@ def volume_forecast(
     are medians, so one mistyped quantity or closed day hardly moves them. Beside it stand the
     actual volume and the naive forecast, which repeats the last known week.
     """
-    keys = ["company_id", "business_date"]
-    first_recent = last_known - timedelta(days=_WEEK * _HISTORY_WEEKS - 1)
     day = F.col("business_date")
     known, weekday = day <= last_known, F.weekday(day)
-
-    daily = fuel_lines(open_tables(spark, source)).groupBy(keys)
     sold = F.greatest("volume", F.lit(0))
+
+    daily = fuel_lines(open_tables(spark, source)).groupBy(_KEYS)
     by_weekday = [sum_or_zero(F.when(known & (weekday == n), sold)) for n in range(_WEEK)]
     volumes, seen = materialize_observed(
         daily.agg(sum_litres("quantity").alias("volume")),
-        **{f"weekday_{n}": total.cast("double") for n, total in enumerate(by_weekday)},
-    )
-    chain_pattern = F.lit([seen[f"weekday_{n}"] for n in range(_WEEK)])[weekday]
-
-    dates = F.sequence(F.lit(first_recent), F.lit(last_known + timedelta(days=horizon_days)))
-    calendar = (
-        volumes.where(known)
-        .groupBy("company_id")
-        .agg(F.min(day).alias("opened"))
-        .withColumn("business_date", F.explode(dates))
-        .join(volumes, keys, "left")
-        .fillna(0, ["volume"])
+        pattern=F.array(*by_weekday).cast("array<double>"),
     )
+    chain_pattern = F.lit(seen["pattern"])[weekday]
 
     # The windows hold one row per date of the history and the horizon.
     station = Window.partitionBy("company_id")
@@ -61,10 +50,24 @@ def volume_forecast(
     station_level = F.coalesce(F.percentile(level, 0.5).over(station), F.lit(0))
     blended = own_weeks * own_level + _CHAIN_PATTERN_WEEKS * station_level
     last_week = known & (day > last_known - timedelta(days=_WEEK))
-    forecasts = calendar.select(
-        *keys,
+    forecasts = _calendar(volumes, last_known, horizon_days).select(
+        *_KEYS,
         F.col("volume").alias("actual_volume"),
         F.max(F.when(last_week, F.col("volume"))).over(same_weekday).alias("naive_volume"),
         (blended / (own_weeks + _CHAIN_PATTERN_WEEKS) * chain_pattern).alias("forecast_volume"),
     )
     return forecasts.where(~known)
+
+
+def _calendar(volumes: DataFrame, last_known: date, horizon_days: int) -> DataFrame:
+    """The volume, or 0, on all recent and coming dates of each company that had ``opened``."""
+    first = last_known - timedelta(weeks=_HISTORY_WEEKS, days=-1)
+    last = last_known + timedelta(days=horizon_days)
+    return (
+        volumes.where(F.col("business_date") <= last_known)
+        .groupBy("company_id")
+        .agg(F.min("business_date").alias("opened"))
+        .withColumn("business_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        .join(volumes, _KEYS, "left")
+        .fillna(0, ["volume"])
+    )

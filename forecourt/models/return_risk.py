@@ -15,6 +15,7 @@ from forecourt.sources.tables import SalesTables, Source, open_tables
 from forecourt.storage.scratch import materialize, materialize_observed
 
 _IDS = ("attendant_id", "product_id", "category_id")
+_RISKS = ("attendant_risk", "product_risk", "category_risk")
 _TRAITS = ("is_fuel", "is_large_fill", "is_near_minimum", "has_direct_discount")
 _FOLDS = 5
 # An id's history is trusted as far as it is expected to hold more returns than this.
@@ -40,16 +41,8 @@ def return_risk_scores(
     )
     base_rate = (seen["returns"] + 1) / (seen["lines"] + 2)
     history = materialize(_return_history(lines.where(is_past), base_rate))
-
-    def with_history(rows: DataFrame) -> DataFrame:
-        for name in _IDS:
-            risks = history.where(F.col("kind") == name).select("id", "fold", "risk")
-            rows = rows.join(risks.toDF(name, "fold", f"{name}_risk"), [name, "fold"], "left")
-        return rows.fillna(0.0, risk_features)
-
-    risk_features = [f"{name}_risk" for name in _IDS]
-    past, new = with_history(lines.where(is_past)), with_history(lines.where(~is_past))
-    probability = fit_probability(past, [*risk_features, *_TRAITS], "returned", step=0.125)
+    past, new = (_with_risks(lines.where(part), history) for part in (is_past, ~is_past))
+    probability = fit_probability(past, [*_RISKS, *_TRAITS], "returned", step=0.125)
     return new.select("line_id", "returned", probability.alias("probability"))
 
 
@@ -90,3 +83,11 @@ def _return_history(past: DataFrame, base_rate: float) -> DataFrame:
 
     risks = ids.groupBy("kind", "id").agg(F.array(*map(risk, range(_FOLDS + 1))).alias("risks"))
     return risks.select("kind", "id", F.posexplode("risks").alias("fold", "risk"))
+
+
+def _with_risks(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Look up each id's risk in the line's fold. A null or unseen id has the neutral risk 0."""
+    for name, feature in zip(_IDS, _RISKS):
+        risks = history.where(F.col("kind") == name).select("id", "fold", "risk")
+        lines = lines.join(risks.toDF(name, "fold", feature), [name, "fold"], "left")
+    return lines.fillna(0.0, list(_RISKS))

@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.amounts import money
 from forecourt.functions.clock import on_dates
-from forecourt.plans.periods import GOAL_TERMS, dated_plans, plan_days
+from forecourt.operators.joins import with_group_totals
+from forecourt.plans.periods import GOAL_TERMS, dated_plans, on_covered_dates
 from forecourt.report.grid import calendar_grid
 from forecourt.rules import MARKED_PRIZE, Goals
 from forecourt.sales.days import DAY_KEYS, Scorecard, netted_prize_lines
 from forecourt.sales.lines import live_lines, registered_only
 from forecourt.sources.tables import SalesTables, Source, open_tables
 
+# Plans that agree in these measure the same days and differ only in their goals and prize.
+_SCOPE = ("company_id", "start_date", "end_date", "product_ids", "min_line_quantity")
+
 
 def plan_payouts(spark: SparkSession, source: Source) -> DataFrame:
     """The goals that each attendant met under each plan's own terms, and what the plan owes them.
@@ -19,14 +23,15 @@ def plan_payouts(spark: SparkSession, source: Source) -> DataFrame:
     People and dates are kept apart, any prize is paid, and overlapping plans each pay.
     """
     tables = open_tables(spark, source)
-    card = _plan_scorecard()
-    totals = (
-        _plan_attendant_days(tables, card)
-        .groupBy("plan_id", "company_id", "attendant_id", "prize")
+    plans, card = _scoped_plans(tables), _plan_scorecard()
+    return (
+        registered_only(_scope_days(tables, plans, card), tables)
+        .join(plans, "scope_id")
+        .groupBy("plan_id", "attendant_id", "prize")
         .agg(F.sum(card.goals_met()).alias("goals_met"))
+        .withColumn("payout", money(F.col("goals_met") * F.col("prize")))
+        .drop("prize")
     )
-    payout = money(F.col("goals_met") * F.col("prize")).alias("payout")
-    return registered_only(totals, tables).select("plan_id", "attendant_id", "goals_met", payout)
 
 
 def plan_award_grids(
@@ -38,13 +43,13 @@ def plan_award_grids(
     prize has a blank grid unless ``mark_any_prize`` is set.
     """
     tables = open_tables(spark, source)
-    card = _plan_scorecard()
+    plans, card = _scoped_plans(tables), _plan_scorecard()
     awards = (
-        _plan_attendant_days(tables, card)
-        .join(tables.companies, "company_id", "left_semi")
+        _scope_days(tables, plans.join(tables.companies, "company_id", "left_semi"), card)
         .join(tables.attendants, "attendant_id")
-        .groupBy("plan_id", *GOAL_TERMS, "attendant", F.dayofmonth("business_date").alias("day"))
+        .groupBy("scope_id", "attendant", F.dayofmonth("business_date").alias("day"))
         .agg(*card.pooled_measures())
+        .join(plans, "scope_id")
         .withColumns(card.awards())
     )
     return calendar_grid(awards, ["plan_id", "attendant"], None if mark_any_prize else MARKED_PRIZE)
@@ -54,20 +59,26 @@ def _plan_scorecard() -> Scorecard:
     return Scorecard(Goals(**{name: F.col(name) for name in GOAL_TERMS}))
 
 
-def _plan_attendant_days(tables: SalesTables, card: Scorecard) -> DataFrame:
-    """Each plan's attendant days, with their measures and the plan's goals and prize.
+def _scoped_plans(tables: SalesTables) -> DataFrame:
+    """The plans with a ``scope_id``: the lowest id among the plans of the same scope."""
+    return with_group_totals(dated_plans(tables), _SCOPE, scope_id=F.min("plan_id"))
+
+
+def _scope_days(tables: SalesTables, plans: DataFrame, card: Scorecard) -> DataFrame:
+    """The measures of each scope's attendant days.
 
-    Plans are attached to till sessions, so the lines meet them in a join that they need anyway,
-    and a large company is spread over its sessions. The copies that overlapping plans make of a
+    Scopes are attached to till sessions, so the lines meet them in a join that they need anyway,
+    and a large company is spread over its sessions. The copies that overlapping scopes make of a
     line are added up right there, before any shuffle.
     """
-    sessions = tables.till_sessions.join(plan_days(tables), ["company_id", "business_date"])
+    scopes = plans.where("plan_id = scope_id")
+    scope_dates = on_covered_dates(scopes, tables.till_sessions, "business_date")
+    sessions = tables.till_sessions.join(scope_dates, ["company_id", "business_date"])
     period = (F.col("start_date"), F.col("end_date"))
-    days = (
+    return (
         live_lines(tables.replace(till_sessions=sessions), netted_prize_lines(tables))
         .where(on_dates("issued_at", *period) & on_dates("sold_at", *period))
         .where(F.array_contains("product_ids", F.col("product_id")))
-        .groupBy("plan_id", *DAY_KEYS)
+        .groupBy("scope_id", *DAY_KEYS)
         .agg(*card.measures())
     )
-    return days.join(dated_plans(tables).drop("company_id"), "plan_id")

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt import models
+from forecourt.models.regression import Slope, clustered_slopes
 from forecourt.models.segments import SHARES
 from forecourt.sales.sql import WITH_SALES
 from tests.chains import DIESEL, Chain
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql, frame, run_sql
 
 DAY = ["company_id", "attendant_id", "business_date"]
 DAY_VOLUMES = f"""{WITH_SALES}
@@ -165,6 +166,24 @@ def test_planted_gaming_days_rank_first_with_their_signal(spark, tmp_path):
     assert {row.business_date.day: row.main_signal for row in rows[:4].itertuples()} == planted
 
 
+def test_clustered_errors_match_the_sandwich_formula(spark):
+    rng = np.random.default_rng(7)
+    groups, design = np.arange(60) // 3, rng.normal(size=(60, 2))
+    outcome = design @ [1, -2] + rng.normal(size=20)[groups]
+    columns = (groups, outcome, *design.T)
+    rows = frame(spark, "g int, y double, a double, b double", zip(*(c.tolist() for c in columns)))
+
+    estimates = np.linalg.lstsq(design, outcome)[0]
+    scores = (design * (outcome - design @ estimates)[:, None]).reshape(20, 3, 2).sum(axis=1)
+    influence = scores @ np.linalg.inv(design.T @ design)
+    errors = np.sqrt((influence**2).sum(axis=0) * 20 / 17)
+    slopes = clustered_slopes(rows, "y", ["a", "b"], "g")
+    assert np.allclose(list(slopes.values()), np.column_stack([estimates, errors]))
+
+    for hopeless in (rows.withColumn("b", 2 * F.col("a")), rows.where("g < 3")):
+        assert clustered_slopes(hopeless, "y", ["a", "b"], "g") == {"a": Slope(), "b": Slope()}
+
+
 def test_a_planted_response_is_recovered_despite_station_and_season(spark, tmp_path):
     rng, chain = np.random.default_rng(6), Chain()
     for company in range(1, 61):
