@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.session import shuffle_partitions
+from forecourt.session import fixed_shuffle_width
 from forecourt.storage.scratch import materialize
 
 
@@ -60,7 +60,7 @@ def tiled_join(
     grids = bands(left, "_rows").join(bands(right, "_columns"), list(keys))
     grids = materialize(grids.where("_rows > 1 OR _columns > 1"))
     tile = [*keys, "_rows_band", "_columns_band"]
-    tasks = shuffle_partitions(left.sparkSession)
+    tasks = fixed_shuffle_width(left.sparkSession)
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         one_band = F.pmod(F.xxhash64(*side.columns), F.coalesce(own, F.lit(1)))

@@ -28,9 +28,18 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width. Naming it in a repartition stops adaptive coalescing."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def fixed_shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions for a shuffle that adaptive execution will not coalesce.
+
+    That is the session's own, except that a single machine has no use for more than its cores.
+    """
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(width, spark.sparkContext.defaultParallelism) if is_local(spark) else width
 
 
 @contextmanager

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from forecourt.session import is_local
 from forecourt.storage.paths import SharedPath
 
 Output = str | os.PathLike | None
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
         folder = context.getCheckpointDir()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.session import shuffle_partitions
+from forecourt.session import fixed_shuffle_width
 from forecourt.storage.paths import SharedPath
 from forecourt.storage.scratch import cached, staging_folder
 
@@ -151,7 +151,7 @@ class KeyedTable:
     def _publish(self, batch: str, staged: SharedPath) -> None:
         merged = staged.read_parquet(self._rows.schema)
         # Ranges give a small partition a single file and still spread a large one over all tasks.
-        tasks = shuffle_partitions(staged.spark)
+        tasks = fixed_shuffle_width(staged.spark)
         ranges = merged.repartitionByRange(tasks, self._partition, *self._keys)
         self._rows.replace_partitions(ranges)
         (self._applied / batch).touch()

@@ -3,11 +3,11 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from forecourt.session import session_settings
+from forecourt.session import fixed_shuffle_width, session_settings
 from forecourt.sources.tables import SalesTables
 from forecourt.storage.paths import SharedPath
 
@@ -43,11 +43,9 @@ class Pace:
     def run(self, folder: SharedPath, **writers: DataStreamWriter) -> None:
         """Run the named queries side by side until they end, and stop them all if one fails."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        spark = folder.spark
-        state = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
         running = []
         try:
-            with session_settings(spark, state):
+            with session_settings(folder.spark, _stream_settings(folder.spark)):
                 for name, writer in writers.items():
                     checkpoint = (folder / "checkpoints" / name).uri
                     running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -81,6 +79,12 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that a query copies when it starts. Each partition opens its own stores."""
+    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
+    return settings | {"spark.sql.shuffle.partitions": str(fixed_shuffle_width(spark))}
+
+
 def _with_only(tables: SalesTables, lines: DataFrame) -> SalesTables:
     """The tables with just these lines, and receipts and links cut to the range of their ids.
 

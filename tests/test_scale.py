@@ -11,7 +11,7 @@ from forecourt import audits, payouts, report
 from forecourt.jobs import JOBS
 from forecourt.operators.joins import attach, fits_broadcast
 from forecourt.report import sql
-from forecourt.session import session_settings
+from forecourt.session import fixed_shuffle_width, session_settings
 from tests.support import assert_matches_sql
 
 # These list what they check, whatever the tables hold.
@@ -90,3 +90,10 @@ def test_a_hot_group_is_split_when_its_total_is_attached(spark):
 )
 def test_the_first_rows_of_a_group_are_picked_before_the_shuffle(spark, empty, job):
     assert re.search("WindowGroupLimit .* Partial", plan_of(job(spark, empty)))
+
+
+def test_one_machine_gets_no_more_fixed_partitions_than_cores(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert fixed_shuffle_width(spark) == spark.sparkContext.defaultParallelism
+        with patch("forecourt.session.is_local", return_value=False):
+            assert fixed_shuffle_width(spark) == 2000
