@@ -29,8 +29,8 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole application runs in one JVM, without executors of their own."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def fixed_shuffle_width(spark: SparkSession) -> int:

@@ -3,30 +3,33 @@
 Only folders that this module has just created under a random name are ever removed.
 """
 
+import atexit
 import os
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from forecourt.session import is_local
+from forecourt.session import is_local, session_settings
 from forecourt.storage.paths import SharedPath
 
 Output = str | os.PathLike | None
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_workspace: ContextVar[SharedPath | None] = ContextVar("workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> SharedPath:
     """The session's checkpoint folder. Only a local session may go without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
-        folder = context.getCheckpointDir()
-    return SharedPath(spark, folder)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return SharedPath(spark, folder or _local_folder())
 
 
 def scratch_folder(spark: SparkSession) -> SharedPath:
@@ -59,15 +62,33 @@ def cached(rows: DataFrame) -> Iterator[None]:
         rows.unpersist()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Bound the disk that a job of several steps needs.
+
+    Within the block, each step's shuffle files are freed as soon as the step has ended, and the
+    tables of :func:`materialize` last only until the block ends. The function that it yields
+    stores a result that has to outlast them.
+    """
+    outer = _workspace.get()
+    with staging_folder(shared_folder(spark), "forecourt") as folder:
+        folder.file_system.deleteOnExit(folder.hadoop_path)
+        entered = _workspace.set(folder)
+        try:
+            with session_settings(spark, _FREE_SHUFFLES):
+                yield lambda rows: _store(rows, outer, {})
+        finally:
+            _workspace.reset(entered)
+    folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
+
+
+def materialize(rows: DataFrame, /, **parquet_options: str) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and read them from there.
 
     This cuts the lineage in a way that survives lost executors, and it gives later joins the true
     size of the rows in place of an estimate.
     """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.mode("append").parquet(folder.uri)
-    return folder.read_parquet(rows.schema)
+    return _store(rows, _workspace.get(), parquet_options)
 
 
 def materialize_observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -78,6 +99,20 @@ def materialize_observed(rows: DataFrame, /, **aggregates: Column) -> tuple[Data
     return stored, observation.get
 
 
+def _store(rows: DataFrame, parent: SharedPath | None, options: dict[str, str]) -> DataFrame:
+    folder = _new_folder(parent, "step") if parent else scratch_folder(rows.sparkSession)
+    rows.write.options(**options).mode("append").parquet(folder.uri)
+    return folder.read_parquet(rows.schema)
+
+
+@cache
+def _local_folder() -> str:
+    """This process's stand-in for the shared folder, removed when the process ends."""
+    folder = tempfile.mkdtemp(prefix="forecourt-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _new_folder(parent: SharedPath, label: str) -> SharedPath:
     folder = parent / f"{label}.{uuid.uuid4().hex}"
     folder.file_system.mkdirs(folder.hadoop_path)
