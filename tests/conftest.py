@@ -1,14 +1,18 @@
 import os
+from collections.abc import Iterator
 from pathlib import Path
+from unittest.mock import patch
 
 import hypothesis
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forecourt.session import build_session, session_settings
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import SalesTables, open_tables
 from tests.chains import write_table
 from tests.messy import MessyChain
+from tests.support import plan_of
 
 # Each example runs Spark jobs, so there are few of them and they have no deadline.
 hypothesis.settings.register_profile(
@@ -34,6 +38,8 @@ def spark():
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample chains sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -61,3 +67,17 @@ def many_partitions(spark):
     """Keeps small shuffles apart, so that groups span partitions as they do on large data."""
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def written_plans(spark) -> Iterator[list[str]]:
+    """Gathers the plans of all Parquet writes, which a job's result no longer shows."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    whole_filters = session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"})
+    with whole_filters, patch.object(DataFrameWriter, "parquet", record):
+        yield plans

@@ -1,5 +1,6 @@
 """Helpers for building rows, comparing results, reading plans and stopping jobs halfway."""
 
+import re
 from collections.abc import Iterable
 from contextlib import AbstractContextManager
 from decimal import Decimal
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from forecourt.sources.schemas import SCHEMAS
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 class Stopped(Exception):
     """Stands for a job that is killed."""
@@ -42,6 +45,17 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; once the rows were collected, the one that was really run."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def assert_scalable(*plans: str) -> None:
+    """No plan may compare all pairs of rows or call Python for each row."""
+    for plan in plans:
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+
+
 def data_files(folder: Path) -> set[Path]:
     """The Parquet files below a folder. Every write gives its files new names."""
     files = set(folder.rglob("*.parquet"))
