@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.storage.paths import SharedPath
 
 PathLike = str | os.PathLike
+T = TypeVar("T")
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -49,3 +51,18 @@ def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The ``documents``, with all their columns, whose ``doc_id`` is ``kept`` in ``verdicts``."""
     kept = verdicts.where("kept").select("doc_id")
     return documents.join(kept, "doc_id", "left_semi").select(documents["*"])
+
+
+def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that builds something costly once per Python worker, not per task.
+
+    A worker keeps its own copy of a broadcast for as long as its tasks use it.
+    """
+    shelf = spark.sparkContext.broadcast([])
+
+    def get() -> T:
+        if not shelf.value:
+            shelf.value.append(build())
+        return shelf.value[0]
+
+    return get

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import slices
-from forecourt.llm.corpus import texts_of
+from forecourt.llm.corpus import per_worker, texts_of
 from forecourt.llm.token_ids import Encoder, Vocabulary
 from forecourt.llm.word_cache import TOKEN_ID
 
@@ -104,18 +104,17 @@ def pack_documents(
     """
     if min(capacity, max_open) < 1:
         raise ValueError("capacity and max_open must be positive")
+    encoder = per_worker(documents.sparkSession, lambda: Encoder(vocabulary))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def close_all() -> list[list[Piece]]:
             closed = windows.close_all()
             return list(_fill_gaps(closed, capacity)) if fill_gaps else closed
 
-        encoder, windows, next_id = None, OpenWindows(capacity), 0
+        windows, next_id = OpenWindows(capacity), 0
         for batch in slices(batches):
-            if encoder is None:
-                encoder = Encoder(vocabulary)
-                next_id = batch["partition"][0].as_py() << _SEQUENCE_BITS
-            done, encoded = [], encoder.encode(batch["text"])
+            next_id = next_id or batch["partition"][0].as_py() << _SEQUENCE_BITS
+            done, encoded = [], encoder().encode(batch["text"])
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded.rows()):
                 for start in range(0, len(ids), capacity):
                     piece = Piece(doc_id, start, len(ids), ids[start : start + capacity].copy())

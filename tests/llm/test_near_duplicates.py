@@ -30,7 +30,8 @@ def sketches_of_ranges(first: int, stop: int, count: int, size: int = 175) -> np
 def test_shingle_hashes_overlap_as_the_shingles_do(texts, width):
     hashed = [set(row) for row in shingle_sets(pa.array(texts, pa.string()), width).rows()]
     plain = [brute_force.shingles(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 def test_the_sketches_of_parts_merge_into_that_of_the_whole():
@@ -76,7 +77,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, width):
 
     sets = {doc_id: brute_force.shingles(text, width) for doc_id, text in rows}
     roots = brute_force.components(sets)
-    assert rows_of(result) == sorted((n, len(sets[n]), root, n == root) for n, root in roots.items())
+    assert rows_of(result) == [(n, len(sets[n]), roots[n], n == roots[n]) for n in sorted(sets)]
     last = rows[-1][0]
     assert (roots[last - 1], roots[last]) == (last - 2, last)
 

@@ -16,7 +16,8 @@ from forecourt.llm.token_ids import Encoder, Vocabulary
 from tests.llm.texts import ODD_TEXTS, documents, odd_corpus, prose, with_clashing
 from tests.support import rows_of
 
-FRAGMENTS = [*" \n\t.,!'#<|>aZé1İΣ\u0301\xa0\x85\u2003\u3000\x1c", "  ", "'s", "th", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,!'#<|>aZé1İΣ\u0301\xa0\x85\u2003\u3000\x1c"]
+FRAGMENTS += ["  ", "'s", "th", "<|endoftext|>"]
 
 
 def library_ids(vocabulary: Vocabulary, texts: list[str | None]) -> list[list[int]]:
@@ -66,7 +67,8 @@ def test_every_id_lies_in_exactly_one_place(spark, tokenizer_folder, fill_gaps,
     expected = dict(zip(dict(rows), library_ids(vocabulary, [text for _, text in rows])))
     ids, fills = defaultdict(list), Counter()
     for piece in sorted(pieces, key=lambda piece: piece.start):
-        assert (piece.start, piece.doc_tokens) == (len(ids[piece.doc_id]), len(expected[piece.doc_id]))
+        assert piece.start == len(ids[piece.doc_id])
+        assert piece.doc_tokens == len(expected[piece.doc_id])
         ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == fills[piece.sequence_id] and len(piece.ids) == 4 * piece.length > 0

@@ -64,7 +64,7 @@ def test_the_longest_site_rule_overrules_everything(spark, rules):
         ("http://internet/", "internet", "/", None, "allow"),
         ("http://casino.example.org/fr/", "casino.example.org", "/fr/", "org/fr/", "allow"),
         ("http://casino.example.org/de/", "casino.example.org", "/de/", None, "block"),
-        ("x?y://É.example.com/de/\n://z", "É.example.com", "/de/\n://z", "example.com/de/", "block"),
+        ("x?y://É.example.com/de/\n://", "É.example.com", "/de/\n://", "example.com/de/", "block"),
         ("http://a.test/" + "b/" * 50_000, "a.test", "/" + "b/" * 50_000, None, "allow"),
         *((url, "", "", None, "allow") for url in ("casino.example.net/", "", None)),
     ]
