@@ -54,7 +54,7 @@ class Vocabulary:
 
 
 class Encoder:
-    """Gives the library's ids for whole texts, without added special tokens. One serves a task.
+    """Gives the library's ids for whole texts, without added special tokens.
 
     Where the tokenizer treats words independently, the library sees each different word only once,
     which is several times faster than giving it the texts.

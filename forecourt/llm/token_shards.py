@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.llm.batches import Ragged, compress, decompress, slices
-from forecourt.llm.corpus import LARGE_ROWS, PathLike, texts_of
+from forecourt.llm.corpus import LARGE_ROWS, PathLike, per_worker, texts_of
 from forecourt.llm.grammar import Grammar, build_grammar
 from forecourt.llm.token_ids import Encoder, Vocabulary
 from forecourt.operators.ordering import running_sum, scan_groups
@@ -51,12 +51,11 @@ def write_token_shards(
     """
     store = SharedPath(documents.sparkSession, os.fspath(folder))
     schema = to_arrow_schema(StructType.fromDDL(_SHARDS))
+    encoder = per_worker(store.spark, lambda: Encoder(vocabulary))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for number, batch in enumerate(slices(batches, shard_bytes)):
-            encoder = encoder or Encoder(vocabulary)
-            ids, doc_ids = encoder.encode(batch["text"]), batch["doc_id"].to_numpy()
+            ids, doc_ids = encoder().encode(batch["text"]), batch["doc_id"].to_numpy()
             grammar = build_grammar(ids.values)
             shard = {
                 "shard": batch["partition"][0].as_py() << _SHARD_BITS | number,

@@ -1,6 +1,7 @@
 """Encoding a batch of texts by encoding each of its different words just once."""
 
 from collections.abc import Callable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +10,17 @@ from forecourt.llm.batches import Ragged
 
 TOKEN_ID = np.dtype("<u4")
 
+# Words of more bytes seldom recur, and keeping them would leave the memory unbounded.
+_LONGEST_REMEMBERED = 32
+
 
 class WordCache:
-    """Remembers what ``encode_words`` gave, and starts afresh when it holds ``capacity`` words."""
+    """Remembers what ``encode_words`` gave, for about ``capacity`` words.
+
+    When it is full it forgets the newer half, since frequent words turn up early.
+    """
 
-    def __init__(self, encode_words: Callable[[pa.Array], Ragged], capacity: int = 600_000):
+    def __init__(self, encode_words: Callable[[pa.Array], Ragged], capacity: int = 1_000_000):
         self._encode_words = encode_words
         self._capacity = capacity
         self._ids: dict[bytes, bytes] = {}
@@ -32,12 +39,13 @@ class WordCache:
 
     def _look_up(self, words: pa.Array) -> Ragged:
         if len(self._ids) >= self._capacity:
-            self._ids.clear()
+            self._ids = dict(islice(self._ids.items(), self._capacity // 2))
         keys = words.to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(self._ids.get, keys), object, len(keys))
         new = np.flatnonzero(pa.array(ids, pa.binary()).is_null())
         if len(new):
             encoded = self._encode_words(words.take(new).cast(pa.string()))
             ids[new] = encoded.to_binary().to_numpy(zero_copy_only=False)
-            self._ids.update(zip(keys[new], ids[new]))
+            short = new[Ragged.from_binary(words).lengths[new] <= _LONGEST_REMEMBERED]
+            self._ids.update(zip(keys[short], ids[short]))
         return Ragged.from_binary(pa.array(ids, pa.binary()), TOKEN_ID)
