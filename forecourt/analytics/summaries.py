@@ -53,7 +53,7 @@ def approx_product_reach(
     groups are answered from there. ``months`` renews only the sketches of these dates' months.
     """
     sketches = (
-        live_lines(open_tables(spark, source))
+        live_lines(open_tables(spark, source).booked_in(months))
         .dropna(subset="product_id")
         .groupBy("product_id", "month_start")
         .agg(

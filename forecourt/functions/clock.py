@@ -4,7 +4,10 @@
 moves times that fall in a daylight-saving gap. Nothing here does.
 """
 
+from collections.abc import Iterable
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +26,13 @@ def on_dates(moment: Column | str, first: Column | date, last: Column | date) ->
     return F.to_date(moment).between(first, last)
 
 
+def in_months(moment: str, months: Iterable[date]) -> Column:
+    """Whether a date or time falls in the month of one of these dates, as ranges for the scan."""
+    firsts = sorted({day.replace(day=1) for day in months})
+    ranges = (on_dates(moment, first, F.last_day(F.lit(first))) for first in firsts)
+    return reduce(or_, ranges, F.lit(False))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in whole seconds, fractions dropped."""
     return (end - start).cast("bigint")

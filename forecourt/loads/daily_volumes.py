@@ -2,23 +2,25 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.clock import month_of
 from forecourt.rules import STANDARD_GOALS, Goals
 from forecourt.sales.days import DAY_KEYS, attendant_fuel_lines
 from forecourt.sources.tables import Source, open_tables
-from forecourt.storage.scratch import Output, materialize_observed, output_folder
+from forecourt.storage.scratch import Output, materialize_observed, output_folder, workspace
 from forecourt.storage.tables import KeyedTable
 
 # The batch of lines without an upload time. Its name sorts after those of all months.
 UNDATED_BATCH = "undated"
 
 _KEYS = (*DAY_KEYS, "month_start")
-_SCHEMA = """
+_MEASURES = ("line_count", "qualifying_lines", "volume")
+_MEASURE_TYPES = "line_count bigint, qualifying_lines bigint, volume decimal(18,3)"
+_SCHEMA = f"""
     company_id bigint, attendant_id bigint, business_date date, month_start date,
-    line_count bigint, qualifying_lines bigint, volume decimal(18,3), batches int
+    {_MEASURE_TYPES}, batches int, shares array<struct<batch string, {_MEASURE_TYPES}>>
 """
 
 
@@ -27,31 +29,61 @@ def daily_volume_upsert(
     source: Source,
     output: Output = None,
     through: date | None = None,
+    since: date | None = None,
     goals: Goals = STANDARD_GOALS,
 ) -> DataFrame:
     """Merge each month's uploads, oldest first, into ``<output>/daily_volumes`` and return it.
 
-    Returns are ignored. A batch is applied once and then skipped, so while uploads are still coming
-    in, pass a date of the last complete month as ``through``. That also holds back the lines
-    without an upload time, which otherwise form a last batch.
+    Returns are ignored. Every row remembers each batch's share of it, so a batch that is offered
+    again brings only what has changed in it since, which is often nothing.
+
+    ``since`` and ``through`` limit the scan to the uploads from one date's month to the other's.
+    Lines without an upload time form a last batch, which ``through`` holds back.
     """
     folder = output_folder(spark, output) / "daily_volumes"
-    table = KeyedTable(folder, _SCHEMA, _KEYS, "month_start")
-    upload_month = month_of("loaded_at")
-    lines = (
-        attendant_fuel_lines(open_tables(spark, source))
-        .withColumn("batch", F.coalesce(upload_month.cast("string"), F.lit(UNDATED_BATCH)))
-        .where(~F.col("batch").isin(table.applied_batches()))
-    )
-    if through is not None:
-        lines = lines.where(upload_month <= through)
-    changes = lines.groupBy("batch", *_KEYS).agg(
+    table = KeyedTable(folder, _SCHEMA, _KEYS, "month_start", "company_id")
+    applied = [name.partition("+")[0] for name in table.applied_batches()]
+
+    uploads = _is_offered(F.col("loaded_at"), since, through)
+    lines = attendant_fuel_lines(open_tables(spark, source).where(receipt_lines=uploads))
+    batch = F.coalesce(month_of("loaded_at").cast("string"), F.lit(UNDATED_BATCH))
+    offered = lines.groupBy(*_KEYS, batch.alias("batch")).agg(
         F.count("*").alias("line_count"),
         F.count_if(F.col("quantity") >= goals.min_line_quantity).alias("qualifying_lines"),
         F.sum("quantity").alias("volume"),
-        F.lit(1).alias("batches"),
     )
-    changes, seen = materialize_observed(changes, batches=F.collect_set("batch"))
-    for batch in sorted(seen["batches"]):
-        table.add(batch, changes.where(F.col("batch") == batch))
-    return table.read().drop("month_start")
+    held = _shares(table.read()).where(_is_offered(F.col("batch").try_cast("date"), since, through))
+    news = _add_shares(offered, held.withColumns({name: -F.col(name) for name in _MEASURES}))
+    with workspace(spark):
+        news, seen = materialize_observed(news, batches=F.collect_set("batch"))
+        for name in sorted(seen["batches"]):
+            revision = f"{name}+{applied.count(name)}" if name in applied else name
+            table.merge(revision, news.where(F.col("batch") == name), _with_news)
+    return table.read().drop("month_start", "shares")
+
+
+def _is_offered(uploaded: Column, since: date | None, through: date | None) -> Column:
+    late_enough = F.lit(True) if since is None else F.to_date(uploaded) >= since.replace(day=1)
+    if through is None:
+        return late_enough | uploaded.isNull()
+    return late_enough & (F.to_date(uploaded) <= F.last_day(F.lit(through)))
+
+
+def _shares(stored: DataFrame) -> DataFrame:
+    return stored.select(*_KEYS, F.inline("shares"))
+
+
+def _add_shares(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The sums per day and batch, without those that cancel out."""
+    sums = first.unionByName(second).groupBy(*_KEYS, "batch").agg(*_sums())
+    return sums.where(" OR ".join(f"{name} <> 0" for name in _MEASURES))
+
+
+def _with_news(stored: DataFrame, news: DataFrame) -> DataFrame:
+    shares = F.sort_array(F.collect_list(F.struct("batch", *_MEASURES))).alias("shares")
+    by_day = _add_shares(_shares(stored), news).groupBy(*_KEYS)
+    return by_day.agg(*_sums(), F.count("*").alias("batches"), shares)
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _MEASURES]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.rules import Netting
 from forecourt.sales.lines import live_lines
-from forecourt.sales.pricing import PRICED_COLUMNS, priced_lines
+from forecourt.sales.pricing import PRICED_COLUMNS, costed_and_netted, with_unit_price
 from forecourt.sources.tables import Source, open_tables
 from forecourt.storage.scratch import Output, output_folder
 from forecourt.storage.tables import publish_months
@@ -23,10 +23,10 @@ def sales_mart_publish(
     """Publish the priced, costed and netted lines of all products in ``<output>/sales_mart``.
 
     The table is split by month. ``months`` republishes only the months of these dates and leaves
-    the others untouched. Returns the whole published table.
+    the others untouched; only their lines meet costs and returns. Returns the whole table.
     """
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).booked_in(months)
     ids = ("line_id", "month_start", "company_id", "business_date", "product_id", "attendant_id")
-    lines = live_lines(tables, priced_lines(tables.receipt_lines, tables, netting))
-    rows = lines.select(*ids, *PRICED_COLUMNS)
+    lines = live_lines(tables, with_unit_price(tables.receipt_lines))
+    rows = costed_and_netted(lines, tables, netting).select(*ids, *PRICED_COLUMNS)
     return publish_months(rows, output_folder(spark, output) / "sales_mart", months)

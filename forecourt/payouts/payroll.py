@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.amounts import money
-from forecourt.functions.clock import month_of, on_dates
+from forecourt.functions.clock import in_months, month_of
 from forecourt.operators.ordering import running_count, scan_groups
 from forecourt.rules import STANDARD_GOALS, Goals
 from forecourt.sales.days import DAY_KEYS, Scorecard, attendant_days
-from forecourt.sources.tables import SalesTables, Source, open_tables
+from forecourt.sources.tables import Source, open_tables
 from forecourt.storage.scratch import Output, output_folder
 from forecourt.storage.tables import publish_months
 
@@ -22,7 +22,7 @@ def award_ledger(
     """Publish every attendant day's three awards in ``<output>/award_ledger`` and read them back.
 
     ``row_no`` numbers a company's days by attendant name, date and attendant id. A rerun replaces
-    the months that it writes.
+    the whole ledger.
     """
     tables = open_tables(spark, source)
     card = Scorecard(goals)
@@ -49,11 +49,12 @@ def monthly_payouts(
     """Export each attendant's prizes per company and month to ``<output>/monthly_payouts``.
 
     Each month has its own folder, which exporting it again replaces. ``months`` limits the export
-    to the months of these dates. Returns everything exported so far.
+    to the months of these dates; without it, all are replaced. Returns the whole export.
     """
-    tables = open_tables(spark, source)
-    if months:
-        tables = _spanning(tables, months)
+    tables = open_tables(spark, source).booked_in(months)
+    if months is not None:
+        issued, sold = in_months("issued_at", months), in_months("sold_at", months)
+        tables = tables.where(receipts=issued, receipt_lines=sold)
     card = Scorecard(goals)
     keys = ["company_id", "attendant_id", "month_start"]
     totals = {
@@ -70,13 +71,3 @@ def monthly_payouts(
         .select(*keys, "attendant", *totals)
     )
     return publish_months(rows, output_folder(spark, output) / "monthly_payouts", months)
-
-
-def _spanning(tables: SalesTables, months: Sequence[date]) -> SalesTables:
-    """The sales from the first of the months to the last, so that scans skip all other history."""
-    period = (min(months).replace(day=1), F.last_day(F.lit(max(months))))
-    return tables.where(
-        till_sessions=on_dates("business_date", *period),
-        receipts=on_dates("issued_at", *period),
-        receipt_lines=on_dates("sold_at", *period),
-    )

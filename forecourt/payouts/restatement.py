@@ -19,7 +19,7 @@ from forecourt.storage.tables import KeyedTable, PartitionedTable
 
 _KEYS = ["company_id", "attendant_id", "month_start"]
 _KEY_SCHEMA = "company_id bigint, attendant_id bigint, month_start date"
-_PAYOUTS_SCHEMA = f"{_KEY_SCHEMA}, paid decimal(18,2), owed decimal(18,2)"
+_PAYOUTS_SCHEMA = f"{_KEY_SCHEMA}, paid decimal(18,2), owed decimal(18,2), closed boolean"
 _JOURNAL_SCHEMA = f"{_KEY_SCHEMA}, adjustment decimal(18,2), run_id string"
 
 
@@ -32,22 +32,21 @@ def late_change_adjustments(
 ) -> DataFrame:
     """The prize money to claw back or pay on top, per company, attendant and closed month.
 
-    ``<output>/payouts`` keeps what was ``paid`` at each month's end, which never changes once it
-    is stored, beside what is ``owed`` now. ``<output>/journal`` receives the part of their
-    difference that it does not hold yet, so a rerun adds nothing and later news adds only itself.
-    While a month is still open, pass a date of the last closed one as ``through``.
+    ``<output>/payouts`` keeps what was ``paid`` at each month's end beside what is ``owed``
+    now. ``<output>/journal`` receives the part of their difference that it does not hold yet, so a
+    rerun adds nothing and later news adds only itself.
+
+    ``paid`` follows the upload and return times in the data until its month is closed. ``through``
+    restates only the months up to that date's and closes them: what they paid never changes again,
+    even if a sale is cancelled afterwards.
     """
     folder = output_folder(spark, output)
-    payouts = KeyedTable(folder / "payouts", _PAYOUTS_SCHEMA, _KEYS, "month_start")
+    payouts = KeyedTable(folder / "payouts", _PAYOUTS_SCHEMA, _KEYS, "month_start", "company_id")
     journal = PartitionedTable(folder / "journal", _JOURNAL_SCHEMA, "month_start")
     run_id = uuid.uuid4().hex
 
-    amounts = paid_and_owed(open_tables(spark, source), goals)
-    if through is not None:
-        amounts = amounts.where(F.col("month_start") <= through)
-    _merge_restated(payouts, amounts, run_id)
-
-    differences = payouts.read().where("paid <> owed")
+    _merge_restated(payouts, paid_and_owed(open_tables(spark, source), goals), through, run_id)
+    differences = payouts.read().where("paid <> owed").drop("closed")
     adjustments = differences.withColumn("adjustment", money(F.col("owed") - F.col("paid")))
     _book_outstanding(journal, adjustments, run_id)
     return adjustments
@@ -70,12 +69,19 @@ def paid_and_owed(tables: SalesTables, goals: Goals) -> DataFrame:
     return registered_only(months, tables)
 
 
-def _merge_restated(payouts: KeyedTable, amounts: DataFrame, run_id: str) -> None:
-    """Store the closing amounts that are new, and set what is owed on every row."""
+def _merge_restated(
+    payouts: KeyedTable, amounts: DataFrame, through: date | None, run_id: str
+) -> None:
+    """Set what is owed on every row, and what was paid on those that are not closed yet."""
     payouts.recover()
-    closed = payouts.read().select(*_KEYS, F.col("paid").alias("stored"))
-    merged = {"paid": F.coalesce("stored", "paid"), "owed": F.coalesce("owed", F.lit(0))}
-    payouts.upsert(run_id, amounts.join(closed, _KEYS, "full").withColumns(merged))
+    stored = payouts.read().select(*_KEYS, F.struct("paid", "owed", "closed").alias("stored"))
+    rows = amounts.join(stored, _KEYS, "full").fillna(0, ["paid", "owed"])
+    if through is not None:
+        rows = rows.where(F.col("month_start") <= through)
+    was_closed = holds(F.col("stored.closed"))
+    paid = F.when(was_closed, F.col("stored.paid")).otherwise(F.col("paid"))
+    rows = rows.withColumns({"paid": paid, "closed": was_closed | (through is not None)})
+    payouts.upsert(run_id, rows.where("NOT stored <=> struct(paid, owed, closed)"))
 
 
 def _book_outstanding(journal: PartitionedTable, adjustments: DataFrame, run_id: str) -> None:

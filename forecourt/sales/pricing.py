@@ -42,9 +42,15 @@ def priced_lines(
     lines: DataFrame, tables: SalesTables, netting: Netting = Netting.PER_LINK
 ) -> DataFrame:
     """Price and cost the lines, and replace their ``quantity`` and ``gross`` by the net values."""
+    return costed_and_netted(with_unit_price(lines), tables, netting)
+
+
+def costed_and_netted(
+    lines: DataFrame, tables: SalesTables, netting: Netting = Netting.PER_LINK
+) -> DataFrame:
+    """The joins of :func:`priced_lines`, for lines that were selected after they got a price."""
     return (
-        with_unit_price(lines)
-        .transform(with_net_amounts, tables, netting)
+        with_net_amounts(lines, tables, netting)
         .transform(with_cost, tables)
         .withColumn("returned", F.col("net_links") > 0)
         .transform(zero_if_returned, "unit_price", "discount", "surcharge", "cost")

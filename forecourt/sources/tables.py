@@ -1,13 +1,15 @@
 """The bundle of point-of-sale tables that every job reads."""
 
 import os
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.clock import in_months
 from forecourt.operators.hierarchy import subtree
 from forecourt.rules import STANDARD_CODES, Codes
 from forecourt.sources.locations import Folder, Location
@@ -68,6 +70,16 @@ class SalesTables:
         """A copy in which the named tables are filtered by the given conditions."""
         return self._copy(conditions, lambda name: self._rows(name).where(conditions[name]))
 
+    def transform(self, **steps: Callable[[DataFrame], DataFrame]) -> Self:
+        """A copy in which each named table passes through its step when it is first used."""
+        return self._copy(steps, lambda name: steps[name](self._rows(name)))
+
+    def booked_in(self, months: Sequence[date] | None) -> Self:
+        """A copy with only the till sessions of these dates' months, or all for None."""
+        if months is None:
+            return self
+        return self.where(till_sessions=in_months("business_date", months))
+
     def with_fixed_fuels(self) -> Self:
         """A copy whose own copies all share one walk of the category tree."""
         tables = self.replace()

@@ -39,6 +39,12 @@ class SharedPath:
     def is_file(self) -> bool:
         return self.file_system.isFile(self.hadoop_path)
 
+    def modified_at(self) -> int:
+        """Milliseconds since 1970, or -1 if nothing is there."""
+        if not self.exists():
+            return -1
+        return self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
+
     def names(self) -> list[str]:
         """The sorted names of this folder's entries; none if it does not exist."""
         if not self.exists():

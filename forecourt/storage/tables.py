@@ -1,16 +1,18 @@
 """Parquet output tables whose writes can be repeated safely. Each expects one writer at a time."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.session import fixed_shuffle_width
 from forecourt.storage.paths import SharedPath
 from forecourt.storage.scratch import cached, staging_folder
 
+# Neighbouring ids share a bucket, so a small table has few files and a large one many.
+_IDS_PER_BUCKET, _BUCKETS = 1000, 256
+
 
 class PartitionedTable:
     """A Parquet table with one folder per value of its partition columns."""
@@ -44,10 +46,23 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         self.conform(rows).write.parquet(self.folder.uri, "append", self.partition_by)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in and leave the others untouched."""
-        writer = self.conform(rows).write.option("partitionOverwriteMode", "dynamic")
+    def replace_partitions(self, rows: DataFrame, also: Iterable[str] = ()) -> None:
+        """Replace the partitions that ``rows`` fall in, and empty the others named in ``also``.
+
+        These are named by their folders, as :meth:`partition_name` gives them.
+        """
+        rows, also, written = self.conform(rows), set(also), Observation()
+        if also:
+            rows = rows.observe(written, F.collect_set(self.partition_name()).alias("names"))
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.uri, "overwrite", self.partition_by)
+        for name in also and also.difference(written.get["names"]):
+            no_rows = self.empty().drop(*self.partition_by)
+            no_rows.write.parquet((self.folder / name).uri, "overwrite")
+
+    def partition_name(self) -> Column:
+        """A row's folder, for partition values that are dates or numbers."""
+        return F.concat_ws("/", *[F.concat_ws("=", F.lit(key), key) for key in self.partition_by])
 
 
 def publish_months(
@@ -55,53 +70,59 @@ def publish_months(
 ) -> DataFrame:
     """Write ``rows`` to a table split by ``month_start`` and return the whole stored table.
 
-    Without ``months``, every month that has rows is replaced. Otherwise exactly the months of those
-    dates are, even one that has no rows any more.
+    Without ``months`` the table then holds just these rows. Otherwise only the months of those
+    dates are replaced. Either way, a month that has lost all its rows is emptied.
     """
     table = PartitionedTable(folder, rows.schema, "month_start")
-    if months is None:
-        table.replace_partitions(rows)
-        return table.read()
-
-    wanted, written = {day.replace(day=1) for day in months}, Observation()
-    rows = rows.where(F.col("month_start").isin(sorted(wanted)))
-    table.replace_partitions(rows.observe(written, F.collect_set("month_start").alias("months")))
-    for month_start in wanted.difference(written.get["months"]):
-        no_rows = table.empty().drop("month_start")
-        no_rows.write.parquet((folder / f"month_start={month_start}").uri, "overwrite")
+    outdated = {name for name in folder.names() if name.startswith("month_start=")}
+    if months is not None:
+        wanted = sorted({day.replace(day=1) for day in months})
+        rows = rows.where(F.col("month_start").isin(wanted))
+        outdated &= {f"month_start={month_start}" for month_start in wanted}
+    table.replace_partitions(rows, outdated)
     return table.read()
 
 
 class KeyedTable:
     """A table with one row per key, into which each named batch of changes is merged only once.
 
-    The rows lie in ``<folder>/rows`` as plain Parquet. A merge stages the new contents of the
-    partitions that the batch touches, copies them into the table and then records the batch in
-    ``<folder>/applied``. If it stops after staging, the next merge first finishes the copy, so the
-    changes are never added to rows that already hold them.
+    The rows lie in ``<folder>/rows`` as plain Parquet, split by a calendar period and by buckets of
+    the id ``bucket_by``. A merge logs just the rows that it changes, rewrites the buckets that hold
+    them, and then records the batch in ``<folder>/applied``. If it stops after logging, the next
+    merge first finishes it from the log, so no change is added to rows that already hold it.
 
-    The keys are never null. ``partition`` is one of them and names a calendar period, which keeps
-    the list of touched partitions short.
+    The keys are never null. ``partition`` and ``bucket_by`` are among them.
     """
 
     def __init__(
-        self, folder: SharedPath, schema: StructType | str, keys: Sequence[str], partition: str
+        self,
+        folder: SharedPath,
+        schema: str,
+        keys: Sequence[str],
+        partition: str,
+        bucket_by: str | None = None,
     ):
-        self._rows = PartitionedTable(folder / "rows", schema, partition)
+        self._rows = PartitionedTable(folder / "rows", f"{schema}, bucket int", partition, "bucket")
         self._applied = folder / "applied"
         self._staging = folder / "staging"
         self._keys = list(keys)
-        self._partition = partition
+        self._bucket = F.pmod(F.expr(f"{bucket_by or 0} div {_IDS_PER_BUCKET}"), F.lit(_BUCKETS))
 
     def read(self) -> DataFrame:
-        return self._rows.read()
+        return self._rows.read().drop("bucket")
 
     def read_touched_by(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of just the partitions that ``changes`` fall in."""
+        """The stored rows that agree with one of ``changes`` in all the keys that it has.
+
+        Only the buckets that can hold such rows are read.
+        """
         if not self._rows.folder.exists():
             return self.read()
-        touched = changes.agg(F.collect_set(self._partition)).first()[0]
-        return self.read().where(F.col(self._partition).isin(touched))
+        names = F.collect_set(self._rows.partition_name())
+        touched = changes.withColumn("bucket", self._bucket).agg(names).first()[0]
+        stored = self._buckets(self._rows, touched).drop("bucket")
+        keys = [key for key in self._keys if key in changes.columns]
+        return stored.join(changes, keys, "left_semi").select(stored.columns)
 
     def applied_batches(self) -> list[str]:
         self.recover()
@@ -113,45 +134,75 @@ class KeyedTable:
 
     def add(self, batch: str, changes: DataFrame) -> None:
         """Add each changed row's measures to the stored row of its key, or insert it."""
-        measures = [name for name in self._rows.schema.names if name not in self._keys]
 
         def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-            sums = [F.sum(name).alias(name) for name in measures]
-            return stored.unionByName(new).groupBy(self._keys).agg(*sums)
+            sums = [F.sum(name).alias(name) for name in stored.columns if name not in self._keys]
+            return stored.union(new.select(stored.columns)).groupBy(self._keys).agg(*sums)
 
-        self.merge(batch, self._rows.conform(changes), add_up)
+        self.merge(batch, changes, add_up)
 
     def upsert(self, batch: str, changes: DataFrame) -> None:
         """Replace the stored row of each changed row's key, or insert it."""
-
-        def overwrite(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, self._keys, "left_anti").unionByName(new)
-
-        self.merge(batch, self._rows.conform(changes), overwrite)
+        self.revise(batch, self._rows.empty(), changes)
 
     def merge(
         self, batch: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``."""
+        """Replace the rows that ``changes`` touch by ``combine(these rows, changes)``."""
+        if not self.has_applied(batch):
+            with cached(changes):
+                stored = self.read_touched_by(changes)
+                self.revise(batch, stored, combine(stored, changes))
+
+    def revise(self, batch: str, outdated: DataFrame, current: DataFrame) -> None:
+        """Remove the ``outdated`` rows and store the ``current`` ones, as one step."""
         if self.has_applied(batch):
             return
-        with cached(changes), staging_folder(self._staging, batch) as staged:
-            merged = combine(self.read_touched_by(changes), changes)
-            self._rows.conform(merged).write.parquet(staged.uri, "append")
-            (staged / "_READY").touch()
-            self._publish(batch, staged)
+
+        def entries(rows: DataFrame, is_current: bool) -> DataFrame:
+            bucketed = self._rows.conform(rows.withColumn("bucket", self._bucket))
+            return bucketed.withColumn("is_current", F.lit(is_current))
+
+        with staging_folder(self._staging, batch) as log:
+            entries(current, True).union(entries(outdated, False)).write.parquet(log.uri, "append")
+            (log / "_READY").touch()
+            self._publish(batch, log)
 
     def recover(self) -> None:
-        """Finish a merge that was staged in full but stopped before it was recorded."""
+        """Finish a merge that was logged in full but stopped before it was recorded."""
         for name in self._staging.names():
-            batch, staged = name.rpartition(".")[0], self._staging / name
-            if (staged / "_READY").exists() and not (self._applied / batch).exists():
-                self._publish(batch, staged)
-
-    def _publish(self, batch: str, staged: SharedPath) -> None:
-        merged = staged.read_parquet(self._rows.schema)
-        # Ranges give a small partition a single file and still spread a large one over all tasks.
-        tasks = fixed_shuffle_width(staged.spark)
-        ranges = merged.repartitionByRange(tasks, self._partition, *self._keys)
-        self._rows.replace_partitions(ranges)
+            batch, log = name.rpartition(".")[0], self._staging / name
+            if (log / "_READY").exists() and not (self._applied / batch).exists():
+                self._publish(batch, log)
+
+    def _publish(self, batch: str, log: SharedPath) -> None:
+        entries = log.read_parquet(StructType(list(self._rows.schema)).add("is_current", "boolean"))
+        rows, touched = entries.where("is_current").drop("is_current"), []
+        if self._rows.folder.exists():
+            touched = entries.agg(F.collect_set(self._rows.partition_name())).first()[0]
+            stored = self._surviving_rows(touched, since=(log / "_READY").modified_at())
+            rows = rows.unionByName(stored.join(entries, self._keys, "left_anti"))
+        self._rows.replace_partitions(rows.hint("rebalance", *self._rows.partition_by), touched)
         (self._applied / batch).touch()
+
+    def _surviving_rows(self, touched: list[str], since: int) -> DataFrame:
+        """The rows of these buckets, even if an earlier try was killed as Spark swapped them in.
+
+        A bucket that it had just taken away then still lies, complete, in Spark's staging folder.
+        """
+        table = self._rows
+        rows = self._buckets(table, touched)
+        for name in (name for name in table.folder.names() if name.startswith(".spark-staging")):
+            left = PartitionedTable(table.folder / name, table.schema, *table.partition_by)
+            if (left.folder / "_SUCCESS").modified_at() >= since:
+                rows = rows.union(self._buckets(left, touched)).dropDuplicates(self._keys)
+        return rows
+
+    @staticmethod
+    def _buckets(table: PartitionedTable, names: list[str]) -> DataFrame:
+        """The rows in the named folders. The table's other folders are not even listed."""
+        folders = [folder.pattern for name in names if (folder := table.folder / name).exists()]
+        if not folders:
+            return table.empty()
+        reader = table.folder.spark.read.schema(table.schema).option("basePath", table.folder.uri)
+        return reader.parquet(*folders).select(table.schema.names)

@@ -7,7 +7,7 @@ from unittest.mock import MagicMock
 import pytest
 
 from forecourt.storage.paths import SharedPath
-from forecourt.storage.scratch import materialize, shared_folder
+from forecourt.storage.scratch import materialize, shared_folder, workspace
 from forecourt.storage.tables import KeyedTable, PartitionedTable
 from tests.support import Stopped, data_files, frame, rows_of, stopping
 
@@ -68,6 +68,38 @@ def test_a_stopped_merge_is_finished_before_another_batch(spark, table, changes)
     assert rows_of(table.read()) == [(MONDAY, 1, 111), *ADDED_ONCE[1:]]
 
 
+def test_a_bucket_that_was_being_swapped_in_is_not_lost(table, changes, tmp_path):
+    with stopping(PartitionedTable, "replace_partitions", after_it=True), pytest.raises(Stopped):
+        table.add("second", changes)
+    # What Spark leaves if it is killed after taking a partition away and before replacing it.
+    bucket, left = f"day={MONDAY}/bucket=0", tmp_path / "rows" / ".spark-staging-killed"
+    (left / bucket).parent.mkdir(parents=True)
+    (tmp_path / "rows" / bucket).rename(left / bucket)
+    (left / "_SUCCESS").touch()
+    table.recover()
+    assert rows_of(table.read()) == ADDED_ONCE
+
+
+def test_only_touched_buckets_are_rewritten_and_they_may_become_empty(spark, tmp_path):
+    table = KeyedTable(SharedPath(spark, str(tmp_path)), SCHEMA, ["day", "key"], "day", "key")
+    rows = frame(spark, SCHEMA, [(MONDAY, key, 1) for key in (1, 1001, 2001)])
+    table.add("first", rows)
+    untouched = data_files(tmp_path / "rows" / f"day={MONDAY}" / "bucket=0")
+    table.revise("second", rows.where("key = 1001"), frame(spark, SCHEMA, [(MONDAY, 2001, 5)]))
+    assert rows_of(table.read()) == [(MONDAY, 1, 1), (MONDAY, 2001, 5)]
+    assert untouched <= data_files(tmp_path)
+
+
+def test_a_workspace_leaves_only_what_is_kept(spark):
+    before = set(shared_folder(spark).names())
+    with workspace(spark) as keep:
+        with workspace(spark) as keep_for_now:
+            step = keep_for_now(materialize(spark.range(3)))
+        result = keep(step.distinct())
+    assert rows_of(result) == [(0,), (1,), (2,)]
+    assert len(set(shared_folder(spark).names()) - before) == 1
+
+
 def test_lineage_is_cut_inside_the_shared_folder(spark):
     shared = Path(shared_folder(spark).uri.removeprefix("file:"))
     files = materialize(spark.range(3)).inputFiles()
