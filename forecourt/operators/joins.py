@@ -8,14 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.session import fixed_shuffle_width
-from forecourt.storage.scratch import materialize
+from forecourt.storage.scratch import materialize, materialize_observed
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark puts the size of the rows within the session's limit for broadcasts."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
+def referenced_by(table: DataFrame, key: str, rows: DataFrame, column: str = "") -> DataFrame:
+    """The rows of a large ``table`` whose ``key`` occurs in ``rows``, by default under its name.
+
+    The keys are measured first. Their range lets the scan skip files, and if they are few, Spark
+    broadcasts them, so that the table is never shuffled.
+    """
+    keys = rows.select(F.col(column or key).alias(key)).dropna().distinct()
+    keys, span = materialize_observed(keys, lowest=F.min(key), highest=F.max(key))
+    in_range = table.where(F.col(key).between(span["lowest"], span["highest"]))
+    return in_range.join(keys, key, "left_semi")
 
 
 def with_match_flag(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:

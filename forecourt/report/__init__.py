@@ -16,6 +16,7 @@ from forecourt.report.line_trace import (
     net_of_returns,
     net_unit_price,
 )
+from forecourt.report.pack import report_pack_publish
 
 __all__ = [
     "award_grid",
@@ -30,6 +31,7 @@ __all__ = [
     "net_of_returns",
     "net_unit_price",
     "product_goal_award",
+    "report_pack_publish",
     "sales_detail",
     "sorted_sales_listing",
     "total_goal_award",

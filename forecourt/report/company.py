@@ -6,13 +6,26 @@ from pyspark.sql import functions as F
 from forecourt.report.grid import calendar_grid
 from forecourt.report.params import CAMPAIGN_RUN, FEBRUARY_RUN, JANUARY_RUN, ReportParams
 from forecourt.report.scope import narrow_to_run
-from forecourt.sales.days import Scorecard
+from forecourt.report.stages import awards_from_totals, totals_from_detail
 from forecourt.sales.lines import with_names
 from forecourt.sales.pricing import PRICED_COLUMNS, priced_lines
 from forecourt.sales.returns import with_net_amounts
 from forecourt.sources.schemas import ADJUSTMENTS
 from forecourt.sources.tables import Source, open_tables
 
+DETAIL_COLUMNS = (
+    "company_name",
+    "category_name",
+    "product_id",
+    "product_code",
+    "product_name",
+    "unit",
+    "attendant",
+    "attendant_id",
+    "business_date",
+    *PRICED_COLUMNS,
+    "line_id",
+)
 DETAIL_ORDER = ("company_name", "attendant", "category_name", "product_name")
 
 
@@ -23,21 +36,9 @@ def sales_detail(
 
     ``ordered`` sorts by company, attendant, category and product name.
     """
-    tables = narrow_to_run(open_tables(spark, source), params, *ADJUSTMENTS)
+    tables = narrow_to_run(open_tables(spark, source), params, "gross", *ADJUSTMENTS)
     lines = priced_lines(tables.receipt_lines, tables, params.netting)
-    detail = with_names(lines, tables).select(
-        "company_name",
-        "category_name",
-        "product_id",
-        "product_code",
-        "product_name",
-        "unit",
-        "attendant",
-        "attendant_id",
-        "business_date",
-        *PRICED_COLUMNS,
-        "line_id",
-    )
+    detail = with_names(lines, tables).select(*DETAIL_COLUMNS)
     return detail.orderBy(*map(F.asc_nulls_last, DETAIL_ORDER), "line_id") if ordered else detail
 
 
@@ -46,12 +47,15 @@ def daily_totals(
 ) -> DataFrame:
     """Qualifying lines, tracked volumes and total volume per attendant and day of month."""
     tables = narrow_to_run(open_tables(spark, source), params)
-    card = Scorecard(params.goals)
-    lines = with_net_amounts(tables.receipt_lines, tables, params.netting)
-    day = F.dayofmonth("business_date").alias("day")
-    by_id = lines.groupBy("company_id", "attendant_id", "month_start", day).agg(*card.measures())
-    named = by_id.join(tables.companies, "company_id").join(tables.attendants, "attendant_id")
-    return named.groupBy(*params.row_keys, "day", "company_name").agg(*card.pooled_measures())
+    detail = (
+        with_net_amounts(tables.receipt_lines, tables, params.netting)
+        .withColumn("quantity", F.col("net_quantity"))
+        .join(tables.companies.where(F.col("company_id") == params.company_id), "company_id")
+        .join(tables.attendants, "attendant_id")
+    )
+    totals = totals_from_detail(detail, [*params.row_keys, "company_name"], params.goals)
+    leading = [*params.row_keys, "day", "company_name"]
+    return totals.select(*leading, *totals.drop(*leading).columns)
 
 
 def daily_awards(
@@ -61,9 +65,8 @@ def daily_awards(
 
     ``ordered`` sorts by attendant and day.
     """
-    awards = Scorecard(params.goals).awards()
-    rows = daily_totals(spark, source, params).withColumns(awards)
-    rows = rows.select(*params.row_keys, "company_name", "day", *awards, "qualifying_lines")
+    totals = daily_totals(spark, source, params)
+    rows = awards_from_totals(totals, [*params.row_keys, "company_name"], params.goals)
     return rows.orderBy(*map(F.asc_nulls_last, params.row_keys), "day") if ordered else rows
 
 

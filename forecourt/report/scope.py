@@ -3,49 +3,41 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.clock import month_of, on_dates
+from forecourt.functions.clock import on_dates
 from forecourt.functions.flags import is_standing
-from forecourt.operators.joins import fits_broadcast
 from forecourt.report.params import ReportParams
 from forecourt.sales.days import DAY_KEYS
 from forecourt.sales.lines import raw_prize_lines
 from forecourt.sources.tables import SalesTables
 from forecourt.storage.scratch import materialize
 
-_LINE_COLUMNS = ("line_id", "product_id", "stock_movement_id", *DAY_KEYS, "quantity", "gross")
+_LINE_COLUMNS = ("line_id", "product_id", "stock_movement_id", *DAY_KEYS, "quantity")
 
 
 def narrow_to_run(tables: SalesTables, params: ReportParams, *columns: str) -> SalesTables:
     """Tables whose ``receipt_lines`` are the uncancelled fuel lines of the run.
 
-    The lines keep their ids, quantity, gross and the named ``columns``, and gain ``company_id``,
-    ``business_date`` and ``month_start``. Every condition reaches the table scans.
+    The lines keep their ids, quantity and the named ``columns``, and gain ``company_id``
+    and ``business_date``. Every condition reaches the table scans.
 
-    A run is usually a sliver of a large chain, which Spark cannot know in advance. So there each
-    step is written out to be measured. Whatever proves small is broadcast to pick its matches out
-    of the next large table, which is then scanned but never shuffled.
+    A run is usually a sliver of a large chain, which Spark cannot know in advance. So each step
+    is written out to be measured. Whatever proves small is broadcast to pick its matches out of
+    the next large table, which is then scanned but never shuffled.
     """
-    is_small_chain = fits_broadcast(tables.receipts)
-
-    def measured(rows: DataFrame) -> DataFrame:
-        return rows if is_small_chain else materialize(rows)
 
     def in_period(rows: DataFrame, moment: str) -> DataFrame:
         return rows.where(on_dates(moment, params.start_date, params.end_date))
 
     sessions = in_period(tables.till_sessions, "business_date")
-    sessions = measured(sessions.where(F.col("company_id") == params.company_id))
-    receipts = measured(in_period(tables.receipts, "issued_at").join(sessions, "session_id"))
-    lines = measured(
+    sessions = materialize(sessions.where(F.col("company_id") == params.company_id))
+    receipts = materialize(in_period(tables.receipts, "issued_at").join(sessions, "session_id"))
+    lines = materialize(
         in_period(raw_prize_lines(tables), "sold_at")
         .where(F.col("product_id").isin(list(params.product_ids)))
         .join(receipts, "sale_id")
         .where(is_standing())
-        .select(*_LINE_COLUMNS, *columns, month_of("business_date").alias("month_start"))
+        .select(*_LINE_COLUMNS, *columns)
     )
-    if is_small_chain:
-        return tables.replace(receipt_lines=lines)
-
     links = materialize(tables.record_links.where(_is_in("source_id", lines, "line_id")))
     return tables.replace(receipt_lines=lines, record_links=links).where(
         return_lines=_is_in("return_line_id", links, "target_id"),

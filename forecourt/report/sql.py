@@ -4,6 +4,7 @@ from forecourt.sales.sql import (
     COUNT_MET,
     DAY_MEASURES,
     DISCOUNT,
+    GOALS_MET,
     PRICED_COLUMNS,
     PRODUCT_MET,
     SURCHARGE,
@@ -140,3 +141,15 @@ SELECT line_id, returned, if(returned, 0, {UNIT_PRICE})::DECIMAL(18,3) AS unit_p
 LINE_COST = f"""{WITH_SALES}
 SELECT line_id, returned, if(returned, 0, stock_value)::DECIMAL(18,2) AS cost FROM lines
 """
+
+REPORT_PACK_PUBLISH = f"""{WITH_SALES}
+SELECT company_id, month_start, sum(day_lines)::BIGINT AS detail_lines,
+       sum(total_volume)::DECIMAL(18,3) AS detail_volume, count(*) AS attendant_days,
+       detail_volume AS totals_volume, (3 * sum({GOALS_MET}))::DECIMAL(18,2) AS prize_amount,
+       count(DISTINCT [attendant]) AS grid_rows, sum({GOALS_MET})::BIGINT AS grid_marks
+FROM (
+    SELECT company_id, month_start, business_date, attendant, count(*) AS day_lines, {DAY_MEASURES}
+    FROM eligible GROUP BY ALL
+)
+GROUP BY company_id, month_start
+"""

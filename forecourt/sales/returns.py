@@ -32,7 +32,8 @@ def with_net_amounts(
     """Add ``<prefix>_quantity``, ``<prefix>_gross`` and the number of return ``<prefix>_links``.
 
     A line without return links keeps its own values. Links that lead to no value are skipped, and
-    if all do, the net is unknown: null. Nothing is clamped at zero.
+    if all do, the net is unknown: null. Nothing is clamped at zero. Lines without a ``gross`` column
+    get no net gross.
     """
     totals = (
         linked_returns(tables)
@@ -43,11 +44,11 @@ def with_net_amounts(
             *netting_terms("gross", "returned_amount", netting),
         )
     )
+    nets = {"quantity": litres(net("quantity")), "gross": money(net("gross"))}
     return lines.join(totals, "line_id", "left").select(
         *lines.columns,
         F.coalesce("_links", F.lit(0)).alias(f"{prefix}_links"),
-        litres(net("quantity")).alias(f"{prefix}_quantity"),
-        money(net("gross")).alias(f"{prefix}_gross"),
+        *[nets[sold].alias(f"{prefix}_{sold}") for sold in nets if sold in lines.columns],
     )
 
 

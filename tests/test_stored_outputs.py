@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from forecourt import loads, payouts
+from forecourt import analytics, loads, payouts, report
 from forecourt.loads import sql
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.storage.tables import PartitionedTable
@@ -69,6 +69,52 @@ def test_a_rerun_gives_the_same_table(spark, messy, tmp_path, job):
     assert rows_of(job(spark, messy, output)) == first != []
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        analytics.approx_product_reach,
+        loads.daily_volume_upsert,
+        loads.sales_mart_publish,
+        payouts.award_ledger,
+        payouts.late_change_adjustments,
+        payouts.monthly_payouts,
+        report.report_pack_publish,
+    ],
+)
+def test_a_rerun_on_changed_sources_equals_a_fresh_run(spark, chain, tmp_path, job):
+    source, output = tmp_path / "in", tmp_path / "with [odd] {name}"
+    chain.sell(7, loaded_at=None)
+    first = rows_of(job(spark, chain.write(source), output))
+
+    # February loses its only sale, two batches grow, and March's sale is partly returned.
+    chain.rows["receipt_lines"][1]["line_cancelled"] = "S"
+    chain.sell(400, "2024-01-20 08:00")
+    chain.sell(30)
+    chain.sell(5, loaded_at=None)
+    chain.take_back(3, 1, "2024-04-01 08:00")
+    chain.write(source)
+    assert rows_of(job(spark, source, output)) == rows_of(job(spark, source)) != first
+
+
+def test_older_upload_batches_can_be_left_alone(spark, chain, tmp_path):
+    source, output = tmp_path / "in", tmp_path / "out"
+    loads.daily_volume_upsert(spark, chain.write(source), output)
+    chain.sell(1)
+    chain.sell(2, loaded_at="2024-03-31 23:59")
+    stored = loads.daily_volume_upsert(spark, chain.write(source), output, since=MARCH)
+    assert rows_of(stored, "volume", "batches") == [(400, 1), (400, 1), (402, 2)]
+
+
+def test_what_a_closed_month_paid_never_changes(spark, chain, tmp_path):
+    source, output = tmp_path / "in", tmp_path / "out"
+    payouts.late_change_adjustments(spark, chain.write(source), output, through=JANUARY)
+    payouts.late_change_adjustments(spark, source, output)
+    for line in chain.rows["receipt_lines"]:
+        line["line_cancelled"] = "S"
+    result = payouts.late_change_adjustments(spark, chain.write(source), output)
+    assert rows_of(result, "month_start", "paid", "owed") == [(JANUARY, 3, 0)]
+
+
 def test_upload_batches_resume_after_a_stop_and_are_never_applied_twice(spark, messy, tmp_path):
     applied = tmp_path / "daily_volumes" / "applied"
     loads.daily_volume_upsert(spark, messy, tmp_path, through=date(2024, 1, 31))
