@@ -9,7 +9,13 @@ from forecourt.functions.flags import holds
 from forecourt.rules import CANCELLED_FLAG
 from forecourt.sales.lines import raw_fuel_lines, standing_lines, station_lines
 from forecourt.sources.tables import SalesTables, Source, open_tables
-from forecourt.storage.scratch import Output, cached, output_folder
+from forecourt.storage.scratch import (
+    Output,
+    cached,
+    materialize,
+    materialize_observed,
+    output_folder,
+)
 from forecourt.storage.tables import KeyedTable, PartitionedTable
 from forecourt.streaming.pace import CATCH_UP, Pace
 
@@ -25,11 +31,15 @@ _LATE_LINES_SCHEMA = """
 
 _SELLER = ("company_id", "attendant_id")
 _SLOT_KEYS = (*_SELLER, "slot_start", "slot_date")
-_SLOT_SCHEMA = "company_id bigint, attendant_id bigint, slot_start timestamp_ntz, slot_date date"
-_CANCELLATIONS_SCHEMA = f"{_SLOT_SCHEMA}, line_count bigint, cancelled_lines bigint"
-_STRETCHES_SCHEMA = f"""
-    {_SLOT_SCHEMA},
-    started_at timestamp_ntz, ended_at timestamp_ntz, line_count bigint, gross decimal(18,2)
+_SPELL_KEYS = (*_SELLER, "started_at", "end_date")
+_BURST_KEYS = (*_SELLER, "window_start", "slot_date")
+_SELLER_SCHEMA = "company_id bigint, attendant_id bigint"
+_COUNTS_SCHEMA = "slot_date date, line_count bigint, cancelled_lines bigint"
+_QUARTERS_SCHEMA = f"{_SELLER_SCHEMA}, slot_start timestamp_ntz, {_COUNTS_SCHEMA}"
+_BURSTS_SCHEMA = f"{_SELLER_SCHEMA}, window_start timestamp_ntz, {_COUNTS_SCHEMA}"
+_SPELLS_SCHEMA = f"""
+    {_SELLER_SCHEMA}, started_at timestamp_ntz, ended_at timestamp_ntz, end_date date,
+    line_count bigint, gross decimal(18,2)
 """
 
 _QUARTER_MINUTES = 15
@@ -83,31 +93,35 @@ def stream_work_spells(
 ) -> DataFrame:
     """Attendants' spells of work: runs of lines at one company with no gap over ``gap_minutes``.
 
-    No such gap fits inside a time slot of that length, so ``<output>/work_spells`` keeps just one
-    stretch of work per slot. Spells are chained from the stretches, which lets a late line join
-    two spells without undoing anything.
+    Each batch brings ``<output>/work_spells/spells`` up to date. Its lines are fused with just the
+    stored spells near them, so a late line can join two spells into one.
     """
     tables = open_tables(spark, source)
     folder = output_folder(spark, output) / "work_spells"
-    stretches = KeyedTable(folder / "stretches", _STRETCHES_SCHEMA, _SLOT_KEYS, "slot_date")
-
-    def widen(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return _span(stored.unionByName(new), *_SLOT_KEYS)
+    spells = KeyedTable(folder / "spells", _SPELLS_SCHEMA, _SPELL_KEYS, "end_date", "company_id")
+    gap = duration(minutes=gap_minutes)
 
     def take_in(batch: str, arrived: SalesTables) -> None:
+        if spells.has_applied(batch):
+            return
+        # No gap that ends a spell fits inside a slot of that length.
         moments = _slotted_lines(arrived, gap_minutes).selectExpr(
             *_SLOT_KEYS, "sold_at AS started_at", "sold_at AS ended_at", "1 AS line_count", "gross"
         )
-        stretches.merge(batch, _span(moments, *_SLOT_KEYS), widen)
+        earliest, latest = F.min("started_at") - gap, F.max("ended_at") + gap
+        stretches = _span(moments, *_SELLER, "slot_start").drop("slot_start")
+        stretches, seen = materialize_observed(stretches, first_date=F.to_date(earliest))
+        reach = stretches.groupBy(*_SELLER).agg(earliest.alias("earliest"), latest.alias("latest"))
+        near = (
+            spells.read()
+            .where(F.col("end_date") >= seen["first_date"])
+            .join(reach, list(_SELLER))
+            .where("ended_at >= earliest AND started_at <= latest")
+        )
+        spells.revise(batch, near, _fused(stretches.union(near.select(stretches.columns)), gap))
 
     pace.for_each_batch_of_lines(tables, ["attendant_id", "gross"], folder, take_in)
-
-    # A window holds at most one row per slot.
-    career = Window.partitionBy(*_SELLER).orderBy("slot_start")
-    pause = F.col("started_at") - F.lag("ended_at").over(career)
-    breaks = stretches.read().withColumn("after_break", pause > duration(minutes=gap_minutes))
-    numbered = breaks.withColumn("spell", F.count_if("after_break").over(career))
-    return _span(numbered, *_SELLER, "spell").drop("spell")
+    return spells.read().drop("end_date")
 
 
 def stream_cancel_bursts(
@@ -119,23 +133,38 @@ def stream_cancel_bursts(
 ) -> DataFrame:
     """Hours, from any quarter hour, in which an attendant cancelled most of their lines.
 
-    ``<output>/cancel_bursts`` keeps counts per quarter hour, a fourth of what sliding windows would
-    store. Only hours with ``min_cancelled`` cancellations are put together from them.
+    ``<output>/cancel_bursts/quarters`` keeps counts per quarter hour, a fourth of what sliding
+    windows would store. From them each batch renews ``<output>/cancel_bursts/bursts`` for the
+    attendants and dates that it touches, so a late line can withdraw a burst.
     """
     tables = open_tables(spark, source)
     folder = output_folder(spark, output) / "cancel_bursts"
-    quarters = KeyedTable(folder / "quarters", _CANCELLATIONS_SCHEMA, _SLOT_KEYS, "slot_date")
+    layout = ("slot_date", "company_id")
+    quarters = KeyedTable(folder / "quarters", _QUARTERS_SCHEMA, _SLOT_KEYS, *layout)
+    bursts = KeyedTable(folder / "bursts", _BURSTS_SCHEMA, _BURST_KEYS, *layout)
+
+    def renew(_: DataFrame, dates: DataFrame) -> DataFrame:
+        # The hours that start on a date end on the next one at the latest.
+        both = F.explode(F.array("slot_date", F.date_add("slot_date", 1)))
+        counts = quarters.read_touched_by(dates.withColumn("slot_date", both))
+        found = _cancel_bursts(counts, min_cancelled)
+        found = found.withColumn("slot_date", F.to_date("window_start"))
+        return found.join(dates, dates.columns, "left_semi")
 
     def take_in(batch: str, arrived: SalesTables) -> None:
         lines = _slotted_lines(arrived, _QUARTER_MINUTES)
-        counts = lines.groupBy(*_SLOT_KEYS).agg(
-            F.count("*").alias("line_count"),
-            F.count_if(F.col("line_cancelled") == CANCELLED_FLAG).alias("cancelled_lines"),
+        counts = materialize(
+            lines.groupBy(*_SLOT_KEYS).agg(
+                F.count("*").alias("line_count"),
+                F.count_if(F.col("line_cancelled") == CANCELLED_FLAG).alias("cancelled_lines"),
+            )
         )
         quarters.add(batch, counts)
+        dates = counts.select(*_SELLER, _four_quarters("slot_start", -1).alias("slot_date"))
+        bursts.merge(batch, dates.withColumn("slot_date", F.to_date("slot_date")).distinct(), renew)
 
     pace.for_each_batch_of_lines(tables, ["attendant_id"], folder, take_in)
-    return _cancel_bursts(quarters.read(), min_cancelled)
+    return bursts.read().drop("slot_date")
 
 
 def _slotted_lines(tables: SalesTables, minutes: int) -> DataFrame:
@@ -155,19 +184,29 @@ def _span(stretches: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _cancel_bursts(quarters: DataFrame, min_cancelled: int) -> DataFrame:
-    def four_quarters(start: str, direction: int) -> Column:
-        steps = [direction * step * _QUARTER_MINUTES for step in range(_QUARTERS_PER_HOUR)]
-        return F.explode(F.array(*[F.col(start) + duration(minutes=step) for step in steps]))
+def _fused(stretches: DataFrame, gap: Column) -> DataFrame:
+    """Chain stretches, which may overlap, into spells. A window holds up to two rows per slot."""
+    career = Window.partitionBy(*_SELLER).orderBy("started_at")
+    busy_until = F.max("ended_at").over(career.rowsBetween(Window.unboundedPreceding, -1))
+    breaks = stretches.withColumn("after_break", F.col("started_at") - busy_until > gap)
+    numbered = breaks.withColumn("spell", F.count_if("after_break").over(career))
+    return _span(numbered, *_SELLER, "spell").withColumn("end_date", F.to_date("ended_at"))
+
+
+def _four_quarters(start: str, direction: int) -> Column:
+    steps = [direction * step * _QUARTER_MINUTES for step in range(_QUARTERS_PER_HOUR)]
+    return F.explode(F.array(*[F.col(start) + duration(minutes=step) for step in steps]))
 
+
+def _cancel_bursts(quarters: DataFrame, min_cancelled: int) -> DataFrame:
     hour = [*_SELLER, "window_start"]
     return (
         quarters.where("cancelled_lines > 0")
-        .withColumn("window_start", four_quarters("slot_start", -1))
+        .withColumn("window_start", _four_quarters("slot_start", -1))
         .groupBy(hour)
         .agg(F.sum("cancelled_lines").alias("cancelled_lines"))
         .where(F.col("cancelled_lines") >= min_cancelled)
-        .withColumn("slot_start", four_quarters("window_start", 1))
+        .withColumn("slot_start", _four_quarters("window_start", 1))
         .join(quarters.drop("cancelled_lines"), [*_SELLER, "slot_start"])
         .groupBy(*hour, "cancelled_lines")
         .agg(F.sum("line_count").alias("line_count"))

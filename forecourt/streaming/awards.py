@@ -27,7 +27,7 @@ def stream_daily_awards(
     folder = output_folder(spark, output) / "daily_awards"
     card = Scorecard(goals)
     schema = f"{_DAY_SCHEMA}, {card.schema}, payout decimal(18,2)"
-    board = KeyedTable(folder / "board", schema, DAY_KEYS, "business_date")
+    board = KeyedTable(folder / "board", schema, DAY_KEYS, "business_date", "company_id")
 
     def rescore(stored: DataFrame, new: DataFrame) -> DataFrame:
         parts = stored.drop("payout").unionByName(new)
@@ -37,7 +37,7 @@ def stream_daily_awards(
     def take_in(batch: str, arrived: SalesTables) -> None:
         board.merge(batch, attendant_days(arrived, card), rescore)
 
-    columns = ["attendant_id", "product_id", "quantity", "gross"]
+    columns = ["attendant_id", "product_id", "quantity"]
     pace.for_each_batch_of_lines(tables, columns, folder, take_in)
     return board.read().select(*DAY_KEYS, "qualifying_lines", "total_volume", "payout")
 
@@ -58,7 +58,7 @@ def stream_count_goal_alerts(
         raise ValueError("a line can only set off an alert for a count goal of 1 or more")
     tables = open_tables(spark, source).with_fixed_fuels()
     folder = output_folder(spark, output) / "count_goal_alerts"
-    counts = KeyedTable(folder / "counts", _COUNTS_SCHEMA, DAY_KEYS, "business_date")
+    counts = KeyedTable(folder / "counts", _COUNTS_SCHEMA, DAY_KEYS, "business_date", "company_id")
     log = PartitionedTable(folder / "log", _ALERTS_SCHEMA, "batch")
     keys = list(DAY_KEYS)
 
@@ -66,18 +66,18 @@ def stream_count_goal_alerts(
         if counts.has_applied(batch):
             return
         fills = attendant_fuel_lines(arrived).where(F.col("quantity") >= goals.min_line_quantity)
+        fills = fills.select(*keys, "line_id", "sold_at")
         # No later line of a batch can set off the alert, and Spark drops them before the shuffle.
         turn = F.row_number().over(Window.partitionBy(keys).orderBy("line_id"))
-        leading = fills.select(*keys, "line_id", "sold_at", turn.alias("turn"))
-        leading = leading.where(F.col("turn") <= goals.count_goal)
-        with cached(leading):
+        leading = fills.withColumn("turn", turn).where(F.col("turn") <= goals.count_goal)
+        with cached(fills):
             alerts = (
-                leading.join(counts.read_touched_by(leading), keys, "left")
+                leading.join(counts.read_touched_by(fills), keys, "left")
                 .where(F.coalesce("counted", F.lit(0)) + F.col("turn") == goals.count_goal)
                 .join(log.read_partition(batch), keys, "left_anti")
             )
             log.append(alerts.withColumn("batch", F.lit(batch)))
-            counts.add(batch, leading.groupBy(keys).agg(F.count("*").alias("counted")))
+            counts.add(batch, fills.groupBy(keys).agg(F.count("*").alias("counted")))
 
     columns = ["attendant_id", "product_id", "quantity"]
     pace.for_each_batch_of_lines(tables, columns, folder, take_in)

@@ -3,6 +3,9 @@
 Copies and partners may arrive any time apart, so these queries keep their state for good.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -68,11 +71,15 @@ def stream_return_matching(
 def _first_copies(rows: DataFrame) -> DataFrame:
     """Each different row of a stream once.
 
-    Streaming deduplication does nothing before its shuffle. A first pass per input partition
-    keeps a flood of equal rows from reaching a single task.
+    Streaming deduplication does nothing before its shuffle. A first pass over each Arrow batch,
+    which needs no state, keeps a flood of equal rows from reaching a single task.
     """
-    thinned = rows.withColumn("_origin", F.spark_partition_id()).dropDuplicates()
-    return thinned.drop("_origin").dropDuplicates()
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates()
 
 
 def _append_to(rows: DataFrame, folder: SharedPath) -> DataStreamWriter:

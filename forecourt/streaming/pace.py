@@ -4,12 +4,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from forecourt.operators.joins import referenced_by
 from forecourt.session import fixed_shuffle_width, session_settings
 from forecourt.sources.tables import SalesTables
 from forecourt.storage.paths import SharedPath
+from forecourt.storage.scratch import workspace
 
 # State that is never evicted belongs on disk. A session's own choices take precedence.
 _STATE_DEFAULTS = {
@@ -69,7 +70,8 @@ class Pace:
         """
 
         def take_in_batch(lines: DataFrame, number: int) -> None:
-            take_in(str(number), _with_only(tables, lines))
+            with workspace(lines.sparkSession):
+                take_in(str(number), _with_only(tables, lines))
 
         lines = self.arriving(tables, "receipt_lines").receipt_lines
         lines = lines.select("line_id", "sale_id", "sold_at", "line_cancelled", *columns)
@@ -86,15 +88,13 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
 
 
 def _with_only(tables: SalesTables, lines: DataFrame) -> SalesTables:
-    """The tables with just these lines, and receipts and links cut to the range of their ids.
-
-    Ids rise with time, so the scans of a micro-batch skip the files of older history.
-    """
-    line_ids, sale_ids = lines.agg(
-        F.array(F.min("line_id"), F.max("line_id")), F.array(F.min("sale_id"), F.max("sale_id"))
-    ).first()
-    tables = tables.replace(receipt_lines=lines)
-    return tables.where(
-        receipts=F.col("sale_id").between(*sale_ids),
-        record_links=F.col("source_id").between(*line_ids),
+    """The tables with just these lines, and every growing table cut to the rows they refer to."""
+    arrived = tables.replace(receipt_lines=lines).transform(
+        receipts=lambda rows: referenced_by(rows, "sale_id", lines),
+        till_sessions=lambda rows: referenced_by(rows, "session_id", arrived.receipts),
+        companies=lambda rows: referenced_by(rows, "company_id", arrived.till_sessions),
+        people=lambda rows: referenced_by(rows, "person_id", lines, "attendant_id"),
+        record_links=lambda rows: referenced_by(rows, "source_id", lines, "line_id"),
+        return_lines=lambda rows: referenced_by(rows, "return_line_id", arrived.return_links),
     )
+    return arrived

@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from forecourt import streaming
+from forecourt import Goals, streaming
 from forecourt.storage.tables import KeyedTable, PartitionedTable
 from forecourt.streaming import sql
 from forecourt.streaming.pace import Pace
@@ -102,6 +102,57 @@ def test_a_running_stream_sees_the_receipts_that_arrive_with_its_lines(spark, tm
     assert rows_of(board, "total_volume", "payout") == [(400, 3)]
 
 
+def watch_live(spark, job, tmp_path: Path, table: str, chain: Chain, late: int) -> list[list]:
+    """What a stored table shows after each of two batches; the last ``late`` lines come second."""
+    source, lines = tmp_path / "in", chain.rows["receipt_lines"]
+    chain.rows["receipt_lines"] = lines[:-late]
+    shown, revise = [], KeyedTable.revise
+
+    def look_and_deliver(*arguments):
+        revise(*arguments)
+        if (tmp_path / table / "applied" / str(len(shown))).exists():
+            shown.append(rows_of(spark.read.parquet(str(tmp_path / table / "rows")), "line_count"))
+            if len(shown) == 2:
+                raise Stopped
+            write_table(source, "receipt_lines", lines[-late:], part=1)
+
+    with patch.object(KeyedTable, "revise", look_and_deliver):
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            job(spark, chain.write(source), tmp_path, Pace(interval="100 milliseconds"))
+    return shown
+
+
+def test_a_burst_appears_and_is_withdrawn_while_the_stream_runs(spark, tmp_path):
+    chain = Chain()
+    for time, flag in [("10 23:50", "S")] * 3 + [("11 00:05", "N")] * 3:
+        chain.sell(1, f"2024-01-{time}", line_cancelled=flag)
+    job = streaming.stream_cancel_bursts
+    shown = watch_live(spark, job, tmp_path, "cancel_bursts/bursts", chain, late=3)
+    assert shown == [[(3,)] * 4, [(3,)]]
+
+
+def test_two_spells_merge_across_midnight_while_the_stream_runs(spark, tmp_path):
+    chain = Chain()
+    for time in ("09 08:00", "10 23:00", "11 02:00", "11 00:30"):
+        chain.sell(1, f"2024-01-{time}")
+    job = streaming.stream_work_spells
+    shown = watch_live(spark, job, tmp_path, "work_spells/spells", chain, late=1)
+    assert shown == [[(1,), (1,), (1,)], [(1,), (3,)]]
+
+
+def test_all_fills_are_counted_so_a_raised_goal_still_alerts(spark, tmp_path):
+    source, chain = tmp_path / "in", Chain()
+    for _ in range(12):
+        chain.sell(20)
+    twelfth = chain.rows["receipt_lines"].pop()
+    streaming.stream_count_goal_alerts(spark, chain.write(source), tmp_path)
+    write_table(source, "receipt_lines", [twelfth], part=1)
+    alerts = streaming.stream_count_goal_alerts(spark, source, tmp_path, goals=Goals(count_goal=12))
+    assert rows_of(alerts, "line_id") == [(8,), (12,)]
+    counts = spark.read.parquet(str(tmp_path / "count_goal_alerts" / "counts" / "rows"))
+    assert rows_of(counts, "counted") == [(12,)]
+
+
 def test_links_seen_before_a_restart_are_not_stored_again(spark, tmp_path):
     feed, output = Feed(tmp_path / "in", 2, "record_links"), tmp_path / "out"
     links = feed.rows["record_links"]
