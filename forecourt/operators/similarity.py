@@ -1,44 +1,61 @@
 """Finding all texts that are one edit apart, without comparing every pair."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A text is masked one code point at a time up to this length, and in this many stretches beyond.
-_MAX_MASKS = 32
+from forecourt.storage.scratch import materialize
 
 
 def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
     """Each pair ``text_a``, ``text_b`` that one inserted or replaced code point sets apart, once.
 
     ``column`` holds different, non-empty texts. Two such texts agree on everything before and
-    after the stretch where the edit lies. So every text is hashed once per stretch with that
-    stretch masked, and only texts that share a hash are compared.
+    after the edit, so only texts that share one of their :func:`edit_signatures` are compared.
     """
-    length = F.length(column)
-    as_is = _masked(texts.select(F.col(column).alias("text"), length.alias("layout")))
-    # A text also poses as a one shorter text that had a code point inserted in the masked stretch.
-    layouts = F.explode(F.array(length, length - 1)).alias("layout")
-    posing = _masked(texts.select(F.col(column).alias("text"), layouts).where("layout > 0"))
+    numbered = materialize(texts.select(F.monotonically_increasing_id(), column).toDF("id", "text"))
+    signatures = edit_signatures(numbered)
+    replaced = signatures.where("NOT is_gap").selectExpr("signature", "id AS id_b")
+    # Spark's size estimates ignore the rows that exploding adds, so rule out a broadcast.
+    pairs = signatures.join(replaced.hint("merge"), "signature").where("is_gap OR id < id_b")
+    in_order = F.length("text") < F.length("other")
     return (
-        as_is.withColumnRenamed("text", "text_a")
-        # Spark's size estimates ignore the rows that masking adds, so rule out a broadcast.
-        .join(posing.withColumnRenamed("text", "text_b").hint("merge"), "signature")
-        .where((F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b")))
-        .where(F.levenshtein("text_a", "text_b", threshold=1) == 1)
-        .select("text_a", "text_b")
+        pairs.select("id", "id_b")
         .distinct()
+        .join(numbered, "id")
+        .join(numbered.toDF("id_b", "other"), "id_b")
+        .where(F.levenshtein("text", "other", threshold=1) == 1)
+        .select(
+            F.when(in_order, F.col("text")).otherwise(F.least("text", "other")).alias("text_a"),
+            F.when(in_order, F.col("other")).otherwise(F.greatest("text", "other")).alias("text_b"),
+        )
     )
 
 
-def _masked(texts: DataFrame) -> DataFrame:
-    """One ``signature`` of each ``text`` per stretch of a text that is ``layout`` long."""
-    masks = F.least("layout", F.lit(_MAX_MASKS))
+def edit_signatures(texts: DataFrame) -> DataFrame:
+    """For each code point of each ``id``'s ``text``, and each gap, a hash of all that surrounds it.
 
-    def boundary(index: Column) -> Column:
-        return F.floor(index.cast("bigint") * F.col("layout") / masks).cast("int")
-
-    before = F.left("text", boundary(F.col("mask")))
-    after = F.right("text", F.col("layout") - boundary(F.col("mask") + 1))
-    return texts.withColumn("mask", F.explode(F.sequence(F.lit(0), masks - 1))).select(
-        "text", F.xxhash64("layout", "mask", before, after).alias("signature")
+    Code points are hashed with their distance from the start and from the end. Running sums of
+    these give every prefix and suffix, so the work is linear in a text's length.
+    """
+    # The empty string after the last code point stands for the gap at the end.
+    points = F.posexplode(F.array_append(F.split("text", ""), "")).alias("at", "point")
+    forwards = Window.partitionBy("id").orderBy("at")
+    so_far = forwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = forwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    from_start, from_end = F.xxhash64("at", "point"), F.xxhash64(F.expr("at - size - 1"), "point")
+    before = F.bit_xor(from_start).over(so_far).bitwiseXOR(from_start)
+    after = F.bit_xor(from_end).over(whole).bitwiseXOR(F.bit_xor(from_end).over(so_far))
+
+    def masking(signature: Column, is_gap: bool) -> Column:
+        return F.struct(signature.alias("signature"), F.lit(is_gap).alias("is_gap"))
+
+    around = F.col("around")
+    both = F.array(masking(around, False), masking(around.bitwiseXOR(from_end), True))
+    return (
+        texts.select("id", F.length("text").alias("size"), "text")
+        .select("id", "size", points)
+        .withColumn("around", before.bitwiseXOR(after))
+        .select("id", "point", F.inline(both))
+        .where("is_gap OR point <> ''")
+        .drop("point")
     )

@@ -25,7 +25,7 @@ from forecourt.operators.ordering import (
     scan_groups,
 )
 from forecourt.operators.quantiles import cumulative_histogram, is_quantile
-from forecourt.operators.similarity import one_edit_pairs
+from forecourt.operators.similarity import edit_signatures, one_edit_pairs
 from tests.support import frame, one_edit_apart, rows_of
 
 TREE = "category_id bigint, parent_id bigint"
@@ -162,3 +162,10 @@ def test_one_edit_pairs_are_found_at_any_position_and_length(spark):
     pairs = one_edit_pairs(frame(spark, "name string", [(text,) for text in texts]), "name")
     expected = [list(pair) for pair in combinations(texts, 2) if one_edit_apart(*pair)]
     assert sorted(sorted(pair) for pair in rows_of(pairs)) == expected
+
+
+def test_long_texts_with_a_common_prefix_meet_only_their_true_neighbours(spark):
+    endings = spark.range(20_000).selectExpr("id", "lpad(id, 5, '0') AS ending")
+    texts = endings.selectExpr("id", "concat(repeat('x', 60), ending) AS text")
+    buckets = edit_signatures(texts).groupBy("signature").count()
+    assert buckets.agg({"count": "max"}).first()[0] == 10
