@@ -9,7 +9,7 @@ from forecourt.operators.ordering import number_rows
 from forecourt.rules import NEAR_MINIMUM_MARGIN, STANDARD_GOALS, Goals
 from forecourt.sales.days import DAY_KEYS
 from forecourt.sales.lines import station_lines
-from forecourt.sales.returns import with_returned_flag
+from forecourt.sales.returns import linked_returns
 from forecourt.sources.tables import SalesTables, Source, open_tables
 from forecourt.storage.scratch import materialize_observed
 
@@ -28,7 +28,8 @@ def gaming_anomaly_scores(
     returns. Each station's normal rate of each is learned from its days, leaning on the chain's.
     ``<signal>_score`` says by how many standard deviations a day's count lies above that rate, so
     a short day needs stronger evidence than a long one. ``anomaly_score`` is the length of the
-    four together, and ``main_signal`` the largest.
+    four together, and ``main_signal`` the largest. Links that lead to no return, and returns that
+    are undated or older than the sale, are faults of the data and count against nobody.
     """
     chain_rates = {
         signal: (F.sum(f"{signal}_lines") + 1) / (F.sum(f"{signal}_chances") + 2)
@@ -67,14 +68,16 @@ def _signal_counts(tables: SalesTables, goals: Goals) -> DataFrame:
         "near_minimum": (qualifying, F.col("quantity") <= minimum + NEAR_MINIMUM_MARGIN),
         "cancelled": (F.lit(True), ~standing),
         "discounted": (standing, F.col("discount_direct") > 0),
-        "returned": (standing, F.col("returned")),
+        "returned": (standing, F.col("returned_at") >= F.col("sold_at")),
     }
     counts = []
     for signal, (could_show, shows) in tests.items():
         counts.append(F.count_if(could_show).alias(f"{signal}_chances"))
         counts.append(F.count_if(could_show & shows).alias(f"{signal}_lines"))
+    latest = F.max("returned_at").alias("returned_at")
+    returns = linked_returns(tables).groupBy("line_id").agg(latest)
     return (
-        station_lines(tables, with_returned_flag(tables.receipt_lines, tables))
+        station_lines(tables, tables.receipt_lines.join(returns, "line_id", "left"))
         .dropna(subset=list(DAY_KEYS))
         .transform(with_match_flag, tables.fuel_products, "product_id", "fuel")
         .groupBy(*DAY_KEYS)

@@ -66,13 +66,15 @@ def incentive_effect_estimate(spark: SparkSession, source: Source) -> DataFrame:
 def _station_months(tables: SalesTables) -> DataFrame:
     """Per company and month, the mean logarithms of attendants' daily volumes and of the levers.
 
-    Overlapping plans each pay, so a date's prize is their sum and its goals are the easiest.
+    Overlapping plans each pay, so a date's prize is their sum and its goals are the easiest. Plans
+    that list no fuel are left out.
     """
-    usable = (F.size(listed_products()) > 0) & (F.least(*LEVERS) > 0)
+    listed = tables.goal_plans.select("plan_id", F.explode(listed_products()).alias("product_id"))
+    with_fuel = listed.join(tables.fuel_products, "product_id", "left_semi")
     terms = (
-        plan_days(tables)
+        plan_days(tables.replace(goal_plans=tables.goal_plans.join(with_fuel, "plan_id", "semi")))
         .dropna(subset=list(LEVERS))
-        .where(usable)
+        .where(F.least(*LEVERS) > 0)
         .groupBy("company_id", "business_date")
         .agg(*[(F.sum if name == "prize" else F.min)(name).alias(name) for name in LEVERS])
     )

@@ -5,16 +5,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.amounts import share, sum_litres, sum_or_zero
+from forecourt.functions.amounts import share, sum_litres
 from forecourt.sales.lines import fuel_lines
 from forecourt.sources.tables import Source, open_tables
-from forecourt.storage.scratch import materialize_observed
+from forecourt.storage.scratch import materialize
 
 _KEYS = ["company_id", "business_date"]
 _WEEK = 7
-_HISTORY_WEEKS = 4
-# The chain's weekday pattern weighs as much as this many weeks of a station's own.
+# The chain's weekday pattern weighs as much as this many recent weeks of a station's own.
 _CHAIN_PATTERN_WEEKS = 8
+# Medians take whole weights. The last known date has this one, and no date has less than 1.
+_FULL_WEIGHT = 1_000_000
 
 
 def volume_forecast(
@@ -22,35 +23,37 @@ def volume_forecast(
     source: Source,
     last_known: date = date(2024, 3, 17),
     horizon_days: int = 14,
+    half_life_days: float = 21.0,
 ) -> DataFrame:
     """Each company's fuel volume on the dates after ``last_known``, forecast from those up to it.
 
-    The forecast is the station's recent level times a weekday pattern, mostly the chain's. Levels
-    are medians, so one mistyped quantity or closed day hardly moves them. Beside it stand the
-    actual volume and the naive forecast, which repeats the last known week.
+    The forecast is the station's level times a weekday pattern, mostly the chain's. All history
+    counts, with weights that halve every ``half_life_days``. Levels and patterns are medians, so
+    one mistyped quantity or closed day hardly moves them. Beside the forecast stand the actual
+    volume and the naive forecast, which repeats the last known week.
     """
     day = F.col("business_date")
     known, weekday = day <= last_known, F.weekday(day)
-    sold = F.greatest("volume", F.lit(0))
+    decay = F.pow(0.5, F.datediff(F.lit(last_known), day) / half_life_days)
+    weight = F.when(known & (day >= F.col("opened")), F.floor(_FULL_WEIGHT * decay) + 1)
 
     daily = fuel_lines(open_tables(spark, source)).groupBy(_KEYS)
-    by_weekday = [sum_or_zero(F.when(known & (weekday == n), sold)) for n in range(_WEEK)]
-    volumes, seen = materialize_observed(
-        daily.agg(sum_litres("quantity").alias("volume")),
-        pattern=F.array(*by_weekday).cast("array<double>"),
+    volumes = materialize(daily.agg(sum_litres("quantity").alias("volume")))
+    days = _calendar(volumes, last_known, horizon_days).withColumns(
+        {"weight": F.coalesce(weight, F.lit(0)), "sold": F.greatest("volume", F.lit(0))}
     )
-    chain_pattern = F.lit(seen["pattern"])[weekday]
+    chain_pattern = F.lit(_chain_pattern(days))[weekday]
 
     # The windows hold one row per date of the history and the horizon.
     station = Window.partitionBy("company_id")
     same_weekday = Window.partitionBy("company_id", weekday)
-    level = F.when(known & (day >= F.col("opened")), share(sold, chain_pattern))
-    own_weeks = F.count(level).over(same_weekday)
-    own_level = F.coalesce(F.percentile(level, 0.5).over(same_weekday), F.lit(0))
-    station_level = F.coalesce(F.percentile(level, 0.5).over(station), F.lit(0))
+    level = F.percentile(share("sold", chain_pattern), 0.5, F.col("weight"))
+    own_weeks = F.sum("weight").over(same_weekday) / _FULL_WEIGHT
+    own_level = F.coalesce(level.over(same_weekday), F.lit(0))
+    station_level = F.coalesce(level.over(station), F.lit(0))
     blended = own_weeks * own_level + _CHAIN_PATTERN_WEEKS * station_level
     last_week = known & (day > last_known - timedelta(days=_WEEK))
-    forecasts = _calendar(volumes, last_known, horizon_days).select(
+    forecasts = days.select(
         *_KEYS,
         F.col("volume").alias("actual_volume"),
         F.max(F.when(last_week, F.col("volume"))).over(same_weekday).alias("naive_volume"),
@@ -60,14 +63,29 @@ def volume_forecast(
 
 
 def _calendar(volumes: DataFrame, last_known: date, horizon_days: int) -> DataFrame:
-    """The volume, or 0, on all recent and coming dates of each company that had ``opened``."""
-    first = last_known - timedelta(weeks=_HISTORY_WEEKS, days=-1)
-    last = last_known + timedelta(days=horizon_days)
+    """The volume, or 0, of each company that had ``opened``, on every date that matters.
+
+    Those are the chain's selling dates, the last known week and the horizon.
+    """
+    history = volumes.where(F.col("business_date") <= last_known)
+    first, last = (last_known + timedelta(days=days) for days in (1 - _WEEK, horizon_days))
+    dates = F.array_union(F.collect_set("business_date"), F.sequence(F.lit(first), F.lit(last)))
     return (
-        volumes.where(F.col("business_date") <= last_known)
-        .groupBy("company_id")
+        history.groupBy("company_id")
         .agg(F.min("business_date").alias("opened"))
-        .withColumn("business_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        .withColumn("dates", history.agg(dates).scalar())
+        .select("company_id", "opened", F.explode("dates").alias("business_date"))
         .join(volumes, _KEYS, "left")
         .fillna(0, ["volume"])
     )
+
+
+def _chain_pattern(days: DataFrame) -> list[float]:
+    """For each weekday, the median over the stations of its usual volume relative to their mean."""
+    usual = F.percentile("sold", 0.5, F.col("weight")).alias("usual")
+    weekdays = days.groupBy("company_id", F.weekday("business_date").alias("weekday")).agg(usual)
+    relative = share("usual", F.avg("usual").over(Window.partitionBy("company_id")))
+    # Shares lie between 0 and 7, so rounding them bounds what an exact median has to keep.
+    shares = weekdays.select("weekday", F.round(relative, 3).alias("share")).dropna()
+    medians = dict(shares.groupBy("weekday").agg(F.median("share")).collect())
+    return [medians.get(weekday, 1.0) for weekday in range(_WEEK)]

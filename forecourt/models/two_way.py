@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import attach
-from forecourt.storage.scratch import materialize, materialize_observed
+from forecourt.storage.scratch import materialize, materialize_observed, workspace
 
 _MAX_STEPS = 500
 
@@ -26,7 +26,11 @@ def two_way_effects(observations: DataFrame, penalty: float, tolerance: float) -
     """
     if penalty <= 0:
         raise ValueError("without a positive penalty the effects are not unique")
-    cells = _cells(observations, penalty)
+    with workspace(observations.sparkSession) as keep:
+        return keep(_solve(_cells(observations, penalty), penalty, tolerance))
+
+
+def _solve(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     state = cells.groupBy("subject").agg(
         F.sum("n").alias("n"),
         (F.expr("sum(n - n * n / weight)") + penalty).alias("diagonal"),

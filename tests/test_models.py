@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from forecourt import models
 from forecourt.models.regression import Slope, clustered_slopes
 from forecourt.models.segments import SHARES
+from forecourt.rules import RETURN_LINK_TYPE
+from forecourt.sales.lines import fuel_lines
 from forecourt.sales.sql import WITH_SALES
-from tests.chains import DIESEL, Chain
+from tests.chains import DIESEL, SNACK, Chain
 from tests.support import assert_matches_sql, frame, run_sql
 
 DAY = ["company_id", "attendant_id", "business_date"]
@@ -52,6 +54,25 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, sample):
     assert list(changed.forecast_volume) == list(rows.forecast_volume)
 
 
+@pytest.mark.parametrize("last_known", [date(2024, 3, 17), date(2024, 3, 13)])
+def test_a_mistyped_quantity_does_not_spoil_the_forecast(spark, sample, last_known):
+    line_id = fuel_lines(sample).where("business_date = '2024-01-16'").agg(F.min("line_id")).first()
+    quantity = F.when(F.col("line_id") == line_id[0], 999_999).otherwise(F.col("quantity"))
+    spoilt = sample.replace(receipt_lines=sample.receipt_lines.withColumn("quantity", quantity))
+    rows = table_of(models.volume_forecast(spark, spoilt, last_known), "company_id")
+    actual, naive = rows.actual_volume.astype(float), rows.naive_volume.astype(float)
+    assert (rows.forecast_volume - actual).abs().mean() < 0.9 * (naive - actual).abs().mean()
+
+
+@pytest.mark.parametrize(("half_life_days", "expected"), [(7, 200), (1000, 100)])
+def test_the_forecast_weighs_all_history(spark, tmp_path, half_life_days, expected):
+    chain = Chain()
+    for day in pd.date_range("2024-01-01", "2024-03-17"):
+        chain.sell(200 if day.dayofyear > 49 else 100, f"{day:%Y-%m-%d} 08:00")
+    forecast = models.volume_forecast(spark, chain.write(tmp_path), half_life_days=half_life_days)
+    assert np.allclose(table_of(forecast, "business_date").forecast_volume, expected)
+
+
 def test_the_forecast_covers_every_known_company_and_date(spark, messy):
     forecast = models.volume_forecast(spark, messy)
     assert forecast.where("forecast_volume BETWEEN 0 AND 1e9").count() == forecast.count()
@@ -166,6 +187,15 @@ def test_planted_gaming_days_rank_first_with_their_signal(spark, tmp_path):
     assert {row.business_date.day: row.main_signal for row in rows[:4].itertuples()} == planted
 
 
+def test_only_real_returns_after_the_sale_count_against_an_attendant(spark, tmp_path):
+    chain = Chain()
+    for returned_at in ("2024-01-10 07:59", None, "2024-01-10 08:00"):
+        chain.take_back(chain.sell(40), 1, returned_at)
+    chain.rows["record_links"].append((chain.sell(40), 999, RETURN_LINK_TYPE))
+    (day,) = models.gaming_anomaly_scores(spark, chain.write(tmp_path)).collect()
+    assert (day.line_count, day.returned_lines) == (4, 1)
+
+
 def test_clustered_errors_match_the_sandwich_formula(spark):
     rng = np.random.default_rng(7)
     groups, design = np.arange(60) // 3, rng.normal(size=(60, 2))
@@ -193,7 +223,8 @@ def test_a_planted_response_is_recovered_despite_station_and_season(spark, tmp_p
             prize, goal = round(size * month * rng.uniform(1, 2), 2), int(rng.integers(250, 500))
             period = (f"2024-0{month}-01", f"2024-0{month}-28")
             plan = (company * 3 + month, company, *period, [DIESEL], 20, 8, 120, goal, prize)
-            chain.rows["goal_plans"] += [plan, plan]
+            decoy = (-plan[0], company, *period, [SNACK, -1], 20, 8, 120, 9, company * month % 50)
+            chain.rows["goal_plans"] += [plan, plan, decoy]
             volume = 1000 * size * month * prize**0.3 * goal**-0.5 * rng.lognormal(0, 0.02)
             chain.sell(round(volume, 3), f"2024-0{month}-10 08:00", company)
     chain.rows["goal_plans"].append((0, 1, "2024-01-01", "2024-03-31", [DIESEL], 20, 8, 0, None, 3))
