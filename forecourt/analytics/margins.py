@@ -1,6 +1,6 @@
 """Revenue, cost, discounts and surcharges."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.amounts import money, prorate, share, sum_money
@@ -10,6 +10,7 @@ from forecourt.sales.pricing import with_adjustments, with_cost, zero_if_returne
 from forecourt.sales.returns import with_returned_flag
 from forecourt.sources.schemas import ADJUSTMENTS
 from forecourt.sources.tables import Source, open_tables
+from forecourt.storage.scratch import materialize
 
 
 def product_margins(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,8 +59,8 @@ def adjustment_breakdown(spark: SparkSession, source: Source) -> DataFrame:
 def carried_forward_costs(spark: SparkSession, source: Source) -> DataFrame:
     """A cost for each line without one, from the company's latest costed sale of that product.
 
-    This is an as-of join, done as one ordered scan in which every costed line is the donor for
-    the lines after it.
+    This is an as-of join, done as an ordered scan in which every costed line is the donor for the
+    lines after it. Each date is scanned on its own and hands on just its last donor.
     """
     tables = open_tables(spark, source)
     keys = ["company_id", "product_id"]
@@ -71,7 +72,12 @@ def carried_forward_costs(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("uncosted", F.isnull("cost"))
     )
     offer = F.when(~F.col("uncosted"), F.struct("sold_at", "line_id", "quantity", "cost"))
-    scanned = scan_groups(lines, keys, ["sold_at", "uncosted", "line_id"], donor=running_max(offer))
+    order = ["sold_at", "uncosted", "line_id"]
+    same_date = Window.partitionBy(*keys, F.to_date("sold_at")).orderBy(order)
+    ends_date = F.lead("line_id").over(same_date).isNull()
+    needed = {"offer": F.max(offer).over(same_date), "needed": F.col("uncosted") | ends_date}
+    few = materialize(lines.withColumns(needed).where("needed").drop("needed", "cost"))
+    scanned = scan_groups(few, keys, order, donor=running_max("offer"))
     estimate = prorate(F.col("donor.cost"), F.col("quantity"), F.col("donor.quantity"))
     return scanned.where("uncosted").select(
         "line_id",

@@ -10,6 +10,7 @@ from forecourt.operators.joins import with_group_totals
 from forecourt.rules import STANDARD_GOALS, STANDING_FLAG, Goals
 from forecourt.sales.lines import fuel_lines, live_lines, standing_lines
 from forecourt.sales.pricing import with_adjustments
+from forecourt.session import fixed_shuffle_width
 from forecourt.sources.tables import Source, open_tables
 
 
@@ -71,7 +72,8 @@ def company_sales_calendar(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     keys = ["company_id", "business_date"]
     span = tables.till_sessions.select(F.sequence(F.min("business_date"), F.max("business_date")))
-    calendar = tables.companies.withColumn("dates", span.scalar()).select(
+    companies = tables.companies.repartition(fixed_shuffle_width(spark), "company_id")
+    calendar = companies.withColumn("dates", span.scalar()).select(
         "company_id", F.explode("dates").alias("business_date")
     )
     sessions = tables.till_sessions.groupBy(keys).agg(F.count("*").alias("session_count"))

@@ -12,6 +12,7 @@ from forecourt.rules import STANDARD_GOALS, Goals
 from forecourt.sales.days import DAY_KEYS, Scorecard, attendant_days, netted_month_lines, per_goal
 from forecourt.sales.lines import registered_only
 from forecourt.sources.tables import Source, open_tables
+from forecourt.storage.scratch import materialize
 
 
 def attendant_leaderboard(spark: SparkSession, source: Source, places: int = 3) -> DataFrame:
@@ -90,12 +91,16 @@ def goal_reached_times(
 ) -> DataFrame:
     """The line with which each attendant day first reached the total-volume goal.
 
-    ``kept`` tells whether the day also ended at the goal, since negative nets can undo it.
+    ``kept`` tells whether the day also ended at the goal, since negative nets can undo it. Only
+    the lines of days whose positive nets add up to the goal are put in order.
     """
     tables = open_tables(spark, source)
     lines = netted_month_lines(tables).select(*DAY_KEYS, "sold_at", "line_id", "net_quantity")
+    at_best = sum_litres(F.greatest("net_quantity", F.lit(0))).alias("at_best")
+    hopeful = lines.groupBy(*DAY_KEYS).agg(at_best).where(F.col("at_best") >= goals.total_goal)
+    hopeful = materialize(registered_only(hopeful.drop("at_best"), tables))
     running = scan_groups(
-        lines,
+        lines.join(hopeful, list(DAY_KEYS), "left_semi"),
         DAY_KEYS,
         ["sold_at", "line_id"],
         volume=running_sum("net_quantity"),
@@ -104,7 +109,7 @@ def goal_reached_times(
     )
     first = F.row_number().over(Window.partitionBy(*DAY_KEYS).orderBy("lines_needed"))
     reached = running.where(F.col("volume") >= goals.total_goal).withColumn("turn", first)
-    return registered_only(reached.where("turn = 1"), tables).select(
+    return reached.where("turn = 1").select(
         *DAY_KEYS,
         "line_id",
         F.col("sold_at").alias("reached_at"),

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.amounts import money
-from forecourt.functions.clock import on_dates
-from forecourt.operators.joins import with_group_totals
+from forecourt.functions.amounts import from_millilitres, millilitres, money, sum_or_zero
+from forecourt.operators.joins import attach, tiled_join, with_group_totals
 from forecourt.plans.periods import GOAL_TERMS, dated_plans, on_covered_dates
 from forecourt.report.grid import calendar_grid
 from forecourt.rules import MARKED_PRIZE, Goals
 from forecourt.sales.days import DAY_KEYS, Scorecard, netted_prize_lines
 from forecourt.sales.lines import live_lines, registered_only
 from forecourt.sources.tables import SalesTables, Source, open_tables
+from forecourt.storage.scratch import materialize
 
 # Plans that agree in these measure the same days and differ only in their goals and prize.
 _SCOPE = ("company_id", "start_date", "end_date", "product_ids", "min_line_quantity")
+_PLANS_PER_PART = 64
 
 
 def plan_payouts(spark: SparkSession, source: Source) -> DataFrame:
@@ -26,7 +27,7 @@ def plan_payouts(spark: SparkSession, source: Source) -> DataFrame:
     plans, card = _scoped_plans(tables), _plan_scorecard()
     return (
         registered_only(_scope_days(tables, plans, card), tables)
-        .join(plans, "scope_id")
+        .transform(_with_plans, plans)
         .groupBy("plan_id", "attendant_id", "prize")
         .agg(F.sum(card.goals_met()).alias("goals_met"))
         .withColumn("payout", money(F.col("goals_met") * F.col("prize")))
@@ -47,9 +48,9 @@ def plan_award_grids(
     awards = (
         _scope_days(tables, plans.join(tables.companies, "company_id", "left_semi"), card)
         .join(tables.attendants, "attendant_id")
-        .groupBy("scope_id", "attendant", F.dayofmonth("business_date").alias("day"))
+        .groupBy("scope_id", "parts", "attendant", F.dayofmonth("business_date").alias("day"))
         .agg(*card.pooled_measures())
-        .join(plans, "scope_id")
+        .transform(_with_plans, plans)
         .withColumns(card.awards())
     )
     return calendar_grid(awards, ["plan_id", "attendant"], None if mark_any_prize else MARKED_PRIZE)
@@ -60,25 +61,61 @@ def _plan_scorecard() -> Scorecard:
 
 
 def _scoped_plans(tables: SalesTables) -> DataFrame:
-    """The plans with a ``scope_id``: the lowest id among the plans of the same scope."""
-    return with_group_totals(dated_plans(tables), _SCOPE, scope_id=F.min("plan_id"))
+    """The plans with a ``scope_id``, the lowest id of their scope, and their ``part`` of it."""
+    parts = F.ceil(F.count("*") / _PLANS_PER_PART)
+    plans = with_group_totals(dated_plans(tables), _SCOPE, scope_id=F.min("plan_id"), parts=parts)
+    return plans.withColumn("part", F.pmod(F.xxhash64("plan_id"), "parts"))
+
+
+def _with_plans(days: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each day with each plan of its scope. Parts keep one key from multiplying a task's rows."""
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    return days.withColumn("part", every_part).join(plans, ["scope_id", "part"])
 
 
 def _scope_days(tables: SalesTables, plans: DataFrame, card: Scorecard) -> DataFrame:
     """The measures of each scope's attendant days.
 
-    Scopes are attached to till sessions, so the lines meet them in a join that they need anyway,
-    and a large company is spread over its sessions. The copies that overlapping scopes make of a
-    line are added up right there, before any shuffle.
+    Lines are added up before they meet the scopes, so a day joins each scope as a single row, and
+    the join of a company with many of both is cut into tiles.
     """
-    scopes = plans.where("plan_id = scope_id")
-    scope_dates = on_covered_dates(scopes, tables.till_sessions, "business_date")
-    sessions = tables.till_sessions.join(scope_dates, ["company_id", "business_date"])
-    period = (F.col("start_date"), F.col("end_date"))
+    days = materialize(_day_sales(tables))
+    scopes = plans.where("plan_id = scope_id").select("scope_id", "parts", *_SCOPE)
+    scope_dates = materialize(on_covered_dates(scopes, days, "business_date"))
+    qualifying = F.when(F.col("band") >= F.col("min_line_quantity"), F.col("lines"))
     return (
-        live_lines(tables.replace(till_sessions=sessions), netted_prize_lines(tables))
-        .where(on_dates("issued_at", *period) & on_dates("sold_at", *period))
+        tiled_join(days, scope_dates, ["company_id", "business_date"])
+        .select("*", F.inline("sales"))
+        .where("start_date <= first_date AND last_date <= end_date")
         .where(F.array_contains("product_ids", F.col("product_id")))
-        .groupBy("scope_id", *DAY_KEYS)
-        .agg(*card.measures())
+        .groupBy("scope_id", "parts", *DAY_KEYS)
+        .agg(sum_or_zero(qualifying).alias("qualifying_lines"), *card.volumes())
+    )
+
+
+def _day_sales(tables: SalesTables) -> DataFrame:
+    """Each attendant day's ``sales``, summed over all that no plan of the company tells apart.
+
+    That leaves the product, the dates of the two clocks, and the ``band``: the highest of the
+    company's line minimums that the net quantity reaches.
+    """
+    minimums = F.collect_set("min_line_quantity").alias("minimums")
+    companies = dated_plans(tables).groupBy("company_id").agg(minimums)
+    sessions = attach(tables.till_sessions, companies, ["company_id"], "inner")
+    reached = F.filter("minimums", lambda minimum: minimum <= F.col("net_quantity"))
+    traits = {
+        "product_id": F.col("product_id"),
+        "first_date": F.to_date(F.least("issued_at", "sold_at")),
+        "last_date": F.to_date(F.greatest("issued_at", "sold_at")),
+        "band": F.array_max(reached),
+    }
+    volume = from_millilitres(F.sum(millilitres("net_quantity"))).alias("net_quantity")
+    return (
+        live_lines(tables.replace(till_sessions=sessions), netted_prize_lines(tables))
+        .dropna(subset=["issued_at", "sold_at"])
+        .withColumns(traits)
+        .groupBy(*DAY_KEYS, *traits)
+        .agg(F.count("*").alias("lines"), volume)
+        .groupBy(*DAY_KEYS)
+        .agg(F.collect_list(F.struct(*traits, "lines", "net_quantity")).alias("sales"))
     )

@@ -43,26 +43,28 @@ class Scorecard:
     def measures(
         self, counted: Column | None = None, quantity: str = "net_quantity"
     ) -> list[Column]:
-        """Qualifying lines, each tracked product's volume and the total volume.
+        """Qualifying lines and the :meth:`volumes`. Lines that are not ``counted`` add nothing."""
+        qualifies = F.col(quantity) >= self.goals.min_line_quantity
+        lines = F.count_if(qualifies if counted is None else counted & qualifies)
+        return [lines.alias(self._count), *self.volumes(counted, quantity)]
+
+    def volumes(
+        self, counted: Column | None = None, quantity: str = "net_quantity"
+    ) -> list[Column]:
+        """Each tracked product's volume and the total volume.
 
         A line of another product adds 0 to a tracked volume, which is therefore null only if all
-        lines are of that product and have no quantity. Lines that are not ``counted`` add nothing.
+        lines are of that product and have no quantity.
         """
-
-        def only_counted(value: Column) -> Column:
-            return value if counted is None else F.when(counted, value)
-
-        qualifies = F.col(quantity) >= self.goals.min_line_quantity
         sold = millilitres(quantity)
         volumes = {
             name: F.when(F.col("product_id") == product_id, sold).otherwise(0)
             for name, product_id in self._tracked.items()
         }
         volumes[self._total] = sold
-        return [
-            F.count_if(only_counted(qualifies)).alias(self._count),
-            *[from_millilitres(F.sum(only_counted(volumes[name]))).alias(name) for name in volumes],
-        ]
+        if counted is not None:
+            volumes = {name: F.when(counted, volume) for name, volume in volumes.items()}
+        return [from_millilitres(F.sum(volume)).alias(name) for name, volume in volumes.items()]
 
     def pooled_measures(self) -> list[Column]:
         """The aggregates that pool several rows of measures into one."""
