@@ -1,5 +1,6 @@
 """Checks of the source data, of the report's own quirks, and for attempts to game the goals."""
 
+from forecourt.audits.attribution import unassigned_sales_attribution
 from forecourt.audits.duplicates import double_posted_receipts, similar_person_names
 from forecourt.audits.gaming import (
     cancellation_outliers,
@@ -15,6 +16,7 @@ from forecourt.audits.quirks import (
 )
 from forecourt.audits.returns import return_link_audit, return_rates
 from forecourt.audits.source_data import late_arrival_profile, orphan_references, source_table_audit
+from forecourt.audits.stock import stock_cost_reconciliation
 
 __all__ = [
     "cancellation_outliers",
@@ -32,4 +34,6 @@ __all__ = [
     "similar_person_names",
     "source_table_audit",
     "split_fill_suspects",
+    "stock_cost_reconciliation",
+    "unassigned_sales_attribution",
 ]

@@ -177,3 +177,41 @@ SELECT attendant_id, sold_at::DATE AS sale_date, count(*) AS line_count,
        min(sold_at) FILTER (clashes) AS first_clash_at
 FROM flagged GROUP BY ALL HAVING clashing_lines > 0
 """
+
+STOCK_COST_RECONCILIATION = f"""{WITH_SALES}
+SELECT stock_movement_id, m.stock_value::DECIMAL(18,2) AS stock_value, count(line_id) AS line_count,
+       count(*) FILTER (stands AND NOT returned) AS charged_lines,
+       (m.stock_value * (1 - charged_lines))::DECIMAL(18,2) AS uncharged_value,
+       CASE WHEN count(m.stock_movement_id) = 0 THEN 'no_movement'
+            WHEN line_count = 0 THEN 'no_line'
+            WHEN count(*) FILTER (stands) = 0 THEN 'cancelled'
+            WHEN charged_lines = 0 THEN 'returned'
+            WHEN charged_lines > 1 THEN 'shared'
+            WHEN m.stock_value IS NULL THEN 'no_value'
+            ELSE 'matched' END AS verdict
+FROM (
+    SELECT *, line_cancelled = 'N' AND sale_cancelled = 'N' AS stands
+    FROM lines LEFT JOIN receipts USING (sale_id) WHERE stock_movement_id IS NOT NULL
+) FULL JOIN stock_movements m USING (stock_movement_id)
+GROUP BY stock_movement_id, m.stock_value
+"""
+
+UNASSIGNED_SALES_ATTRIBUTION = f"""{WITH_SALES},
+judged AS (
+    SELECT *, CASE WHEN attendant_id = 1 THEN 'shared_login'
+                   WHEN attendant_id IS NULL THEN 'no_attendant'
+                   WHEN person_id IS NULL THEN 'unknown_attendant' END AS reason
+    FROM live LEFT JOIN people ON person_id = attendant_id
+)
+SELECT u.line_id, u.company_id, u.business_date, u.reason, c.line_id AS donor_line_id,
+       c.attendant_id AS proposed_attendant_id,
+       abs(epoch_us(c.sold_at) - epoch_us(u.sold_at)) // 1000000 AS gap_seconds
+FROM judged u
+LEFT JOIN (FROM judged WHERE reason IS NULL AND sold_at IS NOT NULL) c
+    ON c.session_id = if(u.sold_at IS NULL, NULL, u.session_id)
+WHERE u.reason IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY u.line_id
+    ORDER BY c.sale_id <> u.sale_id, abs(epoch_us(c.sold_at) - epoch_us(u.sold_at)), c.line_id
+) = 1
+"""

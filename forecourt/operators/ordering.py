@@ -46,6 +46,11 @@ def running_max(value: Column | str) -> Scan:
     return Scan(F.max, value, F.greatest)
 
 
+def running_min(value: Column | str) -> Scan:
+    """The least non-null value up to and including each row."""
+    return Scan(F.min, value, F.least)
+
+
 def group_sum(value: Column | str) -> Scan:
     """The sum of the non-null values of each row's whole group."""
     return Scan(F.sum, value, F.coalesce, whole_group=True)
