@@ -6,7 +6,8 @@ import pytest
 
 from forecourt import models
 from forecourt.jobs import JOBS, PACKAGES
-from tests.support import assert_matches_sql
+from forecourt.session import session_settings
+from tests.support import NO_BROADCASTS, assert_matches_sql, assert_scalable, plan_of
 
 STATEMENTS = {
     name: statement
@@ -23,8 +24,11 @@ def test_sample_chain(spark, sample, name):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_messy_chain(spark, messy, name):
-    assert assert_matches_sql(JOBS[name](spark, messy), messy.location.path, STATEMENTS[name]) > 0
+def test_messy_chain_with_the_joins_of_a_large_one(spark, messy, written_plans, name):
+    with session_settings(spark, NO_BROADCASTS):
+        result = JOBS[name](spark, messy)
+        assert assert_matches_sql(result, messy.location.path, STATEMENTS[name]) > 0
+        assert_scalable(*written_plans, plan_of(result))
 
 
 @pytest.mark.parametrize(

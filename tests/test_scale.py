@@ -1,18 +1,17 @@
 """Properties of the physical plans that decide whether the jobs hold up on large data."""
 
 import re
-from collections.abc import Iterator
+from datetime import date
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
 
-from forecourt import audits, payouts, report
+from forecourt import audits, loads, payouts, report, streaming
 from forecourt.jobs import JOBS
-from forecourt.operators.joins import attach, fits_broadcast
+from forecourt.operators.joins import attach
 from forecourt.report import sql
 from forecourt.session import fixed_shuffle_width, session_settings
-from tests.support import assert_matches_sql
+from tests.support import NO_BROADCASTS, assert_matches_sql, assert_scalable, plan_of
 
 # These list what they check, whatever the tables hold.
 ROWS_WITHOUT_DATA = {
@@ -20,39 +19,22 @@ ROWS_WITHOUT_DATA = {
     "orphan_references": 12,
     "source_table_audit": 61,
 }
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def plan_of(rows: DataFrame) -> str:
-    """The physical plan; once the rows were collected, the one that was really run."""
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
-@pytest.fixture
-def written_plans(spark) -> Iterator[list[str]]:
-    """Gathers the plans of all Parquet writes, which a job's result no longer shows."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def record(writer, *arguments):
-        plans.append(plan_of(writer._df))
-        write(writer, *arguments)
-
-    whole_filters = session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"})
-    with whole_filters, patch.object(DataFrameWriter, "parquet", record):
-        yield plans
+def pushed_filters(*plans: str) -> str:
+    return " ".join(re.findall("PushedFilters: (.*?), ReadSchema", "\n".join(plans)))
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_job_needs_no_data_cross_join_or_row_wise_python(spark, empty, written_plans, name):
     result = JOBS[name](spark, empty)
-    for plan in (*written_plans, plan_of(result)):
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert_scalable(*written_plans, plan_of(result))
     assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
 def test_the_grid_pushes_its_filters_down_and_reads_no_money(spark, sample, written_plans):
-    plan = plan_of(report.incentive_report(spark, sample))
-    pushed = " ".join(re.findall("PushedFilters: (.*?), ReadSchema", plan))
+    plan = "\n".join([plan_of(report.incentive_report(spark, sample)), *written_plans])
+    pushed = pushed_filters(plan)
     for condition in ("EqualTo(company_id,1)", "In(product_id", "EqualTo(line_cancelled,N)"):
         assert condition in pushed
     for moment in ("business_date", "issued_at", "sold_at"):
@@ -66,12 +48,38 @@ def test_one_company_of_a_large_chain_is_reported_without_a_shuffle_join(
 ):
     folder = samples / "sf0.1"
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "400k"}):
-        assert not fits_broadcast(spark.read.parquet(str(folder / "receipts.parquet")))
         result = JOBS[name](spark, folder)
         assert_matches_sql(result, folder, getattr(sql, name.upper()))
     assert not any("SortMergeJoin" in plan for plan in (*written_plans, plan_of(result)))
 
 
+@pytest.mark.parametrize("name", ["sales_mart_publish", "approx_product_reach", "monthly_payouts"])
+def test_republishing_a_month_pushes_its_dates_to_the_scan(spark, messy, written_plans, name):
+    JOBS[name](spark, messy, months=[date(2024, 2, 10)])
+    assert "GreaterThanOrEqual(business_date,2024-02-01)" in pushed_filters(*written_plans)
+    assert "LessThanOrEqual(business_date,2024-02-29)" in pushed_filters(*written_plans)
+
+
+def test_the_mart_cuts_its_lines_before_they_meet_returns_and_costs(spark, messy, written_plans):
+    with session_settings(spark, NO_BROADCASTS):
+        loads.sales_mart_publish(spark, messy, months=[date(2024, 2, 10)])
+    last_first = re.findall(r"SortMergeJoin \[(\w+)", written_plans[0])
+    assert last_first[:4] == ["stock_movement_id", "line_id", "session_id", "sale_id"]
+
+
+def test_chosen_upload_months_are_pushed_to_the_scan(spark, messy, written_plans):
+    loads.daily_volume_upsert(spark, messy, since=date(2024, 2, 5), through=date(2024, 2, 5))
+    assert "GreaterThanOrEqual(loaded_at,2024-02-01T" in pushed_filters(*written_plans)
+    assert "LessThan(loaded_at,2024-03-01T" in pushed_filters(*written_plans)
+
+
+def test_a_micro_batch_cuts_every_growing_table_to_its_keys(spark, messy, written_plans):
+    streaming.stream_daily_awards(spark, messy)
+    for key in ("sale_id", "session_id", "company_id", "person_id", "source_id", "return_line_id"):
+        assert f"LessThanOrEqual({key}," in pushed_filters(*written_plans)
+        assert re.search(rf"Join \[{key}#.* LeftSemi", "\n".join(written_plans))
+
+
 def test_a_hot_group_is_split_when_its_total_is_attached(spark):
     tiny_partitions = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
