@@ -4,6 +4,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 corpus's tables. All but the last return documents with the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from forecourt.llm.packing import pack_documents
 from forecourt.llm.quality_classifier import classify_by_perplexity
 from forecourt.llm.quality_rules import apply_quality_rules
 from forecourt.llm.queries import packing_vocabulary, trusted_documents
+from forecourt.session import build_session
 from forecourt.storage.scratch import materialize
 
 
@@ -53,3 +56,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("result", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.folder).write.parquet(arguments.result)
+
+
+if __name__ == "__main__":
+    main()
