@@ -11,7 +11,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from forecourt.llm import shared_counts
@@ -19,6 +19,7 @@ from forecourt.llm.automaton import build_automaton, ngrams
 from forecourt.llm.batches import compress, decompress, slices
 from forecourt.llm.corpus import LARGE_ROWS, texts_of
 from forecourt.llm.hashing import END, word_hashes
+from forecourt.session import fixed_shuffle_width
 from forecourt.storage.scratch import materialize, workspace
 
 _BLOCKS = (
@@ -63,24 +64,29 @@ def score_documents(
     )
     with workspace(spark) as keep:
         blocks = materialize(_blocks(texts, block_bytes), **LARGE_ROWS)
-        sizes = blocks.agg(F.count("*"), F.sum("n_tokens"), F.sum("train_tokens")).first()
-        n_blocks, n_tokens, train_tokens = (size or 0 for size in sizes)
-        shards = max(n_tokens // _SHARD_TOKENS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        origin, number = F.shiftright("block", _BLOCK_BITS), F.col("block") % 2**_BLOCK_BITS
+        sizes = F.count("*"), F.max(origin) + 1, F.sum("n_tokens"), F.sum("train_tokens")
+        n_blocks, origins, n_tokens, train_tokens = (n or 0 for n in blocks.agg(*sizes).first())
+        shards = max(n_tokens // _SHARD_TOKENS, fixed_shuffle_width(spark))
 
         # One order at a time, so that only one order's keys are on disk.
-        totals = [
-            materialize(
-                shared_counts.answer(_questions(blocks, order, shards), n_blocks), **LARGE_ROWS
-            ).withColumn("order", F.lit(order))
-            for order in range(len(strengths) + 1, 0, -1)
-        ]
+        totals = []
+        for order in range(len(strengths) + 1, 0, -1):
+            answers = shared_counts.answer(_questions(blocks, order, shards), n_blocks, shards)
+            totals.append(materialize(answers, **LARGE_ROWS).withColumn("order", F.lit(order)))
         n_words = totals[-1].agg(F.sum("n_counted")).first()[0] or 0
 
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
             return _score_block(block, answers, train_tokens, n_words, strengths)
 
-        by_block = reduce(DataFrame.union, totals).groupBy("block")
-        return keep(blocks.groupBy("block").cogroup(by_block).applyInArrow(score, _SCORES))
+        def by_block(rows: DataFrame) -> GroupedData:
+            """Blocks are dealt out in turn, as hashing so few, large groups would be uneven."""
+            tasks = max(n_blocks, 1)
+            dealt = rows.withColumn("task", ((number * origins + origin) % tasks).cast("int"))
+            return dealt.repartitionById(tasks, "task").groupBy("task", "block")
+
+        answered = by_block(blocks).cogroup(by_block(reduce(DataFrame.union, totals)))
+        return keep(answered.applyInArrow(score, _SCORES))
 
 
 def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.batches import Ragged
 
-QUESTIONS = "block long, shard long, keys binary, counts binary"
-_ANSWERS = "block long, shard long, totals binary, n_counted long"
+QUESTIONS = "block long, shard int, keys binary, counts binary"
+_ANSWERS = "block long, shard int, totals binary, n_counted long"
 
 # The most rows that one task takes for one shard. More blocks than this form teams.
 FAN_IN = 1 << 16
@@ -21,23 +21,24 @@ FAN_IN = 1 << 16
 
 def questions(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
     """A block's rows for its sorted, different 64-bit ``keys``. A count may be 0."""
-    owners = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
+    owners = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
     firsts = np.flatnonzero(np.diff(owners, prepend=-1))
     return _questions(block, owners[firsts], Ragged(keys, np.append(firsts, len(keys))), counts)
 
 
-def answer(asked: DataFrame, blocks: int, fan_in: int = FAN_IN) -> DataFrame:
+def answer(asked: DataFrame, blocks: int, shards: int, fan_in: int = FAN_IN) -> DataFrame:
     """One row of ``totals`` per question of about ``blocks`` blocks.
 
     Over all rows, ``n_counted`` adds up to the number of different keys with a total above 0.
     """
     if blocks <= fan_in:
-        return asked.groupBy("shard").applyInArrow(_answer_shard, _ANSWERS)
+        by_shard = asked.repartitionById(shards, "shard").groupBy("shard")
+        return by_shard.applyInArrow(_answer_shard, _ANSWERS)
     # A key that every block holds would bring a row of each to one task, so teams add up first.
     teams = -(-blocks // fan_in)
     by_team = asked.withColumn("team", F.pmod(F.xxhash64("block"), F.lit(teams)))
     by_team = by_team.groupBy("shard", "team")
-    answered = answer(by_team.applyInArrow(_ask_as_team, QUESTIONS), teams, fan_in)
+    answered = answer(by_team.applyInArrow(_ask_as_team, QUESTIONS), teams, shards, fan_in)
     return by_team.cogroup(answered.groupBy("shard", "block")).applyInArrow(_hand_down, _ANSWERS)
 
 

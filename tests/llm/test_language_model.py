@@ -47,7 +47,7 @@ def test_every_block_learns_the_totals_of_its_keys(spark, fan_in):
     ]
     asked = [shared_counts.questions(n, *block, shards=5) for n, block in enumerate(blocks)]
     asked = spark.createDataFrame(pa.Table.from_batches(asked))
-    answers = shared_counts.answer(asked, len(blocks), fan_in).toArrow()
+    answers = shared_counts.answer(asked, len(blocks), 5, fan_in).toArrow()
 
     totals = sum((Counter(dict(zip(keys, counts))) for keys, counts in blocks), Counter())
     for number, (keys, _) in enumerate(blocks):
