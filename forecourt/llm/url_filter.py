@@ -91,7 +91,9 @@ def mine_block_rules(examples: DataFrame, limits: RuleLimits = RuleLimits()) ->
         )
         itemsets = miner.fit(materialize(_transactions(baskets, tokens, limits))).freqItemsets
         index = materialize(_indexed(itemsets, tokens))
-        counted = _matches(baskets, index).groupBy("token", "pattern").agg(*totals)
+        # Grouping by the token too would tie the sums to the join, and Spark could not split it.
+        by_pattern = _matches(baskets, index).groupBy("pattern")
+        counted = by_pattern.agg(F.min("token").alias("token"), *totals)
         strong = counted.select("token", "pattern", "support", confidence).where(
             (F.col("support") >= min_count) & (F.col("confidence") >= limits.min_confidence)
         )
