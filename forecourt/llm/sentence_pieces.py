@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from forecourt.llm.batches import Ragged, slices
-from forecourt.llm.corpus import texts_of
+from forecourt.llm.corpus import per_worker, texts_of
 from forecourt.llm.piece_model import SPACE_MARK, PieceModel
 from forecourt.llm.viterbi import split_words
 from forecourt.llm.word_cache import WordCache
@@ -19,7 +19,7 @@ _DECODED_ROWS = 256
 
 
 class PieceCodec:
-    """Encodes and decodes batches for one task. The library only normalises the text."""
+    """Encodes and decodes whole batches. The library only normalises the text."""
 
     def __init__(self, model: PieceModel):
         self._model = model
@@ -56,9 +56,10 @@ def encode_pieces(documents: DataFrame, model: PieceModel, check: bool = False)
     A null or empty text has no ids. Repeated rows and null ids are encoded like any other. Other
     columns are ignored.
     """
+    own_codec = per_worker(documents.sparkSession, lambda: PieceCodec(model))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
+        codec = own_codec()
         for batch in slices(batches):
             ids = codec.encode(batch["text"])
             columns = {"doc_id": batch["doc_id"], "n_pieces": ids.lengths, "ids": ids.to_lists()}
