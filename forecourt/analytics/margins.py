@@ -1,16 +1,16 @@
 """Revenue, cost, discounts and surcharges."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.amounts import money, prorate, share, sum_money
-from forecourt.operators.ordering import running_max, scan_groups
+from forecourt.operators.ordering import running_max, scan_stretches
 from forecourt.sales.lines import live_lines
 from forecourt.sales.pricing import with_adjustments, with_cost, zero_if_returned
 from forecourt.sales.returns import with_returned_flag
+from forecourt.sales.stretches import stretch_of_sale, with_stretch_lengths
 from forecourt.sources.schemas import ADJUSTMENTS
 from forecourt.sources.tables import Source, open_tables
-from forecourt.storage.scratch import materialize
 
 
 def product_margins(spark: SparkSession, source: Source) -> DataFrame:
@@ -60,26 +60,24 @@ def carried_forward_costs(spark: SparkSession, source: Source) -> DataFrame:
     """A cost for each line without one, from the company's latest costed sale of that product.
 
     This is an as-of join, done as an ordered scan in which every costed line is the donor for the
-    lines after it. Each date is scanned on its own and hands on just its last donor.
+    lines after it. Each stretch of a busy company hands on just its last donor.
     """
-    tables = open_tables(spark, source)
+    tables = with_stretch_lengths(open_tables(spark, source))
     keys = ["company_id", "product_id"]
     lines = (
         live_lines(tables, with_cost(tables.receipt_lines, tables))
         .dropna(subset=["product_id", "sold_at"])
         .where(F.col("quantity") > 0)
-        .select(*keys, "sold_at", "line_id", "quantity", "cost")
+        .select(*keys, "sold_at", "line_id", "quantity", "cost", "stretch_minutes")
         .withColumn("uncosted", F.isnull("cost"))
     )
     offer = F.when(~F.col("uncosted"), F.struct("sold_at", "line_id", "quantity", "cost"))
     order = ["sold_at", "uncosted", "line_id"]
-    same_date = Window.partitionBy(*keys, F.to_date("sold_at")).orderBy(order)
-    ends_date = F.lead("line_id").over(same_date).isNull()
-    needed = {"offer": F.max(offer).over(same_date), "needed": F.col("uncosted") | ends_date}
-    few = materialize(lines.withColumns(needed).where("needed").drop("needed", "cost"))
-    scanned = scan_groups(few, keys, order, donor=running_max("offer"))
+    scanned = scan_stretches(
+        lines, keys, order, stretch_of_sale(), wanted=F.col("uncosted"), donor=running_max(offer)
+    )
     estimate = prorate(F.col("donor.cost"), F.col("quantity"), F.col("donor.quantity"))
-    return scanned.where("uncosted").select(
+    return scanned.select(
         "line_id",
         *keys,
         F.col("donor.line_id").alias("donor_line_id"),

@@ -43,7 +43,7 @@ def since_epoch(moment: str) -> Column:
     return F.col(moment) - F.expr(_EPOCH)
 
 
-def slot_number(moment: str, minutes: int) -> Column:
+def slot_number(moment: str, minutes: int | Column) -> Column:
     """The number of the slot that a time falls in, when time is cut into slots of ``minutes``."""
     midnight = F.unix_date(F.to_date(moment)).cast("bigint") * MINUTES_PER_DAY
     return F.floor((midnight + F.hour(moment) * 60 + F.minute(moment)) / minutes)

@@ -61,16 +61,57 @@ def scan_groups(
 ) -> DataFrame:
     """Add one column per named scan. ``order`` must tell the rows of a group apart."""
     sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    # Slice boundaries come from a sample, so both readers must see one and the same run.
+    local = materialize(_scan_slices(sliced, keys, order, scans))
+    carries = F.broadcast(_carries(local, keys, scans))
+    return attach(local, carries, ["_slice", *keys]).select(*rows.columns, *_merged(scans))
+
+
+def scan_stretches(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    stretch: Column,
+    wanted: Column,
+    **scans: Scan,
+) -> DataFrame:
+    """The ``wanted`` rows of :func:`scan_groups`, after a single shuffle of all rows.
+
+    ``stretch`` cuts the large groups: it never falls along their order, and is null on all rows of
+    the others. These are finished in their task, so only their wanted rows are ever stored.
+    """
+    is_cut = F.col("_slice").isNotNull()
+    scanned = _scan_slices(rows.withColumn("_slice", stretch), keys, order, scans)
+    local = materialize(scanned.where(is_cut | wanted))
+    carried = attach(local, _carries(local.where(is_cut), keys, scans), ["_slice", *keys])
+    return carried.select(*rows.columns, *_merged(scans)).where(wanted)
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 with a single shuffle. ``order`` must tell all rows apart.
+
+    The carries are just the slices' sizes, one number each.
+    """
+    local = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    slice_number, position = F.shiftright("_id", _POSITION_BITS), F.col("_id") % 2**_POSITION_BITS
+    sizes = dict(local.groupBy(slice_number).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    first_number = F.lit(np.fromiter(starts, np.int64))[slice_number.cast("int")]
+    return local.select((first_number + position).alias(name), *rows.columns)
+
+
+def _scan_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scans: dict[str, Scan]
+) -> DataFrame:
     piece = Window.partitionBy("_slice", *keys).orderBy(*order)
     local_scans = {
         name: scan.aggregate(scan.value).over(_frame(piece, scan, Window.currentRow))
         for name, scan in scans.items()
     }
-    # Slice boundaries come from a sample, so both readers below must see one and the same run.
-    local = materialize(
-        sliced.withColumns({**local_scans, "_ends_piece": F.lead("_slice").over(piece).isNull()})
-    )
+    return sliced.withColumns({**local_scans, "_ends_piece": F.lead("_slice").over(piece).isNull()})
+
 
+def _carries(local: DataFrame, keys: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
     pieces = Window.partitionBy(*keys).orderBy("_slice")
     carries = local.where("_ends_piece").select(
         "_slice",
@@ -81,24 +122,13 @@ def scan_groups(
             for name, scan in scans.items()
         ],
     )
-    carried = attach(local, F.broadcast(carries.where("_pieces > 1")), ["_slice", *keys])
-    merged = [
-        scan.merge(F.col(f"_carry_{name}"), F.col(name)).alias(name) for name, scan in scans.items()
-    ]
-    return carried.select(*rows.columns, *merged)
+    return carries.where("_pieces > 1")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 with a single shuffle. ``order`` must tell all rows apart.
-
-    The carries are just the slices' sizes, one number each.
-    """
-    local = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
-    slice_number, position = F.shiftright("_id", _POSITION_BITS), F.col("_id") % 2**_POSITION_BITS
-    sizes = dict(local.groupBy(slice_number).count().collect())
-    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
-    first_number = F.lit(np.fromiter(starts, np.int64))[slice_number.cast("int")]
-    return local.select((first_number + position).alias(name), *rows.columns)
+def _merged(scans: dict[str, Scan]) -> list[Column]:
+    return [
+        scan.merge(F.col(f"_carry_{name}"), F.col(name)).alias(name) for name, scan in scans.items()
+    ]
 
 
 def _frame(window: WindowSpec, scan: Scan, end: int) -> WindowSpec:

@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.amounts import litres, sum_litres
 from forecourt.operators.joins import attach
-from forecourt.operators.ordering import group_sum, running_count, running_sum, scan_groups
+from forecourt.operators.ordering import (
+    group_sum,
+    running_count,
+    running_sum,
+    scan_groups,
+    scan_stretches,
+)
 from forecourt.rules import STANDARD_GOALS, Goals
 from forecourt.sales.days import DAY_KEYS, Scorecard, attendant_days, netted_month_lines, per_goal
 from forecourt.sales.lines import registered_only
+from forecourt.sales.stretches import stretch_of_sale, with_stretch_lengths
 from forecourt.sources.tables import Source, open_tables
-from forecourt.storage.scratch import materialize
 
 
 def attendant_leaderboard(spark: SparkSession, source: Source, places: int = 3) -> DataFrame:
@@ -91,25 +97,22 @@ def goal_reached_times(
 ) -> DataFrame:
     """The line with which each attendant day first reached the total-volume goal.
 
-    ``kept`` tells whether the day also ended at the goal, since negative nets can undo it. Only
-    the lines of days whose positive nets add up to the goal are put in order.
+    ``kept`` tells whether the day also ended at the goal, since negative nets can undo it.
     """
-    tables = open_tables(spark, source)
-    lines = netted_month_lines(tables).select(*DAY_KEYS, "sold_at", "line_id", "net_quantity")
-    at_best = sum_litres(F.greatest("net_quantity", F.lit(0))).alias("at_best")
-    hopeful = lines.groupBy(*DAY_KEYS).agg(at_best).where(F.col("at_best") >= goals.total_goal)
-    hopeful = materialize(registered_only(hopeful.drop("at_best"), tables))
-    running = scan_groups(
-        lines.join(hopeful, list(DAY_KEYS), "left_semi"),
+    tables = with_stretch_lengths(open_tables(spark, source))
+    order = ["sold_at", "line_id"]
+    at_goal = scan_stretches(
+        netted_month_lines(tables).select(*DAY_KEYS, *order, "net_quantity", "stretch_minutes"),
         DAY_KEYS,
-        ["sold_at", "line_id"],
+        order,
+        stretch_of_sale(),
+        wanted=F.col("volume") >= goals.total_goal,
         volume=running_sum("net_quantity"),
         final_volume=group_sum("net_quantity"),
         lines_needed=running_count(),
     )
-    first = F.row_number().over(Window.partitionBy(*DAY_KEYS).orderBy("lines_needed"))
-    reached = running.where(F.col("volume") >= goals.total_goal).withColumn("turn", first)
-    return reached.where("turn = 1").select(
+    turn = F.row_number().over(Window.partitionBy(*DAY_KEYS).orderBy("lines_needed"))
+    return registered_only(at_goal.withColumn("turn", turn).where("turn = 1"), tables).select(
         *DAY_KEYS,
         "line_id",
         F.col("sold_at").alias("reached_at"),
