@@ -33,8 +33,12 @@ def text_or_empty(text: Column | str = "text") -> Column:
 
 
 def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
-    """Just ``doc_id``, a ``text`` that is never null, and ``more``, so no other name can clash."""
-    return documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), *more)
+    """Just ``doc_id``, ``text`` and ``more``, so that no other name can clash.
+
+    A null text becomes empty, and bytes that are not UTF-8 become U+FFFD.
+    """
+    text = F.make_valid_utf8(text_or_empty()).alias("text")
+    return documents.select(F.col("doc_id").cast("long"), text, *more)
 
 
 def words_of(text: Column) -> Column:

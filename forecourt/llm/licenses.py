@@ -181,6 +181,7 @@ def _join(
         "*", F.posexplode(F.slice("block", 1, longest_prefix)).alias("position", "token")
     )
     # Length and position: from the first shared word on, the block must have enough words left.
+    # A template always has, since only its prefix is listed.
     candidates = probes.join(F.broadcast(prefixes), "token").where(
         F.size("block") - F.col("position") >= F.col("needed")
     )

@@ -75,6 +75,12 @@ def test_odd_rows_survive_a_round_trip(spark, model, library):
     assert rows_of(decode_pieces(encode_pieces(documents(spark, []), model), model)) == []
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark, model):
+    # A deliberately corrupted text.
+    table = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS string) AS text")
+    assert rows_of(decode_pieces(encode_pieces(table, model), model)) == [(1, "a\ufffdb")]
+
+
 def test_broken_ids_decode_to_placeholders(spark, model, library):
     word, half_a_character = library.piece_to_id("▁one"), library.piece_to_id("<0xE2>")
     lists = [None, [], [1, word, None, word, 2], [-1], [np.iinfo("i4").max], [half_a_character]]
