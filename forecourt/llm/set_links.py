@@ -65,15 +65,15 @@ def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
         .join(sets.drop("shingles"), "doc_id")
         .where(100 * F.col("reach") >= percent * F.col("n_shingles"))
     )
-    # Elements that lead to the same lowest component share a group, which saves most repeats.
+    # Elements that are first held by the same set share a group, which saves most repeats.
     mixed = (
         prefixes.groupBy("shingle")
         .agg(
-            F.min("component").alias("neighbourhood"),
-            F.max("component").alias("highest"),
+            F.min("doc_id").alias("neighbourhood"),
+            (F.min("component") < F.max("component")).alias("is_mixed"),
             F.min("n_shingles").alias("smallest"),
         )
-        .where("neighbourhood < highest")
+        .where("is_mixed")
     )
     return (
         attach(prefixes, mixed, ["shingle"], "inner")
