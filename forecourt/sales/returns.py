@@ -32,8 +32,8 @@ def with_net_amounts(
     """Add ``<prefix>_quantity``, ``<prefix>_gross`` and the number of return ``<prefix>_links``.
 
     A line without return links keeps its own values. Links that lead to no value are skipped, and
-    if all do, the net is unknown: null. Nothing is clamped at zero. Lines without a ``gross`` column
-    get no net gross.
+    if all do, the net is unknown: null. Nothing is clamped at zero. Lines without a ``gross``
+    column get no net gross.
     """
     totals = (
         linked_returns(tables)
