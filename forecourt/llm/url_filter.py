@@ -31,14 +31,15 @@ class RuleLimits:
     """A rule must fit ``min_support`` of the blocked examples and at least ``min_examples`` of
     them, and ``min_confidence`` of all examples that it fits must be blocked.
 
-    FP-growth lists every subset of a frequent set, so an example offers it only its ``max_tokens``
-    most telling tokens. Support and confidence are then counted on all tokens of all examples.
+    FP-growth lists every subset of a frequent set, so its tree takes ``tree_depth`` tokens of an
+    example, and what longer examples add is found by extending its patterns token by token. The
+    depth only shares out the work: every value gives the same rules.
     """
 
     min_support: float = 0.001
     min_examples: int = 5
     min_confidence: float = 0.8
-    max_tokens: int = 10
+    tree_depth: int = 10
 
 
 def url_host(url: Column | str) -> Column:
@@ -71,8 +72,6 @@ def mine_block_rules(examples: DataFrame, limits: RuleLimits = RuleLimits()) ->
     """
     spark = examples.sparkSession
     labelled = examples.select(url_tokens("url").alias("tokens"), "blocked").dropna()
-    totals = [F.sum("support").alias("support"), F.sum("examples").alias("examples")]
-    confidence = (F.col("support") / F.col("examples")).alias("confidence")
     with workspace(spark) as keep:
         baskets = materialize(
             labelled.groupBy("tokens").agg(
@@ -81,23 +80,30 @@ def mine_block_rules(examples: DataFrame, limits: RuleLimits = RuleLimits()) ->
         )
         n_blocked = baskets.agg(F.sum("support")).first()[0] or 0
         min_count = max(limits.min_examples, limits.min_support * n_blocked, 1)
+        is_frequent = F.col("support") >= min_count
+        is_confident = F.col("confidence") >= limits.min_confidence
         postings = baskets.withColumn("token", F.explode("tokens"))
-        tokens = postings.groupBy("token").agg(*totals).where(F.col("support") >= min_count)
-        tokens = materialize(tokens.select("token", confidence, F.col("examples").alias("spread")))
+        tokens = materialize(postings.groupBy("token").agg(*_totals()).where(is_frequent))
 
+        # A token that is a rule on its own can be part of no other.
+        ranked = materialize(_ranked_tokens(baskets, tokens.where(~is_confident)))
         miner = FPGrowth(
             minSupport=min((min_count - 0.5) / max(n_blocked, 1), 1.0),
             numPartitions=fixed_shuffle_width(spark),
         )
-        itemsets = miner.fit(materialize(_transactions(baskets, tokens, limits))).freqItemsets
-        index = materialize(_indexed(itemsets, tokens))
-        # Grouping by the token too would tie the sums to the join, and Spark could not split it.
-        by_pattern = _matches(baskets, index).groupBy("pattern")
-        counted = by_pattern.agg(F.min("token").alias("token"), *totals)
-        strong = counted.select("token", "pattern", "support", confidence).where(
-            (F.col("support") >= min_count) & (F.col("confidence") >= limits.min_confidence)
-        )
-        strong = materialize(strong)
+        itemsets = miner.fit(materialize(_transactions(ranked, limits.tree_depth))).freqItemsets
+        patterns = itemsets.select(F.sort_array("items")).union(tokens.select(F.array("token")))
+        counted = materialize(_counted(patterns.toDF("pattern"), baskets, tokens))
+
+        too_long = ranked.where(F.size("tokens") > limits.tree_depth).select("tokens").distinct()
+        while True:
+            longer = _extensions(counted.where(is_frequent & ~is_confident), too_long)
+            missed = materialize(longer.join(counted, "pattern", "left_anti"))
+            if missed.isEmpty():
+                break
+            counted = materialize(counted.union(_counted(missed, baskets, tokens)))
+
+        strong = counted.where(is_frequent & is_confident).drop("examples")
         within = _matches(strong.selectExpr("pattern AS tokens"), strong).where("tokens <> pattern")
         return keep(strong.join(within.selectExpr("tokens AS pattern"), "pattern", "left_anti"))
 
@@ -154,28 +160,67 @@ def _site_rule(rules: Sequence[SiteRule]) -> Column:
     return F.coalesce(*choices, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _transactions(baskets: DataFrame, tokens: DataFrame, limits: RuleLimits) -> DataFrame:
-    """The ``items`` of each blocked example: its frequent tokens, the most telling first."""
-    postings = baskets.where("support > 0").withColumn("token", F.explode_outer("tokens"))
-    frequent = F.when(F.col("confidence").isNotNull(), F.struct("confidence", "token"))
-    ranked = F.sort_array(F.collect_list(frequent), asc=False)
-    items = F.slice(ranked, 1, limits.max_tokens)["token"].alias("items")
-    weighted = postings.join(tokens, "token", "left").groupBy("tokens", "support").agg(items)
+def _totals() -> list[Column]:
+    support, examples = F.sum("support"), F.sum("examples")
+    confidence = support / examples
+    return [support.alias("support"), examples.alias("examples"), confidence.alias("confidence")]
+
+
+def _ranked_tokens(baskets: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each blocked basket's ``support`` and which of the ``tokens`` it has, most telling first."""
+    # A basket goes by its digest, since its tokens on each of their rows would be quadratic.
+    postings = baskets.where("support > 0").select(
+        F.unhex(F.sha1(F.array_join("tokens", " "))).alias("basket"), "support", "tokens"
+    )
+    postings = postings.select("basket", "support", F.explode_outer("tokens").alias("token"))
+    listed = F.when(F.col("confidence").isNotNull(), F.struct("confidence", "token"))
+    ranked = F.sort_array(F.collect_list(listed), asc=False)["token"].alias("tokens")
+    rated = postings.join(tokens.select("token", "confidence"), "token", "left")
+    return rated.groupBy("basket", "support").agg(ranked).drop("basket")
+
+
+def _transactions(ranked: DataFrame, depth: int) -> DataFrame:
+    """A row of ``items`` for each blocked example."""
     # FP-growth takes no weights. Repeating in two steps spreads a very common basket over tasks.
     share = 10_000
     left = F.explode(F.sequence("support", F.lit(1), F.lit(-share))).alias("left")
-    shares = weighted.select("items", left).repartition("items", "left")
+    items = F.slice("tokens", 1, depth).alias("items")
+    shares = ranked.select(items, left).repartition("items", "left")
     copies = F.array_repeat("items", F.least("left", F.lit(share)).cast("int"))
     return shares.select(F.explode(copies).alias("items"))
 
 
-def _indexed(itemsets: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Each ``pattern`` under its rarest ``token``, which keeps the lists of common tokens short."""
-    postings = itemsets.select(
-        F.sort_array("items").alias("pattern"), F.explode("items").alias("token")
-    )
-    rarest = F.min(F.struct("spread", "token"))["token"].alias("token")
-    return postings.join(tokens, "token").groupBy("pattern").agg(rarest)
+def _counted(patterns: DataFrame, baskets: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each different ``pattern`` with its totals over all tokens of all baskets.
+
+    It is indexed under its rarest ``token``, which keeps the lists of common tokens short.
+    """
+    postings = patterns.withColumn("token", F.explode("pattern")).join(tokens, "token")
+    rarest = F.min(F.struct("examples", "token"))["token"].alias("token")
+    index = materialize(postings.groupBy("pattern").agg(rarest))
+    # Grouping by the token too would tie the sums to the join, and Spark could not split it.
+    by_pattern = _matches(baskets, index).groupBy("pattern")
+    return by_pattern.agg(F.min("token").alias("token"), *_totals())
+
+
+def _extensions(weak: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Each ``pattern`` in the baskets that adds a token to a ``weak`` one and may lead to a rule.
+
+    Every token of a smallest rule shuts out an allowed example that its other tokens let in, and
+    so does every token of its subsets. Only such patterns are extended, so tokens that always come
+    together, or only below one another, are not combined any further.
+    """
+    weak = weak.selectExpr("token", "pattern", "examples - support AS allowed")
+    subsets = F.transform("pattern", lambda token: F.array_remove("pattern", token))
+    wider = weak.selectExpr("pattern AS subset", "allowed AS allowed_before")
+    compared = weak.withColumn("subset", F.explode(subsets)).join(wider, "subset", "left")
+    is_needed = (F.size("subset") == 0) | (F.col("allowed") < F.col("allowed_before"))
+    needed = compared.groupBy("token", "pattern").agg(F.count_if(is_needed).alias("needed"))
+    held = _matches(baskets, needed.where("needed = size(pattern)"))
+
+    later = F.filter("tokens", lambda token: token > F.element_at("pattern", -1))
+    longer = F.transform(later, lambda token: F.array_append("pattern", token))
+    return held.select(F.explode(longer).alias("pattern")).distinct()
 
 
 def _matches(baskets: DataFrame, index: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """URL parts, site rules and mined rules. All URLs are made up for the tests."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -35,18 +36,38 @@ def rules(examples):
     return mine_block_rules(with_clashing(examples, "tokens support"))
 
 
+def smallest_strong_sets(examples) -> dict[tuple, tuple[int, float]]:
+    """The rules by counting every subset of every example."""
+    blocked, seen = Counter(), Counter()
+    for tokens, is_bad in examples.select(url_tokens("url"), "blocked").dropna().collect():
+        subsets = [c for n in range(len(tokens)) for c in combinations(tokens, n + 1)]
+        seen.update(subsets)
+        blocked.update(subsets * is_bad)
+    strong = {p: (n, n / seen[p]) for p, n in blocked.items() if n >= 5 and n / seen[p] >= 0.8}
+    return {p: v for p, v in strong.items() if not any(set(q) < set(p) for q in strong)}
+
+
+def by_pattern(rules) -> dict[tuple, tuple[int, float]]:
+    return {tuple(rule.pattern): (rule.support, rule.confidence) for rule in rules.collect()}
+
+
 def test_the_rules_are_the_smallest_strong_token_sets(examples, rules):
-    baskets = examples.dropna(subset="blocked").select(url_tokens("url"), "blocked").collect()
-    strong = {}
-    for pattern in {c for tokens, _ in baskets for n in (1, 2, 3) for c in combinations(tokens, n)}:
-        labels = [blocked for tokens, blocked in baskets if set(pattern) <= set(tokens)]
-        if sum(labels) >= 5 and sum(labels) / len(labels) >= 0.8:
-            strong[pattern] = (sum(labels), sum(labels) / len(labels))
-    smallest = {p: v for p, v in strong.items() if not any(set(q) < set(p) for q in strong)}
-    assert {tuple(r.pattern): (r.support, r.confidence) for r in rules.collect()} == smallest
+    smallest = smallest_strong_sets(examples)
+    assert by_pattern(rules) == smallest
     assert set(smallest) == {("host:casino",), ("host:free", "path:pills")}
 
 
+@pytest.mark.parametrize("tree_depth", [1, 4, 10])
+def test_urls_longer_than_the_tree_lose_no_rule(spark, tree_depth):
+    rng = random.Random(5)
+    paths = [rng.sample("abcdefghij", rng.randint(3, 7)) for _ in range(400)]
+    rows = [(f"x://h/{'/'.join(p)}", set("abcd") <= set(p) or rng.random() < 0.3) for p in paths]
+    examples = frame(spark, EXAMPLES, rows)
+    smallest = smallest_strong_sets(examples)
+    assert by_pattern(mine_block_rules(examples, RuleLimits(tree_depth=tree_depth))) == smallest
+    assert max(map(len, smallest)) > 4
+
+
 def test_mined_rules_judge_new_urls(spark, rules):
     held_out = labelled(2, 300, noise=0)
     pages = frame(spark, PAGES, enumerate(url for url, _ in held_out))
@@ -78,8 +99,17 @@ def test_the_longest_site_rule_overrules_everything(spark, rules):
 def test_a_long_and_very_common_url_does_not_blow_up_the_mining(spark):
     url = "http://spam.test/" + "/".join(a + b for a in "abcdef" for b in "abcdefg")
     examples = spark.range(25_000).selectExpr(f"'{url}' AS url", "true AS blocked")
-    found = rows_of(mine_block_rules(examples, RuleLimits(max_tokens=6)), "support", "confidence")
-    assert found == [(25_000, 1.0)] * 6
+    found = rows_of(mine_block_rules(examples, RuleLimits(tree_depth=6)), "support", "confidence")
+    assert found == [(25_000, 1.0)] * 44
+
+
+def test_deeply_nested_folders_do_not_blow_up_the_mining(spark):
+    folders = [a + b for a in "abcdef" for b in "abcdefg"]
+    urls = ["http://a.test/" + "/".join(folders[: depth + 1]) for depth in range(len(folders))]
+    rows = [(url, is_bad) for url in urls for is_bad in (True, False)] * 5
+    rows += [(f"{urls[-1]}?zz", True), (f"{urls[-2]}?zz", False)] * 5
+    found = by_pattern(mine_block_rules(frame(spark, EXAMPLES, rows)))
+    assert found == {("path:fg", "query:zz"): (5, 1.0)}
 
 
 def test_no_examples_and_no_pages(spark):
