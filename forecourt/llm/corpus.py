@@ -4,7 +4,7 @@ import os
 from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.storage.paths import SharedPath
@@ -22,6 +22,9 @@ LARGE_ROWS = {
     "parquet.enable.dictionary": "false",
 }
 
+# Groups share tasks beyond this many, unless the session asks for a wider shuffle.
+_MOST_TASKS = 1 << 15
+
 
 def read_table(spark: SparkSession, folder: PathLike, name: str) -> DataFrame:
     """The rows of ``<folder>/<name>.parquet``, which is a file or a folder of files."""
@@ -57,6 +60,17 @@ def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     return documents.join(kept, "doc_id", "left_semi").select(documents["*"])
 
 
+def dealt_in_turn(rows: DataFrame, key: str, turn: Column, groups: int) -> GroupedData:
+    """Group by ``key``, and give the groups to tasks by the number of their ``turn``.
+
+    Hashing a few large groups would load the tasks unevenly. A task takes its groups one by one.
+    """
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(max(groups, 1), max(_MOST_TASKS, width))
+    dealt = rows.withColumn("task", (turn % tasks).cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", key)
+
+
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A function for tasks that builds something costly once per Python worker, not per task.
 

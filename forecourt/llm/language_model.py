@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from forecourt.llm import shared_counts
 from forecourt.llm.automaton import build_automaton, ngrams
 from forecourt.llm.batches import compress, decompress, slices
-from forecourt.llm.corpus import LARGE_ROWS, texts_of
+from forecourt.llm.corpus import LARGE_ROWS, dealt_in_turn, texts_of
 from forecourt.llm.hashing import END, word_hashes
 from forecourt.session import fixed_shuffle_width
 from forecourt.storage.scratch import materialize, workspace
@@ -80,10 +80,7 @@ def score_documents(
             return _score_block(block, answers, train_tokens, n_words, strengths)
 
         def by_block(rows: DataFrame) -> GroupedData:
-            """Blocks are dealt out in turn, as hashing so few, large groups would be uneven."""
-            tasks = max(n_blocks, 1)
-            dealt = rows.withColumn("task", ((number * origins + origin) % tasks).cast("int"))
-            return dealt.repartitionById(tasks, "task").groupBy("task", "block")
+            return dealt_in_turn(rows, "block", number * origins + origin, n_blocks)
 
         answered = by_block(blocks).cogroup(by_block(reduce(DataFrame.union, totals)))
         return keep(answered.applyInArrow(score, _SCORES))

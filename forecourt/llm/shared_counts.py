@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import Ragged
+from forecourt.llm.corpus import dealt_in_turn
 
 QUESTIONS = "block long, shard int, keys binary, counts binary"
 _ANSWERS = "block long, shard int, totals binary, n_counted long"
@@ -32,7 +33,7 @@ def answer(asked: DataFrame, blocks: int, shards: int, fan_in: int = FAN_IN) ->
     Over all rows, ``n_counted`` adds up to the number of different keys with a total above 0.
     """
     if blocks <= fan_in:
-        by_shard = asked.repartitionById(shards, "shard").groupBy("shard")
+        by_shard = dealt_in_turn(asked, "shard", F.col("shard"), shards)
         return by_shard.applyInArrow(_answer_shard, _ANSWERS)
     # A key that every block holds would bring a row of each to one task, so teams add up first.
     teams = -(-blocks // fan_in)

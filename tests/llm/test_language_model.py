@@ -1,5 +1,6 @@
 """The backoff automaton and its sharded counts, against the model's defining formula."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.llm import shared_counts
+from forecourt.llm import corpus, shared_counts
 from forecourt.llm.language_model import score_documents
 from tests.llm.brute_force import DirichletModel
 from tests.llm.texts import documents, odd_corpus, prose, with_clashing
@@ -30,6 +31,16 @@ def test_scores_follow_the_formula_across_many_blocks(spark, strengths):
     assert sorted(rows_of(result), key=str) == close
 
 
+def test_blocks_that_share_a_task_get_the_same_scores(spark, monkeypatch, written_plans):
+    table, held_out = documents(spark, odd_corpus(2000)), F.col("doc_id") % 3 == 0
+    apart = rows_of(score_documents(table, held_out, block_bytes=1000))
+    monkeypatch.setattr(corpus, "_MOST_TASKS", 1)
+    written_plans.clear()
+    assert rows_of(score_documents(table, held_out, block_bytes=1000)) == apart
+    widths = re.findall(r"passthrough\(.*?, (\d+)\)", "".join(written_plans))
+    assert set(widths) == {spark.conf.get("spark.sql.shuffle.partitions")}
+
+
 def test_the_formula_is_a_distribution_after_any_history():
     model = DirichletModel([prose(seed, 40) for seed in range(5)], (20.0, 5.0))
     tokens = [gram[0] for gram in model.counts if len(gram) == 1] + ["unknown"]
