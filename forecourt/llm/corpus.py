@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.storage.paths import SharedPath
+from forecourt.storage.scratch import materialize
 
 PathLike = str | os.PathLike
 T = TypeVar("T")
@@ -60,6 +61,20 @@ def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     return documents.join(kept, "doc_id", "left_semi").select(documents["*"])
 
 
+def one_row_per_id(documents: DataFrame) -> DataFrame:
+    """Of rows that share a ``doc_id``, the one whose text sorts first. Rows without an id all stay.
+
+    The other columns settle ties. Only the ids are shuffled to find such rows.
+    """
+    repeated = materialize(documents.select("doc_id").groupBy("doc_id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return documents
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    first = F.min_by("row", F.struct("row.text", F.to_json("row"))).alias("row")
+    chosen = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first)
+    return rows.join(repeated, "doc_id", "left_anti").union(chosen).select("row.*")
+
+
 def dealt_in_turn(rows: DataFrame, key: str, turn: Column, groups: int) -> GroupedData:
     """Group by ``key``, and give the groups to tasks by the number of their ``turn``.
 
