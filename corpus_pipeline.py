@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in four stages.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the
-corpus's tables. All but the last return documents with the columns that they were given.
+corpus's tables. All but the last return documents with the columns that they were given, whatever
+these are named. An empty table gives an empty one.
 """
 
 import argparse
@@ -9,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm.corpus import keep_documents, read_table
+from forecourt.llm.corpus import keep_documents, one_row_per_id, read_table
 from forecourt.llm.near_duplicates import near_duplicate_groups
 from forecourt.llm.packing import pack_documents
 from forecourt.llm.quality_classifier import classify_by_perplexity
@@ -20,12 +21,21 @@ from forecourt.storage.scratch import materialize
 
 
 def drop_surprising(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose perplexity is usual for trusted text of their language."""
+    """Keep the documents whose perplexity is usual for trusted text of their language.
+
+    Rows without a ``doc_id`` or without a word go. A null ``lang`` is a language of its own, and a
+    language with too little trusted text is kept whole. Rows that share a ``doc_id`` are scored
+    together, and all stay or all go. A text exactly at the threshold stays, however long it is.
+    """
     return keep_documents(docs, classify_by_perplexity(docs, trusted_documents(spark, sf_dir)))
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and drop short, repetitive and depleted documents."""
+    """Remove each source's boilerplate lines, and drop short, repetitive and depleted documents.
+
+    Every row is judged on its whole text, whatever its ``doc_id``, so repeated rows fare alike.
+    Null and empty texts are short, and a null ``source`` is one source. ``n_chars`` is recounted.
+    """
     cleaned = apply_quality_rules(docs).where("kept").select("document.*")
     if "n_chars" not in docs.columns:
         return cleaned
@@ -33,12 +43,22 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that five-word shingles link at a similarity of 0.8."""
+    """Keep the first document of each group that five-word shingles link at a similarity of 0.8.
+
+    The first is the one with the smallest ``doc_id``, and texts of any length are compared whole.
+    Of rows that share a ``doc_id`` only the one whose text sorts first takes part, and rows without
+    one go. Null and blank texts resemble nothing and stay.
+    """
+    docs = one_row_per_id(docs)
     return keep_documents(docs, near_duplicate_groups(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces, with their ids, that fill sequences of 4,096 tokens."""
+    """The pieces, with their ids, that fill sequences of 4,096 tokens.
+
+    Every row is packed, whatever its ``doc_id``. A null or empty text is just the end id, and a
+    long one spans several sequences.
+    """
     return pack_documents(docs, packing_vocabulary()).withColumn("ids_crc32", F.crc32("ids"))
 
 
