@@ -23,6 +23,7 @@ TEXTS = [
     (6, "too short"),
     (7, prose(4, 30_000)),
     (None, prose(5, 80)),
+    (4, None),
 ]
 
 
@@ -60,4 +61,4 @@ def test_packing_places_every_id_of_every_row(spark, table, folder):
     firsts = [piece for piece in pieces if piece.start == 0]
     assert Counter(piece.doc_id for piece in firsts) == Counter(n for n, _ in TEXTS)
     assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in firsts)
-    assert [piece.doc_tokens for piece in firsts if piece.doc_id in (4, 5)] == [1, 1]
+    assert [piece.doc_tokens for piece in firsts if piece.doc_id in (4, 5)] == [1, 1, 1]
