@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from forecourt.llm.batches import find
+from forecourt.llm.batches import ascending, find, numbered
 from forecourt.llm.hashing import END, extend
 
 _ROOT = 0
@@ -70,7 +70,9 @@ class Automaton(NamedTuple):
         """Move each state over its label, failing as often as it must. The root never fails."""
         weights, moving = np.zeros(len(states)), np.arange(len(states))
         while len(moving):
-            arc = find(self.arcs, states[moving] * self.n_labels + labels[moving])
+            # Arcs that are looked up in order are mostly in the processor's cache.
+            wanted, order = ascending(states[moving] * self.n_labels + labels[moving])
+            arc, moving = find(self.arcs, wanted), moving[order]
             arrived, arc, moving = moving[arc >= 0], arc[arc >= 0], moving[arc < 0]
             weights[arrived] += self.arc_weights[arc]
             states[arrived] = self.arc_targets[arc]
@@ -105,7 +107,7 @@ def build_automaton(
     next(longer_grams)
     for length, (strength, grams) in enumerate(zip(strengths, longer_grams), 2):
         failures.append((np.log10(strength / (count + strength)), shorter))
-        numbers = np.unique(grams.keys, return_inverse=True)[1]
+        numbers = numbered(grams.keys)[1]
         ends = np.empty(numbers.max(initial=-1) + 1, np.int64)
         ends[numbers] = grams.ends
         history, suffix, label = number_at[ends - 1], number_at[ends], labels[ends]
@@ -118,9 +120,9 @@ def build_automaton(
         targets = np.where(is_end[label] | (length == order), targets[suffix], states)
 
         seen = np.flatnonzero(count)
-        keys = sources[seen] * len(vocabulary) + label[seen]
-        seen = seen[np.argsort(keys)]
-        arcs.append((np.sort(keys), np.log10(chance[seen]), targets[seen]))
+        keys, places = ascending(sources[seen] * len(vocabulary) + label[seen])
+        seen = seen[places]
+        arcs.append((keys, np.log10(chance[seen]), targets[seen]))
         number_at = np.empty(len(labels), np.int32)
         number_at[grams.ends] = numbers
     columns = (np.concatenate(column) for column in (*zip(*arcs), *zip(*failures)))

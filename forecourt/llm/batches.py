@@ -92,6 +92,36 @@ def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[at] == wanted, at, -1)
 
 
+def ascending(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative 64-bit keys in order, and the place that each came from.
+
+    Sorting a key's highest bits and its place as one number is much faster than an indirect sort.
+    Keys that differ only in the other bits are put right afterwards.
+    """
+    place_bits = len(keys).bit_length()
+    packed = keys.view(np.uint64) << np.uint64(64 - int(keys.max(initial=1)).bit_length())
+    packed &= ~np.uint64((1 << place_bits) - 1)
+    packed |= np.arange(len(keys), dtype=np.uint32)
+    packed.sort()
+    packed &= np.uint64((1 << place_bits) - 1)
+    order = packed.view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return ordered[mended], order[mended]
+    return ordered, order
+
+
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different non-negative 64-bit keys in order, and the index of each key among them."""
+    ordered, order = ascending(keys)
+    is_new = np.ones(len(keys), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    numbers = np.empty(len(keys), np.int32)
+    numbers[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered.compress(is_new), numbers
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = 2 << 20, row_bytes: int = 256
 ) -> Iterator[pa.RecordBatch]:

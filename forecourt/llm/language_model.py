@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import shared_counts
 from forecourt.llm.automaton import build_automaton, ngrams
-from forecourt.llm.batches import compress, decompress, slices
+from forecourt.llm.batches import ascending, compress, decompress, numbered, slices
 from forecourt.llm.corpus import LARGE_ROWS, dealt_in_turn, texts_of
 from forecourt.llm.hashing import END, word_hashes
 from forecourt.session import fixed_shuffle_width
@@ -93,8 +93,8 @@ def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
         for number, batch in enumerate(slices(batches, block_bytes)):
             tokens = word_hashes(batch["text"]).appended(END)
             stream = np.append(END, tokens.values)
-            vocabulary, labels, counts = np.unique(stream, return_inverse=True, return_counts=True)
-            commonest_first = np.argsort(-counts)
+            vocabulary, labels = numbered(stream)
+            commonest_first = ascending(len(labels) - np.bincount(labels))[1]
             held_out = batch["held_out"].to_numpy(zero_copy_only=False)
             whole = [0, batch.num_rows]
             yield pa.record_batch(
@@ -106,7 +106,7 @@ def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
                     "n_tokens": [len(tokens.values)],
                     "train_tokens": [tokens.lengths[~held_out].sum()],
                     "vocabulary": [vocabulary[commonest_first].tobytes()],
-                    "labels": [compress(np.argsort(commonest_first)[labels])],
+                    "labels": [compress(ascending(commonest_first)[1].astype(np.uint32)[labels])],
                 }
             )
 
@@ -116,8 +116,8 @@ def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
 def _stream(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """One block's sorted word hashes, and its tokens as indices into them."""
     vocabulary = np.frombuffer(block["vocabulary"][0].as_py(), np.uint64)
-    in_order, places = np.unique(vocabulary, return_inverse=True)
-    return in_order, places.astype(np.int32)[decompress(block["labels"][0].as_py())]
+    in_order, places = numbered(vocabulary)
+    return in_order, places[decompress(block["labels"][0].as_py())]
 
 
 def _questions(blocks: DataFrame, order: int, shards: int) -> DataFrame:
@@ -126,7 +126,7 @@ def _questions(blocks: DataFrame, order: int, shards: int) -> DataFrame:
             vocabulary, labels = _stream(block)
             *_, grams = ngrams(vocabulary[labels], order)
             trains = np.repeat(np.invert(block["held_out"][0].as_py()), block["lengths"][0].as_py())
-            keys, places = np.unique(grams.keys, return_inverse=True)
+            keys, places = numbered(grams.keys) if order > 1 else (vocabulary, labels)
             counts = np.bincount(places[np.append(False, trains)[grams.ends]], minlength=len(keys))
             yield shared_counts.questions(block["block"][0].as_py(), keys, counts, shards)
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.batches import Ragged
+from forecourt.llm.batches import Ragged, numbered, ranges
 from forecourt.llm.corpus import dealt_in_turn
 
 QUESTIONS = "block long, shard int, keys binary, counts binary"
@@ -62,7 +62,7 @@ def _questions(block: int, shards: np.ndarray, keys: Ragged, counts: np.ndarray)
 def _add_up(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, Ragged]:
     """The different keys, their sums, and where each row's keys are among them."""
     keys, offsets = Ragged.from_binary(asked["keys"], np.uint64)
-    different, places = np.unique(keys, return_inverse=True)
+    different, places = numbered(keys)
     sums = np.zeros(len(different), np.int64)
     np.add.at(sums, places, _unpack(asked["counts"]))
     return different, sums, Ragged(places, offsets)
@@ -96,14 +96,13 @@ def _hand_down(asked: pa.Table, of_team: pa.Table) -> pa.Table:
 
 def _pack(counts: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Rows of counts with seven bits per byte, lowest first; the eighth marks a count's end."""
-    widths = np.maximum((np.frexp(counts)[1] + 6) // 7, 1)
-    packed = Ragged.from_lengths(np.empty(widths.sum(), np.uint8), widths)
-    at = packed.offsets[:-1]
-    while len(at):
-        is_last = counts < 128
-        packed.values[at] = counts & 127 | is_last << 7
-        at, counts = at[~is_last] + 1, counts[~is_last] >> 7
-    return packed.joined(offsets).to_binary()
+    large = np.flatnonzero(counts > 127)
+    leading = (np.frexp(counts[large])[1] - 1) // 7
+    last_bytes = counts.astype(np.uint8)
+    last_bytes[large] = counts[large] >> 7 * leading
+    owners = np.repeat(large, leading)
+    packed = np.insert(last_bytes | 128, owners, counts[owners] >> 7 * ranges(0, leading) & 127)
+    return Ragged(packed, offsets + np.searchsorted(owners, offsets)).to_binary()
 
 
 def _unpack(rows: pa.ChunkedArray) -> np.ndarray:

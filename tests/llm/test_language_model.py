@@ -7,9 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from forecourt.llm import corpus, shared_counts
+from forecourt.llm.batches import numbered
 from forecourt.llm.language_model import score_documents
 from tests.llm.brute_force import DirichletModel
 from tests.llm.texts import documents, odd_corpus, prose, with_clashing
@@ -41,6 +44,14 @@ def test_blocks_that_share_a_task_get_the_same_scores(spark, monkeypatch, writte
     assert set(widths) == {spark.conf.get("spark.sql.shuffle.partitions")}
 
 
+@settings(max_examples=300)
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_keys_are_numbered_in_order_however_close_they_are(keys):
+    different, numbers = numbered(np.array(keys, np.uint64))
+    assert different.tolist() == sorted(set(keys))
+    assert different[numbers].tolist() == keys
+
+
 def test_the_formula_is_a_distribution_after_any_history():
     model = DirichletModel([prose(seed, 40) for seed in range(5)], (20.0, 5.0))
     tokens = [gram[0] for gram in model.counts if len(gram) == 1] + ["unknown"]
