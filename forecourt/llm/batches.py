@@ -48,8 +48,18 @@ class Ragged(NamedTuple):
         return (self.values[start:end] for start, end in zip(bounds, bounds[1:]))
 
     def take(self, rows: np.ndarray) -> "Ragged":
-        lengths = self.lengths[rows]
-        return Ragged.from_lengths(self.values[ranges(self.offsets[rows], lengths)], lengths)
+        """The given rows. Arrow copies each as a whole, which spares an index for every value."""
+        return Ragged.from_binary(self._to_large_binary().take(rows), self.values.dtype)
+
+    def interleaved(self, other: "Ragged", is_other: np.ndarray) -> "Ragged":
+        """The rows of both in their own order, those of ``other`` at the marked places."""
+        both = Ragged.from_lengths(
+            np.concatenate((self.values, other.values)),
+            np.concatenate((self.lengths, other.lengths)),
+        )
+        rows = np.empty(len(is_other), np.int64)
+        rows[np.argsort(is_other, kind="stable")] = np.arange(len(rows))
+        return both.take(rows)
 
     def joined(self, bounds: np.ndarray) -> "Ragged":
         """Rows ``bounds[i]`` up to ``bounds[i + 1]`` run together as row ``i``."""
@@ -72,9 +82,12 @@ class Ragged(NamedTuple):
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
     def to_binary(self) -> pa.Array:
-        offsets = self.offsets.astype(np.int64) * self.values.itemsize
+        return self._to_large_binary().cast(pa.binary())
+
+    def _to_large_binary(self) -> pa.Array:
+        offsets = np.multiply(self.offsets, self.values.itemsize, dtype=np.int64)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(self.values))]
-        return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+        return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
 def ranges(starts: ArrayLike, lengths: np.ndarray) -> np.ndarray:
@@ -140,6 +153,14 @@ def slices(
             yield batch.slice(start, end - start)
 
 
+def reuse_freed_memory() -> None:
+    """Spare a worker the page faults of asking the system anew for every slice's arrays.
+
+    Once glibc has freed a block of just under 32 MB, it keeps up to twice that much for reuse.
+    """
+    np.empty(31 << 20, np.uint8)
+
+
 def compress(values: np.ndarray) -> bytes:
     """Unsigned 32-bit numbers as one zstd frame of their four byte planes, lowest first."""
     planes = np.ascontiguousarray(values, "<u4").reshape(-1).view(np.uint8).reshape(-1, 4).T

@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable
 from typing import TypeVar
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,6 +87,29 @@ def dealt_in_turn(rows: DataFrame, key: str, turn: Column, groups: int) -> Group
     return dealt.repartitionById(tasks, "task").groupBy("task", key)
 
 
+def id_range_ends(documents: DataFrame) -> np.ndarray:
+    """The highest ``doc_id`` of each of about equally large ranges, one per shuffle partition.
+
+    Only the ids are read, whereas Spark's own range partitioning reads all texts to sample them.
+    """
+    ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fractions = F.lit(np.arange(1, ranges) / ranges)
+    quantiles = F.percentile_approx("doc_id", fractions, max(10 * ranges, 10_000))
+    inner, highest = documents.agg(quantiles, F.max("doc_id")).first()
+    return np.unique(np.array([*(inner or []), highest or 0], np.int64))
+
+
+def count_below(value: Column, ordered: np.ndarray) -> Column:
+    """How many of the sorted numbers are smaller than the value, by binary search."""
+    steps = F.lit([1 << bit for bit in reversed(range(len(ordered).bit_length()))])
+
+    def advance(count: Column, step: Column) -> Column:
+        is_below = F.get(F.lit(ordered), count + step - 1) < value
+        return F.when(is_below, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A function for tasks that builds something costly once per Python worker, not per task.
 

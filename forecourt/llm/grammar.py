@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from forecourt.llm.batches import ascending
+
 # A rule is stored as three numbers, so it saves nothing unless it is used more often than that.
 MIN_USES = 4
 
@@ -39,9 +41,10 @@ class Grammar(NamedTuple):
             # A rule's number lands on the place of its last id, which replaces it later.
             ids[np.minimum(ends, len(ids)) - 1] = symbols
             unfinished = np.flatnonzero(symbols >= self.terminals)
-            rule, ends = symbols[unfinished].astype(np.int64) - self.terminals, ends[unfinished]
-            symbols = np.concatenate((left[rule], right[rule]))
-            ends = np.concatenate((ends - right_lengths[rule], ends))
+            rule = np.subtract(symbols.take(unfinished), self.terminals, dtype=np.int64)
+            symbols = np.concatenate((left.take(rule), right.take(rule)))
+            ends = ends.take(unfinished)
+            ends = np.concatenate((ends - right_lengths.take(rule), ends))
         return ids
 
     def _lengths(self, symbols: np.ndarray) -> np.ndarray:
@@ -60,20 +63,22 @@ def build_grammar(ids: np.ndarray, min_uses: int = MIN_USES) -> Grammar:
         places, pairs = _frequent_pairs(sequence, places, symbols, min_uses)
         places, pairs = _without_overlaps(places, pairs)
         is_used = np.bincount(pairs) >= min_uses
-        replaced = np.flatnonzero(is_used[pairs])
-        places, numbers = places[replaced], (np.cumsum(is_used) - 1)[pairs[replaced]]
+        replaced = is_used.take(pairs)
+        places, numbers = places[replaced], (np.cumsum(is_used) - 1).take(pairs[replaced])
 
         examples = np.empty(is_used.sum(), np.int64)
         examples[numbers] = places
         rules = np.stack((sequence[examples], sequence[examples + 1]), axis=1)
-        sequence[places] = symbols + numbers
+        numbers += symbols
+        sequence[places] = numbers
         grammar = Grammar(
             terminals,
             np.concatenate((grammar.rules, rules)),
             np.concatenate((grammar.expansion_lengths, grammar._lengths(rules).sum(axis=1))),
-            sequence[np.flatnonzero(~_marks(places + 1, len(sequence)))],
+            _without_successors(sequence, places),
         )
-        is_new = _marks(places - np.arange(len(places)), len(grammar.sequence))
+        places -= np.arange(len(places))
+        is_new = _marks(places, len(grammar.sequence))
         places = np.flatnonzero(is_new[:-1] | is_new[1:])
     return grammar
 
@@ -82,29 +87,35 @@ def _frequent_pairs(
     sequence: np.ndarray, places: np.ndarray, symbols: int, min_uses: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The places where frequent pairs start, in order, and numbers that rise with frequency."""
-    keys = sequence[places].astype(np.int64) * symbols + sequence[1:][places]
+    keys = np.multiply(sequence.take(places), symbols, dtype=np.int64)
+    keys += sequence[1:].take(places)
     place_bits = len(sequence).bit_length()
     if symbols**2 << place_bits < 2**63:
         # Sorting key and place as one number is three times as fast as an indirect sort.
-        keys = np.sort(keys << place_bits | places)
-        keys, places = keys >> place_bits, keys & (1 << place_bits) - 1
+        keys <<= place_bits
+        keys |= places
+        keys.sort()
+        places = keys & (1 << place_bits) - 1
+        keys >>= place_bits
     else:
         order = np.argsort(keys)
         keys, places = keys[order], places[order]
-    counts = np.diff(np.flatnonzero(keys[1:] != keys[:-1]), prepend=-1, append=len(keys) - 1)
+    is_edge = np.ones(len(keys) + 1, bool)
+    np.not_equal(keys[1:], keys[:-1], out=is_edge[1:-1])
+    counts = np.diff(np.flatnonzero(is_edge))
     frequent = np.flatnonzero(counts >= min_uses)
-    numbers = np.zeros(len(counts), np.int32)
-    numbers[frequent[np.argsort(counts[frequent], kind="stable")]] = np.arange(len(frequent)) + 1
+    numbers = np.zeros(len(counts), np.min_scalar_type(2 * len(frequent) + 1))
+    numbers[frequent[ascending(counts[frequent])[1]]] = np.arange(len(frequent)) + 1
 
-    pair_at = np.zeros(len(sequence), np.int32)
+    pair_at = np.zeros(len(sequence), numbers.dtype)
     pair_at[places] = np.repeat(numbers, counts)
     places = np.flatnonzero(pair_at > 0)
-    return places, pair_at[places]
+    return places, pair_at.take(places)
 
 
 def _without_overlaps(places: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Choose occurrences greedily, highest pair number first, and alternately within a run."""
-    priority = 2 * pairs + (places & 1).astype(np.int32)
+    priority = 2 * pairs + (places.astype(np.uint8) & 1)
     overlaps_next = np.diff(places) == 1
     beats_next = overlaps_next & (priority[:-1] > priority[1:])
     yields_to_next = overlaps_next & ~beats_next
@@ -118,7 +129,14 @@ def _without_overlaps(places: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray
         waiting[:-1] &= ~(overlaps_next & wins[1:])
         waiting[1:] &= ~(overlaps_next & wins[:-1])
     chosen = np.flatnonzero(chosen)
-    return places[chosen], pairs[chosen]
+    return places.take(chosen), pairs.take(chosen)
+
+
+def _without_successors(sequence: np.ndarray, places: np.ndarray) -> np.ndarray:
+    stays = np.ones(len(sequence), bool)
+    stays[1:][places] = False
+    # A mask copies whole runs, which is faster only if the runs are long.
+    return sequence[stays] if 16 * len(places) < len(sequence) else sequence.compress(stays)
 
 
 def _marks(places: np.ndarray, length: int) -> np.ndarray:

@@ -4,19 +4,23 @@ import json
 import os
 import re
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from forecourt.llm.batches import Ragged
 from forecourt.llm.corpus import PathLike
 from forecourt.llm.word_cache import TOKEN_ID, WordCache
 
+_Encode = Callable[[pa.Array], Ragged]
+
 # The split pattern of word-level BPE vocabularies.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -36,6 +40,12 @@ _WORDWISE_SPLITTERS = (
 
 _STOPS = ".,;:!?#$%&*\n"
 _WORDS_PER_CALL = 256
+_TEXTS_PER_CALL = 16
+
+# Words that the byte-level split pattern leaves whole in every version of Unicode.
+_LATIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# The symbol of byte 0xFF, which UTF-8 never holds.
+_FENCE = "\xff"
 
 
 @dataclass(frozen=True)
@@ -75,6 +85,7 @@ class Encoder:
             tokens = definition["model"]["vocab"]
             self._is_marked = np.zeros(max(tokens.values()) + 1, bool)
             self._is_marked[[i for t, i in tokens.items() if (self._suffix or "Ġ") in t]] = True
+            self._merger = _Merger(self._tokenizer) if _Merger.suits(definition) else None
 
     def encode(self, texts: pa.Array) -> Ragged:
         """One row of ids per text, each ending in the end id."""
@@ -84,20 +95,15 @@ class Encoder:
         return self._cache.encode(data, _word_starts(data.values)).appended(self._end_id)
 
     def _encode_each(self, texts: pa.Array) -> Ragged:
-        strings = texts.to_numpy(zero_copy_only=False).tolist()
-        rows = [e.ids for e in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(rows), TOKEN_ID)
-        return Ragged.from_lengths(ids, [len(row) for row in rows])
+        return _library_ids(self._tokenizer, texts.to_numpy(zero_copy_only=False).tolist())
 
     def _encode_words(self, words: pa.Array) -> Ragged:
-        is_plain = pc.match_substring_regex(words, r"^ \pL+$").to_numpy(zero_copy_only=False)
-        plain = self._encode_plain_words(words.filter(is_plain))
-        others = self._encode_each(words.filter(~is_plain))
-        both = Ragged.from_lengths(
-            np.concatenate((others.values, plain.values)),
-            np.concatenate((others.lengths, plain.lengths)),
-        )
-        return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
+        def by_tokenizer(rest: pa.Array) -> Ragged:
+            return _either(rest, r"^ \pL+$", self._encode_plain_words, self._encode_each)
+
+        if not self._merger:
+            return by_tokenizer(words)
+        return _either(words, _LATIN_WORD, self._merger.encode, by_tokenizer)
 
     def _encode_plain_words(self, words: pa.Array) -> Ragged:
         """Encode many words per call, and tell them apart again by their marked tokens."""
@@ -111,6 +117,55 @@ class Encoder:
         return Ragged(ids, offsets)
 
 
+class _Merger:
+    """Gives words that need no splitting straight to a byte-level tokenizer's model.
+
+    Splitting costs the library more than merging does. Several words go in one string, each closed
+    by a symbol that takes part in no merge.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._model_only = Tokenizer(tokenizer.model)
+        self._fence_id = tokenizer.token_to_id(_FENCE)
+        # Printable bytes are their own symbols, and the others are numbered from 256 on.
+        is_own = np.isin(np.arange(256), [ord(symbol) for symbol in ByteLevel.alphabet()])
+        self._symbols = np.where(is_own, np.arange(256), 255 + np.cumsum(~is_own)).astype("<u2")
+
+    @staticmethod
+    def suits(definition: dict) -> bool:
+        model = definition["model"]
+        whole_word_options = ("end_of_word_suffix", "continuing_subword_prefix", "ignore_merges")
+        return (
+            not definition["normalizer"]
+            and not any(map(model.get, whole_word_options))
+            and model["vocab"].keys() >= set(ByteLevel.alphabet())
+            and not any(_FENCE in "".join(merge) for merge in model["merges"])
+        )
+
+    def encode(self, words: pa.Array) -> Ragged:
+        data, offsets = Ragged.from_binary(words).appended(ord(_FENCE))
+        symbols = self._symbols[data].tobytes().decode("utf-16-le")
+        bounds = [*offsets[:-1:_WORDS_PER_CALL].tolist(), len(data)]
+        ids = _library_ids(self._model_only, [symbols[a:b] for a, b in pairwise(bounds)]).values
+        is_fence = ids == self._fence_id
+        return Ragged(ids, np.append(0, np.flatnonzero(is_fence) + 1)).where(~is_fence)
+
+
+def _library_ids(tokenizer: Tokenizer, texts: list[str]) -> Ragged:
+    """The library holds a string per token, so it gets only a few texts at a time."""
+    rows = []
+    for first in range(0, len(texts), _TEXTS_PER_CALL):
+        some = texts[first : first + _TEXTS_PER_CALL]
+        rows += [e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+    ids = np.fromiter(chain.from_iterable(rows), TOKEN_ID)
+    return Ragged.from_lengths(ids, [len(row) for row in rows])
+
+
+def _either(words: pa.Array, pattern: str, matching: _Encode, other: _Encode) -> Ragged:
+    matches = pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
+    return other(words.filter(~matches)).interleaved(matching(words.filter(matches)), matches)
+
+
 def _is_wordwise(definition: dict) -> bool:
     """Whether cutting texts at :func:`_word_starts` is certain to leave the ids as they are."""
 
@@ -135,7 +190,9 @@ def _is_wordwise(definition: dict) -> bool:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Mark each space after anything but white space, and each stop after an ASCII letter."""
+    """Mark each space after anything but white space, each stop after an ASCII letter, and each
+    such letter after a line break that follows a visible ASCII character.
+    """
 
     def any_of(characters: str) -> np.ndarray:
         table = bytes(chr(byte) in characters for byte in range(256))
@@ -147,7 +204,10 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     after_wide = np.flatnonzero(starts[1:] & (data[:-1] > 127))
     endings = data[after_wide - 1].astype(np.int64) << 8 | data[after_wide]
     starts[after_wide[np.isin(endings, _WIDE_SPACE_ENDINGS)] + 1] = False
-    starts[1:] |= any_of(_STOPS)[1:] & any_of(string.ascii_letters)[:-1]
+    is_letter = any_of(string.ascii_letters)
+    starts[1:] |= any_of(_STOPS)[1:] & is_letter[:-1]
+    lines = np.flatnonzero(data[1:-1] == ord("\n")) + 2
+    starts[lines] |= is_letter[lines] & (data[lines - 2] > ord(" ")) & (data[lines - 2] < 127)
     return starts
 
 

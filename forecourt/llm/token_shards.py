@@ -23,8 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecourt.llm.batches import Ragged, compress, decompress, slices
-from forecourt.llm.corpus import LARGE_ROWS, PathLike, per_worker, texts_of
+from forecourt.llm.batches import Ragged, compress, decompress, reuse_freed_memory, slices
+from forecourt.llm.corpus import (
+    LARGE_ROWS,
+    PathLike,
+    count_below,
+    id_range_ends,
+    per_worker,
+    texts_of,
+)
 from forecourt.llm.grammar import Grammar, build_grammar
 from forecourt.llm.token_ids import Encoder, Vocabulary
 from forecourt.operators.ordering import running_sum, scan_groups
@@ -54,6 +61,7 @@ def write_token_shards(
     encoder = per_worker(store.spark, lambda: Encoder(vocabulary))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
         for number, batch in enumerate(slices(batches, shard_bytes)):
             ids, doc_ids = encoder().encode(batch["text"]), batch["doc_id"].to_numpy()
             grammar = build_grammar(ids.values)
@@ -69,10 +77,11 @@ def write_token_shards(
             }
             yield pa.RecordBatch.from_pylist([shard], schema)
 
-    ranged = texts_of(documents).dropna(subset="doc_id").repartitionByRange("doc_id")
-    ordered = ranged.sortWithinPartitions("doc_id", "text")
-    shards = ordered.withColumn("partition", F.spark_partition_id()).mapInArrow(encode, _SHARDS)
-    shards.write.options(**LARGE_ROWS).parquet((store / "shards").uri)
+    texts = texts_of(documents).dropna(subset="doc_id")
+    ends = id_range_ends(texts)
+    ranged = texts.withColumn("partition", count_below(F.col("doc_id"), ends))
+    ordered = ranged.repartitionById(len(ends), "partition").sortWithinPartitions("doc_id", "text")
+    ordered.mapInArrow(encode, _SHARDS).write.options(**LARGE_ROWS).parquet((store / "shards").uri)
 
     sizes = _table(store, "shards", _SHARDS).select("shard", "n_tokens")
     index = scan_groups(sizes, [], ["shard"], shard_stop=running_sum("n_tokens"))
@@ -138,6 +147,7 @@ def _indexed_shards(spark: SparkSession, folder: PathLike) -> DataFrame:
 
 
 def _grammars(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Grammar]]:
+    reuse_freed_memory()
     for batch in batches:
         for row in range(batch.num_rows):
             (shard,) = batch.slice(row, 1).to_pylist()

@@ -1,29 +1,38 @@
 """Encoding a batch of texts by encoding each of its different words just once."""
 
 from collections.abc import Callable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
-from forecourt.llm.batches import Ragged
+from forecourt.llm.batches import Ragged, ranges
 
 TOKEN_ID = np.dtype("<u4")
 
 # Words of more bytes seldom recur, and keeping them would leave the memory unbounded.
 _LONGEST_REMEMBERED = 32
+_LANES = _LONGEST_REMEMBERED // 8
+# Row n fills a key after its first n bytes with 0xFF, which UTF-8 never holds.
+_PADDING = np.triu(np.full((_LONGEST_REMEMBERED + 1, _LONGEST_REMEMBERED), 0xFF, np.uint8))
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordCache:
-    """Remembers what ``encode_words`` gave, for about ``capacity`` words.
+    """Remembers what ``encode_words`` gave, for at most ``capacity`` words.
 
-    When it is full it forgets the newer half, since frequent words turn up early.
+    When it is full it forgets the newer half, since frequent words turn up early. The words lie in
+    a hash table of arrays, so a whole batch is looked up without a Python object per word.
     """
 
     def __init__(self, encode_words: Callable[[pa.Array], Ragged], capacity: int = 1_000_000):
         self._encode_words = encode_words
         self._capacity = capacity
-        self._ids: dict[bytes, bytes] = {}
+        self._count = 0
+        self._slot_bits = capacity.bit_length() + 2
+        self._entry_at = np.full(1 << self._slot_bits, -1, np.int32)
+        self._keys = np.zeros((capacity, _LANES), np.uint64)
+        self._offsets = np.zeros(capacity + 1, np.int64)
+        self._ids = np.empty(0, TOKEN_ID)
 
     def encode(self, texts: Ragged, cuts: np.ndarray) -> Ragged:
         """The ids of texts given as UTF-8 bytes, which are cut into words before each marked byte.
@@ -38,14 +47,63 @@ class WordCache:
         return ids.joined(np.searchsorted(bounds, texts.offsets))
 
     def _look_up(self, words: pa.Array) -> Ragged:
-        if len(self._ids) >= self._capacity:
-            self._ids = dict(islice(self._ids.items(), self._capacity // 2))
-        keys = words.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._ids.get, keys), object, len(keys))
-        new = np.flatnonzero(pa.array(ids, pa.binary()).is_null())
-        if len(new):
-            encoded = self._encode_words(words.take(new).cast(pa.string()))
-            ids[new] = encoded.to_binary().to_numpy(zero_copy_only=False)
-            short = new[Ragged.from_binary(words).lengths[new] <= _LONGEST_REMEMBERED]
-            self._ids.update(zip(keys[short], ids[short]))
-        return Ragged.from_binary(pa.array(ids, pa.binary()), TOKEN_ID)
+        data = Ragged.from_binary(words)
+        keys, is_short = _keys_of(data), data.lengths <= _LONGEST_REMEMBERED
+        entries = self._entry_at[self._slots_of(keys)]
+        is_new = (entries < 0) | ~is_short
+        known = self._recall(entries[~is_new])
+        if not is_new.any():
+            return known
+        ids, offsets = self._encode_words(words.filter(is_new).cast(pa.string()))
+        new = Ragged(ids.astype(TOKEN_ID, copy=False), offsets)
+        self._remember(keys[is_new & is_short], new.take(np.flatnonzero(is_short[is_new])))
+        return known.interleaved(new, is_new)
+
+    def _recall(self, entries: np.ndarray) -> Ragged:
+        starts = self._offsets.take(entries)
+        lengths = self._offsets.take(entries + 1) - starts
+        return Ragged.from_lengths(self._ids.take(ranges(starts, lengths)), lengths)
+
+    def _remember(self, keys: np.ndarray, ids: Ragged) -> None:
+        if self._count == self._capacity:
+            self._count //= 2
+            self._entry_at.fill(-1)
+            self._enter(np.arange(self._count))
+        first, added = self._count, min(len(keys), self._capacity - self._count)
+        self._count += added
+        offsets = self._offsets[first] + ids.offsets[: added + 1]
+        if offsets[-1] > len(self._ids):
+            self._ids = np.pad(self._ids, (0, offsets[-1]))
+        self._ids[offsets[0] : offsets[-1]] = ids.values[: ids.offsets[added]]
+        self._offsets[first : self._count + 1] = offsets
+        self._keys[first : self._count] = keys[:added]
+        self._enter(np.arange(first, self._count))
+
+    def _enter(self, entries: np.ndarray) -> None:
+        """Give each entry a slot. Of several that want the same one, the losers search on."""
+        while len(entries):
+            slots = self._slots_of(self._keys.take(entries, axis=0))
+            self._entry_at[slots] = entries
+            entries = entries[self._entry_at[slots] != entries]
+
+    def _slots_of(self, keys: np.ndarray) -> np.ndarray:
+        """The slot that holds each key, or else the free one where its linear probing ends."""
+        mixed = np.zeros(len(keys), np.uint64)
+        for lane in keys.T:
+            mixed = (mixed ^ mixed >> 32 ^ lane) * _GOLDEN_RATIO
+        slots = (mixed >> 64 - self._slot_bits).view(np.int64)
+        searching = np.arange(len(keys))
+        while len(searching):
+            entries = self._entry_at.take(slots[searching])
+            unequal = self._keys.take(entries, axis=0) != keys.take(searching, axis=0)
+            searching = searching[(entries >= 0) & (unequal.view(f"u{_LANES}")[:, 0] > 0)]
+            slots[searching] = (slots[searching] + 1) % len(self._entry_at)
+        return slots
+
+
+def _keys_of(words: Ragged) -> np.ndarray:
+    """Each word's bytes, padded or cut to the length of a key, as a row of 64-bit numbers."""
+    data = np.pad(words.values, (0, _LONGEST_REMEMBERED))
+    windows = np.ndarray(len(words.values) + 1, f"V{_LONGEST_REMEMBERED}", data, strides=1)
+    keys = windows[words.offsets[:-1]].view(np.uint64).reshape(-1, _LANES)
+    return keys | _PADDING.view(np.uint64).take(words.lengths, axis=0, mode="clip")

@@ -17,7 +17,7 @@ from tests.llm.texts import ODD_TEXTS, documents, odd_corpus, prose, with_clashi
 from tests.support import rows_of
 
 FRAGMENTS = [*" \n\t.,!'#<|>aZé1İΣ\u0301\xa0\x85\u2003\u3000\x1c"]
-FRAGMENTS += ["  ", "'s", "th", "<|endoftext|>"]
+FRAGMENTS += ["  ", "'s", "th", "<|endoftext|>", ".\nThe", "ÿ", "ß", "×", "ɏ", "я"]
 
 
 def library_ids(vocabulary: Vocabulary, texts: list[str | None]) -> list[list[int]]:

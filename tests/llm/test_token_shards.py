@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from forecourt.llm.grammar import build_grammar
 from forecourt.llm.token_ids import Vocabulary
 from forecourt.llm.token_shards import read_documents, read_token_range, write_token_shards
+from forecourt.session import session_settings
 from tests.llm.test_packing import library_ids
 from tests.llm.texts import documents, odd_corpus, with_clashing
 from tests.support import rows_of
@@ -65,6 +66,15 @@ def test_a_store_gives_back_all_ids_in_order(spark, vocabulary, tmp_path, many_p
     assert sum(file.stat().st_size for file in store.rglob("*.parquet")) < 1.5 * len(stream)
 
 
+@pytest.mark.parametrize("partitions", ["1", "50"])
+def test_the_order_holds_for_any_number_of_ranges(spark, vocabulary, tmp_path, partitions):
+    doc_ids = [-(2**63), -1, 7, 7, 7, 7, 2**62 + 1, 2**62 + 2, 2**63 - 1]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        write_token_shards(documents(spark, [(n, None) for n in doc_ids]), vocabulary, tmp_path)
+    stored = read_documents(spark, tmp_path).select("start", "doc_id")
+    assert rows_of(stored) == list(enumerate(doc_ids))
+
+
 def test_an_empty_store_can_be_read_but_not_overwritten(spark, vocabulary, tmp_path):
     write_token_shards(documents(spark, []), vocabulary, tmp_path)
     assert rows_of(read_documents(spark, tmp_path)) == []
