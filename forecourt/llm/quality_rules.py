@@ -17,9 +17,11 @@ _WINDOW_WORDS = 3
 class QualityLimits:
     """A text fails with fewer than ``min_words`` or over ``max_repeat_percent`` repeated words.
 
-    A line is boilerplate if it is in more than ``max_line_documents`` of a host's documents and
-    also in more than ``max_line_percent`` of them. A document is depleted if removing such lines
-    leaves it less than ``min_left_percent`` of its words, or fewer than ``min_left_words``.
+    A line is boilerplate if it is in more than ``max_line_documents`` of a host's documents,
+    however large the host is. Lines with fewer than three words that hold a letter recur by chance,
+    so they must also be in more than ``max_line_percent`` of them; for two such words, more than
+    ``max_pair_documents`` are enough too. A document is depleted if removing boilerplate leaves it
+    less than ``min_left_percent`` of its words, or fewer than ``min_left_words``.
     """
 
     min_words: int = 50
@@ -28,6 +30,7 @@ class QualityLimits:
     max_line_percent: float = 1
     min_left_percent: float = 30
     min_left_words: int = 20
+    max_pair_documents: int = 20
 
 
 def apply_quality_rules(
@@ -146,13 +149,15 @@ def _boilerplate(rows: DataFrame, limits: QualityLimits) -> DataFrame:
             "number",
             F.xxhash64(F.regexp_replace(F.lower("line"), "[0-9]+", "0")).alias("line"),
             (spaces + 1).alias("words"),
+            _ceiling(F.col("raw"), limits).alias("ceiling"),
         )
     )
     texts = F.count_distinct("content")
     hosts = lines.groupBy("host").agg(texts.alias("host_texts"))
-    counts = lines.groupBy("host", "line").agg(texts.alias("texts"))
+    counts = lines.groupBy("host", "line", "ceiling").agg(texts.alias("texts"))
     frequent = attach(counts.where(F.col("texts") > limits.max_line_documents), hosts, ["host"])
-    frequent = frequent.where(100 * F.col("texts") > limits.max_line_percent * F.col("host_texts"))
+    is_widespread = 100 * F.col("texts") > limits.max_line_percent * F.col("host_texts")
+    frequent = frequent.where(is_widespread | (F.col("texts") > F.col("ceiling")))
     return (
         attach(lines, materialize(frequent.select("host", "line")), ["host", "line"], "inner")
         .distinct()
@@ -161,6 +166,16 @@ def _boilerplate(rows: DataFrame, limits: QualityLimits) -> DataFrame:
     )
 
 
+def _ceiling(line: Column, limits: QualityLimits) -> Column:
+    """How many texts may share a line on a host of any size; null if only their share counts."""
+
+    def has_words(count: int) -> Column:
+        return line.rlike(rf"^(?:\P{{L}}*+\p{{L}}\S*+){{{count}}}")
+
+    pair_ceiling = F.when(has_words(2), limits.max_pair_documents)
+    return F.when(has_words(3), limits.max_line_documents).otherwise(pair_ceiling)
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
     def others(lines: Column) -> Column:
         left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)

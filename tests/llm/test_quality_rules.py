@@ -62,5 +62,26 @@ def test_lines_above_both_limits_go_from_their_own_host_only(spark):
     assert rows_of(result.where("doc_id = 5"), "n_removed_lines", "n_left_words") == [(2, 60)]
 
 
+def test_a_large_host_loses_boilerplate_that_is_in_under_one_percent_of_its_texts(spark):
+    # A made-up line, the number of texts that have it, and their removed lines and depletion.
+    cases = [
+        ("All rights reserved.", 6, 1, False),
+        (line(9000, 200), 6, 1, True),
+        (line(9001, 200), 5, 0, False),
+        ("Read more", 21, 1, False),
+        ("Thank you", 20, 0, False),
+        ("Yes.", 30, 0, False),
+        ("| 12 | 34 | kg", 30, 0, False),
+        ("Menu", 31, 1, False),
+    ]
+    rows = [(shared, *verdict) for shared, texts, *verdict in cases for _ in range(texts)]
+    rows += [("", 0, False)] * (3000 - len(rows))
+    texts = [(n, f"{row[0]}\n{line(n, 60)}", "large") for n, row in enumerate(rows)]
+    result = apply_quality_rules(frame(spark, DOCUMENTS, texts))
+    assert rows_of(result, "doc_id", "n_removed_lines", "depleted", "kept") == [
+        (n, removed, depleted, not depleted) for n, (_, removed, depleted) in enumerate(rows)
+    ]
+
+
 def test_no_documents(spark):
     assert rows_of(apply_quality_rules(frame(spark, DOCUMENTS, []))) == []
