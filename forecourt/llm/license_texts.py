@@ -1,5 +1,11 @@
 """What a licence scan looks for by default."""
 
+import re
+from collections.abc import Sequence
+
+# The most words that a template may have, which is by how many the blocks of a text overlap.
+TEMPLATE_WORDS = 32
+
 # Names that prove a licence wherever their words stand in a row, with the label of each.
 PHRASES = (
     ("gpl", "gnu general public license"),
@@ -9,17 +15,12 @@ PHRASES = (
 )
 
 # The usual notices and the opening clauses of well-known licences, with the label of each.
-TEMPLATES = (
+NOTICES = (
     ("agpl", "GNU Affero General Public License"),
     ("all-rights-reserved", "All rights reserved"),
     ("apache", "Licensed under the Apache License, Version 2.0"),
     ("apache", "apache.org/licenses/LICENSE-2.0"),
     ("apache", "SPDX-License-Identifier: Apache-2.0"),
-    (
-        "bsd",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
-    ),
     ("bsd", "SPDX-License-Identifier: BSD Clause"),
     ("cc-by", "Creative Commons Attribution License"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
@@ -46,10 +47,97 @@ TEMPLATES = (
     ("mit", "Released under the MIT License"),
     ("mit", "SPDX-License-Identifier: MIT"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("unlicense", "This is free and unencumbered software released into the public domain"),
+)
+
+# The licences that are usually quoted whole, without the line that names the copyright holder.
+FULL_TEXTS = (
+    (
+        "bsd",
+        """Redistribution and use in source and binary forms, with or without modification, are
+        permitted provided that the following conditions are met: Redistributions of source code
+        must retain the above copyright notice, this list of conditions and the following
+        disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
+        list of conditions and the following disclaimer in the documentation and/or other materials
+        provided with the distribution. Neither the name of the copyright holder nor the names of
+        its contributors may be used to endorse or promote products derived from this software
+        without specific prior written permission. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT
+        HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+        LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+        ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY
+        DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT
+        NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS;
+        OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+        CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY
+        OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+    ),
+    (
+        "isc",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+        without fee is hereby granted, provided that the above copyright notice and this permission
+        notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL
+        WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY
+        AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+        CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
+        WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
+        CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    ),
+    (
+        "mit",
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+        software and associated documentation files (the "Software"), to deal in the Software
+        without restriction, including without limitation the rights to use, copy, modify, merge,
+        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
+        to whom the Software is furnished to do so, subject to the following conditions: The above
+        copyright notice and this permission notice shall be included in all copies or substantial
+        portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND,
+        EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS
+        FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT
+        HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+        CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE
+        USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    ),
+    # It ends with MIT's disclaimer, which is listed there only, so that MIT texts keep one label.
+    (
+        "unlicense",
+        """This is free and unencumbered software released into the public domain. Anyone is free to
+        copy, modify, publish, use, compile, sell, or distribute this software, either in source
+        code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+        means. In jurisdictions that recognize copyright laws, the author or authors of this
+        software dedicate any and all copyright interest in the software to the public domain. We
+        make this dedication for the benefit of the public at large and to the detriment of our
+        heirs and successors. We intend this dedication to be an overt act of relinquishment in
+        perpetuity of all present and future rights to this software under copyright law.""",
+    ),
+    # Its first two sentences are joined, as the first alone also fits the MIT and BSD disclaimers.
     (
         "zlib",
-        "The origin of this software must not be misrepresented; you must not claim that you wrote "
-        "the original software",
+        """This software is provided 'as-is', without any express or implied warranty; in no event
+        will the authors be held liable for any damages arising from the use of this software.
+        Permission is granted to anyone to use this software for any purpose, including commercial
+        applications, and to alter it and redistribute it freely, subject to the following
+        restrictions: The origin of this software must not be misrepresented; you must not claim
+        that you wrote the original software. If you use this software in a product, an
+        acknowledgment in the product documentation would be appreciated but is not required.
+        Altered source versions must be plainly marked as such, and must not be misrepresented as
+        being the original software. This notice may not be removed or altered from any source
+        distribution.""",
     ),
 )
+
+
+def split_texts(
+    texts: Sequence[tuple[str, str]], max_words: int = TEMPLATE_WORDS
+) -> tuple[tuple[str, str], ...]:
+    """Labelled texts of any length as templates: their sentences, the long ones in even parts."""
+    templates = []
+    for label, text in texts:
+        for sentence in re.split(r"[.:]\s", text):
+            words = re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", sentence)
+            parts = -(-len(words) // max_words)
+            for part in range(parts):
+                start, end = len(words) * part // parts, len(words) * (part + 1) // parts
+                templates.append((label, " ".join(words[start:end])))
+    return tuple(templates)
+
+
+TEMPLATES = NOTICES + split_texts(FULL_TEXTS)

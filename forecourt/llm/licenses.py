@@ -35,7 +35,8 @@ class LicenseRules:
     """``phrases`` and ``templates`` are pairs of a label and a text.
 
     A block of ``2 * block_step`` words starts every ``block_step`` words. It meets a template if it
-    holds at least ``percent`` of the template's different words.
+    holds at least ``percent`` of the template's different words. A template has at most
+    ``block_step`` words; ``license_texts.split_texts`` makes such templates of longer texts.
     """
 
     phrases: Sequence[tuple[str, str]] = PHRASES

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from forecourt.llm.license_texts import PHRASES, TEMPLATES
+from forecourt.llm.license_texts import FULL_TEXTS, PHRASES, TEMPLATES, split_texts
 from forecourt.llm.licenses import LicenseRules, scan_licenses
 from tests.llm import brute_force
 from tests.llm.texts import documents, odd_corpus, prose, with_clashing
@@ -29,6 +29,60 @@ def test_notices_worked_out_by_hand(spark):
     ]
 
 
+def test_later_clauses_of_a_licence_are_found_without_its_name_or_opening(spark):
+    quotes = [
+        (
+            "mit",
+            "The above copyright notice and this permission notice shall be included in all\n"
+            "copies or substantial portions of the Software.",
+        ),
+        (
+            "bsd",
+            "Neither the name of Example Corp nor the names of its contributors may be used to "
+            "endorse or promote products derived from this software without specific prior "
+            "written permission.",
+        ),
+        (
+            "isc",
+            'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD '
+            "TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.",
+        ),
+        (
+            "zlib",
+            "Altered source versions must be plainly marked as such, and must not be\n"
+            " * misrepresented as being the original software.",
+        ),
+        (
+            "unlicense",
+            "We make this dedication for the benefit of the public at large and to the detriment "
+            "of our heirs and successors.",
+        ),
+        ("", "The author of this software is not liable for the notice above the copier."),
+    ]
+    cases = [(label, quote, before) for label, quote in quotes for before in range(0, 70, 7)]
+    texts = [f"{prose(1, before)} {quote} {prose(2, 80)}" for _, quote, before in cases]
+    found = rows_of(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "labels", "score")
+    assert [(labels, score >= 0.9) for _, labels, score in found] == [
+        (label, bool(label)) for label, _, _ in cases
+    ]
+
+
+def test_a_whole_licence_gets_only_its_own_label_wherever_it_starts(spark):
+    cases = [(label, "word " * before + text) for label, text in FULL_TEXTS for before in range(32)]
+    table = documents(spark, enumerate(text for _, text in cases))
+    found = rows_of(scan_licenses(table), "doc_id", "labels")
+    assert found == list(enumerate(label for label, _ in cases))
+
+
+@pytest.mark.parametrize("max_words", [7, 32])
+def test_splitting_a_licence_loses_no_word(max_words):
+    for label, text in FULL_TEXTS:
+        templates = split_texts([(label, text)], max_words)
+        parts = [brute_force.alphanumeric_words(part) for _, part in templates]
+        assert max(map(len, parts)) <= max_words
+        assert [word for part in parts for word in part] == brute_force.alphanumeric_words(text)
+
+
 @pytest.mark.parametrize("percent", [90, 55])
 def test_the_filters_lose_no_block(spark, percent):
     rng, texts = random.Random(3), []
