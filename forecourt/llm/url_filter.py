@@ -16,6 +16,10 @@ from forecourt.storage.scratch import materialize, workspace
 
 # Host, path and query, from the first "://" on.
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+# Letters and digits make separate runs, so that casino1 and casino2 still share a token.
+_RUN = r"\p{L}+|\p{N}+"
+# An IP address stays whole, since the set of its numbers would fit other addresses too.
+_ADDRESS = r"(?<![^@])(?:[0-9]{1,3}(?:\.[0-9]{1,3}){3}|\[[^\[\]]+\])(?![^:])"
 
 
 class SiteRule(NamedTuple):
@@ -52,14 +56,17 @@ def url_path(url: Column | str) -> Column:
 
 
 def url_tokens(url: Column | str) -> Column:
-    """A URL's different runs of letters in order, each tagged with its part, as ``host:shop``."""
+    """A URL's different runs of letters or of digits in order, each tagged with its part.
 
-    def tagged(tag: str, part: int) -> Column:
-        runs = F.regexp_extract_all(F.lower(_part(url, part)), F.lit(r"\p{L}+"), 0)
+    The host ``shop24`` gives ``host:24`` and ``host:shop``. An IP address as host is one token.
+    """
+
+    def tagged(tag: str, part: int, token: str = _RUN) -> Column:
+        runs = F.regexp_extract_all(F.lower(_part(url, part)), F.lit(token), 0)
         return F.transform(runs, lambda run: F.concat(F.lit(f"{tag}:"), run))
 
-    tokens = F.concat(tagged("host", 1), tagged("path", 2), tagged("query", 3))
-    return F.sort_array(F.array_distinct(tokens))
+    tokens = F.concat(tagged("host", 1, f"{_ADDRESS}|{_RUN}"), tagged("path", 2), tagged("query", 3))
+    return F.sort_array(F.array_distinct(tokens)).alias("tokens")
 
 
 def mine_block_rules(examples: DataFrame, limits: RuleLimits = RuleLimits()) -> DataFrame:

@@ -75,6 +75,18 @@ def test_mined_rules_judge_new_urls(spark, rules):
     assert [verdict == "block" for _, verdict in verdicts] == [bad for _, bad in held_out]
 
 
+def test_rules_single_out_urls_that_differ_only_in_digits(spark):
+    bad = ["888.test/", "bet365.test/", "192.0.2.1/", "[2001:db8::1:2]/", "a.test/18", "a.test?c=7"]
+    good = ["999.test/", "bet.test/", "bet24.test/", "shop365.test/", "a.test/12", "a.test?c=8"]
+    good += ["192.0.2.2/", "192.0.1.2/", "[2001:db8::2:1]/"]
+    rows = [(f"http://{url}", url in bad) for url in bad + good]
+    rules = mine_block_rules(frame(spark, EXAMPLES, [*rows * 5, ("http://a.test/4711", True)]))
+    rows.append(("http://a.test/4711", False))
+    pages = frame(spark, PAGES, enumerate(url for url, _ in rows))
+    verdicts = rows_of(judge_urls(pages, rules), "page_id", "verdict")
+    assert [verdict == "block" for _, verdict in verdicts] == [is_bad for _, is_bad in rows]
+
+
 def test_the_longest_site_rule_overrules_everything(spark, rules):
     cases = [
         ("http://A.Example.NET/en/x?q#f", "a.example.net", "/en/x", "example.net/en/", "allow"),
