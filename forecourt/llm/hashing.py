@@ -7,8 +7,9 @@ from forecourt.llm.batches import Ragged, ranges
 
 _SPACE = ord(" ")
 
-# Byte tables that lower-case A-Z and turn whatever separates words into a space.
-BETWEEN_SPACES = bytes(_SPACE if bytes([b]).isspace() else b for b in range(256)).lower()
+# Byte tables that turn whatever separates words into a space. The last two also lower-case A-Z.
+AS_WRITTEN = bytes(_SPACE if bytes([b]).isspace() else b for b in range(256))
+BETWEEN_SPACES = AS_WRITTEN.lower()
 ALPHANUMERIC = bytes(b if b > 127 or bytes([b]).isalnum() else _SPACE for b in range(256)).lower()
 
 # Stand-ins for word hashes that mark the two ends of a text.
