@@ -51,6 +51,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The words of a text, joined by one space each."""
+    return F.trim(F.regexp_replace(text, r"[\x09-\x0D]\s*| \s+", " "))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if ``body`` uses it for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -8,17 +8,20 @@ in ``tokenizer_folder``, by default the one that the environment variable ``TOKE
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm.corpus import PathLike, read_table
+from forecourt.llm.collocations import mine_collocations
+from forecourt.llm.corpus import PathLike, read_table, single_spaced
 from forecourt.llm.language_model import score_documents
 from forecourt.llm.licenses import scan_licenses
 from forecourt.llm.near_duplicates import Similarity, near_duplicate_groups
 from forecourt.llm.packing import pack_documents
+from forecourt.llm.periodic_runs import collapse_runs
 from forecourt.llm.piece_model import PieceModel
 from forecourt.llm.quality_classifier import classify_by_perplexity
 from forecourt.llm.quality_rules import apply_quality_rules
+from forecourt.llm.repeated_passages import remove_repeated_passages
 from forecourt.llm.sentence_pieces import encode_pieces
 from forecourt.llm.token_ids import Vocabulary
 from forecourt.llm.token_shards import read_documents, write_token_shards
@@ -122,6 +125,49 @@ def quality_rule_verdicts(spark: SparkSession, folder: PathLike) -> DataFrame:
     return apply_quality_rules(read_table(spark, folder, "documents")).drop("document")
 
 
+def phrase_collocations(spark: SparkSession, folder: PathLike) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words."""
+    return mine_collocations(read_table(spark, folder, "documents"))
+
+
+def deduplicated_passages(spark: SparkSession, folder: PathLike) -> DataFrame:
+    """The intervals that every document shares with earlier ones, and a digest of what is left."""
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
+    digest = _words_digest("text").alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest, "removed")
+
+
+def run_summaries(documents: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, its longest, and digests of all and of the rest.
+
+    Of equally long runs the first counts, then the one with the shorter period. A document without
+    runs has nulls for it.
+    """
+
+    def rank(run: Column) -> Column:
+        return F.struct(-run["length"], run["start"], run["period"], run.alias("run"))
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    longest = F.array_min(F.transform("runs", rank))["run"]
+    collapsed = collapse_runs(documents).withColumn("longest", longest)
+    return collapsed.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        _words_digest("text").alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
+
+
+def _words_digest(text: str) -> Column:
+    return F.sha2(single_spaced(text), 256)
+
+
 def _tokenizer_file(folder: PathLike | None, name: str) -> Path:
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:

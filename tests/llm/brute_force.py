@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, groupby
 
 
 def lower(text: str | None) -> str:
@@ -168,3 +168,74 @@ def template_matches(text: str | None, templates, percent: int, step: int) -> li
         for label, template in wanted
         if 100 * len(template & block) >= percent * len(template)
     )
+
+
+def runs(items: list, min_words: int = 6, min_repeats: int = 4) -> list[tuple[int, int, int]]:
+    """Start, length and period of every run, by trying each period at each place."""
+    found = {}
+    for period in range(1, len(items) // min_repeats + 1):
+        at = 0
+        for is_equal, group in groupby(a == b for a, b in zip(items, items[period:])):
+            matches = len(list(group))
+            if is_equal and matches + period >= max(min_words, min_repeats * period):
+                found.setdefault((at, matches + period), period)
+            at += matches
+    return sorted(((*place, period) for place, period in found.items()), key=lambda run: run[::2])
+
+
+def outside(items: list, intervals: list[tuple[int, int]]) -> list:
+    """The items that lie in none of the intervals, each a start and a length."""
+    gone = {at for start, length in intervals for at in range(start, start + length)}
+    return [item for at, item in enumerate(items) if at not in gone]
+
+
+def repeated_intervals(rows: list[tuple], width: int) -> list[list[tuple[int, int]]]:
+    """For each row, the start and length of the stretches whose windows a smaller id has too."""
+    first = {}
+    for doc_id, text in sorted((row for row in rows if row[0] is not None), key=lambda row: row[0]):
+        for window in windows(words(text), width):
+            first.setdefault(window, doc_id)
+
+    def intervals(doc_id: int | None, text: str | None) -> list[tuple[int, int]]:
+        marks = [" "] * len(words(text))
+        for at, window in enumerate(windows(words(text), width)):
+            if doc_id is not None and first[window] < doc_id:
+                marks[at : at + width] = "x" * width
+        return [(found.start(), len(found[0])) for found in re.finditer("x+", "".join(marks))]
+
+    return [intervals(*row) for row in rows]
+
+
+def phrase_counts(rows: list[tuple], max_words: int) -> dict[str, Counter]:
+    """Per language, how often each phrase occurs. The empty one does so once per word."""
+    counts = defaultdict(Counter)
+    for lang, text in rows:
+        own = counts["und" if lang is None else lang]
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower(text)):
+            sequence = re.findall(r"[^\x20\x09]+", piece)
+            own[()] += len(sequence)
+            for width in range(1, max_words + 1):
+                own.update(windows(sequence, width))
+    return counts
+
+
+def collocations(rows: list[tuple], limits) -> list[tuple]:
+    listed = []
+    for lang, f in phrase_counts(rows, limits.max_words).items():
+        candidates = [phrase for phrase in f if len(phrase) > 1 and f[phrase] >= limits.min_count]
+        subsumed = {
+            inner
+            for phrase in candidates
+            for width in range(2, len(phrase))
+            for inner in windows(phrase, width)
+            if 100 * f[phrase] >= limits.subsumed_percent * f[inner]
+        }
+        scored = []
+        for phrase in set(candidates) - subsumed:
+            a, n = f[phrase], f[()]
+            cuts = [(k, f[phrase[:k]], f[phrase[k:]]) for k in range(1, len(phrase))]
+            score, cut, left, right = min((1000 * a * n // (c[1] * c[2]), *c) for c in cuts)
+            scored.append((" ".join(phrase), a, left, right, n, score, cut))
+        scored.sort(key=lambda row: (-row[5], -row[1], row[0].encode()))
+        listed += [(lang, rank, *row) for rank, row in enumerate(scored[: limits.best], 1)]
+    return sorted(listed)

@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,10 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
+def digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     return frame(spark, "doc_id long, text string", rows).repartition(3)
 
