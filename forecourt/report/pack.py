@@ -1,5 +1,9 @@
 """Publishing all four stages of every company's monthly report, with figures to check them by."""
 
+import os
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,31 +16,53 @@ from forecourt.sales.lines import month_lines, raw_prize_lines, with_names
 from forecourt.sales.pricing import costed_and_netted, with_unit_price
 from forecourt.sources.tables import Source, open_tables
 from forecourt.storage.scratch import Output, output_folder
-from forecourt.storage.tables import publish_months
+from forecourt.storage.versions import Version, VersionedTables
 
 _REPORT = ["company_id", "month_start"]
 _ROW = [*_REPORT, "attendant"]
 
 
 def report_pack_publish(
-    spark: SparkSession, source: Source, output: Output = None, goals: Goals = STANDARD_GOALS
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    goals: Goals = STANDARD_GOALS,
+    months: Sequence[date] | None = None,
 ) -> DataFrame:
     """Publish every company's monthly detail, totals, awards and grid, and give control totals.
 
-    The four tables lie in ``<output>/report_pack``. Each is made from the stored one before it, and
-    each control total is read from its own table. As in the report, namesakes are pooled. A rerun
-    replaces all months.
+    Each table is made from the stored one before it, and each control total is read from its own
+    table. As in the report, namesakes are pooled. A rerun replaces all months, or only those of the
+    dates in ``months``.
+
+    The four tables appear together, as a new version of :func:`report_packs`. Until then, and for
+    good if the job stops, readers see the whole of the last version.
     """
-    tables = open_tables(spark, source)
-    folder = output_folder(spark, output) / "report_pack"
+    tables = open_tables(spark, source).booked_in(months)
     lines = month_lines(tables, with_unit_price(raw_prize_lines(tables)))
     lines = with_names(costed_and_netted(lines, tables), tables)
+    only = None if months is None else {day.replace(day=1) for day in months}
+
+    with report_packs(spark, output_folder(spark, output).uri).next_version() as pack:
+
+        def store(stage: str, rows: DataFrame) -> DataFrame:
+            return pack.write(stage, rows, ["month_start"], only)
+
+        detail = store("detail", lines.select(*_REPORT, *DETAIL_COLUMNS))
+        totals = store("totals", totals_from_detail(detail, _ROW, goals))
+        awards = store("awards", awards_from_totals(totals, _ROW, goals))
+        store("grids", calendar_grid(awards, _ROW, mark_value=None))
+    return control_totals(pack)
+
+
+def report_packs(spark: SparkSession, output: str | os.PathLike) -> VersionedTables:
+    """The packs in ``output``, each of ``detail``, ``totals``, ``awards`` and ``grids``."""
+    return VersionedTables(output_folder(spark, output) / "report_pack")
 
-    detail = publish_months(lines.select(*_REPORT, *DETAIL_COLUMNS), folder / "detail")
-    totals = publish_months(totals_from_detail(detail, _ROW, goals), folder / "totals")
-    awards = publish_months(awards_from_totals(totals, _ROW, goals), folder / "awards")
-    grids = publish_months(calendar_grid(awards, _ROW, mark_value=None), folder / "grids")
 
+def control_totals(pack: Version) -> DataFrame:
+    """Per company and month, the figures by which the four stages of a pack must agree."""
+    detail, totals, awards, grids = map(pack.read, ("detail", "totals", "awards", "grids"))
     rows = F.count("*")
     prizes = money(F.sum(sum(F.col(f"{goal}_award") for goal in GRID_GOALS)))
     marks = F.sum(F.size(F.array_compact(F.array(grids.drop(*_ROW).columns))))

@@ -1,6 +1,8 @@
 """Paths on any file system that Spark can reach, such as HDFS or an object store."""
 
 import re
+import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -33,6 +35,11 @@ class SharedPath:
     def file_system(self):
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def absolute_uri(self) -> str:
+        """The path as the catalog needs it, which takes a relative one to lie in its own folder."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
@@ -52,6 +59,24 @@ class SharedPath:
         entries = self.file_system.listStatus(self.hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def partitions(self) -> list[str]:
+        """The entries that are named ``column=value``."""
+        return [name for name in self.names() if "=" in name]
+
+    def read_text(self) -> str:
+        with closing(self.file_system.open(self.hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create_with(self, text: str) -> bool:
+        """Let a file appear here with all of its text at once. False if one is there already."""
+        unfinished = SharedPath(self.spark, f"{self.uri}.{uuid.uuid4().hex}").hadoop_path
+        with closing(self.file_system.create(unfinished, False)) as stream:
+            stream.write(text.encode())
+        if not self.exists() and self.file_system.rename(unfinished, self.hadoop_path):
+            return True
+        self.file_system.delete(unfinished, False)
+        return False
+
     def read_parquet(self, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.pattern)
 
