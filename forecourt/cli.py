@@ -14,6 +14,7 @@ from forecourt.session import build_session
 from forecourt.sources.locations import TEXT_FORMATS, Database, Folder
 from forecourt.sources.tables import SalesTables
 from forecourt.sources.till_system import TillDatabase
+from forecourt.sources.warehouse import Warehouse
 
 _PREVIEW_ROWS = 20
 
@@ -23,6 +24,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"forecourt {arguments.job}")
     if arguments.folder:
         location = Folder(spark, arguments.folder, arguments.folder_format)
+    elif arguments.warehouse:
+        location = Warehouse(spark, arguments.warehouse)
     elif arguments.database:
         location = Database(spark, arguments.database)
     else:
@@ -47,6 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
 
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--folder", help="folder with one file or folder per table")
+        source.add_argument("--warehouse", help="output folder of warehouse_load")
         source.add_argument("--database", help="catalog database with the tables")
         source.add_argument("--till-database", help="catalog database of the till software itself")
         command.add_argument("--folder-format", default="parquet", help="default: parquet")

@@ -9,6 +9,7 @@ from forecourt.report.params import ReportParams
 from forecourt.sales.days import DAY_KEYS
 from forecourt.sales.lines import raw_prize_lines
 from forecourt.sources.tables import SalesTables
+from forecourt.sources.warehouse import Booking
 from forecourt.storage.scratch import materialize
 
 _LINE_COLUMNS = ("line_id", "product_id", "stock_movement_id", *DAY_KEYS, "quantity")
@@ -18,7 +19,8 @@ def narrow_to_run(tables: SalesTables, params: ReportParams, *columns: str) -> S
     """Tables whose ``receipt_lines`` are the uncancelled fuel lines of the run.
 
     The lines keep their ids, quantity and the named ``columns``, and gain ``company_id``
-    and ``business_date``. Every condition reaches the table scans.
+    and ``business_date``. Every condition reaches the table scans, and in a warehouse only the
+    folders of the company's bucket and the period's months are read.
 
     A run is usually a sliver of a large chain, which Spark cannot know in advance. So each step
     is written out to be measured. Whatever proves small is broadcast to pick its matches out of
@@ -28,6 +30,7 @@ def narrow_to_run(tables: SalesTables, params: ReportParams, *columns: str) -> S
     def in_period(rows: DataFrame, moment: str) -> DataFrame:
         return rows.where(on_dates(moment, params.start_date, params.end_date))
 
+    tables = tables.pruned_to(Booking(params.company_id, [(params.start_date, params.end_date)]))
     sessions = in_period(tables.till_sessions, "business_date")
     sessions = materialize(sessions.where(F.col("company_id") == params.company_id))
     receipts = materialize(in_period(tables.receipts, "issued_at").join(sessions, "session_id"))
@@ -39,7 +42,7 @@ def narrow_to_run(tables: SalesTables, params: ReportParams, *columns: str) -> S
         .select(*_LINE_COLUMNS, *columns)
     )
     links = materialize(tables.record_links.where(_is_in("source_id", lines, "line_id")))
-    return tables.replace(receipt_lines=lines, record_links=links).where(
+    return tables.replace(till_sessions=sessions, receipt_lines=lines, record_links=links).where(
         return_lines=_is_in("return_line_id", links, "target_id"),
         stock_movements=_is_in("stock_movement_id", lines, "stock_movement_id"),
         people=_is_in("person_id", lines, "attendant_id"),

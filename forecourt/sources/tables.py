@@ -14,6 +14,7 @@ from forecourt.operators.hierarchy import subtree
 from forecourt.rules import STANDARD_CODES, Codes
 from forecourt.sources.locations import Folder, Location
 from forecourt.sources.schemas import SCHEMAS, schema_problems
+from forecourt.sources.warehouse import BOOKED_TABLES, Booking, Warehouse
 
 
 class SchemaError(ValueError):
@@ -43,7 +44,9 @@ class SalesTables:
     def __init__(self, location: Location, codes: Codes = STANDARD_CODES):
         self.location = location
         self.codes = codes
-        self._open: Callable[[str], DataFrame] = location.read
+        # It takes a table's name and, while the tables can be pruned, a booking.
+        self._open: Callable[..., DataFrame] = location.read
+        self._can_be_pruned = isinstance(location, Warehouse)
 
     @cached_property
     def attendants(self) -> DataFrame:
@@ -64,21 +67,41 @@ class SalesTables:
 
     def replace(self, **frames: DataFrame) -> Self:
         """A copy in which the named tables are swapped for the given DataFrames."""
-        return self._copy(frames, frames.get)
+        return self._copy(frames, lambda name, *_: frames[name])
 
     def where(self, **conditions: Column) -> Self:
         """A copy in which the named tables are filtered by the given conditions."""
-        return self._copy(conditions, lambda name: self._rows(name).where(conditions[name]))
+
+        def filtered(name: str, *booking: Booking) -> DataFrame:
+            return self._rows(name, *booking).where(conditions[name])
+
+        return self._copy(conditions, filtered, only_fewer_rows=True)
 
     def transform(self, **steps: Callable[[DataFrame], DataFrame]) -> Self:
         """A copy in which each named table passes through its step when it is first used."""
-        return self._copy(steps, lambda name: steps[name](self._rows(name)))
+        return self._copy(steps, lambda name, *_: steps[name](self._rows(name)))
+
+    def pruned_to(self, booking: Booking) -> Self:
+        """Tables that skip those files of a warehouse that hold nothing of the ``booking``.
+
+        Other rows may remain, so a job still has to filter the till sessions itself.
+        """
+        if not self._can_be_pruned:
+            return self
+        return self._copy(BOOKED_TABLES, lambda name: self._rows(name, booking))
+
+    def in_sale_buckets(self, lines: DataFrame) -> DataFrame:
+        """Put lines back into a warehouse's buckets, so that a union with others keeps these."""
+        if isinstance(self.location, Warehouse) and "sale_id" in lines.columns:
+            return lines.repartition(self.location.layout.sale_buckets, "sale_id")
+        return lines
 
     def booked_in(self, months: Sequence[date] | None) -> Self:
         """A copy with only the till sessions of these dates' months, or all for None."""
         if months is None:
             return self
-        return self.where(till_sessions=in_months("business_date", months))
+        pruned = self.pruned_to(Booking(periods=[(day, day) for day in months]))
+        return pruned.where(till_sessions=in_months("business_date", months))
 
     def with_fixed_fuels(self) -> Self:
         """A copy whose own copies all share one walk of the category tree."""
@@ -96,15 +119,27 @@ class SalesTables:
         if problems:
             raise SchemaError("; ".join(problems))
 
-    def _rows(self, name: str) -> DataFrame:
+    def _rows(self, name: str, *booking: Booking) -> DataFrame:
         """A table as this bundle has opened it or, if it has not, as it is stored now."""
-        return vars(self)[name] if name in vars(self) else self._open(name)
-
-    def _copy(self, changed: Collection[str], open_changed: Callable[[str], DataFrame]) -> Self:
+        return self._open(name, *booking) if booking or name not in vars(self) else vars(self)[name]
+
+    def _copy(
+        self,
+        changed: Collection[str],
+        open_changed: Callable[..., DataFrame],
+        only_fewer_rows: bool = False,
+    ) -> Self:
         if unknown := [name for name in changed if name not in SCHEMAS]:
             raise ValueError(f"no such table: {', '.join(unknown)}")
+
+        def open_table(name: str, *booking: Booking) -> DataFrame:
+            return (open_changed if name in changed else self._rows)(name, *booking)
+
         tables = type(self)(self.location, self.codes)
-        tables._open = lambda name: open_changed(name) if name in changed else self._rows(name)
+        tables._open = open_table
+        # With other sessions or receipts, a line may be booked elsewhere than where it is stored.
+        books_alike = only_fewer_rows or {"till_sessions", "receipts"}.isdisjoint(changed)
+        tables._can_be_pruned = self._can_be_pruned and books_alike
         if "fuel_products" in vars(self) and {"categories", "products"}.isdisjoint(changed):
             tables.fuel_products = self.fuel_products
         return tables
