@@ -4,8 +4,10 @@ from datetime import date
 
 import pytest
 
-from forecourt import analytics, loads, payouts, report
+from forecourt import SalesTables, analytics, loads, payouts, report
 from forecourt.loads import sql
+from forecourt.report import sql as report_sql
+from forecourt.sources.extract import Extract
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.storage.tables import PartitionedTable
 from tests.chains import Chain
@@ -73,6 +75,7 @@ def test_a_rerun_gives_the_same_table(spark, messy, tmp_path, job):
     "job",
     [
         analytics.approx_product_reach,
+        loads.company_extract_publish,
         loads.daily_volume_upsert,
         loads.sales_mart_publish,
         payouts.award_ledger,
@@ -148,3 +151,20 @@ def test_the_journal_receives_each_adjustment_once(spark, chain, tmp_path):
     chain.sell(1, "2024-01-10 09:00", loaded_at="2024-04-01 08:00")
     chain.sell(1, "2024-02-10 09:00", loaded_at="2024-04-01 08:00")
     assert restate() == ([(FEBRUARY, 0, 3, 3)], [(JANUARY, -3), (JANUARY, 3), (FEBRUARY, 3)])
+
+
+def test_an_extract_alone_gives_its_companys_report(spark, messy, tmp_path):
+    without_south = messy.where(companies=messy.companies["company_id"] != 2)
+    loads.company_extract_publish(spark, without_south, tmp_path)
+    own = SalesTables(Extract(spark, tmp_path, 1))
+    assert assert_matches_sql(
+        report.sales_detail(spark, own), messy.location.path, report_sql.SALES_DETAIL
+    )
+    assert rows_of(own.till_sessions.select("company_id").distinct()) == [(1,)]
+    files = spark.read.parquet(own.location.folder("receipt_lines").uri)
+    assert files.schema == SCHEMAS["receipt_lines"]
+    assert files.exceptAll(messy.receipt_lines).isEmpty()
+
+    assert SalesTables(Extract(spark, tmp_path, 5)).receipt_lines.isEmpty()
+    with pytest.raises(FileNotFoundError, match="company 2"):
+        Extract(spark, tmp_path, 2)
