@@ -7,7 +7,13 @@ from forecourt.functions.amounts import sum_litres
 from forecourt.functions.clock import month_of
 from forecourt.rules import STANDARD_GOALS, Goals, Netting
 from forecourt.sales.days import DAY_KEYS, Scorecard, attendant_days, netted_prize_lines, per_goal
-from forecourt.sales.lines import in_business_month, live_lines, month_lines, registered_only
+from forecourt.sales.lines import (
+    in_business_month,
+    live_lines,
+    month_lines,
+    raw_prize_lines,
+    registered_only,
+)
 from forecourt.sales.returns import with_net_amounts
 from forecourt.sources.tables import Source, open_tables
 
@@ -45,7 +51,8 @@ def netting_award_changes(
     """Days and goals whose outcome changes if each sale and each return is counted just once."""
     tables = open_tables(spark, source)
     per_link, once = Scorecard(goals), Scorecard(goals, "once_")
-    lines = with_net_amounts(netted_prize_lines(tables), tables, Netting.ONCE, prefix="once")
+    lines = raw_prize_lines(tables)
+    lines = with_net_amounts(lines, tables, net=Netting.PER_LINK, once=Netting.ONCE)
     changes = (
         month_lines(tables, lines)
         .groupBy(*DAY_KEYS)

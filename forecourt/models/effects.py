@@ -79,7 +79,7 @@ def _station_months(tables: SalesTables) -> DataFrame:
         .agg(*[(F.sum if name == "prize" else F.min)(name).alias(name) for name in LEVERS])
     )
     return (
-        live_lines(tables, with_net_amounts(raw_fuel_lines(tables), tables, Netting.ONCE))
+        live_lines(tables, with_net_amounts(raw_fuel_lines(tables), tables, net=Netting.ONCE))
         .dropna(subset="attendant_id")
         .groupBy(*DAY_KEYS)
         .agg(sum_litres("net_quantity").alias("volume"))

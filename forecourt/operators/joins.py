@@ -11,16 +11,29 @@ from forecourt.session import fixed_shuffle_width
 from forecourt.storage.scratch import materialize, materialize_observed
 
 
-def referenced_by(table: DataFrame, key: str, rows: DataFrame, column: str = "") -> DataFrame:
-    """The rows of a large ``table`` whose ``key`` occurs in ``rows``, by default under its name.
+def referenced_by(table: DataFrame, key: str, rows: DataFrame) -> DataFrame:
+    """The rows of a large ``table`` whose ``key`` occurs in ``rows``.
 
     The keys are measured first. Their range lets the scan skip files, and if they are few, Spark
     broadcasts them, so that the table is never shuffled.
     """
-    keys = rows.select(F.col(column or key).alias(key)).dropna().distinct()
-    keys, span = materialize_observed(keys, lowest=F.min(key), highest=F.max(key))
-    in_range = table.where(F.col(key).between(span["lowest"], span["highest"]))
-    return in_range.join(keys, key, "left_semi")
+    return Referrer(rows.select(key), key).pick_from(table, key)
+
+
+class Referrer:
+    """Stored ``rows`` that refer to several tables. All their keys are measured in one pass."""
+
+    def __init__(self, rows: DataFrame, *columns: str):
+        lowest = {f"lowest_{column}": F.min(column) for column in columns}
+        highest = {f"highest_{column}": F.max(column) for column in columns}
+        self.rows, self._seen = materialize_observed(rows, **lowest, **highest)
+
+    def pick_from(self, table: DataFrame, key: str, column: str = "") -> DataFrame:
+        """Like :func:`referenced_by`, where the rows may have the key as another ``column``."""
+        column = column or key
+        span = self._seen[f"lowest_{column}"], self._seen[f"highest_{column}"]
+        keys = self.rows.select(F.col(column).alias(key)).distinct()
+        return table.where(F.col(key).between(*span)).join(keys, key, "left_semi")
 
 
 def with_match_flag(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
@@ -50,19 +63,25 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1000
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    tile_rows: int = 1000,
+    like_left: DataFrame | None = None,
 ) -> DataFrame:
     """An inner many-to-many join that spreads the matches of each large key over many tasks.
 
     Adaptive execution balances a join's input, which says little when the output is far larger.
     Here the matches of one key form a grid that is cut into tiles of about ``tile_rows`` rows of
-    each side. Both inputs are read more than once, so they should be cheap or materialized.
+    each side. Both inputs are read more than once, so they should be cheap or materialized, unless
+    ``like_left`` has about as many rows of each key as ``left`` and is counted in its place.
     """
 
     def bands(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias(name))
 
-    grids = bands(left, "_rows").join(bands(right, "_columns"), list(keys))
+    counted = left if like_left is None else like_left
+    grids = bands(counted, "_rows").join(bands(right, "_columns"), list(keys))
     grids = materialize(grids.where("_rows > 1 OR _columns > 1"))
     tile = [*keys, "_rows_band", "_columns_band"]
     tasks = fixed_shuffle_width(left.sparkSession)

@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 from forecourt.functions.amounts import litres, money
 from forecourt.functions.clock import month_of
 from forecourt.functions.flags import holds
+from forecourt.payouts.changed_days import refresh_days
 from forecourt.rules import STANDARD_GOALS, Goals, Netting
-from forecourt.sales.days import DAY_KEYS, Scorecard, netted_prize_lines
-from forecourt.sales.lines import month_lines, registered_only
-from forecourt.sales.returns import linked_returns, net, netting_terms
+from forecourt.sales.days import DAY_KEYS, Scorecard
+from forecourt.sales.lines import raw_prize_lines, registered_only
+from forecourt.sales.returns import (
+    for_linked_lines,
+    linked_returns,
+    net,
+    netting_terms,
+    return_totals,
+)
 from forecourt.sources.tables import SalesTables, Source, open_tables
 from forecourt.storage.scratch import Output, output_folder
 from forecourt.storage.tables import KeyedTable, PartitionedTable
+from forecourt.storage.versions import VersionedTables
 
 _KEYS = ["company_id", "attendant_id", "month_start"]
 _KEY_SCHEMA = "company_id bigint, attendant_id bigint, month_start date"
@@ -39,27 +47,47 @@ def late_change_adjustments(
     ``paid`` follows the upload and return times in the data until its month is closed. ``through``
     restates only the months up to that date's and closes them: what they paid never changes again,
     even if a sale is cancelled afterwards.
+
+    ``<output>/restated_days`` keeps the measures of every day. A rerun finds out by checksums which
+    station days have news of any kind, and joins only their lines and receipts again.
     """
     folder = output_folder(spark, output)
     payouts = KeyedTable(folder / "payouts", _PAYOUTS_SCHEMA, _KEYS, "month_start", "company_id")
     journal = PartitionedTable(folder / "journal", _JOURNAL_SCHEMA, "month_start")
     run_id = uuid.uuid4().hex
 
-    _merge_restated(payouts, paid_and_owed(open_tables(spark, source), goals), through, run_id)
+    days = VersionedTables(folder / "restated_days")
+    amounts = paid_and_owed(open_tables(spark, source), goals, days)
+    _merge_restated(payouts, amounts, through, run_id)
     differences = payouts.read().where("paid <> owed").drop("closed")
     adjustments = differences.withColumn("adjustment", money(F.col("owed") - F.col("paid")))
     _book_outstanding(journal, adjustments, run_id)
     return adjustments
 
 
-def paid_and_owed(tables: SalesTables, goals: Goals) -> DataFrame:
-    """Monthly prize money as it was known at the month's end and as it is now, in one pass."""
+def paid_and_owed(tables: SalesTables, goals: Goals, store: VersionedTables) -> DataFrame:
+    """Monthly prize money as it was known at the month's end and as it is now.
+
+    Both come from the days' measures in ``store``, which is first brought up to date.
+    """
     then, now = Scorecard(goals, "closing_"), Scorecard(goals)
-    loaded_in_time = ~_after_closing(month_of("loaded_at"))
+    lines = _netted_then_and_now(raw_prize_lines(tables), tables).select(
+        "sale_id",
+        "product_id",
+        "attendant_id",
+        "sold_at",
+        "line_cancelled",
+        "net_quantity",
+        "closing_quantity",
+        (~_after_closing(month_of("loaded_at"))).alias("loaded_in_time"),
+    )
+    measures = [*then.measures(F.col("loaded_in_time"), "closing_quantity"), *now.measures()]
+    terms = repr((goals.min_line_quantity, dict(goals.tracked_products)))
     months = (
-        month_lines(tables, _with_closing_quantity(netted_prize_lines(tables), tables))
+        refresh_days(store, tables, lines, measures, terms)
+        .read("days")
         .groupBy(*DAY_KEYS, "month_start")
-        .agg(*then.measures(loaded_in_time, "closing_quantity"), *now.measures())
+        .agg(*then.pooled_measures(), *now.pooled_measures())
         .groupBy(_KEYS)
         .agg(
             money(F.sum(then.goals_met()) * goals.prize).alias("paid"),
@@ -102,8 +130,8 @@ def _after_closing(month: Column) -> Column:
     return holds(month > month_of("sold_at"))
 
 
-def _with_closing_quantity(lines: DataFrame, tables: SalesTables) -> DataFrame:
-    """Add ``closing_quantity``: the net per link over the returns known at the month's end.
+def _netted_then_and_now(lines: DataFrame, tables: SalesTables) -> DataFrame:
+    """Add ``net_quantity``, and ``closing_quantity`` for the returns known at the month's end.
 
     A line's returns become running totals, each valid for a span of months, so that at most one
     of them joins the line.
@@ -118,13 +146,18 @@ def _with_closing_quantity(lines: DataFrame, tables: SalesTables) -> DataFrame:
         F.col("line_id").alias("returned_line"),
         "known_from",
         F.lead("known_from").over(months).alias("outdated_from"),
-        F.sum("quantity_times").over(months).alias("quantity_times"),
-        F.sum("quantity_back").over(months).alias("quantity_back"),
+        F.sum("net_quantity_times").over(months).alias("closing_quantity_times"),
+        F.sum("net_quantity_back").over(months).alias("closing_quantity_back"),
     )
     valid = (
         (F.col("line_id") == F.col("returned_line"))
         & ~_after_closing(F.col("known_from"))
         & (F.isnull("outdated_from") | _after_closing(F.col("outdated_from")))
     )
-    closing = litres(net("quantity")).alias("closing_quantity")
-    return lines.join(so_far, valid, "left").select(*lines.columns, closing)
+    totals = return_totals(tables, net=Netting.PER_LINK)
+
+    def with_terms(linked: DataFrame) -> DataFrame:
+        return linked.join(so_far, valid, "left").join(totals, "line_id", "left")
+
+    nets = {f"{name}_quantity": litres(net("quantity", name)) for name in ("net", "closing")}
+    return for_linked_lines(lines, tables, with_terms).withColumns(nets)

@@ -48,7 +48,7 @@ def daily_totals(
     """Qualifying lines, tracked volumes and total volume per attendant and day of month."""
     tables = narrow_to_run(open_tables(spark, source), params)
     detail = (
-        with_net_amounts(tables.receipt_lines, tables, params.netting)
+        with_net_amounts(tables.receipt_lines, tables, net=params.netting)
         .withColumn("quantity", F.col("net_quantity"))
         .join(tables.companies.where(F.col("company_id") == params.company_id), "company_id")
         .join(tables.attendants, "attendant_id")

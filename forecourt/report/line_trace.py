@@ -5,9 +5,17 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.flags import any_null, first_verdict, holds, is_standing
 from forecourt.operators.joins import with_match_flag
+from forecourt.operators.lookups import optional_lookup
 from forecourt.rules import Netting
 from forecourt.sales.days import DAY_KEYS
-from forecourt.sales.lines import in_business_month, month_lines, raw_prize_lines, registered_only
+from forecourt.sales.lines import (
+    in_business_month,
+    month_lines,
+    raw_prize_lines,
+    with_attendant,
+    with_attendant_flag,
+    with_company,
+)
 from forecourt.sales.pricing import with_adjustments, with_cost, with_unit_price, zero_if_returned
 from forecourt.sales.returns import with_net_amounts, with_returned_flag
 from forecourt.sources.tables import SalesTables, Source, open_tables
@@ -16,7 +24,8 @@ from forecourt.sources.tables import SalesTables, Source, open_tables
 def eligible_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The lines that monthly reports count, with the attendant day that each is credited to."""
     tables = open_tables(spark, source)
-    lines = registered_only(month_lines(tables, raw_prize_lines(tables)), tables)
+    lines = month_lines(tables, raw_prize_lines(tables))
+    lines = with_attendant(with_company(lines, tables), tables)
     return lines.select("line_id", "sale_id", *DAY_KEYS, "product_id", "quantity", "gross")
 
 
@@ -31,10 +40,11 @@ def line_eligibility(spark: SparkSession, source: Source) -> DataFrame:
     sessions = tables.till_sessions.withColumn("has_session", F.lit(True)).transform(
         with_match_flag, tables.companies, "company_id", "has_company"
     )
+    receipts = tables.receipts.join(sessions, "session_id")
     lines = (
         tables.receipt_lines.join(products, "product_id", "left")
-        .transform(with_match_flag, tables.attendants, "attendant_id", "has_attendant")
-        .join(tables.receipts.join(sessions, "session_id"), "sale_id", "left")
+        .transform(with_attendant_flag, tables)
+        .transform(optional_lookup, receipts, "sale_id", spread_by="line_id")
     )
     verdict = first_verdict(
         no_session=F.isnull("has_session"),
@@ -54,10 +64,10 @@ def line_eligibility(spark: SparkSession, source: Source) -> DataFrame:
 def net_of_returns(spark: SparkSession, source: Source) -> DataFrame:
     """Every sale line's quantity and gross after returns, netted both per link and once."""
     tables = open_tables(spark, source)
-    lines = with_net_amounts(tables.receipt_lines, tables)
-    return with_net_amounts(lines, tables, Netting.ONCE, prefix="once").select(
+    lines = with_net_amounts(tables.receipt_lines, tables, net=Netting.PER_LINK, once=Netting.ONCE)
+    return lines.select(
         "line_id",
-        F.col("net_links").alias("return_links"),
+        F.col("links").alias("return_links"),
         "net_quantity",
         "net_gross",
         "once_quantity",

@@ -4,8 +4,9 @@ A selection starts from all raw lines, or from ``lines`` that were narrowed or e
 on single lines belongs there: the join with till sessions then comes last and leaves each shift's
 lines together, so that totals by day or station shrink before their shuffle.
 
-No join here carries a broadcast hint. All tables but the catalogue grow with the chain, so Spark
-picks the strategy from their measured sizes and splits hot keys adaptively.
+All tables but the catalogue grow with the chain, so none carries a broadcast hint, and Spark picks
+the strategy from their measured sizes. The lines of a busy company or login are spread over tasks
+before they meet its row.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.clock import month_of
 from forecourt.functions.flags import is_standing
+from forecourt.operators.lookups import balanced_lookup, heavy_keys
 from forecourt.sources.tables import SalesTables
 
 
@@ -70,11 +72,28 @@ def registered_only(rows: DataFrame, tables: SalesTables) -> DataFrame:
     return at_companies.join(tables.attendants, "attendant_id", "left_semi").select(rows.columns)
 
 
+def with_company(lines: DataFrame, tables: SalesTables) -> DataFrame:
+    """Join lines with their company. Its till sessions tell whether it is a hot key."""
+    heavy = heavy_keys(tables.till_sessions, ["company_id"])
+    return balanced_lookup(lines, tables.companies, ["company_id"], "line_id", heavy=heavy)
+
+
+def with_attendant(lines: DataFrame, tables: SalesTables, how: str = "inner") -> DataFrame:
+    """Join lines with their attendant, who is measured on that one column of the raw lines."""
+    heavy = heavy_keys(tables.receipt_lines, ["attendant_id"])
+    attendants = tables.attendants.withColumn("has_attendant", F.lit(True))
+    return balanced_lookup(lines, attendants, ["attendant_id"], "line_id", how, heavy)
+
+
+def with_attendant_flag(lines: DataFrame, tables: SalesTables) -> DataFrame:
+    """Add ``has_attendant``: whether a line's attendant exists."""
+    return with_attendant(lines, tables, "left").fillna(False, "has_attendant")
+
+
 def with_names(lines: DataFrame, tables: SalesTables) -> DataFrame:
     """Add the product, category, unit, company and attendant; lines that lack one drop out."""
     return (
-        lines.join(tables.companies, "company_id")
-        .join(tables.attendants, "attendant_id")
+        with_attendant(with_company(lines, tables), tables)
         .join(tables.products, "product_id")
         .join(tables.categories, "category_id")
         .join(tables.measure_units, "unit_id")

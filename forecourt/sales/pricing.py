@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.amounts import money, price_per_unit
+from forecourt.operators.lookups import optional_lookup
 from forecourt.rules import Netting
 from forecourt.sales.returns import with_net_amounts
 from forecourt.sources.schemas import DISCOUNTS, SURCHARGES
@@ -30,7 +31,7 @@ def with_unit_price(lines: DataFrame) -> DataFrame:
 def with_cost(lines: DataFrame, tables: SalesTables) -> DataFrame:
     """Add ``cost``, the value of the line's stock movement; null without one."""
     costs = tables.stock_movements.select("stock_movement_id", money("stock_value").alias("cost"))
-    return lines.join(costs, "stock_movement_id", "left")
+    return optional_lookup(lines, costs, "stock_movement_id", spread_by="line_id")
 
 
 def zero_if_returned(lines: DataFrame, *columns: str) -> DataFrame:
@@ -50,9 +51,9 @@ def costed_and_netted(
 ) -> DataFrame:
     """The joins of :func:`priced_lines`, for lines that were selected after they got a price."""
     return (
-        with_net_amounts(lines, tables, netting)
+        with_net_amounts(lines, tables, net=netting)
         .transform(with_cost, tables)
-        .withColumn("returned", F.col("net_links") > 0)
+        .withColumn("returned", F.col("links") > 0)
         .transform(zero_if_returned, "unit_price", "discount", "surcharge", "cost")
         .withColumns({"quantity": F.col("net_quantity"), "gross": F.col("net_gross")})
     )

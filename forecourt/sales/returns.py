@@ -4,11 +4,14 @@ Returns are reduced to one row per sale line before they meet the lines, so the
 fans out and needs no regrouping. They have no date filter: a late return changes a closed period.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.amounts import litres, money
 from forecourt.operators.joins import with_match_flag
+from forecourt.operators.lookups import sieved
 from forecourt.rules import Netting
 from forecourt.sources.tables import SalesTables
 
@@ -20,48 +23,69 @@ def linked_returns(tables: SalesTables) -> DataFrame:
     return links.agg(F.count("*").alias("copies")).join(returns, "return_line_id", "left")
 
 
+def for_linked_lines(
+    lines: DataFrame, tables: SalesTables, add_columns: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """All lines, with the columns that ``add_columns`` gives to those that may have a return link.
+
+    Few lines have one. A Bloom filter of the linked ids lets the others skip the step and any
+    shuffle in it, with nulls for its columns. Some lines without a link pass the filter too.
+    """
+    linked, unlinked = sieved(lines, tables.return_links, "line_id")
+    linked = tables.in_sale_buckets(add_columns(linked))
+    return unlinked.unionByName(linked, allowMissingColumns=True)
+
+
 def with_returned_flag(lines: DataFrame, tables: SalesTables) -> DataFrame:
     """Add ``returned``: whether the line has any return link, even one that leads nowhere."""
-    linked = tables.return_links.select("line_id").distinct()
-    return with_match_flag(lines, linked, "line_id", "returned")
+    ids = tables.return_links.select("line_id").distinct()
+    flagged = for_linked_lines(
+        lines, tables, lambda linked: with_match_flag(linked, ids, "line_id", "returned")
+    )
+    return flagged.fillna(False, "returned")
 
 
-def with_net_amounts(
-    lines: DataFrame, tables: SalesTables, netting: Netting = Netting.PER_LINK, prefix: str = "net"
-) -> DataFrame:
-    """Add ``<prefix>_quantity``, ``<prefix>_gross`` and the number of return ``<prefix>_links``.
+def with_net_amounts(lines: DataFrame, tables: SalesTables, **nettings: Netting) -> DataFrame:
+    """Add the number of return ``links``, and ``<name>_quantity`` and ``<name>_gross`` per netting.
 
-    A line without return links keeps its own values. Links that lead to no value are skipped, and
-    if all do, the net is unknown: null. Nothing is clamped at zero. Lines without a ``gross``
-    column get no net gross.
+    The default is ``net=Netting.PER_LINK``. A line without return links keeps its own values. Links
+    that lead to no value are skipped, and if all do, the net is unknown: null. Nothing is clamped
+    at zero. Lines without a ``gross`` column get no net gross.
     """
-    totals = (
-        linked_returns(tables)
-        .groupBy("line_id")
-        .agg(
-            F.sum("copies").alias("_links"),
-            *netting_terms("quantity", "returned_quantity", netting),
-            *netting_terms("gross", "returned_amount", netting),
-        )
-    )
-    nets = {"quantity": litres(net("quantity")), "gross": money(net("gross"))}
-    return lines.join(totals, "line_id", "left").select(
-        *lines.columns,
-        F.coalesce("_links", F.lit(0)).alias(f"{prefix}_links"),
-        *[nets[sold].alias(f"{prefix}_{sold}") for sold in nets if sold in lines.columns],
-    )
+    nettings = nettings or {"net": Netting.PER_LINK}
+    totals = return_totals(tables, **nettings)
+    nets = [
+        typed(net(sold, name)).alias(f"{name}_{sold}")
+        for name in nettings
+        for sold, typed in (("quantity", litres), ("gross", money))
+        if sold in lines.columns
+    ]
+    joined = for_linked_lines(lines, tables, lambda linked: linked.join(totals, "line_id", "left"))
+    return joined.select(*lines.columns, F.coalesce("links", F.lit(0)).alias("links"), *nets)
+
+
+def return_totals(tables: SalesTables, **nettings: Netting) -> DataFrame:
+    """Each linked line's number of ``links``, and its :func:`netting_terms` for each netting."""
+    terms = [
+        term
+        for name, netting in nettings.items()
+        for sold, returned in (("quantity", "returned_quantity"), ("gross", "returned_amount"))
+        for term in netting_terms(sold, returned, netting, name)
+    ]
+    return linked_returns(tables).groupBy("line_id").agg(F.sum("copies").alias("links"), *terms)
 
 
-def netting_terms(sold: str, returned: str, netting: Netting) -> list[Column]:
+def netting_terms(sold: str, returned: str, netting: Netting, name: str = "net") -> list[Column]:
     """Aggregates over a line's linked returns: how often its sale counts, and what came back."""
     if Netting(netting) is Netting.ONCE:
         times, back = F.lit(1), F.sum(returned)
     else:
         times = F.sum(F.when(F.isnotnull(returned), F.col("copies")).otherwise(0))
         back = F.sum(F.col(returned) * F.col("copies"))
-    return [times.alias(f"{sold}_times"), back.alias(f"{sold}_back")]
+    return [times.alias(f"{name}_{sold}_times"), back.alias(f"{name}_{sold}_back")]
 
 
-def net(sold: str) -> Column:
+def net(sold: str, name: str = "net") -> Column:
     """A line's net value, after a left join with its :func:`netting_terms`."""
-    return F.expr(f"IF({sold}_times IS NULL, {sold}, {sold} * {sold}_times - {sold}_back)")
+    times, back = f"{name}_{sold}_times", f"{name}_{sold}_back"
+    return F.expr(f"IF({times} IS NULL, {sold}, {sold} * {times} - {back})")

@@ -11,18 +11,18 @@ from forecourt.storage.scratch import materialize
 RECEIPTS_PER_STRETCH = 100_000
 
 
-def with_stretch_lengths(tables: SalesTables) -> SalesTables:
-    """Tables whose till sessions have their company's ``stretch_minutes``, if it needs any."""
+def with_stretch_lengths(tables: SalesTables, per: str = "company_id") -> SalesTables:
+    """Tables whose till sessions have ``stretch_minutes`` if their company, or session, is busy."""
     per_session = tables.receipts.groupBy("session_id").count()
     minutes = F.size(F.collect_set("business_date")) * MINUTES_PER_DAY
     stretches = F.sum("count") / RECEIPTS_PER_STRETCH
     lengths = (
         tables.till_sessions.join(per_session, "session_id")
-        .groupBy("company_id")
+        .groupBy(per)
         .agg(F.when(stretches > 1, F.floor(minutes / stretches) + 1).alias("stretch_minutes"))
     )
     busy = materialize(lengths.dropna())
-    return tables.replace(till_sessions=attach(tables.till_sessions, busy, ["company_id"]))
+    return tables.replace(till_sessions=attach(tables.till_sessions, busy, [per]))
 
 
 def stretch_of_sale() -> Column:

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from forecourt.operators.joins import referenced_by
+from forecourt.operators.joins import Referrer
 from forecourt.session import fixed_shuffle_width, session_settings
 from forecourt.sources.tables import SalesTables
 from forecourt.storage.paths import SharedPath
@@ -88,13 +89,30 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
 
 
 def _with_only(tables: SalesTables, lines: DataFrame) -> SalesTables:
-    """The tables with just these lines, and every growing table cut to the rows they refer to."""
-    arrived = tables.replace(receipt_lines=lines).transform(
-        receipts=lambda rows: referenced_by(rows, "sale_id", lines),
-        till_sessions=lambda rows: referenced_by(rows, "session_id", arrived.receipts),
-        companies=lambda rows: referenced_by(rows, "company_id", arrived.till_sessions),
-        people=lambda rows: referenced_by(rows, "person_id", lines, "attendant_id"),
-        record_links=lambda rows: referenced_by(rows, "source_id", lines, "line_id"),
-        return_lines=lambda rows: referenced_by(rows, "return_line_id", arrived.return_links),
+    """The tables with just these lines, and every growing table cut to the rows they refer to.
+
+    The batch is read once, and so is each table whose rows lead on to another, if a job needs it.
+    """
+    batch = Referrer(lines, "sale_id", "attendant_id", "line_id")
+
+    @cache
+    def receipts() -> Referrer:
+        return Referrer(batch.pick_from(current.receipts, "sale_id"), "session_id")
+
+    @cache
+    def sessions() -> Referrer:
+        return Referrer(receipts().pick_from(current.till_sessions, "session_id"), "company_id")
+
+    @cache
+    def links() -> Referrer:
+        return Referrer(batch.pick_from(current.record_links, "source_id", "line_id"), "target_id")
+
+    current = tables.replace(receipt_lines=batch.rows)
+    return current.transform(
+        receipts=lambda _: receipts().rows,
+        till_sessions=lambda _: sessions().rows,
+        companies=lambda rows: sessions().pick_from(rows, "company_id"),
+        people=lambda rows: batch.pick_from(rows, "person_id", "attendant_id"),
+        record_links=lambda _: links().rows,
+        return_lines=lambda rows: links().pick_from(rows, "return_line_id", "target_id"),
     )
-    return arrived

@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -50,6 +51,19 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows: DataFrame) -> list[float]:
+    """Run the plan, and give the number of rows in each of its shuffles to three digits."""
+    rows.collect()
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(rows._jdf.queryExecution(), "formatted")
+    return [float(n) for n in re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)\)", plan)]
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    loads = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(loads) / sum(loads)
+
+
 def assert_scalable(*plans: str) -> None:
     """No plan may compare all pairs of rows or call Python for each row."""
     for plan in plans:

@@ -6,13 +6,16 @@ from decimal import Decimal
 
 import pytest
 
-from forecourt import Codes, Goals, Netting, SalesTables
+from forecourt import Codes, Goals, Netting, SalesTables, report
+from forecourt.analytics import category_subtree
+from forecourt.loads import warehouse_load
 from forecourt.plans import plan_award_grids
 from forecourt.report import daily_awards, daily_totals, incentive_report, sales_detail
 from forecourt.report.params import ReportParams
 from forecourt.sales.pricing import PRICED_COLUMNS
 from forecourt.sources.locations import Folder
 from forecourt.sources.schemas import ADJUSTMENTS, SCHEMAS
+from forecourt.sources.warehouse import Warehouse
 from tests.chains import ADDITIVE, ETHANOL, REGULAR, Chain
 from tests.support import decimals, rows_of
 
@@ -224,3 +227,87 @@ def test_each_plan_gets_the_grid_of_its_own_run(spark, tables):
     assert marks(plan_award_grids(spark, tables)) == [(1, *row) for row in GRID] + blank
     both = [(plan_id, *row) for plan_id in (1, 2) for row in GRID]
     assert marks(plan_award_grids(spark, tables, mark_any_prize=True)) == both
+
+
+def test_a_warehouse_keeps_sales_across_midnight_with_their_session(spark, tables, tmp_path):
+    warehouse_load(spark, tables, tmp_path)
+    stored = SalesTables(Warehouse(spark, tmp_path), tables.codes)
+    february = date(2024, 2, 1)
+    assert grid_with(spark, stored) == GRID
+    assert grid_with(spark, stored, start_date=february, end_date=february) == [("Ana", "")]
+    both_months = dict(grid_with(spark, stored, end_date=february))
+    assert both_months["Eli"] == "total_31 count_31 product_31"
+
+
+def test_the_fuel_categories(spark, tables):
+    assert rows_of(category_subtree(spark, tables)) == [(399, 1, 1), (400, 399, 2), (401, 400, 3)]
+
+
+def test_monthly_reports_count_all_companies_months_and_fuels(spark, tables):
+    counted = rows_of(report.eligible_lines(spark, tables), "line_id", "company_id")
+    assert counted == [(n, 2 if n == 21 else 1) for n in [*range(1, 18), 21, 22, 28]]
+    verdicts = rows_of(report.line_eligibility(spark, tables), "line_id", "verdict")
+    assert [verdict for _, verdict in verdicts[16:]] == [
+        *["eligible", "cancelled", "cancelled", "cancelled", "eligible", "eligible", "not_fuel"],
+        *["no_unit", "no_attendant", "outside_month", "outside_month", "eligible"],
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "lines"),
+    [
+        (
+            report.line_adjustments,
+            {6: (False, None, 0), 9: (True, 0, 0), 15: (False, *decimals("0.63 19.87"))},
+        ),
+        (
+            report.net_unit_price,
+            {6: (False, None), 11: (True, 0), 15: (False, Decimal("11.203")), 17: (False, None)},
+        ),
+        (report.line_cost, {1: (False, None), 9: (True, 0), 10: (True, 0), 15: (False, 120)}),
+        (
+            report.net_of_returns,
+            {
+                9: (1, 45, 450, 45, 450),
+                10: (2, 65, 650, 25, 250),
+                11: (1, None, None, None, None),
+                12: (0, 55, 550, 55, 550),
+            },
+        ),
+    ],
+)
+def test_what_the_report_makes_of_single_lines(spark, tables, job, lines):
+    found = {row[0]: row[1:] for row in rows_of(job(spark, tables))}
+    assert len(found) == 28 and {n: found[n] for n in lines} == lines
+
+
+@pytest.mark.parametrize(
+    ("job", "anas_days"),
+    [
+        (report.count_goal_award, [(2, 3), (1, 0), (1, 0), (2, 3), (1, 0)]),
+        (report.product_goal_award, [(50, 3), (45, 0), (0, 0), (50, 3), (30, 0)]),
+        (report.total_goal_award, [(50, 0), (80, 3), (90, 3), (100, 3), (30, 0)]),
+    ],
+)
+def test_each_goal_on_its_own(spark, tables, job, anas_days):
+    days = rows_of(job(spark, tables, PARAMS.goals).where(f"attendant_id = {ANA}"))
+    assert [day[-2:] for day in days] == anas_days
+
+
+def test_the_chains_grid_keeps_companies_months_and_namesakes_apart(spark, tables):
+    january, february = date(2024, 1, 1), date(2024, 2, 1)
+    assert marks(report.award_grid(spark, tables, PARAMS.goals)) == [
+        (1, january, ANA, "Ana", ANAS_MARKS),
+        (1, january, BRUNO, "Bruno", "product_02 product_31"),
+        (1, january, CAIO, "Caio", ""),
+        (1, january, OTHER_CAIO, "Caio", ""),
+        (1, january, DANI, "Dani", ""),
+        (1, january, ELI, "Eli", "total_01"),
+        (1, february, ANA, "Ana", ""),
+        (2, january, ELI, "Eli", "total_01 count_01 product_01"),
+    ]
+
+
+def test_the_listing_numbers_lines_by_company_attendant_category_and_product(spark, tables):
+    listed = rows_of(report.sorted_sales_listing(spark, tables), "row_no", "line_id")
+    assert listed == list(enumerate([4, 7, 5, 6, 3, 8, 1, 2, 28, *range(9, 18), 22, 21], start=1))
