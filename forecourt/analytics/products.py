@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.amounts import price_per_unit, share, sum_litres, sum_money
 from forecourt.functions.flags import first_verdict
-from forecourt.operators.ordering import group_sum, running_count, running_sum, scan_groups
+from forecourt.operators.ordering import falling, group_sum, running_count, running_sum, scan_groups
 from forecourt.sales.lines import fuel_lines, live_lines
 from forecourt.sources.tables import Source, open_tables
 
@@ -79,7 +79,7 @@ def product_abc_classes(
     ranked = scan_groups(
         revenues,
         ["company_id"],
-        [F.desc("revenue"), "product_id"],
+        [falling("revenue"), "product_id"],
         place=running_count(),
         so_far=running_sum("revenue"),
         total=group_sum("revenue"),

@@ -3,14 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import attach, with_match_flag
-from forecourt.operators.ordering import running_max, running_min, scan_groups
-from forecourt.sales.lines import live_lines
+from forecourt.operators.ordering import remaining_min, running_max, scan_stretches
+from forecourt.sales.lines import live_lines, with_attendant_flag
+from forecourt.sales.stretches import stretch_of_sale, with_stretch_lengths
 from forecourt.sources.tables import SalesTables, Source, open_tables
-from forecourt.storage.scratch import materialize
-
-# Where a line looks for its seller: on one receipt or, where that is null, in the whole session.
-_SCOPE = ["session_id", "receipt"]
 
 
 def unassigned_sales_attribution(spark: SparkSession, source: Source) -> DataFrame:
@@ -19,29 +15,38 @@ def unassigned_sales_attribution(spark: SparkSession, source: Source) -> DataFra
     It is the attendant of the assigned line nearest in time on the same receipt or, without one, in
     the same till session. The lowest ``line_id`` wins ties. Lines without a time get no proposal
     and give none.
+
+    Each session is shuffled once, and scanned in both directions in its task.
     """
-    lines = materialize(_lines_with_reason(open_tables(spark, source)))
-    assigned = lines.where("reason IS NULL AND sold_at IS NOT NULL")
-    receipts = assigned.selectExpr("sale_id", "sale_id AS receipt").distinct()
-    seeking = materialize(attach(lines.where("reason IS NOT NULL"), receipts, ["sale_id"]))
-    offers = assigned.withColumn("receipt", F.explode(F.array("sale_id", F.lit(None))))
-    offers = attach(offers, seeking.select(_SCOPE).distinct(), _SCOPE, "inner")
+    tables = with_stretch_lengths(open_tables(spark, source), per="session_id")
+    is_assigned = F.isnull("reason")
 
     def offer(tie_break: Column) -> Column:
         ranked = F.struct("sold_at", tie_break.alias("rank"), "line_id", "attendant_id")
-        return F.when(F.isnull("reason"), ranked)
+        return F.when(is_assigned & F.isnotnull("sold_at"), ranked)
 
     def by_distance(side: str) -> Column:
         gap = F.abs(F.col(f"{side}.sold_at") - F.col("sold_at")).alias("gap")
         return F.when(gap.isNotNull(), F.struct(gap, f"{side}.line_id", f"{side}.attendant_id"))
 
     # Offers sort before the lines of the same moment that seek one, as their reason is null.
-    ties, line_id = ["reason", "line_id"], F.col("line_id")
-    earlier, later = running_max(offer(F.bitwise_not(line_id))), running_min(offer(line_id))
-    rows = scan_groups(seeking.unionByName(offers), _SCOPE, ["sold_at", *ties], earlier=earlier)
-    rows = scan_groups(rows, _SCOPE, [F.desc("sold_at"), *ties], later=later)
-    donor = F.least(by_distance("earlier"), by_distance("later"))
-    return rows.where("reason IS NOT NULL").select(
+    earlier, later = offer(F.bitwise_not("line_id")), offer(F.col("line_id"))
+    unassigned = scan_stretches(
+        _lines_with_reason(tables),
+        ["session_id"],
+        ["sold_at", "reason", "line_id"],
+        stretch_of_sale(),
+        wanted=~is_assigned,
+        earlier=running_max(earlier),
+        later=remaining_min(later),
+        earlier_on_receipt=running_max(earlier, "sale_id"),
+        later_on_receipt=remaining_min(later, "sale_id"),
+    )
+    donor = F.coalesce(
+        F.least(by_distance("earlier_on_receipt"), by_distance("later_on_receipt")),
+        F.least(by_distance("earlier"), by_distance("later")),
+    )
+    return unassigned.select(
         "line_id",
         "company_id",
         "business_date",
@@ -57,8 +62,8 @@ def _lines_with_reason(tables: SalesTables) -> DataFrame:
     reason = (
         F.when(F.col("attendant_id") == tables.codes.shared_login_id, "shared_login")
         .when(F.isnull("attendant_id"), "no_attendant")
-        .when(~F.col("is_known"), "unknown_attendant")
+        .when(~F.col("has_attendant"), "unknown_attendant")
     )
-    lines = with_match_flag(live_lines(tables), tables.attendants, "attendant_id", "is_known")
+    lines = with_attendant_flag(live_lines(tables), tables)
     ids = ("line_id", "sale_id", "session_id", "company_id", "attendant_id")
-    return lines.select(*ids, "business_date", "sold_at", reason.alias("reason"))
+    return lines.select(*ids, "business_date", "sold_at", "stretch_minutes", reason.alias("reason"))

@@ -1,34 +1,71 @@
 """Row numbers and running aggregates over groups of any size.
 
-A window function sends each group to a single task. These operators range-partition the rows
-instead, so a large group spans several slices. Every slice is scanned on its own, and then takes
-over what the group carries in from its other slices. Only a slice's first and last group can
-continue elsewhere, so there are at most two carries per slice, whatever the size of the data, and
-they are safe to broadcast.
+A window function sends each group to a single task. These operators cut the rows into slices of
+their order instead, so a large group spans several. Every slice is scanned on its own, and then
+takes over what the group carries in from its other slices.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import and_
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from forecourt.operators.joins import attach
-from forecourt.storage.scratch import materialize
+from forecourt.session import fixed_shuffle_width
+from forecourt.storage.scratch import materialize, materialize_observed
 
 # monotonically_increasing_id() keeps the partition in its upper bits and counts rows in these.
 _POSITION_BITS = 33
 
+_SAMPLES_PER_SLICE = 100
+
+
+class SortKey(NamedTuple):
+    """A column to sort by. Unlike Spark's sort orders, it can be compared with and reversed."""
+
+    name: str
+    descending: bool = False
+    nulls_last: bool = False
+
+    def sort_order(self, reverse: bool = False) -> Column:
+        first, last = F.asc_nulls_first, F.asc_nulls_last
+        if self.descending != reverse:
+            first, last = F.desc_nulls_first, F.desc_nulls_last
+        return (last if self.nulls_last != reverse else first)(self.name)
+
+    def follows(self, other: Column, if_equal: Column) -> Column:
+        """Whether the row's value sorts after ``other``."""
+        own = F.col(self.name)
+        by_value = own < other if self.descending else own > other
+        by_null = (own if self.nulls_last else other).isNull()
+        return F.when(own.eqNullSafe(other), if_equal).otherwise(F.coalesce(by_value, by_null))
+
+
+Order = Sequence[SortKey | str]
+
+
+def falling(name: str) -> SortKey:
+    return SortKey(name, descending=True, nulls_last=True)
+
 
 class Scan(NamedTuple):
-    """An aggregate over a group's rows: up to the current one, or ``whole_group``."""
+    """An aggregate over a group's rows: up to the current one, from it on, or ``whole_group``.
+
+    With ``within``, only those rows count that also equal the current one in these columns.
+    """
 
     aggregate: Callable[[Column | str], Column]
     value: Column | str
     merge: Callable[[Column, Column], Column]
     whole_group: bool = False
+    backward: bool = False
+    within: tuple[str, ...] = ()
 
 
 def running_sum(value: Column | str) -> Scan:
@@ -41,14 +78,14 @@ def running_count() -> Scan:
     return running_sum(F.lit(1))
 
 
-def running_max(value: Column | str) -> Scan:
+def running_max(value: Column | str, *within: str) -> Scan:
     """The greatest non-null value up to and including each row."""
-    return Scan(F.max, value, F.greatest)
+    return Scan(F.max, value, F.greatest, within=within)
 
 
-def running_min(value: Column | str) -> Scan:
-    """The least non-null value up to and including each row."""
-    return Scan(F.min, value, F.least)
+def remaining_min(value: Column | str, *within: str) -> Scan:
+    """The least non-null value from each row on."""
+    return Scan(F.min, value, F.least, backward=True, within=within)
 
 
 def group_sum(value: Column | str) -> Scan:
@@ -56,35 +93,44 @@ def group_sum(value: Column | str) -> Scan:
     return Scan(F.sum, value, F.coalesce, whole_group=True)
 
 
-def scan_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **scans: Scan
-) -> DataFrame:
-    """Add one column per named scan. ``order`` must tell the rows of a group apart."""
-    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    # Slice boundaries come from a sample, so both readers must see one and the same run.
-    local = materialize(_scan_slices(sliced, keys, order, scans))
-    carries = F.broadcast(_carries(local, keys, scans))
-    return attach(local, carries, ["_slice", *keys]).select(*rows.columns, *_merged(scans))
+def scan_groups(rows: DataFrame, keys: Sequence[str], order: Order, **scans: Scan) -> DataFrame:
+    """Add one column per named scan. ``order`` must tell the rows of a group apart.
+
+    The rows are shuffled once, each straight to the task of its slice. Only a group that holds a
+    bound between two slices has anything to carry, so there are at most two such pieces per slice.
+    """
+    rows, seen = materialize_observed(rows, count=F.count("*"))
+    slices, sort_keys = fixed_shuffle_width(rows.sparkSession), _sort_keys([*keys, *order])
+    bounds = _range_bounds(rows, sort_keys, slices, seen["count"])
+    sliced = rows.withColumn("_slice", _count_before(bounds, sort_keys, slices))
+
+    def holds_bound(number: Column) -> Column:
+        bound = F.get(bounds, number)
+        return reduce(and_, (bound[key].eqNullSafe(F.col(key)) for key in keys), F.lit(True))
+
+    pieces = sliced.where(holds_bound(F.col("_slice") - 1) | holds_bound(F.col("_slice")))
+    local = _scan_slices(sliced.repartitionById(slices, "_slice"), keys, order, scans)
+    return _with_carries(local, pieces, keys, scans).select(*rows.columns, *scans)
 
 
 def scan_stretches(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Order,
     stretch: Column,
     wanted: Column,
     **scans: Scan,
 ) -> DataFrame:
-    """The ``wanted`` rows of :func:`scan_groups`, after a single shuffle of all rows.
+    """The ``wanted`` rows of :func:`scan_groups`, without storing all rows to sample them.
 
     ``stretch`` cuts the large groups: it never falls along their order, and is null on all rows of
     the others. These are finished in their task, so only their wanted rows are ever stored.
     """
     is_cut = F.col("_slice").isNotNull()
-    scanned = _scan_slices(rows.withColumn("_slice", stretch), keys, order, scans)
-    local = materialize(scanned.where(is_cut | wanted))
-    carried = attach(local, _carries(local.where(is_cut), keys, scans), ["_slice", *keys])
-    return carried.select(*rows.columns, *_merged(scans)).where(wanted)
+    sliced = rows.withColumn("_slice", stretch).repartition("_slice", *keys)
+    local = materialize(_scan_slices(sliced, keys, order, scans).where(is_cut | wanted))
+    carried = _with_carries(local, local.where(is_cut), keys, scans)
+    return carried.select(*rows.columns, *scans).where(wanted)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -100,37 +146,72 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return local.select((first_number + position).alias(name), *rows.columns)
 
 
+def _sort_keys(order: Order) -> list[SortKey]:
+    return [SortKey(key) if isinstance(key, str) else key for key in order]
+
+
+def _range_bounds(rows: DataFrame, order: list[SortKey], slices: int, count: int) -> Column:
+    """A constant array of the sort keys that cut a sample of bounded size into equal slices.
+
+    They only balance the slices: any other bounds would give the same result.
+    """
+    sample = rows.select([key.name for key in order])
+    sample = sample.sample(min(_SAMPLES_PER_SLICE * slices / max(count, 1), 1.0), seed=0)
+    ordered = sample.repartition(1).sortWithinPartitions([key.sort_order() for key in order])
+    found = ordered.select(F.to_json(F.struct("*"))).toArrow()[0]
+    chosen = [found[len(found) * n // slices].as_py() for n in range(1, slices) if len(found)]
+    return F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(sample.schema))
+
+
+def _count_before(bounds: Column, order: list[SortKey], slices: int) -> Column:
+    """How many of the bounds sort before the row, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        def is_passed(bound: Column) -> Column:
+            follows = F.lit(False)
+            for key in reversed(order):
+                follows = key.follows(bound[key.name], if_equal=follows)
+            return follows
+
+        probed = F.slice(bounds, count + step, 1)
+        return F.when(F.exists(probed, is_passed), count + step).otherwise(count)
+
+    steps = [1 << bit for bit in reversed(range(slices.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def _scan_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scans: dict[str, Scan]
+    sliced: DataFrame, keys: Sequence[str], order: Order, scans: dict[str, Scan]
 ) -> DataFrame:
-    piece = Window.partitionBy("_slice", *keys).orderBy(*order)
-    local_scans = {
-        name: scan.aggregate(scan.value).over(_frame(piece, scan, Window.currentRow))
-        for name, scan in scans.items()
-    }
-    return sliced.withColumns({**local_scans, "_ends_piece": F.lead("_slice").over(piece).isNull()})
-
-
-def _carries(local: DataFrame, keys: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
-    pieces = Window.partitionBy(*keys).orderBy("_slice")
-    carries = local.where("_ends_piece").select(
-        "_slice",
-        *keys,
-        F.count("*").over(Window.partitionBy(*keys)).alias("_pieces"),
-        *[
-            scan.aggregate(name).over(_frame(pieces, scan, -1)).alias(f"_carry_{name}")
+    return sliced.withColumns(
+        {
+            name: scan.aggregate(scan.value).over(_frame(scan, ["_slice", *keys], order, end=0))
             for name, scan in scans.items()
-        ],
+        }
     )
-    return carries.where("_pieces > 1")
 
 
-def _merged(scans: dict[str, Scan]) -> list[Column]:
-    return [
-        scan.merge(F.col(f"_carry_{name}"), F.col(name)).alias(name) for name, scan in scans.items()
-    ]
-
-
-def _frame(window: WindowSpec, scan: Scan, end: int) -> WindowSpec:
+def _with_carries(
+    local: DataFrame, pieces: DataFrame, keys: Sequence[str], scans: dict[str, Scan]
+) -> DataFrame:
+    """Merge into the scans of each slice what the ``pieces`` of cut groups in the others add."""
+    for within in dict.fromkeys(scan.within for scan in scans.values()):
+        alike = {name: scan for name, scan in scans.items() if scan.within == within}
+        piece = ["_slice", *keys, *within]
+        totals = [scan.aggregate(scan.value).alias(name) for name, scan in alike.items()]
+        carries = [
+            scan.aggregate(name).over(_frame(scan, keys, ["_slice"], end=-1)).alias(f"_{name}")
+            for name, scan in alike.items()
+        ]
+        carried = attach(local, pieces.groupBy(piece).agg(*totals).select(*piece, *carries), piece)
+        merged = {name: scan.merge(F.col(f"_{name}"), F.col(name)) for name, scan in alike.items()}
+        local = carried.withColumns(merged)
+    return local
+
+
+def _frame(scan: Scan, keys: Sequence[str], order: Order, end: int) -> WindowSpec:
+    """A backward scan sorts the other way round, as a frame that shrinks takes quadratic time."""
+    sort_orders = [key.sort_order(reverse=scan.backward) for key in _sort_keys(order)]
+    window = Window.partitionBy(*keys, *scan.within).orderBy(*sort_orders)
     last = Window.unboundedFollowing if scan.whole_group else end
     return window.rowsBetween(Window.unboundedPreceding, last)

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.ordering import group_sum, running_sum, scan_groups
+from forecourt.operators.ordering import falling, group_sum, running_sum, scan_groups
 
 
 def cumulative_histogram(
@@ -21,7 +21,7 @@ def cumulative_histogram(
     return scan_groups(
         counts,
         keys,
-        [F.desc(value) if descending else value],
+        [falling(value) if descending else value],
         rows_up_to=running_sum("rows_at"),
         group_rows=group_sum("rows_at"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.amounts import money
 from forecourt.functions.clock import in_months, month_of
-from forecourt.operators.ordering import running_count, scan_groups
+from forecourt.operators.ordering import SortKey, running_count, scan_groups
 from forecourt.rules import STANDARD_GOALS, Goals
 from forecourt.sales.days import DAY_KEYS, Scorecard, attendant_days
 from forecourt.sources.tables import Source, open_tables
@@ -33,7 +33,7 @@ def award_ledger(
         .join(tables.attendants, "attendant_id")
         .select(*DAY_KEYS, "attendant", *awards)
     )
-    order = [F.asc_nulls_last("attendant"), "business_date", "attendant_id"]
+    order = [SortKey("attendant", nulls_last=True), "business_date", "attendant_id"]
     numbered = scan_groups(days, ["company_id"], order, row_no=running_count())
     rows = numbered.withColumn("month_start", month_of("business_date"))
     return publish_months(rows, output_folder(spark, output) / "award_ledger").drop("month_start")

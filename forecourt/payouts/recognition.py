@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.amounts import litres, sum_litres
 from forecourt.operators.joins import attach
 from forecourt.operators.ordering import (
+    falling,
     group_sum,
     running_count,
     running_sum,
@@ -19,6 +20,7 @@ from forecourt.sales.days import DAY_KEYS, Scorecard, attendant_days, netted_mon
 from forecourt.sales.lines import registered_only
 from forecourt.sales.stretches import stretch_of_sale, with_stretch_lengths
 from forecourt.sources.tables import Source, open_tables
+from forecourt.storage.scratch import materialize
 
 
 def attendant_leaderboard(spark: SparkSession, source: Source, places: int = 3) -> DataFrame:
@@ -33,10 +35,10 @@ def attendant_leaderboard(spark: SparkSession, source: Source, places: int = 3)
     entries = scan_groups(
         registered_only(volumes, tables),
         ["month_start"],
-        [F.desc("volume"), "company_id", "attendant_id"],
+        [falling("volume"), "company_id", "attendant_id"],
         position=running_count(),
     )
-    tie = ["month_start", "volume"]
+    entries, tie = materialize(entries), ["month_start", "volume"]
     chain_places = entries.groupBy(tie).agg(F.min("position").alias("chain_place"))
     # Spark applies a filter on the rank before the shuffle, so a large company sends few rows.
     place = F.rank().over(Window.partitionBy("company_id", "month_start").orderBy(F.desc("volume")))

@@ -31,7 +31,9 @@ def test_messy_chain_with_the_joins_of_a_large_one(spark, messy, written_plans,
         assert_scalable(*written_plans, plan_of(result))
 
 
-@pytest.mark.parametrize("name", ["carried_forward_costs", "goal_reached_times"])
+@pytest.mark.parametrize(
+    "name", ["carried_forward_costs", "goal_reached_times", "unassigned_sales_attribution"]
+)
 @pytest.mark.parametrize("receipts", [2, 400])
 def test_busy_companies_are_cut_into_stretches(spark, messy, monkeypatch, name, receipts):
     monkeypatch.setattr("forecourt.sales.stretches.RECEIPTS_PER_STRETCH", receipts)
