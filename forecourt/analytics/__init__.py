@@ -13,6 +13,7 @@ from forecourt.analytics.products import (
     monthly_volume_growth,
     product_abc_classes,
 )
+from forecourt.analytics.retention import attendant_retention_curves
 from forecourt.analytics.stations import (
     company_sales_calendar,
     hourly_demand_profile,
@@ -30,6 +31,7 @@ __all__ = [
     "approx_fill_quantiles",
     "approx_heavy_sellers",
     "approx_product_reach",
+    "attendant_retention_curves",
     "carried_forward_costs",
     "category_paths",
     "category_sales_rollup",

@@ -256,3 +256,29 @@ SELECT attendant_id, product_id, count(*) AS estimated_lines,
 FROM rung_up WHERE standing AND attendant_id IS NOT NULL AND product_id IS NOT NULL
 GROUP BY attendant_id, product_id QUALIFY estimated_lines * 1000 >= total_lines
 """
+
+ATTENDANT_RETENTION_CURVES = f"""
+{WITH_SALES},
+volumes AS (
+    SELECT attendant_id, business_date, sum(quantity) AS volume,
+           min(business_date) OVER (PARTITION BY attendant_id) AS first_date
+    FROM fuel WHERE attendant_id <> 1 GROUP BY attendant_id, company_id, business_date
+),
+careers AS (
+    SELECT bool_or(volume >= 400 AND business_date <= first_date + 6) AS early_winner,
+           (least(max(business_date), DATE '2024-03-17') - first_date)::INT AS tenure_days,
+           max(business_date) <= DATE '2024-03-17' AS has_left
+    FROM volumes GROUP BY attendant_id, first_date HAVING tenure_days >= 7
+),
+steps AS (
+    SELECT s.early_winner, s.tenure_days, count(*) AS at_risk,
+           count(*) FILTER (c.tenure_days = s.tenure_days AND has_left) AS leavers,
+           count(*) FILTER (c.tenure_days = s.tenure_days AND NOT has_left) AS stayers
+    FROM (SELECT DISTINCT early_winner, tenure_days FROM careers) s
+    JOIN careers c ON c.early_winner = s.early_winner AND c.tenure_days >= s.tenure_days
+    GROUP BY s.early_winner, s.tenure_days
+)
+SELECT *, product(1 - leavers / at_risk) OVER (PARTITION BY early_winner ORDER BY tenure_days)
+              AS retention
+FROM steps
+"""

@@ -1,5 +1,6 @@
 """Prize money across the chain: paying it, restating it and tuning the goals behind it."""
 
+from forecourt.payouts.allocation import prize_cost_allocation
 from forecourt.payouts.budget import goal_calibration, goal_sensitivity, prize_cost_cube
 from forecourt.payouts.payroll import award_ledger, monthly_payouts
 from forecourt.payouts.recognition import (
@@ -20,5 +21,6 @@ __all__ = [
     "late_change_adjustments",
     "monthly_payouts",
     "near_miss_days",
+    "prize_cost_allocation",
     "prize_cost_cube",
 ]

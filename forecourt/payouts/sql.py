@@ -114,3 +114,27 @@ SELECT DISTINCT ON (company_id, attendant_id, business_date) * FROM (
 )
 WHERE running_volume >= 400 ORDER BY lines_needed
 """
+
+PRIZE_COST_ALLOCATION = f"""
+{WITH_SALES},
+measured AS (
+    SELECT *, count(*) FILTER (net >= 20) OVER day AS fills, sum(net) OVER day AS volume,
+           sum(net) OVER (PARTITION BY company_id, attendant_id, business_date, product_id) AS own
+    FROM eligible WINDOW day AS (PARTITION BY company_id, attendant_id, business_date)
+),
+sharing AS (
+    SELECT *, 'count' AS goal FROM measured WHERE fills >= 8 AND net >= 20
+    UNION ALL SELECT *, 'product' FROM measured
+    WHERE product_id IN (12576, 12577, 12578) AND own >= 120 AND net > 0
+    UNION ALL SELECT *, 'total' FROM measured WHERE volume >= 400 AND net > 0
+),
+shares AS (
+    SELECT *, 300 * (net * 1000)::HUGEINT AS exact, sum((net * 1000)::HUGEINT) OVER prize AS total
+    FROM sharing WINDOW prize AS (PARTITION BY company_id, attendant_id, business_date, goal)
+)
+SELECT line_id, goal, company_id, attendant_id, business_date,
+       ((exact // total + (row_number() OVER (prize ORDER BY exact % total DESC, line_id)
+                           <= 300 - sum(exact // total) OVER prize)::INT)::BIGINT * 0.01)
+           ::DECIMAL(18,2) AS amount
+FROM shares WINDOW prize AS (PARTITION BY company_id, attendant_id, business_date, goal)
+"""

@@ -12,13 +12,18 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from forecourt.operators.apportionment import apportion
 from forecourt.operators.components import connected_components
 from forecourt.operators.hierarchy import lineages, subtree
 from forecourt.operators.itemsets import frequent_itemsets
 from forecourt.operators.joins import tiled_join, with_group_totals
+from forecourt.operators.neighbours import nearest_neighbours
 from forecourt.operators.ordering import (
+    SortKey,
+    falling,
     group_sum,
     number_rows,
+    remaining_min,
     running_count,
     running_max,
     running_sum,
@@ -26,7 +31,7 @@ from forecourt.operators.ordering import (
 )
 from forecourt.operators.quantiles import cumulative_histogram, is_quantile
 from forecourt.operators.similarity import edit_signatures, one_edit_pairs
-from tests.support import frame, one_edit_apart, rows_of
+from tests.support import frame, one_edit_apart, rows_of, shuffled_rows
 
 TREE = "category_id bigint, parent_id bigint"
 
@@ -61,7 +66,7 @@ def test_scans_equal_window_functions(rows):
     scanned = scan_groups(
         rows,
         ["key"],
-        [F.desc("id")],
+        [falling("id")],
         place=running_count(),
         so_far=running_sum("value"),
         peak=running_max("value"),
@@ -70,6 +75,56 @@ def test_scans_equal_window_functions(rows):
     assert rows_of(scanned) == rows_of(expected)
 
 
+@pytest.mark.parametrize("descending", [False, True])
+@pytest.mark.parametrize("nulls_last", [False, True])
+def test_scans_in_any_order_backward_and_within_subgroups(rows, descending, nulls_last):
+    rows = rows.withColumn("kind", F.col("id") % 5)
+    by_value = SortKey("value", descending, nulls_last)
+    ordered = Window.partitionBy("key").orderBy(by_value.sort_order(), "id")
+    ahead = ordered.partitionBy("key", "kind").rowsBetween(0, Window.unboundedFollowing)
+    expected = {"place": F.row_number().over(ordered), "least": F.min("id").over(ahead)}
+    scans = {"place": running_count(), "least": remaining_min("id", "kind")}
+    scanned = scan_groups(rows, ["key"], [by_value, "id"], **scans)
+    assert rows_of(scanned) == rows_of(rows.withColumns(expected))
+
+
+def test_a_scan_shuffles_its_rows_once_and_splits_a_hot_group(spark):
+    rows = spark.range(50_000).selectExpr("id", "IF(id % 3 > 0, -1, id % 999) AS key")
+    scanned = scan_groups(rows, ["key"], ["id"], place=running_count())
+    assert [count for count in shuffled_rows(scanned) if count > 200] == [50_000]
+    loads = scanned.where("key = -1").groupBy(F.spark_partition_id()).agg(F.count("place"))
+    assert max(count for _, count in loads.collect()) < 50_000 / 5
+
+
+def test_units_are_shared_by_largest_remainders(rows, lopsided):
+    expected = {}
+    for key in {key for key, _, _ in lopsided}:
+        weights = {n: n % 4 + 1 for other, n, _ in lopsided if other == key}
+        shares = {n: divmod(100 * weight, sum(weights.values())) for n, weight in weights.items()}
+        spare = 100 - sum(whole for whole, _ in shares.values())
+        lucky = sorted(shares, key=lambda n: (-shares[n][1], n))[:spare]
+        expected |= {n: whole + (n in lucky) for n, (whole, _) in shares.items()}
+    shared = apportion(rows.withColumn("weight", F.col("id") % 4 + 1), ["key"], "weight", "id", 100)
+    assert dict(rows_of(shared, "id", "units")) == expected
+
+
+@pytest.mark.parametrize("slack", [1.0, 1.5])
+def test_neighbours_are_within_the_slack_of_the_true_ones(spark, slack):
+    rng = random.Random(5)
+    vectors = [{n: rng.random() / n for n in rng.sample(range(1, 30), 9)} for _ in range(250)]
+    vectors += [vectors[0]] * 120 + [{-1: 9.0}, {}]
+    dense = [[vector.get(axis, 0.0) for axis in range(-1, 30)] for vector in vectors]
+    points = frame(spark, "id bigint, vector map<bigint, double>", enumerate(vectors))
+    found = rows_of(nearest_neighbours(points, 3, slack, cell_size=30))
+
+    assert [row[:2] for row in found] == [(n, p) for n in range(len(vectors)) for p in (1, 2, 3)]
+    assert len({(n, peer) for n, _, peer, _ in found if peer != n}) == len(found)
+    for n, place, peer, distance in found:
+        true = sorted(math.dist(dense[n], other) for other in dense)[place]
+        assert distance == pytest.approx(math.dist(dense[n], dense[peer]))
+        assert distance <= slack * true + 1e-12
+
+
 def test_rows_are_numbered_without_gaps(rows, lopsided):
     numbered = number_rows(rows, [F.asc_nulls_last("key"), "id"], "row_no")
     in_order = sorted(lopsided, key=lambda row: (row[0] is None, row[0] or "", row[1]))
