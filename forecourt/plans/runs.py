@@ -1,21 +1,19 @@
 """Running the report for every goal plan in one pass over the sales."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.amounts import from_millilitres, millilitres, money, sum_or_zero
-from forecourt.operators.joins import attach, tiled_join, with_group_totals
-from forecourt.plans.periods import GOAL_TERMS, dated_plans, on_covered_dates
+from forecourt.functions.amounts import from_millilitres, millilitres, money
+from forecourt.operators.joins import attach, tiled_join
+from forecourt.plans.periods import GOAL_TERMS, plan_days
 from forecourt.report.grid import calendar_grid
 from forecourt.rules import MARKED_PRIZE, Goals
 from forecourt.sales.days import DAY_KEYS, Scorecard, netted_prize_lines
-from forecourt.sales.lines import live_lines, registered_only
+from forecourt.sales.lines import live_lines
 from forecourt.sources.tables import SalesTables, Source, open_tables
 from forecourt.storage.scratch import materialize
 
-# Plans that agree in these measure the same days and differ only in their goals and prize.
-_SCOPE = ("company_id", "start_date", "end_date", "product_ids", "min_line_quantity")
-_PLANS_PER_PART = 64
+_STATION_DAY = ["company_id", "business_date"]
 
 
 def plan_payouts(spark: SparkSession, source: Source) -> DataFrame:
@@ -23,15 +21,14 @@ def plan_payouts(spark: SparkSession, source: Source) -> DataFrame:
 
     People and dates are kept apart, any prize is paid, and overlapping plans each pay.
     """
-    tables = open_tables(spark, source)
-    plans, card = _scoped_plans(tables), _plan_scorecard()
+    tables, card = open_tables(spark, source), _plan_scorecard()
     return (
-        registered_only(_scope_days(tables, plans, card), tables)
-        .transform(_with_plans, plans)
+        _days_under_plans(tables, card)
         .groupBy("plan_id", "attendant_id", "prize")
         .agg(F.sum(card.goals_met()).alias("goals_met"))
+        .join(tables.attendants, "attendant_id", "left_semi")
         .withColumn("payout", money(F.col("goals_met") * F.col("prize")))
-        .drop("prize")
+        .select("plan_id", "attendant_id", "goals_met", "payout")
     )
 
 
@@ -43,14 +40,12 @@ def plan_award_grids(
     As there, namesakes and dates with the same day of month are pooled, and a plan with an unusual
     prize has a blank grid unless ``mark_any_prize`` is set.
     """
-    tables = open_tables(spark, source)
-    plans, card = _scoped_plans(tables), _plan_scorecard()
+    tables, card = open_tables(spark, source), _plan_scorecard()
     awards = (
-        _scope_days(tables, plans.join(tables.companies, "company_id", "left_semi"), card)
+        _days_under_plans(tables, card)
         .join(tables.attendants, "attendant_id")
-        .groupBy("scope_id", "parts", "attendant", F.dayofmonth("business_date").alias("day"))
+        .groupBy("plan_id", *GOAL_TERMS, "attendant", F.dayofmonth("business_date").alias("day"))
         .agg(*card.pooled_measures())
-        .transform(_with_plans, plans)
         .withColumns(card.awards())
     )
     return calendar_grid(awards, ["plan_id", "attendant"], None if mark_any_prize else MARKED_PRIZE)
@@ -60,48 +55,41 @@ def _plan_scorecard() -> Scorecard:
     return Scorecard(Goals(**{name: F.col(name) for name in GOAL_TERMS}))
 
 
-def _scoped_plans(tables: SalesTables) -> DataFrame:
-    """The plans with a ``scope_id``, the lowest id of their scope, and their ``part`` of it."""
-    parts = F.ceil(F.count("*") / _PLANS_PER_PART)
-    plans = with_group_totals(dated_plans(tables), _SCOPE, scope_id=F.min("plan_id"), parts=parts)
-    return plans.withColumn("part", F.pmod(F.xxhash64("plan_id"), "parts"))
+def _days_under_plans(tables: SalesTables, card: Scorecard) -> DataFrame:
+    """The measures of each attendant day under each plan of an existing company that covers it.
 
-
-def _with_plans(days: DataFrame, plans: DataFrame) -> DataFrame:
-    """Each day with each plan of its scope. Parts keep one key from multiplying a task's rows."""
-    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    return days.withColumn("part", every_part).join(plans, ["scope_id", "part"])
-
-
-def _scope_days(tables: SalesTables, plans: DataFrame, card: Scorecard) -> DataFrame:
-    """The measures of each scope's attendant days.
-
-    Lines are added up before they meet the scopes, so a day joins each scope as a single row, and
-    the join of a company with many of both is cut into tiles.
+    Lines are added up before they meet the plans, so a day joins each plan as a single row and is
+    measured within that row. Only a station day with many sessions or plans is cut into tiles.
     """
-    days = materialize(_day_sales(tables))
-    scopes = plans.where("plan_id = scope_id").select("scope_id", "parts", *_SCOPE)
-    scope_dates = materialize(on_covered_dates(scopes, days, "business_date"))
-    qualifying = F.when(F.col("band") >= F.col("min_line_quantity"), F.col("lines"))
-    return (
-        tiled_join(days, scope_dates, ["company_id", "business_date"])
-        .select("*", F.inline("sales"))
-        .where("start_date <= first_date AND last_date <= end_date")
-        .where(F.array_contains("product_ids", F.col("product_id")))
-        .groupBy("scope_id", "parts", *DAY_KEYS)
-        .agg(sum_or_zero(qualifying).alias("qualifying_lines"), *card.volumes())
+    plans = materialize(plan_days(tables).join(tables.companies, "company_id", "left_semi"))
+    sales = _day_sales(tables, plans)
+    days = tiled_join(sales, plans, _STATION_DAY, like_left=tables.till_sessions)
+    counted = F.expr(
+        """filter(sales, sale -> start_date <= sale.first_date AND sale.last_date <= end_date
+                                 AND array_contains(product_ids, sale.product_id))"""
     )
 
+    def added_up(term: str) -> Column:
+        step = f"(total, sale) -> coalesce(total + {term}, total, {term})"
+        return F.expr(f"aggregate(sales, bigint(NULL), {step})")
+
+    volumes = {
+        f"volume_{label}": f"IF(sale.product_id = {product_id}, sale.millilitres, 0)"
+        for label, product_id in card.goals.tracked_products.items()
+    } | {"total_volume": "sale.millilitres"}
+    measures = {name: from_millilitres(added_up(term)) for name, term in volumes.items()}
+    measures["qualifying_lines"] = added_up("IF(sale.band >= min_line_quantity, sale.lines, 0)")
+    return days.withColumn("sales", counted).where("size(sales) > 0").withColumns(measures)
+
 
-def _day_sales(tables: SalesTables) -> DataFrame:
-    """Each attendant day's ``sales``, summed over all that no plan of the company tells apart.
+def _day_sales(tables: SalesTables, plans: DataFrame) -> DataFrame:
+    """Each attendant day's ``sales``, summed over all that none of that day's plans tells apart.
 
-    That leaves the product, the dates of the two clocks, and the ``band``: the highest of the
-    company's line minimums that the net quantity reaches.
+    That leaves the product, the dates of the two clocks, and the ``band``: the highest of these
+    plans' line minimums that the net quantity reaches.
     """
-    minimums = F.collect_set("min_line_quantity").alias("minimums")
-    companies = dated_plans(tables).groupBy("company_id").agg(minimums)
-    sessions = attach(tables.till_sessions, companies, ["company_id"], "inner")
+    minimums = plans.groupBy(_STATION_DAY).agg(F.collect_set("min_line_quantity").alias("minimums"))
+    sessions = attach(tables.till_sessions, minimums, _STATION_DAY, "inner")
     reached = F.filter("minimums", lambda minimum: minimum <= F.col("net_quantity"))
     traits = {
         "product_id": F.col("product_id"),
@@ -109,7 +97,7 @@ def _day_sales(tables: SalesTables) -> DataFrame:
         "last_date": F.to_date(F.greatest("issued_at", "sold_at")),
         "band": F.array_max(reached),
     }
-    volume = from_millilitres(F.sum(millilitres("net_quantity"))).alias("net_quantity")
+    volume = F.sum(millilitres("net_quantity")).alias("millilitres")
     return (
         live_lines(tables.replace(till_sessions=sessions), netted_prize_lines(tables))
         .dropna(subset=["issued_at", "sold_at"])
@@ -117,5 +105,5 @@ def _day_sales(tables: SalesTables) -> DataFrame:
         .groupBy(*DAY_KEYS, *traits)
         .agg(F.count("*").alias("lines"), volume)
         .groupBy(*DAY_KEYS)
-        .agg(F.collect_list(F.struct(*traits, "lines", "net_quantity")).alias("sales"))
+        .agg(F.collect_list(F.struct(*traits, "lines", "millilitres")).alias("sales"))
     )
