@@ -10,9 +10,9 @@ from pyspark.sql import DataFrameWriter
 from forecourt.session import build_session, session_settings
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import SalesTables, open_tables
-from tests.chains import write_table
+from tests.chains import Chain, write_table
 from tests.messy import MessyChain
-from tests.support import plan_of
+from tests.support import plan_of, rows_of
 
 # Each example runs Spark jobs, so there are few of them and they have no deadline.
 hypothesis.settings.register_profile(
@@ -26,7 +26,6 @@ def spark():
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone whose clocks change within the sample data, to expose any use of the time zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -62,6 +61,17 @@ def empty(spark, tmp_path_factory) -> SalesTables:
     return open_tables(spark, folder)
 
 
+@pytest.fixture
+def chain() -> Chain:
+    return Chain()
+
+
+@pytest.fixture
+def run(spark, chain, tmp_path):
+    """Gives a job's rows, or some of their columns, for the chain as it is by then."""
+    return lambda job, *columns: rows_of(job(spark, chain.write(tmp_path)), *columns)
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keeps small shuffles apart, so that groups span partitions as they do on large data."""

@@ -9,24 +9,13 @@ from forecourt import analytics, audits, payouts, plans, report
 from forecourt.report.grid import calendar_grid
 from forecourt.report.stages import awards_from_totals, totals_from_detail
 from forecourt.rules import RETURN_LINK_TYPE
-from tests.chains import ADDITIVE, DIESEL, ETHANOL, REGULAR, SNACK, Chain
+from tests.chains import ADDITIVE, DIESEL, ETHANOL, REGULAR, SNACK
 from tests.support import rows_of
 
 JANUARY, DAY = date(2024, 1, 1), date(2024, 1, 10)
 ANA, BRUNO = 2, 3
 
 
-@pytest.fixture
-def chain() -> Chain:
-    return Chain()
-
-
-@pytest.fixture
-def run(spark, chain, tmp_path):
-    """Gives a job's rows, or some of their columns, for the chain as it is by then."""
-    return lambda job, *columns: rows_of(job(spark, chain.write(tmp_path)), *columns)
-
-
 def test_a_near_miss_starts_at_85_percent_and_ends_below_the_goal(chain, run):
     for day, quantity in enumerate(["339.999", "340", "399.999", "400"], 11):
         chain.sell(quantity, f"2024-01-{day} 08:00")
