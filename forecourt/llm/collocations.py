@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import text_or_empty
-from forecourt.llm.stripes import count_stripes, entries
+from forecourt.llm.stripes import count_stripes
 from forecourt.operators.lookups import balanced_lookup
 from forecourt.session import fixed_shuffle_width
-from forecourt.storage.scratch import workspace
+from forecourt.storage.scratch import materialize, workspace
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -56,30 +56,30 @@ def mine_collocations(
         F.coalesce(language.cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
     )
     with workspace(documents.sparkSession) as keep:
-        counts = entries(count_stripes(texts, limits.max_words, limits.min_count))
-        ranked = _best_per_language(_scored(counts, limits), limits.best)
+        stripes = materialize(count_stripes(texts, limits.max_words, limits.min_count))
+        ranked = _best_per_language(_scored(stripes, limits), limits.best)
         return keep(ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score", "cut"))
 
 
-def _prefix_figures(counts: DataFrame) -> DataFrame:
+def _prefix_figures(stripes: DataFrame) -> DataFrame:
     """Each prefix's ``total``, and the count of its commonest ``extension`` at either end.
 
     No longer phrase around the prefix can be more common than that extension.
     """
-    extension = F.when(F.isnotnull("phrase"), F.col("count"))
-    rightwards = counts.select("lang", "prefix", "count", extension.alias("extension"))
+    extension = F.array_max(F.map_values("next")).alias("extension")
+    rightwards = stripes.select("lang", "prefix", "total", extension)
     tail = F.substr("phrase", F.instr("phrase", " ") + 1)
-    leftwards = _candidates(counts).select("lang", tail, F.lit(0), "a")
-    figures = F.sum("count").alias("total"), F.max("extension").alias("extension")
+    leftwards = _candidates(stripes).select("lang", tail, F.lit(0), "a")
+    figures = F.sum("total").alias("total"), F.max("extension").alias("extension")
     return rightwards.union(leftwards).groupBy("lang", "prefix").agg(*figures)
 
 
-def _candidates(counts: DataFrame) -> DataFrame:
-    longer = counts.where("prefix <> '' AND phrase IS NOT NULL")
-    return longer.selectExpr("lang", "phrase", "count AS a")
+def _candidates(stripes: DataFrame) -> DataFrame:
+    entries = stripes.where("prefix <> ''").select("lang", "prefix", F.explode("next"))
+    return entries.selectExpr("lang", "concat(prefix, ' ', key) AS phrase", "value AS a")
 
 
-def _scored(counts: DataFrame, limits: PhraseLimits) -> DataFrame:
+def _scored(stripes: DataFrame, limits: PhraseLimits) -> DataFrame:
     """The candidates that are not subsumed, each with its weakest cut.
 
     One join looks up both parts of all cuts. The cut before the first word is among them: its parts
@@ -89,12 +89,12 @@ def _scored(counts: DataFrame, limits: PhraseLimits) -> DataFrame:
     cut = F.col("cut")
     parts = F.array(F.slice(words, 1, cut), F.slice(words, cut + 1, limits.max_words))
     asked = (
-        _candidates(counts)
+        _candidates(stripes)
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.size(words) - 1)))
         .select("*", F.posexplode(parts).alias("side", "part"))
         .withColumn("prefix", F.array_join("part", " "))
     )
-    found = balanced_lookup(asked, _prefix_figures(counts), ["lang", "prefix"], "phrase", "left")
+    found = balanced_lookup(asked, _prefix_figures(stripes), ["lang", "prefix"], "phrase", "left")
 
     def totals(side: int) -> Column:
         listed = F.when((cut > 0) & (F.col("side") == side), F.struct("cut", "total"))

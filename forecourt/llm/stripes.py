@@ -1,200 +1,99 @@
-"""Counting the frequent phrases of a corpus as stripes (Lin and Dyer, 2010).
+"""Counting all phrases of a corpus as stripes (Lin and Dyer, 2010), in one pass over its texts.
 
-A stripe maps the words that follow a prefix to how often they do. Tasks build the stripes of their
-own texts, and Spark adds them up entry by entry. Prefixes grow by one word per pass over the texts.
+Each slice of texts gives its own stripes and sends them, in parcels, to the shards that own them.
+There they are added up entry by entry, and only then are rare phrases left out. What is shuffled is
+thus in proportion to the corpus, whatever the least count.
 
-A phrase can be frequent only if it is so without its last word and without its first. Each pass
-therefore gets a Bloom filter of the frequent phrases that the last one found. The filter only saves
-work: whatever passes it by mistake is counted exactly and then found to be rare.
+No task writes more than a fixed number of parcels. A corpus that needs more shards than that gets
+further rounds, in each of which a task merges some parcels of a shard and deals them to its parts.
 """
 
 from collections.abc import Iterator
-from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from forecourt.llm.batches import Ragged, ascending, find, numbered, reuse_freed_memory, slices
-from forecourt.llm.hashing import extend, word_hashes
-from forecourt.llm.word_spans import WordSpans, is_one_of
+from forecourt.llm.batches import reuse_freed_memory, slices
+from forecourt.llm.corpus import dealt_in_turn
+from forecourt.llm.stripe_table import (
+    PARCELS,
+    STRIPES,
+    frequent_stripes,
+    from_texts,
+    merged,
+    phrase_hashes,
+    to_parcels,
+)
 from forecourt.session import fixed_shuffle_width
-from forecourt.storage.scratch import materialize_observed
 
-# No phrase reaches across one of these.
-PIECE_ENDS = b".,;:!?\n\v\f\r"
+# A task holds the stripes of this much text at a time, be they its own or those of a shard.
+SLICE_BYTES = 4 << 20
+FAN_OUT = 256
 
-# The entry for the end of a piece and for all rare words, so that a stripe adds up to the count of
-# its prefix.
-OTHER = ""
+_SAMPLED_BYTES_PER_SHARD = 16 << 10
+_MOST_HEAVY_PHRASES = 1 << 20
 
-# The filter has a 64-bit cell for every two phrases, but never more than these 16 MB.
-MOST_FILTER_CELLS = 1 << 21
 
-_KEY = ("lang", "prefix", "part")
-_STRIPES = "lang string, prefix string, part int, next map<string, long>"
-_SLICE_BYTES = 8 << 20
-_PARTS_PER_TASK = 4
+def count_stripes(texts: DataFrame, max_words: int, min_count: int) -> DataFrame:
+    """The stripes of all phrases with ``min_count`` occurrences and up to ``max_words`` words.
 
+    ``texts`` has a ``text`` and a ``lang``, neither null. A row has a ``lang``, a ``prefix``, its
+    ``total`` count, and in the map ``next`` each word that extends it to a frequent phrase. The
+    empty prefix occurs once per word. A common prefix has several rows, whose entries differ and
+    whose totals add up.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    needed = -(-size // SLICE_BYTES)
+    rounds = [FAN_OUT]
+    while rounds[-1] < needed:
+        rounds.append(rounds[-1] * min(FAN_OUT, -(-needed // rounds[-1])))
+    heavy = _heavy_phrases(texts, max_words - 1, size, rounds[-1])
+    tasks = max(needed, fixed_shuffle_width(texts.sparkSession))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
+        for batch in slices(batches, SLICE_BYTES):
+            yield to_parcels(from_texts(batch, max_words), heavy, rounds[0])
 
-class _Prefixes(NamedTuple):
-    """What a pass knows of its prefixes, all of bounded size.
+    def sent_on(bundles: GroupedData, n_shards: int) -> DataFrame:
+        def merge_and_deal(parcels: pa.Table) -> pa.Table:
+            return pa.table(to_parcels(merged(parcels), heavy, n_shards))
 
-    ``cells`` is their Bloom filter. ``heavy`` are the sorted hashes of those that are too common
-    for one task, and ``parts`` says into how many parts each one's stripe is cut by next word. Its
-    last value holds for all other prefixes.
-    """
+        return bundles.applyInArrow(merge_and_deal, PARCELS)
 
-    n_words: int
-    cells: np.ndarray
-    heavy: np.ndarray
-    parts: np.ndarray
+    def finish(parcels: pa.Table) -> pa.Table:
+        reuse_freed_memory()
+        return frequent_stripes(merged(parcels, min_count), min_count)
 
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        cells, bits = _filter_bits(hashes, len(self.cells))
-        return self.cells[cells] & bits == bits
+    def bundled(parcels: DataFrame, n_shards: int) -> GroupedData:
+        per_shard = rounds[-1] // n_shards
+        bundle = F.col("shard") * per_shard + F.pmod(F.xxhash64("spellings"), F.lit(per_shard))
+        return dealt_in_turn(parcels.withColumn("bundle", bundle), "bundle", F.col("bundle"), tasks)
 
+    parcels = texts.mapInArrow(send, PARCELS)
+    for n_shards, n_parts in zip(rounds, rounds[1:]):
+        parcels = sent_on(bundled(parcels, n_shards), n_parts)
+    return bundled(parcels, rounds[-1]).applyInArrow(finish, STRIPES)
 
-def count_stripes(texts: DataFrame, max_words: int, min_count: int) -> DataFrame:
-    """The stripes that hold all phrases of ``min_count`` occurrences and up to ``max_words`` words.
 
-    ``texts`` has a ``text`` and a ``lang``, neither null. A row is one ``part`` of the stripe of a
-    ``lang`` and ``prefix``. Its map ``next`` has an entry for each word that makes a frequent
-    phrase, and :data:`OTHER` for the rest. The empty prefix's stripe counts the single words.
-    """
-    spark = texts.sparkSession
-    tasks = fixed_shuffle_width(spark)
-    most_parts = _PARTS_PER_TASK * tasks
-    seeded = texts.select("text", "lang", F.xxhash64("lang").alias("seed"))
-    occurrences = F.aggregate(F.map_values("next"), F.lit(0).cast("long"), lambda a, b: a + b)
-    phrases = F.size(F.array_remove(F.map_keys("next"), OTHER))
-
-    levels = []
-    prefixes = _Prefixes(0, np.array([-1]), np.empty(0, np.uint64), np.array([most_parts]))
-    while True:
-        shared = spark.sparkContext.broadcast(prefixes)
-        merged = _merged(_local_stripes(seeded, shared).repartition(tasks, *_KEY), min_count)
-        level, seen = materialize_observed(merged, phrases=F.sum(phrases), total=F.sum(occurrences))
-        shared.destroy()
-        levels.append(level)
-        if len(levels) == max_words or not seen["phrases"]:
-            return reduce(DataFrame.union, levels)
-        n_cells = min(seen["phrases"] // 2 + 1, MOST_FILTER_CELLS)
-        prefixes = _as_prefixes(level, len(levels), n_cells, seen["total"] / most_parts)
-
-
-def entries(stripes: DataFrame) -> DataFrame:
-    """Each entry's ``lang``, ``prefix``, ``count`` and ``phrase``, which is null for the rest."""
-    listed = stripes.select("lang", "prefix", F.explode("next").alias("word", "count"))
-    phrase = F.when(F.col("word") != OTHER, F.ltrim(F.concat_ws(" ", "prefix", "word")))
-    return listed.select("lang", "prefix", "count", phrase.alias("phrase"))
-
-
-def _merged(stripes: DataFrame, min_count: int) -> DataFrame:
-    """Add up the stripes of each key where they have met. These sums can spill, unlike a map."""
-
-    def added(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_KEY, "word").agg(F.sum("count").alias("count"))
-
-    counts = added(stripes.select(*_KEY, F.explode("next").alias("word", "count")))
-    if_frequent = F.when(F.col("count") >= min_count, F.col("word")).otherwise(OTHER)
-    stripe = F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("next")
-    return added(counts.withColumn("word", if_frequent)).groupBy(*_KEY).agg(stripe)
-
-
-def _local_stripes(texts: DataFrame, prefixes: Broadcast) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reuse_freed_memory()
-        return (_stripes_of(batch, prefixes.value) for batch in slices(batches, _SLICE_BYTES))
-
-    return texts.mapInArrow(count, _STRIPES)
-
-
-def _stripes_of(batch: pa.RecordBatch, prefixes: _Prefixes) -> pa.RecordBatch:
-    spans = WordSpans.of(pc.ascii_lower(batch["text"]), b" \t" + PIECE_ENDS)
-    words, vocabulary = spans.encoded()
-    ids, texts, room, length = words.values, words.owners, _words_left(spans), prefixes.n_words
-    other, id_hashes = len(vocabulary), np.append(word_hashes(vocabulary).values, np.uint64(0))
-
-    places = np.flatnonzero(room >= length)
-    hashes = batch["seed"].to_numpy().view(np.uint64)[texts[places]]
-    for step in range(length):
-        hashes = extend(hashes, id_hashes[ids[places + step]])
-    passed = np.flatnonzero(prefixes.may_hold(hashes))
-    places, hashes = places[passed], hashes[passed]
-
-    # A phrase is followed up only if what is left without its first word is a prefix too.
-    is_open = (room[places] > length) & ((length == 0) | (np.diff(places, append=-1) == 1))
-    following = np.where(is_open, ids.take(places + length, mode="clip"), other)
-    n_parts = prefixes.parts[find(prefixes.heavy, hashes)]
-    parts = (id_hashes[following] >> np.uint64(32)).view(np.int64) * n_parts >> 32
-
-    stripe = batch["lang"].dictionary_encode().indices.to_numpy()[texts[places]]
-    for column in (*(ids[places + step] for step in range(length)), parts):
-        different, stripe = numbered(stripe * np.int64(column.max(initial=0) + 1) + column)
-    example = np.empty(len(different), np.int64)
-    example[stripe] = np.arange(len(places))
-
-    keys, counts = np.unique(stripe * np.int64(other + 1) + following, return_counts=True)
-    owners, next_ids = np.divmod(keys, other + 1)
-    bounds = np.searchsorted(owners, np.arange(len(example) + 1)).astype(np.int32)
-    vocabulary = pa.concat_arrays([vocabulary, pa.array([OTHER])])
-    spelled = vocabulary.take(ids[places[example, None] + np.arange(length)].reshape(-1))
-    prefix = Ragged(spelled, length * np.arange(len(example) + 1)).to_lists()
-    return pa.record_batch(
-        {
-            "lang": batch["lang"].take(texts[places[example]]),
-            "prefix": pc.binary_join(prefix, " "),
-            "part": parts[example].astype(np.int32),
-            "next": pa.MapArray.from_arrays(bounds, vocabulary.take(next_ids), counts),
-        }
-    )
-
-
-def _words_left(spans: WordSpans) -> np.ndarray:
-    """How many words there are from each one to the end of its piece."""
-    marks = np.flatnonzero(is_one_of(spans.texts.values, PIECE_ENDS))
-    bounds = np.sort(np.concatenate((np.searchsorted(spans.starts, marks), spans.offsets)))
-    return np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(spans.starts))
-
-
-def _as_prefixes(stripes: DataFrame, n_words: int, n_cells: int, part_size: float) -> _Prefixes:
-    """The frequent phrases of one pass as the prefixes of the next.
-
-    At most ``n_cells`` rows are collected, with fewer heavy phrases than the total holds parts.
+def _heavy_phrases(texts: DataFrame, max_words: int, size: int, n_shards: int) -> np.ndarray:
+    """The sorted hashes of phrases that occur once or more per 100 bytes of one shard's text.
+
+    They only balance the shards, so a sample is enough, and so is a bounded list of the commonest.
     """
 
-    def hash_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = word_hashes(batch["phrase"]).values.reshape(-1, n_words)
-            hashes = reduce(extend, words.T, batch["seed"].to_numpy().view(np.uint64))
-            columns = [*_filter_bits(hashes, n_cells), hashes.view(np.int64), batch["parts"]]
-            yield pa.record_batch(columns, ["cell", "bits", "hash", "parts"])
-
-    parts = F.ceil(F.col("count") / part_size).alias("parts")
-    if_heavy = F.when(F.col("parts") > 1, F.struct("hash", "parts"))
-    filled = (
-        entries(stripes)
-        .dropna(subset="phrase")
-        .select("phrase", F.xxhash64("lang").alias("seed"), parts)
-        .mapInArrow(hash_phrases, "cell long, bits long, hash long, parts long")
-        .groupBy("cell")
-        .agg(F.bit_or("bits").alias("bits"), F.collect_list(if_heavy).alias("heavy"))
-        .toArrow()
-    )
-    cells = np.zeros(n_cells, np.int64)
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    heavy = filled["heavy"].combine_chunks().flatten()
-    hashes, order = ascending(heavy.field("hash").to_numpy().view(np.uint64))
-    return _Prefixes(n_words, cells, hashes, np.append(heavy.field("parts").to_numpy()[order], 1))
-
-
-def _filter_bits(hashes: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The filter cell of each hash, and its three bits there."""
-    cells = (hashes >> np.uint64(32)).view(np.int64) * n_cells >> 32
-    signed = hashes.view(np.int64)
-    return cells, 1 << (signed & 63) | 1 << (signed >> 6 & 63) | 1 << (signed >> 12 & 63)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, SLICE_BYTES):
+            levels = from_texts(batch, max_words)
+            for level, hashes in zip(levels, phrase_hashes(levels)):
+                counted = pa.record_batch({"hash": hashes.view(np.int64), "count": level.counts})
+                yield counted.filter(level.counts > 1)
+
+    sampled = min(size, _SAMPLED_BYTES_PER_SHARD * n_shards)
+    counts = texts.sample(sampled / size, seed=0).mapInArrow(count, "hash long, count long")
+    totals = counts.groupBy("hash").agg(F.sum("count").alias("count"))
+    heavy = totals.where(100 * F.col("count") >= sampled / n_shards)
+    commonest = heavy.orderBy(F.desc("count")).limit(_MOST_HEAVY_PHRASES).toArrow()
+    return np.sort(commonest["hash"].to_numpy().view(np.uint64))

@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.llm import collocations, stripes
+from forecourt.llm import collocations, stripe_table, stripes
 from forecourt.llm.collocations import PhraseLimits, cohesion, mine_collocations
 from forecourt.llm.corpus import read_table
 from forecourt.llm.queries import phrase_collocations
@@ -26,15 +28,16 @@ ROWS = [
 
 
 @pytest.mark.parametrize(
-    ("limits", "filter_cells"),
+    ("limits", "fan_out", "slice_bytes"),
     [
-        (PhraseLimits(min_count=3), stripes.MOST_FILTER_CELLS),
-        (PhraseLimits(min_count=2, max_words=3, subsumed_percent=60, best=25), 1),
+        (PhraseLimits(min_count=3), stripes.FAN_OUT, stripes.SLICE_BYTES),
+        (PhraseLimits(min_count=2, max_words=3, subsumed_percent=60, best=25), 4, 8000),
     ],
-    ids=["roomy filter", "saturated filter"],
+    ids=["one round", "three rounds"],
 )
-def test_odd_rows_give_the_ranking_of_brute_force(spark, monkeypatch, limits, filter_cells):
-    monkeypatch.setattr(stripes, "MOST_FILTER_CELLS", filter_cells)
+def test_odd_rows_give_the_ranking_of_brute_force(spark, monkeypatch, limits, fan_out, slice_bytes):
+    monkeypatch.setattr(stripes, "FAN_OUT", fan_out)
+    monkeypatch.setattr(stripes, "SLICE_BYTES", slice_bytes)
     monkeypatch.setattr(collocations, "_LISTS_PER_MERGE", 3)
     table = with_clashing(frame(spark, TEXTS, ROWS).repartition(3), "seed prefix phrase rank n")
     expected = brute_force.collocations(ROWS, limits)
@@ -42,20 +45,26 @@ def test_odd_rows_give_the_ranking_of_brute_force(spark, monkeypatch, limits, fi
     assert {row[0] for row in expected} == {"", "de", "en", "fr", "ties", "und"}
 
 
-def test_a_stripe_adds_up_to_its_prefix_and_a_hot_one_is_cut_into_parts(spark):
-    rows = [("en", f"the w{n % 200}x the {prose(n, 3)}") for n in range(1000)]
-    counts = brute_force.phrase_counts(rows, 3)["en"]
-    found = rows_of(stripes.count_stripes(frame(spark, TEXTS, rows).repartition(3), 3, 5))
+def test_stripes_hold_all_frequent_phrases_and_hot_ones_are_cut_into_parts(spark):
+    rows = [("en", f"of the w{n % 2000}x {prose(n % 1000, 3)}") for n in range(10_000)]
+    counts = brute_force.phrase_counts(rows, 4)["en"]
+    found = rows_of(stripes.count_stripes(frame(spark, TEXTS, rows).repartition(3), 4, 5))
 
-    totals, parts, frequent = Counter(), Counter(), {}
-    for _, prefix, _, following in found:
+    totals, parts, entries = Counter(), Counter(), {(): counts[()]}
+    for _, prefix, total, following in found:
         words = tuple(prefix.split())
-        totals[words] += sum(count for _, count in following)
+        totals[words] += total
         parts[words] += 1
-        frequent |= {(*words, word): count for word, count in following if word}
-    assert totals == {prefix: counts[prefix] for prefix in totals}
-    assert frequent == {phrase: count for phrase, count in counts.items() if phrase and count >= 5}
-    assert parts[("the",)] > 2 and parts[("w7x",)] == 1
+        entries |= {(*words, word): count for word, count in following}
+    assert entries == totals == {phrase: count for phrase, count in counts.items() if count >= 5}
+    assert parts[("of", "the")] > 200 and parts[("w7x",)] == 1
+
+
+def test_counts_beyond_32_bits_survive_their_parcels():
+    levels = stripe_table.from_texts(pa.record_batch({"lang": ["en"], "text": ["a b"]}), 2)
+    huge = [level._replace(counts=level.counts << 40) for level in levels]
+    parcels = pa.Table.from_batches([stripe_table.to_parcels(huge, np.empty(0, "u8"), 1)] * 3)
+    assert stripe_table.merged(parcels)[2].counts.tolist() == [3 << 40]
 
 
 def test_scores_are_exact_beyond_64_bits(spark):
