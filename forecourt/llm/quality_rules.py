@@ -5,23 +5,33 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.corpus import WORD, let, text_or_empty, words_of
-from forecourt.operators.joins import attach
+from forecourt.functions.amounts import sum_or_zero
+from forecourt.functions.flags import holds
+from forecourt.llm.corpus import WORD, let, single_spaced, text_or_empty, words_of
+from forecourt.operators.joins import attach, with_group_totals
+from forecourt.operators.lookups import balanced_lookup, heavy_keys
 from forecourt.storage.scratch import materialize, workspace
 
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 3
+_SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+# The scripts that are written without spaces between words.
+_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Khmer", "Lao", "Myanmar", "Thai", "Tibetan")
+
+_TEXT, _LINE = ["host", "content"], ["host", "line"]
 
 
 @dataclass(frozen=True)
 class QualityLimits:
     """A text fails with fewer than ``min_words`` or over ``max_repeat_percent`` repeated words.
 
-    A line is boilerplate if it is in more than ``max_line_documents`` of a host's documents,
-    however large the host is. Lines with fewer than three words that hold a letter recur by chance,
-    so they must also be in more than ``max_line_percent`` of them; for two such words, more than
-    ``max_pair_documents`` are enough too. A document is depleted if removing boilerplate leaves it
-    less than ``min_left_percent`` of its words, or fewer than ``min_left_words``.
+    A line is frequent if it is in more than ``max_line_documents`` of a host's documents, however
+    large the host is. Lines with fewer than three words that hold a letter recur by chance, so they
+    must also be in more than ``max_line_percent`` of them; for two such words, more than
+    ``max_pair_documents`` are enough too. In scripts without spaces, two letters count as such a
+    word. A part of a text is too little if it has less than ``min_left_percent`` of its words, or
+    fewer than ``min_left_words``.
     """
 
     min_words: int = 50
@@ -32,6 +42,10 @@ class QualityLimits:
     min_left_words: int = 20
     max_pair_documents: int = 20
 
+    def too_little(self, words: Column) -> Column:
+        of_text = self.min_left_percent * F.col("n_words")
+        return (words < self.min_left_words) | (100 * words < of_text)
+
 
 def apply_quality_rules(
     documents: DataFrame, host: Column | str = "source", limits: QualityLimits = QualityLimits()
@@ -44,42 +58,42 @@ def apply_quality_rules(
     Of the cleaning: ``n_removed_lines``, ``n_left_words``, ``depleted``, and ``document``, which is
     the whole input row with the cleaned ``text``. It is ``kept`` if neither failed nor depleted.
 
-    Lines are compared in lower case, with all numbers alike and white space squeezed. Blank lines
-    stay. Copies of a text count as one document of their host, so a text is not removed for being
-    copied, and repeated rows get equal results. A null text is empty and a null host is one host.
-    Other columns, whatever their names, appear only inside ``document``.
+    Lines are compared in lower case, with all numbers alike and white space squeezed. Texts with
+    the same lines count as one document of their host. Frequent lines are removed, blank ones stay,
+    and a text that has lost any is depleted if too little is left.
+
+    An article is not lost for being copied. A text is a *copy* if too little of it lies in lines
+    that no other document of the host has, and a frequent line is *copied* if most documents that
+    have it are copies. Each line's first holder is the document with the smallest id that has it
+    and does not fail. A text that is first to hold most of its words keeps its copied lines. One
+    that loses such a line is depleted if too little is left of what it is first to hold.
+
+    Repeated rows get equal results. A null text is empty, a null host is one host and a null id is
+    the largest. Texts of any length are judged whole, and an empty table gives an empty one. Other
+    columns, whatever their names, appear only inside ``document``.
     """
-    host = F.col(host) if isinstance(host, str) else host
     rows = documents.select(
         "doc_id",
         F.struct("*").alias("document"),
-        host.alias("host"),
+        F.xxhash64(host).alias("host"),
         text_or_empty().alias("text"),
         F.xxhash64(text_or_empty()).alias("content"),
     )
     with workspace(documents.sparkSession) as keep:
-        boilerplate = keep(_boilerplate(rows, limits))
+        measured = materialize(_measured(rows, limits))
+        texts = measured.select(*_TEXT, *_SIGNALS, "base_failed").distinct()
+        verdicts = keep(texts.join(_losses(_shared_lines(measured, limits), limits), _TEXT, "left"))
+        common_texts = keep(heavy_keys(measured, _TEXT))
 
-    # Generators keep later filters from being pushed down, where they would repeat the work.
-    measured = rows.select("*", F.inline(F.array(text_signals(F.col("text")))))
-    n_words, removed = F.col("n_words"), F.coalesce("removed_lines", F.array())
-    left = n_words - F.coalesce("removed_words", F.lit(0))
-    repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
-    failed = (n_words < limits.min_words) | repetitive
-    too_little = (left < limits.min_left_words) | (100 * left < limits.min_left_percent * n_words)
-    depleted = (left < n_words) & too_little
+    depleted = F.coalesce("depleted", F.lit(False))
     cleaned = _without_lines(F.col("document.text"), F.col("removed_lines"))
-    return attach(measured, boilerplate, ["host", "content"]).select(
+    return balanced_lookup(rows, verdicts, _TEXT, "doc_id", "left", common_texts).select(
         "doc_id",
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
-        failed.alias("base_failed"),
-        (~failed & ~depleted).alias("kept"),
-        F.size(removed).cast("long").alias("n_removed_lines"),
-        left.alias("n_left_words"),
+        *_SIGNALS,
+        "base_failed",
+        (~F.col("base_failed") & ~depleted).alias("kept"),
+        F.size(F.coalesce("removed_lines", F.array())).cast("long").alias("n_removed_lines"),
+        (F.col("n_words") - F.coalesce("removed_words", F.lit(0))).alias("n_left_words"),
         depleted.alias("depleted"),
         F.col("document").withField("text", cleaned).alias("document"),
     )
@@ -135,42 +149,87 @@ def _words_in_repeated_windows(windows: Column) -> Column:
     return F.when(_surplus(windows) == 0, 0).otherwise(let(starts, covered))
 
 
-def _boilerplate(rows: DataFrame, limits: QualityLimits) -> DataFrame:
-    """``removed_lines``, by number, and ``removed_words`` for each text of a host that has any."""
-    squeezed = F.trim(F.regexp_replace("raw", r"[\x09-\x0D]\s*| \s+", " "))
-    spaces = F.octet_length("line") - F.octet_length(F.replace(F.col("line"), F.lit(" ")))
-    lines = materialize(
-        rows.select("host", "content", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-        .where(F.col("raw").rlike(WORD))
-        .withColumn("line", squeezed)
-        .select(
-            "host",
-            "content",
-            "number",
-            F.xxhash64(F.regexp_replace(F.lower("line"), "[0-9]+", "0")).alias("line"),
-            (spaces + 1).alias("words"),
-            _ceiling(F.col("raw"), limits).alias("ceiling"),
-        )
+def _measured(rows: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Each row's signals and the hashes of its ``lines``, in place of its text."""
+
+    def described(raw: Column, number: Column) -> Column:
+        def figures(line: Column) -> Column:
+            spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+            return F.struct(
+                number.alias("number"),
+                F.xxhash64(F.regexp_replace(F.lower(line), "[0-9]+", "0")).alias("line"),
+                (spaces + 1).alias("words"),
+                _ceiling(line, limits).alias("ceiling"),
+            )
+
+        return F.when(raw.rlike(WORD), let(single_spaced(raw), figures))
+
+    lines = F.array_compact(F.transform(F.split("text", "\n"), described)).alias("lines")
+    signals = F.inline(F.array(text_signals(F.col("text"))))
+    n_words = F.col("n_words")
+    repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
+    measured = rows.select("doc_id", *_TEXT, lines, signals)
+    return measured.withColumn("base_failed", (n_words < limits.min_words) | repetitive)
+
+
+def _shared_lines(measured: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Each text's lines that another document has too, with ``is_frequent`` and ``is_first``."""
+    turn = F.coalesce(F.col("doc_id").try_cast("long"), F.lit(2**63 - 1))
+    document = F.xxhash64(F.sort_array(F.array_distinct("lines.line")))
+    # As a generator's output, the hash is computed once per text and not once per line.
+    texts = measured.withColumn("turn", turn).withColumn("document", F.explode(F.array(document)))
+    lines = texts.select(*_TEXT, "document", "base_failed", "turn", "n_words", F.inline("lines"))
+
+    holders = F.count_distinct("document").alias("holders")
+    hosts = texts.where("size(lines) > 0").groupBy("host").agg(holders).toDF("host", "of_host")
+    counts = lines.groupBy(*_LINE, "ceiling").agg(holders).where("holders > 1")
+    is_widespread = 100 * F.col("holders") > limits.max_line_percent * F.col("of_host")
+    above_limit = F.col("holders") > limits.max_line_documents
+    is_frequent = holds(above_limit & (is_widespread | (F.col("holders") > F.col("ceiling"))))
+    shared = attach(counts, hosts, ["host"]).select(*_LINE, is_frequent.alias("is_frequent"))
+
+    held = attach(lines, materialize(shared), _LINE, "inner")
+    held = held.groupBy(held.drop("turn", "ceiling").columns).agg(F.min("turn").alias("turn"))
+    first = F.min(F.struct("base_failed", "turn", "document"))["document"]
+    held = with_group_totals(held, _LINE, first_holder=first)
+    return held.withColumn("is_first", F.col("document") == F.col("first_holder"))
+
+
+def _losses(shared: DataFrame, limits: QualityLimits) -> DataFrame:
+    """``removed_lines``, by number, ``removed_words`` and ``depleted`` of texts that lose any."""
+
+    def words_where(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("words")))
+
+    frequent = F.when(F.col("is_frequent"), F.struct("number", "line", "words", "is_first"))
+    texts = shared.groupBy(*_TEXT, "document", "n_words").agg(
+        limits.too_little(F.col("n_words") - F.sum("words")).alias("is_copy"),
+        (F.col("n_words") - words_where(~F.col("is_first"))).alias("first_held"),
+        F.collect_list(frequent).alias("lines"),
     )
-    texts = F.count_distinct("content")
-    hosts = lines.groupBy("host").agg(texts.alias("host_texts"))
-    counts = lines.groupBy("host", "line", "ceiling").agg(texts.alias("texts"))
-    frequent = attach(counts.where(F.col("texts") > limits.max_line_documents), hosts, ["host"])
-    is_widespread = 100 * F.col("texts") > limits.max_line_percent * F.col("host_texts")
-    frequent = frequent.where(is_widespread | (F.col("texts") > F.col("ceiling")))
+    copies = F.count_distinct(F.when(F.col("is_copy"), F.col("document")))
+    lines = texts.select(*texts.columns[:-1], F.inline("lines"))
+    lines = with_group_totals(lines, _LINE, is_copied=2 * copies > F.count_distinct("document"))
+
+    left = F.col("n_words") - F.sum("words")
+    left_of_its_own = F.col("first_held") - words_where(F.col("is_first"))
+    depleted = limits.too_little(F.when(F.bool_or("is_copied"), left_of_its_own).otherwise(left))
     return (
-        attach(lines, materialize(frequent.select("host", "line")), ["host", "line"], "inner")
-        .distinct()
-        .groupBy("host", "content")
-        .agg(F.collect_list("number").alias("removed_lines"), F.sum("words").alias("removed_words"))
+        lines.where("NOT (is_copied AND 2 * first_held > n_words)")
+        .groupBy(*_TEXT, "n_words", "first_held")
+        .agg(F.collect_list("number"), F.sum("words"), depleted)
+        .drop("n_words", "first_held")
+        .toDF(*_TEXT, "removed_lines", "removed_words", "depleted")
     )
 
 
 def _ceiling(line: Column, limits: QualityLimits) -> Column:
     """How many texts may share a line on a host of any size; null if only their share counts."""
+    unspaced = "".join(rf"\p{{Is{script}}}" for script in _UNSPACED_SCRIPTS)
 
     def has_words(count: int) -> Column:
-        return line.rlike(rf"^(?:\P{{L}}*+\p{{L}}\S*+){{{count}}}")
+        spaced = line.rlike(rf"^(?:\P{{L}}*+\p{{L}}\S*+){{{count}}}")
+        return spaced | line.rlike(rf"^(?:[^{unspaced}]*+[{unspaced}]){{{2 * count}}}")
 
     pair_ceiling = F.when(has_words(2), limits.max_pair_documents)
     return F.when(has_words(3), limits.max_line_documents).otherwise(pair_ceiling)

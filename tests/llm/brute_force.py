@@ -159,9 +159,15 @@ def phrase_places(text: str | None, phrases) -> list[tuple[int, str]]:
 
 
 def template_matches(text: str | None, templates, percent: int, step: int) -> list[tuple]:
-    sequence = alphanumeric_words(text)
-    wanted = [(label, set(alphanumeric_words(template))) for label, template in templates]
-    blocks = {at: set(sequence[at : at + 2 * step]) for at in range(0, len(sequence), step)}
+    def tokens(template: str) -> set:
+        own = alphanumeric_words(template)
+        return set(own if len(set(own)) >= 12 else windows(own, 2))
+
+    sequence, wanted = alphanumeric_words(text), [(label, tokens(t)) for label, t in templates]
+    blocks = {
+        at: {*sequence[at : at + 2 * step], *windows(sequence[at : at + 2 * step + 1], 2)}
+        for at in range(0, len(sequence), step)
+    }
     return sorted(
         (at, label, len(template & block) / len(template))
         for at, block in blocks.items()
@@ -239,3 +245,38 @@ def collocations(rows: list[tuple], limits) -> list[tuple]:
         scored.sort(key=lambda row: (-row[5], -row[1], row[0].encode()))
         listed += [(lang, rank, *row) for rank, row in enumerate(scored[: limits.best], 1)]
     return sorted(listed)
+
+
+def line_verdicts(rows: list[tuple[int, str]], limits) -> list[tuple[list[int], bool]]:
+    """The removed line numbers and depletion of one host's texts, whose lines all have 3 words."""
+    texts = [
+        [" ".join(words(re.sub("[0-9]+", "0", line.lower()))) for line in text.split("\n")]
+        for _, text in rows
+    ]
+    holders, first = defaultdict(set), {}
+    for (doc_id, text), lines in zip(rows, texts):
+        n_words, *_, n_repeat = text_signals(text)
+        failed = n_words < limits.min_words or 100 * n_repeat > limits.max_repeat_percent * n_words
+        for line in lines:
+            holders[line].add(frozenset(lines))
+            first[line] = min(first.get(line, (2,)), (failed, doc_id, frozenset(lines)))
+
+    def size(lines) -> int:
+        return sum(len(line.split()) for line in lines)
+
+    def too_little(part, lines: list[str]) -> bool:
+        return size(part) < max(limits.min_left_words, limits.min_left_percent * size(lines) / 100)
+
+    own = {line for line in holders if len(holders[line]) == 1}
+    copies = {frozenset(t) for t in texts if too_little([line for line in t if line in own], t)}
+    frequent = {line for line in holders if len(holders[line]) > limits.max_line_documents}
+    copied = {line for line in frequent if 2 * len(holders[line] & copies) > len(holders[line])}
+
+    def verdict(lines: list[str]) -> tuple[list[int], bool]:
+        first_held = [line for line in lines if first[line][2] == frozenset(lines)]
+        lost = (frequent - copied if 2 * size(first_held) > size(lines) else frequent) & set(lines)
+        left = [line for line in (first_held if lost & copied else lines) if line not in lost]
+        numbers = [number for number, line in enumerate(lines) if line in lost]
+        return numbers, bool(lost) and too_little(left, lines)
+
+    return list(map(verdict, texts))

@@ -2,15 +2,19 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from forecourt.llm.quality_rules import QualityLimits, apply_quality_rules
+from forecourt.storage.scratch import materialize
 from tests.llm import brute_force
 from tests.llm.texts import documents, odd_corpus, with_clashing
 from tests.support import frame, rows_of
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 DOCUMENTS = "doc_id long, text string, source string"
+LIMITS = QualityLimits()
 
 
 def line(seed: int, n_words: int) -> str:
@@ -66,13 +70,18 @@ def test_a_large_host_loses_boilerplate_that_is_in_under_one_percent_of_its_text
     # A made-up line, the number of texts that have it, and their removed lines and depletion.
     cases = [
         ("All rights reserved.", 6, 1, False),
-        (line(9000, 200), 6, 1, True),
+        (line(9000, 200), 1, 0, False),
+        (line(9000, 200), 5, 1, True),
         (line(9001, 200), 5, 0, False),
         ("Read more", 21, 1, False),
         ("Thank you", 20, 0, False),
         ("Yes.", 30, 0, False),
         ("| 12 | 34 | kg", 30, 0, False),
         ("Menu", 31, 1, False),
+        ("本网站使用小型文本文件", 6, 1, False),
+        ("เว็บไซต์นี้ใช้คุกกี้", 6, 1, False),
+        ("阅读更多", 21, 1, False),
+        ("是的。", 30, 0, False),
     ]
     rows = [(shared, *verdict) for shared, texts, *verdict in cases for _ in range(texts)]
     rows += [("", 0, False)] * (3000 - len(rows))
@@ -83,5 +92,44 @@ def test_a_large_host_loses_boilerplate_that_is_in_under_one_percent_of_its_text
     ]
 
 
+@pytest.mark.parametrize("copies", [6, 600])
+def test_near_copies_on_one_host_leave_one_whole_article(spark, copies):
+    def variants(article: list[str], n: int) -> list[list[str]]:
+        one_edited = [row + f" {line(-n, 1)}" * (at == n % 10) for at, row in enumerate(article)]
+        return [[*article[:-1], article[-1] + " " * n], [*article, f"Viewed {n} times"], one_edited]
+
+    banner = "We use cookies here"
+    articles = [[line(10 * a + n, 20) for n in range(10)] for a in range(3)]
+    texts = [variants(articles[kind], n)[kind] for n in range(copies) for kind in range(3)]
+    texts += [[line(n, 60)] for n in range(1000, 3000)]
+    rows = [(n, "\n".join([banner, *lines]), "news") for n, lines in enumerate(texts)]
+    cleaned = materialize(corpus_pipeline.clean_lines(spark, frame(spark, DOCUMENTS, rows), ""))
+    left = rows_of(corpus_pipeline.drop_near_duplicates(spark, cleaned, ""), "doc_id", "text")
+    assert left == [(n, "\n".join(texts[n])) for n in [0, 1, 2, *range(3 * copies, len(texts))]]
+
+
+def test_removed_lines_and_depletion_equal_brute_force(spark):
+    rng, hosts = random.Random(4), {}
+    for host in ("a", "b", None):
+        articles = [[line(rng.random(), rng.randint(3, 25)) for _ in range(n)] for n in range(12)]
+        banners, texts = [f"{line(n, 3)} {{}}" for n in range(4)], []
+        for _ in range(110):
+            lines = [row for row in rng.choice(articles) if rng.random() < 0.9]
+            lines += [line(rng.random(), rng.choice([3, 15, 90])) for _ in range(rng.randrange(3))]
+            lines += [banner.format(rng.randrange(99)) for banner in rng.sample(banners, 2)]
+            texts.append(rng.choice(["\n", " \n\t"]).join(lines * rng.choice([1] * 9 + [2])))
+        hosts[host] = list(zip(rng.sample(range(10**9), 120), texts + texts[:10]))
+
+    expected = [
+        (doc_id, "\n".join(brute_force.outside(text.split("\n"), [(n, 1) for n in lost])), depleted)
+        for rows in hosts.values()
+        for (doc_id, text), (lost, depleted) in zip(rows, brute_force.line_verdicts(rows, LIMITS))
+    ]
+    table = frame(spark, DOCUMENTS, [(*row, host) for host, rows in hosts.items() for row in rows])
+    found = apply_quality_rules(table.repartition(3)).select("doc_id", "document.text", "depleted")
+    assert rows_of(found) == sorted(expected)
+    assert 50 < sum(depleted for *_, depleted in expected) < 300
+
+
 def test_no_documents(spark):
     assert rows_of(apply_quality_rules(frame(spark, DOCUMENTS, []))) == []
