@@ -21,16 +21,24 @@ NOTICES = (
     ("apache", "Licensed under the Apache License, Version 2.0"),
     ("apache", "apache.org/licenses/LICENSE-2.0"),
     ("apache", "SPDX-License-Identifier: Apache-2.0"),
-    ("bsd", "SPDX-License-Identifier: BSD Clause"),
+    ("bsd", "SPDX-License-Identifier: BSD"),
     ("cc-by", "Creative Commons Attribution License"),
+    ("cc-by", "Creative Commons Attribution 2"),
+    ("cc-by", "Creative Commons Attribution 3.0"),
+    ("cc-by", "Creative Commons Attribution 4.0"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     ("cc-by-nc", "Licensed under CC BY-NC"),
+    ("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivatives"),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND"),
+    ("cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike"),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA"),
     ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
-    ("cc-by-nd", "Licensed under CC BY-ND 4.0 International"),
+    ("cc-by-nd", "Licensed under CC BY-ND"),
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     ("cc-by-sa", "Licensed under CC BY-SA"),
-    ("cc0", "CC0 Universal Public Domain Dedication"),
-    ("epl", "Eclipse Public License which accompanies this distribution"),
+    ("cc0", "CC0 1.0 Universal"),
+    ("cc0", "CC0 Public Domain Dedication"),
+    ("epl", "terms of the Eclipse Public License"),
     ("gpl", "GNU General Public License"),
     ("gpl", "SPDX-License-Identifier: GPL"),
     (

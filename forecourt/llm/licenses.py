@@ -2,8 +2,11 @@
 
 A block is a window of a text's words. Blocks overlap by half, so any notice lies whole in one of
 them, however its lines are wrapped. A block meets a template if it holds enough of the template's
-different words. As in PPJoin (Xiao et al., 2008), words are ordered by their frequency in the whole
-corpus, and length, prefix and positional filters discard only pairs that must fall short.
+tokens. As in PPJoin (Xiao et al., 2008), tokens are ordered by their frequency in the whole corpus,
+and length, prefix and positional filters discard only pairs that must fall short.
+
+A long template's tokens are its different words, so that a notice may be reworded a little. A few
+words meet in plain prose by chance, so a short template's tokens are its pairs of neighbours.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.batches import Ragged, find, slices
 from forecourt.llm.corpus import texts_of
-from forecourt.llm.hashing import ALPHANUMERIC, word_hashes
+from forecourt.llm.hashing import ALPHANUMERIC, END, extend, word_hashes
 from forecourt.llm.license_texts import PHRASES, TEMPLATES
 from forecourt.storage.scratch import materialize, workspace
 
@@ -35,14 +38,16 @@ class LicenseRules:
     """``phrases`` and ``templates`` are pairs of a label and a text.
 
     A block of ``2 * block_step`` words starts every ``block_step`` words. It meets a template if it
-    holds at least ``percent`` of the template's different words. A template has at most
-    ``block_step`` words; ``license_texts.split_texts`` makes such templates of longer texts.
+    holds at least ``percent`` of the template's different words or, where these are fewer than
+    ``min_loose_words``, of its pairs of neighbouring words. A template has at most ``block_step``
+    words; ``license_texts.split_texts`` makes such templates of longer texts.
     """
 
     phrases: Sequence[tuple[str, str]] = PHRASES
     templates: Sequence[tuple[str, str]] = TEMPLATES
     percent: int = 90
     block_step: int = 32
+    min_loose_words: int = 12
 
     def __post_init__(self):
         if not (self.phrases and self.templates and 0 < self.percent <= 100):
@@ -60,15 +65,15 @@ def scan_licenses(documents: DataFrame, rules: LicenseRules = LicenseRules()) ->
     are counted from 0. A row has ``doc_id`` and ``n_words``; for the phrases, the number of places
     ``n_base``, the starts ``first_word`` and ``last_word`` (null without any) and ``base_labels``;
     ``labels``, which adds those of the templates met; ``score``, the highest containment of a
-    template met, or 0; and all ``matches`` of a block and a template. Labels are sorted and joined
-    by commas. A variant of a licence, such as ``lgpl``, also carries its family's label.
+    template met, 1 with a phrase, or else 0; and all ``matches`` of a block and a template. Labels
+    are sorted and joined by commas.
 
-    A null text is empty. Repeated rows and null ids each get their own row. Other columns are
-    ignored.
+    A null text is empty, and a text of any length is searched whole. Repeated rows and null ids
+    each get their own row, and an empty table gives none. Other columns are ignored.
     """
-    words = _words(rules.templates)
-    vocabulary = np.unique(words.values)
-    templates = [np.unique(find(vocabulary, row)) for row in words.rows()]
+    hashed = [_tokens(words, rules) for words in _words(rules.templates).rows()]
+    vocabulary = np.unique(np.concatenate(hashed))
+    templates = [find(vocabulary, tokens) for tokens in hashed]
     with workspace(documents.sparkSession) as keep:
         least = min(_needed(len(tokens), rules) for tokens in templates)
         scanned = _scan(texts_of(documents), vocabulary, least, rules)
@@ -80,6 +85,7 @@ def scan_licenses(documents: DataFrame, rules: LicenseRules = LicenseRules()) ->
 
         phrase_labels = F.lit([label for label, _ in rules.phrases])
         base = F.transform(F.array_distinct("places.phrase"), lambda n: phrase_labels[n])
+        has_phrase = (F.size("places") > 0).cast("double")
         found = scanned.join(matches, "row", "left")
         found = found.withColumn("matches", F.coalesce("matches", F.array()))
         return keep(
@@ -91,12 +97,17 @@ def scan_licenses(documents: DataFrame, rules: LicenseRules = LicenseRules()) ->
                 F.array_max("places.word").alias("last_word"),
                 _listed(base).alias("base_labels"),
                 _listed(F.concat(base, "matches.label")).alias("labels"),
-                F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("score"),
+                F.greatest(F.array_max("matches.containment"), has_phrase).alias("score"),
                 "matches",
             )
         )
 
 
+def _tokens(words: np.ndarray, rules: LicenseRules) -> np.ndarray:
+    is_short = len(words) > 1 and len(np.unique(words)) < rules.min_loose_words
+    return np.unique(extend(words[:-1], words[1:]) if is_short else words)
+
+
 def _needed(size: int, rules: LicenseRules) -> int:
     return -(-size * rules.percent // 100)
 
@@ -106,7 +117,7 @@ def _listed(labels: Column) -> Column:
 
 
 def _scan(texts: DataFrame, vocabulary: np.ndarray, least: int, rules: LicenseRules) -> DataFrame:
-    """One pass over the texts: where the phrases stand, and each block's template words."""
+    """One pass over the texts: where the phrases stand, and each block's template tokens."""
     phrases, step = _words(rules.phrases), rules.block_step
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,13 +151,18 @@ def _places(words: Ragged, phrases: Ragged) -> pa.Array:
 
 
 def _blocks(words: Ragged, vocabulary: np.ndarray, step: int, least: int) -> pa.Array:
-    """Each text's blocks that hold at least ``least`` different words of the vocabulary."""
-    tokens = find(vocabulary, words.values)
-    at = np.flatnonzero(tokens >= 0)
+    """Each text's blocks that hold at least ``least`` different tokens of the vocabulary.
+
+    A pair belongs to the blocks of its first word.
+    """
+    following = np.roll(words.values, -1)
+    following[words.offsets[1:][words.lengths > 0] - 1] = END
+    tokens = find(vocabulary, np.stack((words.values, extend(words.values, following))))
+    kinds, at = np.nonzero(tokens >= 0)
     owners = words.owners[at]
     first_block = np.append(0, np.cumsum(-(-words.lengths // step)))
     half = (at - words.offsets[owners]) // step
-    keys = (first_block[owners] + half) * len(vocabulary) + tokens[at]
+    keys = (first_block[owners] + half) * len(vocabulary) + tokens[kinds, at]
     keys = np.sort(np.concatenate((keys, keys[half > 0] - len(vocabulary))))
     numbers, tokens = np.divmod(keys[np.diff(keys, prepend=-1) > 0], len(vocabulary))
 
@@ -163,7 +179,7 @@ def _join(
     blocks: DataFrame, templates: list[np.ndarray], n_tokens: int, rules: LicenseRules
 ) -> DataFrame:
     """Each block with the ``label`` and ``containment`` of every template that it meets."""
-    # There is one count per template word, however large the corpus is.
+    # There is one count per template token, however large the corpus is.
     counted = dict(blocks.select(F.explode("tokens")).groupBy("col").count().collect())
     frequencies = [counted.get(token, 0) for token in range(n_tokens)]
     ranks = np.argsort(np.argsort(frequencies, kind="stable")).astype(np.int32)

@@ -21,7 +21,7 @@ def test_notices_worked_out_by_hand(spark):
         "permitted\n * provided that the following conditions are met:",
     ]
     assert rows_of(scan_licenses(documents(spark, enumerate(texts))).drop("matches")) == [
-        (0, 9, 3, 2, 7, "cc-by,mit", "cc-by,mit", 0.0),
+        (0, 9, 3, 2, 7, "cc-by,mit", "cc-by,mit", 1.0),
         (1, 7, 1, 2, 2, "cc-by", "cc-by,cc-by-nc", 1.0),
         (2, 11, 0, None, None, "", "", 0.0),
         (3, 1, 0, None, None, "", "", 0.0),
@@ -29,6 +29,36 @@ def test_notices_worked_out_by_hand(spark):
     ]
 
 
+def test_plain_prose_with_the_words_of_a_notice_gets_no_label(spark):
+    texts = [
+        "MIT released a study on the driver license rules for people under eighteen.",
+        "All seats in the hall are reserved for the talk on human rights tonight.",
+        "The general public needs no license to watch a gnu, a lesser kudu or the eclipse.",
+        "The House of Commons was creative in its attribution of blame for the license fee.",
+        "Under version 2.0 of the treaty, a licensed Apache pilot keeps the license for life.",
+        "The software was released into the wild, and this domain is now free and public.",
+        "Permission to use the hall for any purpose is granted, provided that the notice is seen.",
+    ]
+    found = rows_of(scan_licenses(documents(spark, enumerate(texts))), "labels", "score")
+    assert found == [("", 0.0)] * len(texts)
+
+
+def test_a_restricted_licence_gets_no_label_that_allows_more(spark):
+    commons = "Creative Commons Attribution{} 4.0 International License".format
+    cases = [
+        (commons(""), "cc-by"),
+        (commons("-ShareAlike"), "cc-by-sa"),
+        (commons("-NoDerivatives"), "cc-by-nd"),
+        (commons("-NonCommercial-ShareAlike"), "cc-by-nc,cc-by-nc-sa"),
+        (commons("-NonCommercial-NoDerivatives"), "cc-by-nc,cc-by-nc-nd"),
+        ("under the GNU Affero General Public License, version 3", "agpl"),
+        ("// SPDX-License-Identifier: BSD-3-Clause", "bsd"),
+        ("(c) 2020 Example. All Rights\nReserved.", "all-rights-reserved"),
+    ]
+    found = scan_licenses(documents(spark, enumerate(text for text, _ in cases)))
+    assert rows_of(found, "doc_id", "labels") == list(enumerate(labels for _, labels in cases))
+
+
 def test_later_clauses_of_a_licence_are_found_without_its_name_or_opening(spark):
     quotes = [
         (
@@ -102,7 +132,7 @@ def test_the_filters_lose_no_block(spark, percent):
             *((places[0][0], places[-1][0]) if places else (None, None)),
             ",".join(sorted({place[1] for place in places})),
             ",".join(sorted({hit[1] for hit in places + matches})),
-            max((match[2] for match in matches), default=0.0),
+            1.0 if places else max((match[2] for match in matches), default=0.0),
             matches,
         )
 
