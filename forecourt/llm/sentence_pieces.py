@@ -53,8 +53,9 @@ def encode_pieces(documents: DataFrame, model: PieceModel, check: bool = False)
     It does not where the model's normalisation changes a text or the text holds U+2581, which
     SentencePiece takes for a space.
 
-    A null or empty text has no ids. Repeated rows and null ids are encoded like any other. Other
-    columns are ignored.
+    A null or empty text has no ids. Repeated rows and null ids are encoded like any other, and an
+    empty table gives an empty one. Texts and words of any length are searched in linear time. Of
+    equally good splits, that with the longer last piece wins. Other columns are ignored.
     """
     own_codec = per_worker(documents.sparkSession, lambda: PieceCodec(model))
 

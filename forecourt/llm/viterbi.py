@@ -18,6 +18,11 @@ from forecourt.llm.word_cache import TOKEN_ID
 _BATCH_CHARACTERS = 1 << 17
 _NONE = -1
 
+# A step of whole arrays costs as much for one word as for this many. Very long words come in
+# smaller batches than that, and are searched a stretch at a time.
+_FEWEST_IN_STEP = 32
+_STRETCH_CHARACTERS = 1 << 10
+
 
 def split_words(words: list[str], model: PieceModel) -> Ragged:
     """One row of piece ids for each normalised word."""
@@ -29,7 +34,8 @@ def split_words(words: list[str], model: PieceModel) -> Ragged:
 
     ending_at = np.full(len(characters), _NONE, np.int32)
     for places in _equal_length_batches(np.flatnonzero(cuts)):
-        ending_at[places] = _best_paths(_lattice(characters[places], model), model)
+        search = _best_paths if places.shape[1] >= _FEWEST_IN_STEP else _best_paths_one_by_one
+        ending_at[places] = search(_lattice(characters[places], model), model)
     pieces = Ragged(ending_at, offsets).where(ending_at != _NONE)
     return _spell_unknown(pieces, characters[ending_at == model.unknown_id], model)
 
@@ -89,6 +95,37 @@ def _best_paths(lattice: np.ndarray, model: PieceModel) -> np.ndarray:
     return ending_at
 
 
+def _best_paths_one_by_one(lattice: np.ndarray, model: PieceModel) -> np.ndarray:
+    """The result of :func:`_best_paths`, in a few microseconds per character however few the words.
+
+    Which pieces may follow which is settled for a whole stretch at once, before it is walked.
+    """
+    length, longest, n_words = lattice.shape
+    by_end = lattice.transpose(2, 0, 1).reshape(-1, longest)
+    # The extra last place, -1, comes before the start of every word.
+    best, back = [-np.inf] * len(by_end) + [0.0], [0] * (len(by_end) + 1)
+    for first in range(0, len(by_end), _STRETCH_CHARACTERS):
+        ends, rows = np.nonzero(by_end[first : first + _STRETCH_CHARACTERS, ::-1] != _NONE)
+        ends, layers = ends + first, longest - 1 - rows
+        pieces, starts = by_end[ends, layers], ends - layers
+        previous = np.where(starts % length > 0, starts - 1, -1)
+        allowed = np.ones((len(pieces), longest), bool)
+        if model.merges:
+            lefts = by_end[previous]
+            pairs = np.nonzero((lefts != _NONE) & (previous >= 0)[:, None])
+            allowed[pairs] = _may_follow(lefts[pairs], pieces[pairs[0]], model)
+        edges = (column.tolist() for column in (ends, layers, previous, model.scores[pieces]))
+        for end, layer, before, score, follows in zip(*edges, allowed.tolist()):
+            if follows[back[before]] and best[before] + score > best[end]:
+                best[end], back[end] = best[before] + score, layer
+
+    ending_at, end = np.full(len(by_end), _NONE, np.int32), len(by_end) - 1
+    while end >= 0:
+        ending_at[end] = by_end[end, back[end]]
+        end -= back[end] + 1
+    return ending_at.reshape(n_words, length).T
+
+
 def _may_follow(left: np.ndarray, right: np.ndarray, model: PieceModel) -> np.ndarray:
     n_pieces = len(model.scores)
     pairs, places = np.unique(left.astype(np.int64) * n_pieces + right, return_inverse=True)

@@ -1,5 +1,8 @@
 """The batched Viterbi search against the SentencePiece library, and exact round trips."""
 
+import random
+import time
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -54,6 +57,31 @@ def test_a_unigram_model_gets_the_split_with_the_best_score(model, library):
         assert model.scores[ids].sum() == best_score(word)
 
 
+@pytest.mark.parametrize("kind", [b"", AS_UNIGRAM], ids=["bpe", "unigram"])
+def test_words_in_step_and_one_by_one_take_the_same_paths(monkeypatch, model, kind):
+    rng, model = random.Random(1), PieceModel.parse(model.serialized + kind)
+    words = ["".join(rng.choices("etain-=", k=n % 40 + 1)) for n in range(600)] + ["=" * 1500]
+    splits = []
+    for fewest in (0, len(words) * 40):
+        monkeypatch.setattr("forecourt.llm.viterbi._FEWEST_IN_STEP", fewest)
+        splits.append(split_words(words, model).to_lists())
+    assert splits[0] == splits[1]
+
+
+@pytest.mark.parametrize("copies", [1, 100])
+def test_of_equally_good_splits_the_longer_last_piece_wins(model, library, copies):
+    level = model._replace(merges=None, scores=np.full_like(model.scores, -1.0))
+    for ids in split_words(["-" * 17] * copies, level).rows():
+        assert library.id_to_piece(ids.tolist()) == ["-", "-" * 16]
+
+
+@pytest.mark.parametrize("alphabet", ["-", " ", "a", "etaoinshr"])
+def test_an_unbroken_run_of_200_000_characters_takes_seconds(codec, library, alphabet):
+    text, started = "".join(random.Random(2).choices(alphabet, k=200_000)), time.process_time()
+    assert codec.encode(pa.array([text])).values.tolist() == library.encode(text)
+    assert time.process_time() - started < 10
+
+
 def test_without_byte_fallback_a_run_of_unknown_characters_is_one_piece(model, library):
     ids = split_words(["a\U0010ffff\U0010fffe", "\U0010ffff"], model._replace(byte_ids=None))
     assert ids.to_lists().to_pylist() == [[library.piece_to_id("a"), 0], [0]]
