@@ -99,7 +99,8 @@ def fingerprint_documents(documents: DataFrame, scheme: BottomK = BottomK()) ->
     """Add each row's ``sketch``, the same as a ``fingerprint`` text, and ``distinct_shingles``.
 
     Every row stays, with all other columns, whatever its ``doc_id``; columns of these three names
-    are replaced. Equal texts get equal fingerprints, and a null text that of an empty one.
+    are replaced. Equal texts get equal fingerprints, and a null text that of an empty one. A text
+    of any length is sketched whole, and an empty table gives an empty one.
     """
     sketch = F.col("sketch")
     return documents.withColumn("sketch", scheme.sketch("text")).withColumns(

@@ -52,7 +52,8 @@ def score_documents(
 
     A null or empty text is just the end token, and a null ``held_out`` is false. Every row counts
     and is scored, even one whose ``doc_id`` is null or repeated. Without any training text, both
-    scores are 0. Other columns are ignored.
+    scores are 0. Texts of any length are scored whole, and an empty table gives an empty one. Other
+    columns are ignored.
     """
     if not all(strength > 0 for strength in strengths):
         raise ValueError("strengths must be positive")

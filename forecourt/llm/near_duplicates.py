@@ -65,7 +65,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
     A text with too few words for a shingle has all its words as one. A null or blank text has no
     shingles and stays alone. Rows with the same ``doc_id`` are one document and give one row, and
-    rows without a ``doc_id`` give none. Other columns are ignored.
+    rows without a ``doc_id`` give none. Texts of any length are compared whole, and an empty table
+    gives an empty one. Other columns are ignored.
     """
     texts = texts_of(documents).dropna(subset="doc_id")
     same_set = ["n_shingles", "checksum"]

@@ -100,7 +100,8 @@ def pack_documents(
     then cuts up the emptiest to fill the others, which leaves at most one of them to be padded.
 
     A null or empty text is just the end id. Every row is packed, even one whose ``doc_id`` is null
-    or repeated. Other columns are ignored. A retried task gives the same sequences.
+    or repeated, and an empty table gives no pieces. Other columns are ignored. A retried task gives
+    the same sequences.
     """
     if min(capacity, max_open) < 1:
         raise ValueError("capacity and max_open must be positive")

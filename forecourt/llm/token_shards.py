@@ -54,7 +54,8 @@ def write_token_shards(
 
     A null or empty text is just the end id, and a longer one than ``shard_bytes`` stays whole. Rows
     that repeat a ``doc_id`` are all stored, in the order of their texts. Rows without one have no
-    place in the order and are left out. Other columns are ignored. An existing store is refused.
+    place in the order and are left out. An empty table gives an empty store. Other columns are
+    ignored. An existing store is refused.
     """
     store = SharedPath(documents.sparkSession, os.fspath(folder))
     schema = to_arrow_schema(StructType.fromDDL(_SHARDS))

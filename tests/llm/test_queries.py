@@ -1,10 +1,14 @@
 """The queries and the pipeline on the sample corpus."""
 
 import re
+from itertools import accumulate
 from pathlib import Path
+from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from forecourt.llm import queries
@@ -56,6 +60,59 @@ def test_a_query_covers_every_document(spark, folder, query, condition):
     assert rows_of(query(spark, folder).where(condition), "doc_id") == expected
 
 
+@pytest.fixture(scope="module")
+def texts(spark, folder) -> dict[int, str]:
+    return dict(rows_of(read_table(spark, folder, "documents"), "doc_id", "text"))
+
+
+def library_ids(path: Path, texts: dict[int, str], end_id: int) -> dict[int, np.ndarray]:
+    tokenizer = Tokenizer.from_file(str(path))
+    encoded = tokenizer.encode_batch(list(texts.values()), add_special_tokens=False)
+    return {n: np.array([*text.ids, end_id], "<u4") for n, text in zip(texts, encoded)}
+
+
+def test_near_duplicates_are_linked_by_four_word_shingles(spark, folder, texts):
+    sets = {n: brute_force.shingles(text, 4) for n, text in texts.items()}
+    roots = brute_force.components(sets, 80)
+    found = queries.near_duplicate_components(spark, folder)
+    assert rows_of(found, "doc_id", "n_shingles", "component_id", "kept") == [
+        (n, len(sets[n]), roots[n], roots[n] == n) for n in texts
+    ]
+
+
+def test_the_checksum_of_its_id_holds_a_document_out(spark, folder, texts):
+    sizes = {n: len(brute_force.words(text)) + 1 for n, text in texts.items()}
+    held_out = {n for n in texts if crc32(str(n).encode()) % 5 == 1}
+    trained = sum(sizes[n] for n in texts.keys() - held_out)
+    found = queries.language_model_scores(spark, folder)
+    assert rows_of(found, "doc_id", "held_out", "n_tokens", "train_tokens") == [
+        (n, n in held_out, sizes[n], trained) for n in texts
+    ]
+
+
+def test_packed_pieces_carry_the_checksums_of_their_ids(spark, folder, texts, tokenizer_folder):
+    ids = library_ids(tokenizer_folder / "word_bpe_49k.json", texts, end_id=2)
+    pieces = queries.packed_pieces(spark, folder).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
+    assert max(piece.offset + piece.length for piece in pieces) == 4096
+    for piece in pieces:
+        assert piece.ids_crc32 == crc32(ids[piece.doc_id][piece.start :][: piece.length])
+
+
+def test_stored_documents_carry_the_checksums_of_their_ids(spark, folder, texts, tokenizer_folder):
+    ids = library_ids(tokenizer_folder / "byte_bpe_50k.json", texts, end_id=0)
+    starts = accumulate(map(len, ids.values()), initial=0)
+    expected = [(n, start, len(own), crc32(own)) for (n, own), start in zip(ids.items(), starts)]
+    assert rows_of(queries.stored_token_ids(spark, folder)) == expected
+
+
+def test_the_classifier_keeps_good_documents_and_rejects_poor_ones(spark, folder):
+    kept = dict(rows_of(queries.perplexity_verdicts(spark, folder), "doc_id", "kept"))
+    labels = rows_of(read_table(spark, folder, "labels"), "doc_id", "quality")
+    poor, good = (np.mean([kept[n] for n, quality in labels if quality == q]) for q in (0, 1))
+    assert len(kept) == 1000 and poor < 0.4 and good > 0.98
+
+
 def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
     tables = [read_table(spark, folder, "documents")]
     for _, stage in corpus_pipeline.STAGES:
