@@ -58,10 +58,17 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     There are fewer than four per shuffle partition, whatever the number of rows.
     """
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     all_parts = _PARTS_PER_TASK * fixed_shuffle_width(rows.sparkSession)
-    parts = F.ceil(F.col("_rows") * all_parts / counts.agg(F.sum("_rows")).scalar())
-    return counts.select(*keys, parts.alias("_parts")).where("_parts > 1")
+    figures = F.expr("count(*) AS _rows"), F.expr("grouping_id() AS _is_total")
+    # The total is counted with the keys and outranks them, so one short list has all it takes.
+    largest = rows.groupingSets([keys, []], *keys).agg(*figures).orderBy(F.desc("_rows"))
+    return (
+        largest.limit(all_parts)
+        .selectExpr("collect_list(struct(*)) AS _counts", "max(_rows) AS _total")
+        .selectExpr("inline(_counts)", "_total")
+        .where(f"_is_total = 0 AND _rows * {all_parts} > _total")
+        .selectExpr(*keys, f"ceil(_rows * {all_parts} / _total) AS _parts")
+    )
 
 
 def balanced_lookup(

@@ -110,7 +110,7 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: Order, **scans: Sca
 
     pieces = sliced.where(holds_bound(F.col("_slice") - 1) | holds_bound(F.col("_slice")))
     local = _scan_slices(sliced.repartitionById(slices, "_slice"), keys, order, scans)
-    return _with_carries(local, pieces, keys, scans).select(*rows.columns, *scans)
+    return _with_carries(local, pieces, keys, scans, are_few=True).select(*rows.columns, *scans)
 
 
 def scan_stretches(
@@ -192,9 +192,16 @@ def _scan_slices(
 
 
 def _with_carries(
-    local: DataFrame, pieces: DataFrame, keys: Sequence[str], scans: dict[str, Scan]
+    local: DataFrame,
+    pieces: DataFrame,
+    keys: Sequence[str],
+    scans: dict[str, Scan],
+    are_few: bool = False,
 ) -> DataFrame:
-    """Merge into the scans of each slice what the ``pieces`` of cut groups in the others add."""
+    """Merge into the scans of each slice what the ``pieces`` of cut groups in the others add.
+
+    If these ``are_few``, their carries are broadcast, but not those of subgroups within them.
+    """
     for within in dict.fromkeys(scan.within for scan in scans.values()):
         alike = {name: scan for name, scan in scans.items() if scan.within == within}
         piece = ["_slice", *keys, *within]
@@ -203,9 +210,11 @@ def _with_carries(
             scan.aggregate(name).over(_frame(scan, keys, ["_slice"], end=-1)).alias(f"_{name}")
             for name, scan in alike.items()
         ]
-        carried = attach(local, pieces.groupBy(piece).agg(*totals).select(*piece, *carries), piece)
+        per_piece = pieces.groupBy(piece).agg(*totals).select(*piece, *carries)
+        if are_few and not within:
+            per_piece = F.broadcast(per_piece)
         merged = {name: scan.merge(F.col(f"_{name}"), F.col(name)) for name, scan in alike.items()}
-        local = carried.withColumns(merged)
+        local = attach(local, per_piece, piece).withColumns(merged)
     return local
 
 

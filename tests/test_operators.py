@@ -31,7 +31,8 @@ from forecourt.operators.ordering import (
 )
 from forecourt.operators.quantiles import cumulative_histogram, is_quantile
 from forecourt.operators.similarity import edit_signatures, one_edit_pairs
-from tests.support import frame, one_edit_apart, rows_of, shuffled_rows
+from forecourt.session import session_settings
+from tests.support import NO_BROADCASTS, frame, one_edit_apart, rows_of, shuffled_rows
 
 TREE = "category_id bigint, parent_id bigint"
 
@@ -91,7 +92,8 @@ def test_scans_in_any_order_backward_and_within_subgroups(rows, descending, null
 def test_a_scan_shuffles_its_rows_once_and_splits_a_hot_group(spark):
     rows = spark.range(50_000).selectExpr("id", "IF(id % 3 > 0, -1, id % 999) AS key")
     scanned = scan_groups(rows, ["key"], ["id"], place=running_count())
-    assert [count for count in shuffled_rows(scanned) if count > 200] == [50_000]
+    with session_settings(spark, NO_BROADCASTS):
+        assert [count for count in shuffled_rows(scanned) if count > 200] == [50_000]
     loads = scanned.where("key = -1").groupBy(F.spark_partition_id()).agg(F.count("place"))
     assert max(count for _, count in loads.collect()) < 50_000 / 5
 
