@@ -50,7 +50,9 @@ def labelled_urls(spark: SparkSession, folder: PathLike) -> DataFrame:
     number = F.regexp_extract(url_path("url"), r"/([0-9]+)[^0-9]*$", 1).try_cast("long")
     pages = read_table(spark, folder, "pages").select("url", number.alias("doc_id"))
     labels = read_table(spark, folder, "labels")
-    return pages.join(labels.selectExpr("doc_id", "quality = 0 OR toxic = 1 AS blocked"), "doc_id")
+    verdicts = labels.selectExpr("doc_id", "quality = 0 OR toxic = 1 AS blocked")
+    # The labels grow with the corpus, and their small files would tempt Spark to broadcast them.
+    return pages.join(verdicts.hint("merge"), "doc_id")
 
 
 def packing_vocabulary(tokenizer_folder: PathLike | None = None) -> Vocabulary:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import text_or_empty
-from forecourt.operators.joins import attach
+from forecourt.operators.joins import attach, tiled_join
+from forecourt.operators.lookups import balanced_lookup
 from forecourt.session import fixed_shuffle_width
 from forecourt.storage.scratch import materialize, workspace
 
@@ -21,6 +22,8 @@ _RUN = r"\p{L}+|\p{N}+"
 # An IP address stays whole, since the set of its numbers would fit other addresses too.
 _ADDRESS = r"(?<![^@])(?:[0-9]{1,3}(?:\.[0-9]{1,3}){3}|\[[^\[\]]+\])(?![^:])"
 
+_TILE_ROWS = 500
+
 
 class SiteRule(NamedTuple):
     """Fits ``host`` and all its subdomains, where the path starts with ``path``."""
@@ -65,7 +68,8 @@ def url_tokens(url: Column | str) -> Column:
         runs = F.regexp_extract_all(F.lower(_part(url, part)), F.lit(token), 0)
         return F.transform(runs, lambda run: F.concat(F.lit(f"{tag}:"), run))
 
-    tokens = F.concat(tagged("host", 1, f"{_ADDRESS}|{_RUN}"), tagged("path", 2), tagged("query", 3))
+    of_host = tagged("host", 1, f"{_ADDRESS}|{_RUN}")
+    tokens = F.concat(of_host, tagged("path", 2), tagged("query", 3))
     return F.sort_array(F.array_distinct(tokens)).alias("tokens")
 
 
@@ -92,18 +96,25 @@ def mine_block_rules(examples: DataFrame, limits: RuleLimits = RuleLimits()) ->
         postings = baskets.withColumn("token", F.explode("tokens"))
         tokens = materialize(postings.groupBy("token").agg(*_totals()).where(is_frequent))
 
-        # A token that is a rule on its own can be part of no other.
-        ranked = materialize(_ranked_tokens(baskets, tokens.where(~is_confident)))
+        # Most baskets differ only in rare tokens, which can be in no rule.
+        cut = _cut_to(baskets, tokens.select("confidence", "token")).groupBy("tokens", "listed")
+        baskets = materialize(cut.agg(*_totals()).drop("confidence"))
+        # A token that is a rule on its own can be part of no other. The most telling come first.
+        weak = F.filter("listed", lambda token: token["confidence"] < limits.min_confidence)
+        ranked = baskets.where("support > 0").withColumn("tokens", F.reverse(weak["token"]))
+        baskets = baskets.drop("listed")
+        transactions = materialize(_transactions(ranked, limits.tree_depth))
         miner = FPGrowth(
-            minSupport=min((min_count - 0.5) / max(n_blocked, 1), 1.0),
+            minSupport=min((min_count - 0.5) / max(transactions.count(), 1), 1.0),
             numPartitions=fixed_shuffle_width(spark),
         )
-        itemsets = miner.fit(materialize(_transactions(ranked, limits.tree_depth))).freqItemsets
+        itemsets = miner.fit(transactions).freqItemsets
         patterns = itemsets.select(F.sort_array("items")).union(tokens.select(F.array("token")))
         counted = materialize(_counted(patterns.toDF("pattern"), baskets, tokens))
 
         too_long = ranked.where(F.size("tokens") > limits.tree_depth).select("tokens").distinct()
-        while True:
+        too_long = materialize(too_long)
+        while not too_long.isEmpty():
             longer = _extensions(counted.where(is_frequent & ~is_confident), too_long)
             missed = materialize(longer.join(counted, "pattern", "left_anti"))
             if missed.isEmpty():
@@ -126,7 +137,8 @@ def judge_urls(
     alphabetical order.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Repeated rows and
-    null ids are judged like any other. Other columns are ignored.
+    null ids are judged like any other, URLs of any length are judged whole, and an empty table
+    gives an empty one. Other columns are ignored.
     """
     parsed = pages.select(
         "page_id",
@@ -135,8 +147,14 @@ def judge_urls(
         url_tokens("url").alias("tokens"),
     )
     best = F.min(F.struct((-F.col("confidence")).alias("doubt"), "pattern")).alias("best")
-    mined = _matches(parsed.select("tokens").distinct(), block_rules).groupBy("tokens").agg(best)
-    judged = attach(parsed, mined, ["tokens"]).withColumn("site", _site_rule(site_rules))
+    with workspace(pages.sparkSession) as keep:
+        in_rules = block_rules.select(F.explode("pattern").alias("token")).distinct()
+        baskets = materialize(_cut_to(materialize(parsed.select("tokens").distinct()), in_rules))
+        fitting = _matches(materialize(baskets.select("tokens").distinct()), block_rules)
+        mined = balanced_lookup(baskets, fitting.groupBy("tokens").agg(best), ["tokens"], "basket")
+        mined = keep(mined.select("basket", "best"))
+    judged = attach(parsed.withColumn("basket", _digest("tokens")), mined, ["basket"])
+    judged = judged.withColumn("site", _site_rule(site_rules))
     by_mining = F.when(F.col("best").isNull(), "allow").otherwise("block")
     return judged.select(
         "page_id",
@@ -173,17 +191,22 @@ def _totals() -> list[Column]:
     return [support.alias("support"), examples.alias("examples"), confidence.alias("confidence")]
 
 
-def _ranked_tokens(baskets: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Each blocked basket's ``support`` and which of the ``tokens`` it has, most telling first."""
+def _digest(tokens: str) -> Column:
+    return F.unhex(F.sha1(F.array_join(tokens, " ")))
+
+
+def _cut_to(baskets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The baskets that have any of the ``wanted`` tokens, with just these ``tokens``.
+
+    ``listed`` has their rows of ``wanted`` in order, and ``basket`` is a digest of all tokens.
+    """
     # A basket goes by its digest, since its tokens on each of their rows would be quadratic.
-    postings = baskets.where("support > 0").select(
-        F.unhex(F.sha1(F.array_join("tokens", " "))).alias("basket"), "support", "tokens"
-    )
-    postings = postings.select("basket", "support", F.explode_outer("tokens").alias("token"))
-    listed = F.when(F.col("confidence").isNotNull(), F.struct("confidence", "token"))
-    ranked = F.sort_array(F.collect_list(listed), asc=False)["token"].alias("tokens")
-    rated = postings.join(tokens.select("token", "confidence"), "token", "left")
-    return rated.groupBy("basket", "support").agg(ranked).drop("basket")
+    others = ["basket", *baskets.drop("tokens").columns]
+    named = baskets.withColumn("basket", _digest("tokens"))
+    postings = named.select(*others, F.explode("tokens").alias("token"))
+    listed = F.sort_array(F.collect_list(F.struct(wanted.columns))).alias("listed")
+    cut = balanced_lookup(postings, wanted, ["token"], "basket").groupBy(others).agg(listed)
+    return cut.withColumn("tokens", F.sort_array("listed.token"))
 
 
 def _transactions(ranked: DataFrame, depth: int) -> DataFrame:
@@ -204,10 +227,10 @@ def _counted(patterns: DataFrame, baskets: DataFrame, tokens: DataFrame) -> Data
     """
     postings = patterns.withColumn("token", F.explode("pattern")).join(tokens, "token")
     rarest = F.min(F.struct("examples", "token"))["token"].alias("token")
-    index = materialize(postings.groupBy("pattern").agg(rarest))
-    # Grouping by the token too would tie the sums to the join, and Spark could not split it.
-    by_pattern = _matches(baskets, index).groupBy("pattern")
-    return by_pattern.agg(F.min("token").alias("token"), *_totals())
+    index = postings.groupBy("pattern").agg(rarest)
+    index = materialize(index.withColumn("number", F.monotonically_increasing_id()))
+    totals = _matches(baskets, index).groupBy("number").agg(*_totals())
+    return index.join(totals, "number").drop("number")
 
 
 def _extensions(weak: DataFrame, baskets: DataFrame) -> DataFrame:
@@ -223,7 +246,7 @@ def _extensions(weak: DataFrame, baskets: DataFrame) -> DataFrame:
     compared = weak.withColumn("subset", F.explode(subsets)).join(wider, "subset", "left")
     is_needed = (F.size("subset") == 0) | (F.col("allowed") < F.col("allowed_before"))
     needed = compared.groupBy("token", "pattern").agg(F.count_if(is_needed).alias("needed"))
-    held = _matches(baskets, needed.where("needed = size(pattern)"))
+    held = _matches(baskets, materialize(needed.where("needed = size(pattern)")))
 
     later = F.filter("tokens", lambda token: token > F.element_at("pattern", -1))
     longer = F.transform(later, lambda token: F.array_append("pattern", token))
@@ -231,6 +254,10 @@ def _extensions(weak: DataFrame, baskets: DataFrame) -> DataFrame:
 
 
 def _matches(baskets: DataFrame, index: DataFrame) -> DataFrame:
-    """Each basket of ``tokens`` with each indexed ``pattern`` that it holds, once."""
-    candidates = baskets.withColumn("token", F.explode("tokens")).join(index, "token")
+    """Each basket of ``tokens`` with each indexed ``pattern`` that it holds, once.
+
+    The many baskets and patterns of a common token meet in tiles, which are spread over the tasks.
+    """
+    postings = baskets.withColumn("token", F.explode("tokens"))
+    candidates = tiled_join(postings, index, ["token"], tile_rows=_TILE_ROWS)
     return candidates.where(F.size(F.array_except("pattern", "tokens")) == 0)

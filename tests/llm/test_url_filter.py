@@ -1,13 +1,14 @@
 """URL parts, site rules and mined rules. All URLs are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from forecourt.llm.queries import SITE_RULES
-from forecourt.llm.url_filter import RuleLimits, judge_urls, mine_block_rules, url_tokens
+from forecourt.llm.url_filter import RuleLimits, SiteRule, judge_urls, mine_block_rules, url_tokens
 from tests.llm.texts import with_clashing
 from tests.support import frame, rows_of
 
@@ -108,6 +109,35 @@ def test_the_longest_site_rule_overrules_everything(spark, rules):
     assert sorted(found, key=str) == sorted(((n, *case[1:]) for n, case in rows), key=str)
 
 
+def test_any_url_is_parsed_and_matched_as_by_trying_every_rule(spark):
+    rng = random.Random(6)
+    bits = ":// :// Example example .net .org .com / /en/ /fr/ /de/ ? #".split()
+    urls = ["".join(rng.choices(bits, k=rng.randrange(9))) for _ in range(3000)]
+    # Of rules that tie, the first site rule and the alphabetically first mined one decide.
+    site_rules = [*SITE_RULES, SiteRule("block", "org", "/fr/")]
+    mined = [(["path:fr"], 0.9), (["host:example", "path:en"], 0.9), (["query:net"], 1.0)]
+    schema = "pattern array<string>, confidence double, token string"
+    block_rules = frame(spark, schema, [(*rule, rule[0][-1]) for rule in mined])
+
+    def judged(url: str) -> tuple:
+        rest, _, query = url.partition("://")[2].partition("#")[0].partition("?")
+        host, slash, path = rest.partition("/")
+        parts = {"host": host.lower(), "path": slash + path, "query": query}
+        tokens = {f"{k}:{run}" for k, v in parts.items() for run in re.findall("[a-z]+", v.lower())}
+        fitting = [
+            (rule.host + rule.path, rule.verdict)
+            for rule in site_rules
+            if f".{parts['host']}".endswith(f".{rule.host}") and parts["path"].startswith(rule.path)
+        ]
+        held = sorted((-confidence, " ".join(p)) for p, confidence in mined if tokens >= set(p))
+        fallback = (None, "block" if held else "allow")
+        site = max(fitting, key=lambda rule: len(rule[0]), default=fallback)
+        return parts["host"], parts["path"], *site, held[0][1] if held else None
+
+    found = judge_urls(frame(spark, PAGES, enumerate(urls)), block_rules, site_rules)
+    assert rows_of(found.drop("confidence")) == [(n, *judged(url)) for n, url in enumerate(urls)]
+
+
 def test_a_long_and_very_common_url_does_not_blow_up_the_mining(spark):
     url = "http://spam.test/" + "/".join(a + b for a in "abcdef" for b in "abcdefg")
     examples = spark.range(25_000).selectExpr(f"'{url}' AS url", "true AS blocked")
