@@ -65,8 +65,9 @@ def apply_quality_rules(
     An article is not lost for being copied. A text is a *copy* if too little of it lies in lines
     that no other document of the host has, and a frequent line is *copied* if most documents that
     have it are copies. Each line's first holder is the document with the smallest id that has it
-    and does not fail. A text that is first to hold most of its words keeps its copied lines. One
-    that loses such a line is depleted if too little is left of what it is first to hold.
+    and does not fail. A text that loses a copied line is depleted if too little is left of what it
+    is first to hold. But a copy that is first to hold enough of its words is the original. It keeps
+    the copied lines that it is first to hold, and all of them if it would otherwise be depleted.
 
     Repeated rows get equal results. A null text is empty, a null host is one host and a null id is
     the largest. Texts of any length are judged whole, and an empty table gives an empty one. Other
@@ -202,20 +203,23 @@ def _losses(shared: DataFrame, limits: QualityLimits) -> DataFrame:
         return sum_or_zero(F.when(condition, F.col("words")))
 
     frequent = F.when(F.col("is_frequent"), F.struct("number", "line", "words", "is_first"))
+    n_words, is_first, first_held = F.col("n_words"), F.col("is_first"), F.col("first_held")
     texts = shared.groupBy(*_TEXT, "document", "n_words").agg(
-        limits.too_little(F.col("n_words") - F.sum("words")).alias("is_copy"),
-        (F.col("n_words") - words_where(~F.col("is_first"))).alias("first_held"),
+        limits.too_little(n_words - F.sum("words")).alias("is_copy"),
+        limits.too_little(n_words - words_where(~is_first | F.col("is_frequent"))).alias("in_need"),
+        (n_words - words_where(~is_first)).alias("first_held"),
         F.collect_list(frequent).alias("lines"),
     )
     copies = F.count_distinct(F.when(F.col("is_copy"), F.col("document")))
     lines = texts.select(*texts.columns[:-1], F.inline("lines"))
     lines = with_group_totals(lines, _LINE, is_copied=2 * copies > F.count_distinct("document"))
 
-    left = F.col("n_words") - F.sum("words")
-    left_of_its_own = F.col("first_held") - words_where(F.col("is_first"))
+    is_original = F.col("is_copy") & ~limits.too_little(first_held)
+    stays = F.col("is_copied") & is_original & (is_first | F.col("in_need"))
+    left, left_of_its_own = n_words - F.sum("words"), first_held - words_where(is_first)
     depleted = limits.too_little(F.when(F.bool_or("is_copied"), left_of_its_own).otherwise(left))
     return (
-        lines.where("NOT (is_copied AND 2 * first_held > n_words)")
+        lines.where(~stays)
         .groupBy(*_TEXT, "n_words", "first_held")
         .agg(F.collect_list("number"), F.sum("words"), depleted)
         .drop("n_words", "first_held")

@@ -267,14 +267,19 @@ def line_verdicts(rows: list[tuple[int, str]], limits) -> list[tuple[list[int],
     def too_little(part, lines: list[str]) -> bool:
         return size(part) < max(limits.min_left_words, limits.min_left_percent * size(lines) / 100)
 
-    own = {line for line in holders if len(holders[line]) == 1}
-    copies = {frozenset(t) for t in texts if too_little([line for line in t if line in own], t)}
+    def is_copy(lines: list[str]) -> bool:
+        return too_little([line for line in lines if len(holders[line]) == 1], lines)
+
+    copies = {frozenset(lines) for lines in texts if is_copy(lines)}
     frequent = {line for line in holders if len(holders[line]) > limits.max_line_documents}
     copied = {line for line in frequent if 2 * len(holders[line] & copies) > len(holders[line])}
 
     def verdict(lines: list[str]) -> tuple[list[int], bool]:
         first_held = [line for line in lines if first[line][2] == frozenset(lines)]
-        lost = (frequent - copied if 2 * size(first_held) > size(lines) else frequent) & set(lines)
+        lost = frequent & set(lines)
+        if is_copy(lines) and not too_little(first_held, lines):
+            in_need = too_little([line for line in first_held if line not in lost], lines)
+            lost -= copied if in_need else copied & set(first_held)
         left = [line for line in (first_held if lost & copied else lines) if line not in lost]
         numbers = [number for number, line in enumerate(lines) if line in lost]
         return numbers, bool(lost) and too_little(left, lines)

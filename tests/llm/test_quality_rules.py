@@ -108,6 +108,21 @@ def test_near_copies_on_one_host_leave_one_whole_article(spark, copies):
     assert left == [(n, "\n".join(texts[n])) for n in [0, 1, 2, *range(3 * copies, len(texts))]]
 
 
+def test_a_long_template_goes_and_the_articles_in_it_stay_once(spark):
+    template = line(1000, 120)
+    # On one host a single article has eight versions, and on the other every article has two.
+    pages = [("few", article) for article in [*range(20), *[7] * 7]]
+    pages += [("all", article) for article in range(20) for _ in range(2)]
+    rows = [
+        (n, f"{template}\n{line(article, 80)}\n{line(2000 + n, 3)}", host)
+        for n, (host, article) in enumerate(pages)
+    ]
+    kept = apply_quality_rules(frame(spark, DOCUMENTS, rows)).where("kept")
+    # Where all pages are copies, the template cannot be told from an article and stays once too.
+    expected = [(n, 203 if n == 27 else 83) for n in [*range(20), *range(27, 67, 2)]]
+    assert rows_of(kept, "doc_id", "n_left_words") == expected
+
+
 def test_removed_lines_and_depletion_equal_brute_force(spark):
     rng, hosts = random.Random(4), {}
     for host in ("a", "b", None):

@@ -1,6 +1,5 @@
 """The word cache gives what its encoder would, whatever it has had to forget."""
 
-import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
