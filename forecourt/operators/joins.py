@@ -92,7 +92,8 @@ def tiled_join(
         banded = attach(side, grids, keys).select(
             *side.columns, one_band.alias(f"{own}_band"), every_band.alias(f"{other}_band")
         )
-        return banded.repartition(tasks, *tile)
+        # Both sides are in their tiles by now, so a broadcast of either would only add to the cost.
+        return banded.repartition(tasks, *tile).hint("merge")
 
     matches = tiles(left, "_rows", "_columns").join(tiles(right, "_columns", "_rows"), tile)
     return matches.drop("_rows_band", "_columns_band")

@@ -38,7 +38,7 @@ def nearest_neighbours(
     with workspace(points.sparkSession) as keep:
         points, seen = materialize_observed(points, count=F.count("*"))
         depth = next(n for n in count() if seen["count"] <= cell_size * _CHILDREN**n)
-        points = _with_places(points).withColumn("cell", F.lit(0).cast("long"))
+        points = materialize(_with_places(points).withColumn("cell", F.lit(0).cast("long")))
         for _ in range(depth):
             points = materialize(_split_cells(points))
 

@@ -93,7 +93,7 @@ def _with_only(tables: SalesTables, lines: DataFrame) -> SalesTables:
 
     The batch is read once, and so is each table whose rows lead on to another, if a job needs it.
     """
-    batch = Referrer(lines, "sale_id", "attendant_id", "line_id")
+    batch = Referrer(lines, *{"sale_id", "attendant_id", "line_id"}.intersection(lines.columns))
 
     @cache
     def receipts() -> Referrer:

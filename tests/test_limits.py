@@ -3,8 +3,6 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-import pytest
-
 from forecourt import analytics, audits, payouts, plans, report
 from forecourt.report.grid import calendar_grid
 from forecourt.report.stages import awards_from_totals, totals_from_detail

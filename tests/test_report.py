@@ -304,7 +304,7 @@ def test_the_chains_grid_keeps_companies_months_and_namesakes_apart(spark, table
         (1, january, DANI, "Dani", ""),
         (1, january, ELI, "Eli", "total_01"),
         (1, february, ANA, "Ana", ""),
-        (2, january, ELI, "Eli", "total_01 count_01 product_01"),
+        (2, january, ELI, "Eli", "total_01 product_01"),
     ]
 
 

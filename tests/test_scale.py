@@ -63,8 +63,9 @@ def test_republishing_a_month_pushes_its_dates_to_the_scan(spark, messy, written
 def test_the_mart_cuts_its_lines_before_they_meet_returns_and_costs(spark, messy, written_plans):
     with session_settings(spark, NO_BROADCASTS):
         loads.sales_mart_publish(spark, messy, months=[date(2024, 2, 10)])
-    last_first = re.findall(r"SortMergeJoin \[(\w+)", written_plans[0])
-    assert last_first[:4] == ["stock_movement_id", "line_id", "session_id", "sale_id"]
+    last_first = re.findall(r"SortMergeJoin \[(?:coalesce\()?(\w+)", written_plans[0])
+    unlinked, linked = ["session_id", "sale_id"], ["line_id", "session_id", "sale_id"]
+    assert last_first[:6] == ["stock_movement_id", *unlinked, *linked]
 
 
 def test_chosen_upload_months_are_pushed_to_the_scan(spark, messy, written_plans):
