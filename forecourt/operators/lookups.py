@@ -5,8 +5,6 @@ and where to, and none of that rests on adaptive execution. What they broadcast
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,15 +28,15 @@ def sieved(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataF
     up, until every row passes. The rows are read once for each part, and neither is shuffled.
     """
     digest = f"xxhash64(bigint(`{key}`))"
-    block = F.expr(f"shiftright({digest}, 32) & {(1 << FILTER_BLOCK_BITS) - 1}")
+    block = f"shiftright({digest}, 32) & {(1 << FILTER_BLOCK_BITS) - 1}"
     bits = {
-        f"_word{n}": F.expr(f"shiftleft(1L, int(shiftright({digest}, {6 * n}) & 63))")
+        f"_word{n}": f"shiftleft(1L, int(shiftright({digest}, {6 * n}) & 63))"
         for n in range(_WORDS_PER_BLOCK)
     }
-    words = [F.bit_or(bit).alias(word) for word, bit in bits.items()]
-    blocks = F.broadcast(keys.groupBy(block.alias("_block")).agg(*words))
-    are_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items())
-    passes = reduce(and_, are_set, block == F.col("_block"))
+    words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()]
+    blocks = F.broadcast(keys.groupBy(F.expr(f"{block} AS _block")).agg(*words))
+    are_set = " AND ".join(f"({word} & {bit}) <> 0" for word, bit in bits.items())
+    passes = F.expr(f"({block}) = _block AND {are_set}")
     return rows.join(blocks, passes, "left_semi"), rows.join(blocks, passes, "left_anti")
 
 

@@ -15,10 +15,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Capturing the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A job has more generated classes than the default cache holds. With isolation, each stream's
-    # copy of the session would moreover compile them all anew.
+    # A job has more generated classes than the default cache holds. They are cached per class
+    # loader, and with isolation every stream's copy of the session has its own.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Every hash table and sorter starts by clearing a whole page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -8,10 +8,10 @@ from pathlib import Path
 from forecourt import Goals
 from forecourt.cli import build_parser, main
 from forecourt.jobs import JOBS
-from forecourt.report import daily_awards
+from forecourt.report import daily_awards, sql
 from forecourt.report.params import ReportParams
 from tests.chains import ETHANOL, REGULAR
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 
 
 def test_the_readme_lists_every_job():
@@ -40,3 +40,11 @@ def test_the_command_line_passes_its_options_to_the_job(spark, messy, tmp_path):
     expected = daily_awards(spark, messy, params).fillna("")
     written = spark.read.csv(str(tmp_path / "awards"), expected.schema, header=True).fillna("")
     assert rows_of(written) == rows_of(expected) != []
+
+
+def test_a_warehouse_is_loaded_and_used_from_the_command_line(spark, chain, tmp_path):
+    chain.sell(400)
+    source, store, result = str(chain.write(tmp_path / "in")), str(tmp_path), f"{tmp_path}/grid"
+    main(["warehouse_load", "--folder", source, "--output", store, "--sale-buckets", "2"])
+    main(["incentive_report", "--warehouse", store, "--result", result])
+    assert assert_matches_sql(spark.read.parquet(result), source, sql.INCENTIVE_REPORT) == 1
