@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import text_or_empty
 from forecourt.operators.joins import attach, tiled_join
-from forecourt.operators.lookups import balanced_lookup
+from forecourt.operators.lookups import balanced_lookup, heavy_keys
 from forecourt.session import fixed_shuffle_width
 from forecourt.storage.scratch import materialize, workspace
 
@@ -151,7 +151,7 @@ def judge_urls(
         in_rules = block_rules.select(F.explode("pattern").alias("token")).distinct()
         baskets = materialize(_cut_to(materialize(parsed.select("tokens").distinct()), in_rules))
         fitting = _matches(materialize(baskets.select("tokens").distinct()), block_rules)
-        mined = balanced_lookup(baskets, fitting.groupBy("tokens").agg(best), ["tokens"], "basket")
+        mined = _looked_up(baskets, fitting.groupBy("tokens").agg(best), "tokens")
         mined = keep(mined.select("basket", "best"))
     judged = attach(parsed.withColumn("basket", _digest("tokens")), mined, ["basket"])
     judged = judged.withColumn("site", _site_rule(site_rules))
@@ -195,6 +195,13 @@ def _digest(tokens: str) -> Column:
     return F.unhex(F.sha1(F.array_join(tokens, " ")))
 
 
+def _looked_up(baskets: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    # Spark ends a join with an empty table at once. Were the heavy keys still being counted then,
+    # those tasks would wait for shuffle files that the workspace has already freed.
+    heavy = materialize(heavy_keys(baskets, [key]))
+    return balanced_lookup(baskets, table, [key], "basket", heavy=heavy)
+
+
 def _cut_to(baskets: DataFrame, wanted: DataFrame) -> DataFrame:
     """The baskets that have any of the ``wanted`` tokens, with just these ``tokens``.
 
@@ -205,7 +212,7 @@ def _cut_to(baskets: DataFrame, wanted: DataFrame) -> DataFrame:
     named = baskets.withColumn("basket", _digest("tokens"))
     postings = named.select(*others, F.explode("tokens").alias("token"))
     listed = F.sort_array(F.collect_list(F.struct(wanted.columns))).alias("listed")
-    cut = balanced_lookup(postings, wanted, ["token"], "basket").groupBy(others).agg(listed)
+    cut = _looked_up(postings, wanted, "token").groupBy(others).agg(listed)
     return cut.withColumn("tokens", F.sort_array("listed.token"))
 
 
@@ -230,7 +237,7 @@ def _counted(patterns: DataFrame, baskets: DataFrame, tokens: DataFrame) -> Data
     index = postings.groupBy("pattern").agg(rarest)
     index = materialize(index.withColumn("number", F.monotonically_increasing_id()))
     totals = _matches(baskets, index).groupBy("number").agg(*_totals())
-    return index.join(totals, "number").drop("number")
+    return index.join(totals.hint("merge"), "number").drop("number")
 
 
 def _extensions(weak: DataFrame, baskets: DataFrame) -> DataFrame:
