@@ -20,7 +20,9 @@ from forecourt.storage.paths import SharedPath
 
 Output = str | os.PathLike | None
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_EXCLUDED_RULES = "spark.sql.adaptive.optimizer.excludedRules"
+_SKIP_EMPTY_JOINS = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
 _workspace: ContextVar[SharedPath | None] = ContextVar("workspace", default=None)
 
 
@@ -75,7 +77,7 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         folder.file_system.deleteOnExit(folder.hadoop_path)
         entered = _workspace.set(folder)
         try:
-            with session_settings(spark, _FREE_SHUFFLES):
+            with session_settings(spark, _workspace_settings(spark)):
                 yield lambda rows: _store(rows, outer, {})
         finally:
             _workspace.reset(entered)
@@ -99,6 +101,16 @@ def materialize_observed(rows: DataFrame, /, **aggregates: Column) -> tuple[Data
     return stored, observation.get
 
 
+def _workspace_settings(spark: SparkSession) -> dict[str, str]:
+    """Free a step's shuffle files, and let no stage that reads them outlive the step.
+
+    Spark would end a join as soon as one side proves empty. Tasks of the other side would then go
+    on asking for files that are gone, and hold their cores until the request times out.
+    """
+    excluded = {*(spark.conf.get(_EXCLUDED_RULES, None) or "").split(","), _SKIP_EMPTY_JOINS}
+    return {_FREE_SHUFFLES: "true", _EXCLUDED_RULES: ",".join(sorted(excluded - {""}))}
+
+
 def _store(rows: DataFrame, parent: SharedPath | None, options: dict[str, str]) -> DataFrame:
     folder = _new_folder(parent, "step") if parent else scratch_folder(rows.sparkSession)
     rows.write.options(**options).mode("append").parquet(folder.uri)

@@ -6,10 +6,11 @@ from unittest.mock import MagicMock
 
 import pytest
 
+from forecourt.session import session_settings
 from forecourt.storage.paths import SharedPath
 from forecourt.storage.scratch import materialize, shared_folder, workspace
 from forecourt.storage.tables import KeyedTable, PartitionedTable
-from tests.support import Stopped, data_files, frame, rows_of, stopping
+from tests.support import NO_BROADCASTS, Stopped, data_files, frame, rows_of, stopping
 
 SCHEMA = "day date, key bigint, amount bigint"
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -100,6 +101,27 @@ def test_a_workspace_leaves_only_what_is_kept(spark):
     assert len(set(shared_folder(spark).names()) - before) == 1
 
 
+def test_no_stage_outlives_its_step_when_a_join_side_is_empty(spark):
+    def late(rows, milliseconds: int):
+        return rows.where(f"reflect('java.lang.Thread', 'sleep', {milliseconds}L) <> ''")
+
+    nothing = late(spark.range(1, numPartitions=1), 500).where("id < 0")
+    slow = late(spark.range(1, numPartitions=1), 3000)
+    with session_settings(spark, NO_BROADCASTS), workspace(spark):
+        joined = materialize(slow.join(nothing, "id"))
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        assert not spark.sparkContext.statusTracker().getActiveStageIds()
+        assert joined.isEmpty()
+
+
+def test_a_workspace_keeps_the_rules_that_the_session_excludes(spark):
+    key, own = "spark.sql.adaptive.optimizer.excludedRules", "some.Rule"
+    with session_settings(spark, {key: own}):
+        with workspace(spark):
+            assert own in spark.conf.get(key).split(",")
+        assert spark.conf.get(key) == own
+
+
 def test_lineage_is_cut_inside_the_shared_folder(spark):
     shared = Path(shared_folder(spark).uri.removeprefix("file:"))
     files = materialize(spark.range(3)).inputFiles()
