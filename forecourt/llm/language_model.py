@@ -68,12 +68,14 @@ def score_documents(
         origin, number = F.shiftright("block", _BLOCK_BITS), F.col("block") % 2**_BLOCK_BITS
         sizes = F.count("*"), F.max(origin) + 1, F.sum("n_tokens"), F.sum("train_tokens")
         n_blocks, origins, n_tokens, train_tokens = (n or 0 for n in blocks.agg(*sizes).first())
-        shards = max(n_tokens // _SHARD_TOKENS, fixed_shuffle_width(spark))
+        needed = max(n_tokens // _SHARD_TOKENS, fixed_shuffle_width(spark))
+        shards, *finer = shared_counts.rounds(needed)
 
         # One order at a time, so that only one order's keys are on disk.
         totals = []
         for order in range(len(strengths) + 1, 0, -1):
-            answers = shared_counts.answer(_questions(blocks, order, shards), n_blocks, shards)
+            asked = _questions(blocks, order, shards)
+            answers = shared_counts.answer(asked, n_blocks, shards, finer=finer)
             totals.append(materialize(answers, **LARGE_ROWS).withColumn("order", F.lit(order)))
         n_words = totals[-1].agg(F.sum("n_counted")).first()[0] or 0
 

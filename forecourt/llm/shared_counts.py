@@ -3,8 +3,15 @@
 A block sends its own counts to the shards that own the keys, one row of packed arrays per shard.
 That row is also its question: the shard adds up all rows and answers each with the totals in the
 same order. A key therefore crosses the network once per block, however frequent it is.
+
+Blocks and shards both grow with the corpus, so a row for each pair would grow with its square. Many
+shards are therefore reached in rounds. A block asks only groups of shards. For each group, teams of
+blocks add up their questions, ask the group's parts as one block would, and hand the totals down.
 """
 
+from collections.abc import Sequence
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,29 +25,58 @@ _ANSWERS = "block long, shard int, totals binary, n_counted long"
 
 # The most rows that one task takes for one shard. More blocks than this form teams.
 FAN_IN = 1 << 16
+# The most rows that one block or team sends. Up to here a row's keys far outweigh its overhead,
+# whereas another round sends nearly all of them again.
+FAN_OUT = 1 << 13
+
+
+def rounds(shards: int) -> list[int]:
+    """How many shards each round asks, to reach that many or more in few and even steps."""
+    steps = next(steps for steps in count(1) if FAN_OUT**steps >= shards)
+    parts = next(parts for parts in count(1) if parts**steps >= shards)
+    return [parts ** (step + 1) for step in range(steps)]
 
 
 def questions(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
     """A block's rows for its sorted, different 64-bit ``keys``. A count may be 0."""
     owners = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
     firsts = np.flatnonzero(np.diff(owners, prepend=-1))
-    return _questions(block, owners[firsts], Ragged(keys, np.append(firsts, len(keys))), counts)
+    bounds = np.append(firsts, len(keys))
+    return pa.record_batch(
+        {
+            "block": np.full(len(firsts), block),
+            "shard": owners[firsts],
+            "keys": Ragged(keys, bounds).to_binary(),
+            "counts": _pack(counts, bounds),
+        }
+    )
 
 
-def answer(asked: DataFrame, blocks: int, shards: int, fan_in: int = FAN_IN) -> DataFrame:
-    """One row of ``totals`` per question of about ``blocks`` blocks.
+def answer(
+    asked: DataFrame, blocks: int, shards: int, fan_in: int = FAN_IN, finer: Sequence[int] = ()
+) -> DataFrame:
+    """One row of ``totals`` per question that about ``blocks`` blocks put to ``shards`` shards.
 
-    Over all rows, ``n_counted`` adds up to the number of different keys with a total above 0.
+    ``finer`` are the later :func:`rounds`. Over all rows, ``n_counted`` adds up to the number of
+    different keys with a total above 0.
     """
-    if blocks <= fan_in:
+    if blocks <= fan_in and not finer:
         by_shard = dealt_in_turn(asked, "shard", F.col("shard"), shards)
         return by_shard.applyInArrow(_answer_shard, _ANSWERS)
-    # A key that every block holds would bring a row of each to one task, so teams add up first.
-    teams = -(-blocks // fan_in)
+    # A team holds about as many keys as a last shard, and a bounded number of rows for any one key.
+    next_shards, last_shards = (finer[0], finer[-1]) if finer else (shards, shards)
+    teams = max(last_shards // shards, -(-blocks // fan_in))
     by_team = asked.withColumn("team", F.pmod(F.xxhash64("block"), F.lit(teams)))
     by_team = by_team.groupBy("shard", "team")
-    answered = answer(by_team.applyInArrow(_ask_as_team, QUESTIONS), teams, shards, fan_in)
-    return by_team.cogroup(answered.groupBy("shard", "block")).applyInArrow(_hand_down, _ANSWERS)
+
+    def ask_as_team(members: pa.Table) -> pa.Table:
+        keys, sums, _ = _add_up(members)
+        return pa.table(questions(members["team"][0].as_py(), keys, sums, next_shards))
+
+    passed_on = by_team.applyInArrow(ask_as_team, QUESTIONS)
+    answered = answer(passed_on, teams, next_shards, fan_in, finer[1:])
+    answered = answered.withColumn("group", F.expr(f"int(shard div {next_shards // shards})"))
+    return by_team.cogroup(answered.groupBy("group", "block")).applyInArrow(_hand_down, _ANSWERS)
 
 
 def totals_of(answers: pa.Table) -> np.ndarray:
@@ -48,17 +84,6 @@ def totals_of(answers: pa.Table) -> np.ndarray:
     return _unpack(answers.sort_by("shard")["totals"])
 
 
-def _questions(block: int, shards: np.ndarray, keys: Ragged, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "block": np.full(len(shards), block),
-            "shard": shards,
-            "keys": keys.to_binary(),
-            "counts": _pack(counts, keys.offsets),
-        }
-    )
-
-
 def _add_up(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, Ragged]:
     """The different keys, their sums, and where each row's keys are among them."""
     keys, offsets = Ragged.from_binary(asked["keys"], np.uint64)
@@ -84,14 +109,9 @@ def _answer_shard(asked: pa.Table) -> pa.Table:
     return _answers(asked, places, sums, np.count_nonzero(sums))
 
 
-def _ask_as_team(asked: pa.Table) -> pa.Table:
-    keys, sums, _ = _add_up(asked)
-    team, shard = asked["team"][0].as_py(), asked["shard"][:1].to_numpy()
-    return pa.table(_questions(team, shard, Ragged.from_lengths(keys, [len(keys)]), sums))
-
-
 def _hand_down(asked: pa.Table, of_team: pa.Table) -> pa.Table:
-    return _answers(asked, _add_up(asked)[2], totals_of(of_team), of_team["n_counted"][0].as_py())
+    n_counted = of_team["n_counted"].to_numpy().sum()
+    return _answers(asked, _add_up(asked)[2], totals_of(of_team), n_counted)
 
 
 def _pack(counts: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -44,6 +44,23 @@ def test_blocks_that_share_a_task_get_the_same_scores(spark, monkeypatch, writte
     assert set(widths) == {spark.conf.get("spark.sql.shuffle.partitions")}
 
 
+def test_teams_that_ask_in_rounds_get_the_same_scores(spark, monkeypatch):
+    table, held_out = documents(spark, odd_corpus(2000)), F.col("doc_id") % 3 == 0
+    direct = rows_of(score_documents(table, held_out, (5.0,), block_bytes=1000))
+    monkeypatch.setattr(shared_counts, "FAN_OUT", 2)
+    assert shared_counts.rounds(8) == [2, 4, 8]
+    assert rows_of(score_documents(table, held_out, (5.0,), block_bytes=1000)) == direct
+
+
+@settings(max_examples=300)
+@given(st.integers(1, 20_000) | st.integers(1, 2**30))
+def test_no_round_sends_more_than_a_fixed_number_of_rows_per_block(shards):
+    rounds = shared_counts.rounds(shards)
+    assert shards <= rounds[-1] <= 1.05 * shards
+    for groups, parts in zip([1, *rounds], rounds):
+        assert parts % groups == 0 and parts // groups <= shared_counts.FAN_OUT
+
+
 @settings(max_examples=300)
 @given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)))
 def test_keys_are_numbered_in_order_however_close_they_are(keys):
@@ -59,8 +76,8 @@ def test_the_formula_is_a_distribution_after_any_history():
         assert sum(model.chance((*history, token)) for token in tokens) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("fan_in", [100, 2])
-def test_every_block_learns_the_totals_of_its_keys(spark, fan_in):
+@pytest.mark.parametrize(("fan_in", "finer"), [(100, ()), (2, ()), (100, (15, 30)), (3, (10,))])
+def test_every_block_learns_the_totals_of_its_keys(spark, fan_in, finer):
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 2**64, 60, np.uint64)
     blocks = [
@@ -69,7 +86,7 @@ def test_every_block_learns_the_totals_of_its_keys(spark, fan_in):
     ]
     asked = [shared_counts.questions(n, *block, shards=5) for n, block in enumerate(blocks)]
     asked = spark.createDataFrame(pa.Table.from_batches(asked))
-    answers = shared_counts.answer(asked, len(blocks), 5, fan_in).toArrow()
+    answers = shared_counts.answer(asked, len(blocks), 5, fan_in, finer).toArrow()
 
     totals = sum((Counter(dict(zip(keys, counts))) for keys, counts in blocks), Counter())
     for number, (keys, _) in enumerate(blocks):
