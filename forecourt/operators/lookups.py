@@ -4,18 +4,23 @@ Each gives the rows of the plain join at every size. They differ from it in whic
 and where to, and none of that rests on adaptive execution. What they broadcast has a fixed bound.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import attach
-from forecourt.session import fixed_shuffle_width
+from forecourt.session import broadcast_limit, fixed_shuffle_width, planned_bytes
 
 # A Bloom filter has at most 2^20 blocks of 256 bits. With 30 million keys in it, 2% of all other
 # keys pass it by mistake, and with 100 million 36% do.
 FILTER_BLOCK_BITS = 20
 _WORDS_PER_BLOCK = 4
+# With more keys than this, most other keys pass too, and the filter no longer pays for its scan.
+MOST_FILTERED_KEYS = 120_000_000
+
+# A number or decimal takes at most this much of a broadcast row.
+_FIELD_BYTES = 24
 
 _PARTS_PER_TASK = 4
 
@@ -40,6 +45,12 @@ def sieved(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataF
     return rows.join(blocks, passes, "left_semi"), rows.join(blocks, passes, "left_anti")
 
 
+def fits_broadcast(table: DataFrame, most_rows: int) -> bool:
+    """Whether a table of numbers with at most so many rows is within the session's limit."""
+    most_bytes = (most_rows + 1) * len(table.columns) * _FIELD_BYTES
+    return most_bytes <= broadcast_limit(table.sparkSession)
+
+
 def optional_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """A left join on an integer ``key`` that many of the ``rows`` leave null.
 
@@ -92,3 +103,21 @@ def balanced_lookup(
     dealt = with_part(rows, F.pmod(F.xxhash64(spread_by), parts))
     copied = with_part(table, F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt.join(copied, [*keys, "_part"], how).drop("_part")
+
+
+def dimension_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: str,
+    like_rows: DataFrame,
+    how: str = "inner",
+) -> DataFrame:
+    """A :func:`balanced_lookup` whose hot keys are measured on ``like_rows``.
+
+    Where Spark broadcasts the table by itself, the rows stay in their tasks and no key is hot. They
+    are then joined as they are, which spares the scan of ``like_rows``.
+    """
+    if planned_bytes(table) <= broadcast_limit(rows.sparkSession):
+        return rows.join(table, key, how)
+    return balanced_lookup(rows, table, [key], spread_by, how, heavy_keys(like_rows, [key]))

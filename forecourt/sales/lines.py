@@ -5,8 +5,8 @@ on single lines belongs there: the join with till sessions then comes last and l
 lines together, so that totals by day or station shrink before their shuffle.
 
 All tables but the catalogue grow with the chain, so none carries a broadcast hint, and Spark picks
-the strategy from their measured sizes. The lines of a busy company or login are spread over tasks
-before they meet its row.
+the strategy from their measured sizes. Where that is a shuffle, the lines of a busy company or
+login are spread over tasks before they meet its row.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.clock import month_of
 from forecourt.functions.flags import is_standing
-from forecourt.operators.lookups import balanced_lookup, heavy_keys
+from forecourt.operators.lookups import dimension_lookup
 from forecourt.sources.tables import SalesTables
 
 
@@ -74,15 +74,13 @@ def registered_only(rows: DataFrame, tables: SalesTables) -> DataFrame:
 
 def with_company(lines: DataFrame, tables: SalesTables) -> DataFrame:
     """Join lines with their company. Its till sessions tell whether it is a hot key."""
-    heavy = heavy_keys(tables.till_sessions, ["company_id"])
-    return balanced_lookup(lines, tables.companies, ["company_id"], "line_id", heavy=heavy)
+    return dimension_lookup(lines, tables.companies, "company_id", "line_id", tables.till_sessions)
 
 
 def with_attendant(lines: DataFrame, tables: SalesTables, how: str = "inner") -> DataFrame:
     """Join lines with their attendant, who is measured on that one column of the raw lines."""
-    heavy = heavy_keys(tables.receipt_lines, ["attendant_id"])
     attendants = tables.attendants.withColumn("has_attendant", F.lit(True))
-    return balanced_lookup(lines, attendants, ["attendant_id"], "line_id", how, heavy)
+    return dimension_lookup(lines, attendants, "attendant_id", "line_id", tables.receipt_lines, how)
 
 
 def with_attendant_flag(lines: DataFrame, tables: SalesTables) -> DataFrame:

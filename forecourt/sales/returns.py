@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.amounts import litres, money
-from forecourt.operators.joins import with_match_flag
-from forecourt.operators.lookups import sieved
+from forecourt.operators.lookups import MOST_FILTERED_KEYS, fits_broadcast, sieved
 from forecourt.rules import Netting
 from forecourt.sources.tables import SalesTables
 
@@ -29,20 +28,31 @@ def for_linked_lines(
     """All lines, with the columns that ``add_columns`` gives to those that may have a return link.
 
     Few lines have one. A Bloom filter of the linked ids lets the others skip the step and any
-    shuffle in it, with nulls for its columns. Some lines without a link pass the filter too.
+    shuffle in it, with nulls for its columns. Some lines without a link pass the filter too. Where
+    the links are so many that most would, all lines take the step and are read only once.
     """
+    if tables.return_link_count > MOST_FILTERED_KEYS:
+        return add_columns(lines)
     linked, unlinked = sieved(lines, tables.return_links, "line_id")
     linked = tables.in_sale_buckets(add_columns(linked))
     return unlinked.unionByName(linked, allowMissingColumns=True)
 
 
+def with_link_figures(lines: DataFrame, tables: SalesTables, figures: DataFrame) -> DataFrame:
+    """Add the one row of ``figures`` that each linked ``line_id`` has, and nulls to other lines.
+
+    The figures are broadcast only where the number of links proves them small enough.
+    """
+    if fits_broadcast(figures, tables.return_link_count):
+        return lines.join(F.broadcast(figures), "line_id", "left")
+    return for_linked_lines(lines, tables, lambda linked: linked.join(figures, "line_id", "left"))
+
+
 def with_returned_flag(lines: DataFrame, tables: SalesTables) -> DataFrame:
     """Add ``returned``: whether the line has any return link, even one that leads nowhere."""
-    ids = tables.return_links.select("line_id").distinct()
-    flagged = for_linked_lines(
-        lines, tables, lambda linked: with_match_flag(linked, ids, "line_id", "returned")
-    )
-    return flagged.fillna(False, "returned")
+    flags = tables.return_links.select("line_id").distinct().withColumn("returned", F.lit(True))
+    flagged = with_link_figures(lines, tables, flags).fillna(False, "returned")
+    return flagged.select(*lines.columns, "returned")
 
 
 def with_net_amounts(lines: DataFrame, tables: SalesTables, **nettings: Netting) -> DataFrame:
@@ -53,14 +63,13 @@ def with_net_amounts(lines: DataFrame, tables: SalesTables, **nettings: Netting)
     at zero. Lines without a ``gross`` column get no net gross.
     """
     nettings = nettings or {"net": Netting.PER_LINK}
-    totals = return_totals(tables, **nettings)
     nets = [
         typed(net(sold, name)).alias(f"{name}_{sold}")
         for name in nettings
         for sold, typed in (("quantity", litres), ("gross", money))
         if sold in lines.columns
     ]
-    joined = for_linked_lines(lines, tables, lambda linked: linked.join(totals, "line_id", "left"))
+    joined = with_link_figures(lines, tables, return_totals(tables, **nettings))
     return joined.select(*lines.columns, F.coalesce("links", F.lit(0)).alias("links"), *nets)
 
 

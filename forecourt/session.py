@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these settings; they only affect speed and disk use.
 RECOMMENDED_SETTINGS = {
@@ -52,6 +52,16 @@ def fixed_shuffle_width(spark: SparkSession) -> int:
     return min(width, spark.sparkContext.defaultParallelism) if is_local(spark) else width
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def planned_bytes(rows: DataFrame) -> int:
+    """The size that Spark holds against that limit when it plans a join. This runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and then restore the earlier ones."""

@@ -65,6 +65,11 @@ class SalesTables:
         links = self.record_links.where(F.col("link_type") == self.codes.return_link_type)
         return links.selectExpr("source_id AS line_id", "target_id AS return_line_id")
 
+    @cached_property
+    def return_link_count(self) -> int:
+        """How many these are. No more lines than that can have a return."""
+        return self.return_links.count()
+
     def replace(self, **frames: DataFrame) -> Self:
         """A copy in which the named tables are swapped for the given DataFrames."""
         return self._copy(frames, lambda name, *_: frames[name])

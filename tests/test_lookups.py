@@ -9,11 +9,13 @@ from forecourt.operators.lookups import balanced_lookup, heavy_keys, optional_lo
 from forecourt.report import sql
 from forecourt.sales.lines import with_attendant, with_company
 from forecourt.sales.pricing import with_cost
+from forecourt.sales.returns import with_returned_flag
 from forecourt.session import session_settings
 from tests.support import (
     NO_BROADCASTS,
     assert_matches_sql,
     largest_task_share,
+    plan_of,
     rows_of,
     shuffled_rows,
 )
@@ -50,6 +52,34 @@ def test_a_saturated_filter_gives_the_same_rows(spark, sample, monkeypatch, name
     assert max(shuffled_rows(result)) > 0.99 * lines
 
 
+@pytest.mark.parametrize(
+    ("limit", "most_keys", "scans", "is_broadcast"),
+    [("10m", 10**6, 1, True), ("100", 10**6, 2, False), ("100", 3, 1, False)],
+    ids=["broadcast", "filtered", "shuffled"],
+)
+def test_the_number_of_links_picks_the_join_and_not_the_rows(
+    spark, messy, monkeypatch, limit, most_keys, scans, is_broadcast
+):
+    monkeypatch.setattr("forecourt.sales.returns.MOST_FILTERED_KEYS", most_keys)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        plan = plan_of(with_returned_flag(messy.receipt_lines.select("line_id", "sale_id"), messy))
+        netted = report.net_of_returns(spark, messy)
+        assert assert_matches_sql(netted, messy.location.path, sql.NET_OF_RETURNS)
+    assert plan.count("FileScan parquet [line_id") == scans
+    assert ("SortMergeJoin" not in plan) == is_broadcast
+
+
+def test_hot_keys_are_measured_only_for_a_dimension_that_is_shuffled(spark, messy):
+    lines = messy.receipt_lines.select("attendant_id", "line_id")
+    shuffled = with_attendant(lines, messy, "left")
+    assert "HashAggregate" in plan_of(shuffled)
+    expected = rows_of(shuffled)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        joined = with_attendant(lines, messy, "left")
+        assert "Exchange hashpartitioning" not in plan_of(joined)
+        assert rows_of(joined) == expected
+
+
 def test_a_stand_in_key_never_matches(spark):
     rows = spark.range(6).selectExpr("id", "nullif(id % 3, 0) AS key")
     table = spark.range(6).selectExpr("explode(array(id, xxhash64(id))) AS key", "-id AS value")
