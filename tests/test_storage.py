@@ -102,11 +102,8 @@ def test_a_workspace_leaves_only_what_is_kept(spark):
 
 
 def test_no_stage_outlives_its_step_when_a_join_side_is_empty(spark):
-    def late(rows, milliseconds: int):
-        return rows.where(f"reflect('java.lang.Thread', 'sleep', {milliseconds}L) <> ''")
-
-    nothing = late(spark.range(1, numPartitions=1), 500).where("id < 0")
-    slow = late(spark.range(1, numPartitions=1), 3000)
+    row, sleep = spark.range(2, numPartitions=2), "reflect('java.lang.Thread', 'sleep', {}L)"
+    nothing, slow = row.where(f"{sleep.format(100)} = ''"), row.where(f"{sleep.format(4000)} <> ''")
     with session_settings(spark, NO_BROADCASTS), workspace(spark):
         joined = materialize(slow.join(nothing, "id"))
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
