@@ -1,7 +1,7 @@
 """Loading the source tables into the layout of :mod:`forecourt.sources.warehouse`."""
 
 from dataclasses import asdict
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +13,16 @@ from forecourt.operators.lookups import optional_lookup
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import SalesTables, Source, open_tables
 from forecourt.sources.warehouse import (
-    BOOKED_TABLES,
     PARTITION_COLUMNS,
+    PLACED_BY,
+    SHARED,
     UNBOOKED,
     Layout,
     Warehouse,
+    placing_tables,
     warehouse_versions,
 )
-from forecourt.storage.scratch import Output, output_folder
+from forecourt.storage.scratch import Output, materialize, output_folder, workspace
 
 
 def warehouse_load(
@@ -33,13 +35,17 @@ def warehouse_load(
     totals are read back from there: the lines and their gross per company and month.
 
     A load appears all at once, as a new version. It compares checksums with the last one, and
-    writes only the months of the booked tables, and those other tables, that have changed.
+    writes only the months of the partitioned tables, and those other tables, that have changed. A
+    late return thus rewrites the links and returns of its sale's month, but none of the lines.
     """
     tables, folder = open_tables(spark, source), output_folder(spark, output)
     names = [name for name in SCHEMAS if tables.location.stored_schema(name) is not None]
-    checksums = _checksums(tables, names, layout)
-    with warehouse_versions(folder).next_version() as draft:
-        if draft.notes.get("layout") != asdict(layout) or draft.tables.keys() != set(names):
+    placer, versions = _Placer(tables, names, layout), warehouse_versions(folder)
+    settings = {"layout": asdict(layout), "return_link_type": tables.codes.return_link_type}
+    with workspace(spark), versions.next_version() as draft:
+        checksums = _checksums(tables, names, placer)
+        is_laid_out_alike = all(draft.notes.get(key) == value for key, value in settings.items())
+        if not is_laid_out_alike or draft.tables.keys() != set(names):
             draft.tables.clear()
         for name in names:
             rows, changed = getattr(tables, name), None
@@ -47,35 +53,71 @@ def warehouse_load(
                 differences = checksums[name].items() ^ draft.notes["checksums"][name].items()
                 if not (changed := {int(month) for month, _ in differences}):
                     continue
-            if name in BOOKED_TABLES:
-                placed = _placed(rows, name, tables, layout)
-                draft.write(name, placed, PARTITION_COLUMNS, changed, layout.buckets(name))
+            if name in placer.names:
+                placed, buckets = placer.placed(name, rows), layout.buckets(name)
+                gathered = placed if buckets else placed.hint("rebalance", *PARTITION_COLUMNS)
+                draft.write(name, gathered, PARTITION_COLUMNS, changed, buckets)
             else:
                 draft.write(name, rows)
-        draft.notes.update(layout=asdict(layout), checksums=checksums)
+        draft.notes.update(settings, checksums=checksums)
     return _control_totals(SalesTables(Warehouse(spark, folder.uri)))
 
 
-def _placed(rows: DataFrame, table: str, tables: SalesTables, layout: Layout) -> DataFrame:
-    """Add the partition columns, which receipts take from their session and lines from these."""
-    if table == "till_sessions":
-        placed = rows.withColumns(layout.partition_of_session())
-    else:
-        parent = BOOKED_TABLES[BOOKED_TABLES.index(table) - 1]
-        key = SCHEMAS[parent].names[0]
-        homes = _placed(getattr(tables, parent), parent, tables, layout)
-        placed = optional_lookup(rows, homes.select(key, *PARTITION_COLUMNS), key, rows.columns[0])
-    return placed.fillna(UNBOOKED, PARTITION_COLUMNS)
+class _Placer:
+    """Finds the partitions of the tables in ``names``: those with a stored way to a session."""
 
+    def __init__(self, tables: SalesTables, stored: list[str], layout: Layout):
+        self._tables, self._layout = tables, layout
+        self.names = {name for name in PLACED_BY if placing_tables(name) <= set(stored)}
 
-def _checksums(tables: SalesTables, names: list[str], layout: Layout) -> dict[str, dict[str, str]]:
+    def placed(self, table: str, rows: DataFrame) -> DataFrame:
+        """Rows of the table with their partition columns. None is dropped or repeated."""
+        if table == "till_sessions":
+            placed = rows.withColumns(self._layout.partition_of_session())
+        else:
+            homes = self._homes(table)
+            key = homes.columns[0]
+            spread_by = next(column for column in rows.columns if column != key)
+            placed = optional_lookup(rows, homes, key, spread_by)
+        return placed.fillna(UNBOOKED, PARTITION_COLUMNS)
+
+    def _homes(self, table: str) -> DataFrame:
+        """The column of the table that decides its partition, and that partition for each value."""
+        if table == "stock_movements":
+            return _common_home(self._lines, "stock_movement_id")
+        if table == "record_links":
+            return self._lines.select(F.col("line_id").alias("source_id"), *PARTITION_COLUMNS)
+        if table == "return_lines":
+            links = self._tables.return_links.distinct()
+            return _common_home(links.join(self._lines, "line_id"), "return_line_id")
+        parent = PLACED_BY[table]
+        placed = self.placed(parent, getattr(self._tables, parent))
+        return placed.select(SCHEMAS[parent].names[0], *PARTITION_COLUMNS)
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        """The lines' keys and partitions, stored once for the three tables that follow them."""
+        lines = self.placed("receipt_lines", self._tables.receipt_lines)
+        return materialize(lines.select("line_id", "stock_movement_id", *PARTITION_COLUMNS))
+
+
+def _common_home(referrers: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` with the month and the bucket of its referrers, or shared where they differ."""
+    agreed = [
+        F.when(F.min(column) == F.max(column), F.min(column)).otherwise(SHARED).alias(column)
+        for column in PARTITION_COLUMNS
+    ]
+    return referrers.dropna(subset=key).groupBy(key).agg(*agreed)
+
+
+def _checksums(tables: SalesTables, names: list[str], placer: _Placer) -> dict[str, dict[str, str]]:
     """A checksum per table and booked month. Only keys and hashes are shuffled to get them."""
 
     def by_month(name: str) -> DataFrame:
         rows = getattr(tables, name)
         rows = rows.withColumns({"table": F.lit(name), "hash": row_hash(rows)})
-        if name in BOOKED_TABLES:
-            rows = _placed(rows, name, tables, layout)
+        if name in placer.names:
+            rows = placer.placed(name, rows)
             # A line also has to move if only its session's company has changed.
             rows = rows.withColumn("hash", F.xxhash64("hash", "company_bucket"))
         else:

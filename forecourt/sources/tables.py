@@ -14,7 +14,7 @@ from forecourt.operators.hierarchy import subtree
 from forecourt.rules import STANDARD_CODES, Codes
 from forecourt.sources.locations import Folder, Location
 from forecourt.sources.schemas import SCHEMAS, schema_problems
-from forecourt.sources.warehouse import BOOKED_TABLES, Booking, Warehouse
+from forecourt.sources.warehouse import Booking, Warehouse, placing_tables
 
 
 class SchemaError(ValueError):
@@ -44,9 +44,11 @@ class SalesTables:
     def __init__(self, location: Location, codes: Codes = STANDARD_CODES):
         self.location = location
         self.codes = codes
-        # It takes a table's name and, while the tables can be pruned, a booking.
+        # It takes a table's name and, while that table can be pruned, a booking.
         self._open: Callable[..., DataFrame] = location.read
-        self._can_be_pruned = isinstance(location, Warehouse)
+        self._prunable: set[str] = set()
+        if isinstance(location, Warehouse):
+            self._prunable = location.prunable_tables(codes.return_link_type)
 
     @cached_property
     def attendants(self) -> DataFrame:
@@ -89,11 +91,12 @@ class SalesTables:
     def pruned_to(self, booking: Booking) -> Self:
         """Tables that skip those files of a warehouse that hold nothing of the ``booking``.
 
-        Other rows may remain, so a job still has to filter the till sessions itself.
+        Its lines keep all their stock movements, links and returns, of whatever date. Other rows
+        may remain, so a job still has to filter the till sessions itself.
         """
-        if not self._can_be_pruned:
+        if not self._prunable:
             return self
-        return self._copy(BOOKED_TABLES, lambda name: self._rows(name, booking))
+        return self._copy(self._prunable, lambda name: self._rows(name, booking))
 
     def in_sale_buckets(self, lines: DataFrame) -> DataFrame:
         """Put lines back into a warehouse's buckets, so that a union with others keeps these."""
@@ -142,9 +145,9 @@ class SalesTables:
 
         tables = type(self)(self.location, self.codes)
         tables._open = open_table
-        # With other sessions or receipts, a line may be booked elsewhere than where it is stored.
-        books_alike = only_fewer_rows or {"till_sessions", "receipts"}.isdisjoint(changed)
-        tables._can_be_pruned = self._can_be_pruned and books_alike
+        # Once a table is swapped, the rows that it placed may belong elsewhere than they lie.
+        swapped = set() if only_fewer_rows else set(changed)
+        tables._prunable = {name for name in self._prunable if not swapped & placing_tables(name)}
         if "fuel_products" in vars(self) and {"categories", "products"}.isdisjoint(changed):
             tables.fuel_products = self.fuel_products
         return tables

@@ -4,6 +4,10 @@ Sessions, receipts and lines lie in a folder per month and bucket of companies.
 the till session, since it alone decides where a sale is booked, whatever the other two clocks say.
 Within a folder, receipts and lines are bucketed alike on ``sale_id`` and so join without a shuffle.
 
+Stock movements, links and returns lie in the folder of the lines that lead to them, so a return is
+found under the month of its sale, however late it came. Every row is stored once: one that belongs
+to several months or buckets lies in a shared folder, which each of them reads.
+
 :func:`forecourt.loads.warehouse_load` writes this layout.
 """
 
@@ -25,8 +29,25 @@ from forecourt.storage.versions import Buckets, VersionedTables
 BOOKED_TABLES = ("till_sessions", "receipts", "receipt_lines")
 PARTITION_COLUMNS = ("booked_month", "company_bucket")
 
+# The table from which each one takes its partition.
+PLACED_BY = {
+    "till_sessions": None,
+    "receipts": "till_sessions",
+    "receipt_lines": "receipts",
+    "stock_movements": "receipt_lines",
+    "record_links": "receipt_lines",
+    "return_lines": "record_links",
+}
+
 # The partition value of rows that lead to no business date, or to no company.
 UNBOOKED = 0
+# That of rows whose lines lie in several months, or in several buckets of companies.
+SHARED = -1
+
+
+def placing_tables(table: str | None) -> set[str]:
+    """The tables whose rows decide where those of ``table`` lie, itself included."""
+    return {table} | placing_tables(PLACED_BY[table]) if table else set()
 
 
 @dataclass(frozen=True)
@@ -61,14 +82,15 @@ class Layout:
         return dict(zip(PARTITION_COLUMNS, (month, self._bucket_of(F.col("company_id")))))
 
     def may_hold(self, booking: Booking) -> Column:
-        """The condition on the partition columns that all rows of a booking meet."""
+        """The condition on the partition columns that all rows which a booking needs meet."""
         month, bucket = map(F.col, PARTITION_COLUMNS)
-        in_a_period = F.lit(booking.periods is None)
+        in_a_period = F.lit(booking.periods is None) | (month == SHARED)
         for period in booking.periods or ():
             in_a_period |= month.between(*(day.year * 100 + day.month for day in period))
         if booking.company_id is None:
             return in_a_period
-        return in_a_period & (bucket == self._bucket_of(F.lit(booking.company_id)))
+        own_bucket = self._bucket_of(F.lit(booking.company_id))
+        return in_a_period & ((bucket == own_bucket) | (bucket == SHARED))
 
     def _bucket_of(self, company_id: Column) -> Column:
         return F.pmod(company_id, F.lit(self.company_buckets)).cast("int")
@@ -90,9 +112,19 @@ class Warehouse:
 
     def read(self, table: str, booking: Booking = Booking()) -> DataFrame:
         """The table's rows, without the partitions that cannot hold any of the ``booking``."""
-        if table not in BOOKED_TABLES:
+        if not self._is_placed(table):
             return conform(self.version.read(table), table)
-        return conform(self._catalog_table(table).where(self.layout.may_hold(booking)), table)
+        rows = self._catalog_table(table) if table in BOOKED_TABLES else self.version.read(table)
+        return conform(rows.where(self.layout.may_hold(booking)), table)
+
+    def prunable_tables(self, return_link_type: str) -> set[str]:
+        """The tables that can be cut to a booking.
+
+        Returns were placed along one type of link, so a reader who follows another needs them all.
+        """
+        placed = set(filter(self._is_placed, PLACED_BY))
+        follows_same_links = self.version.notes.get("return_link_type") == return_link_type
+        return placed if follows_same_links else placed - {"return_lines"}
 
     def stream(self, table: str, **options: str) -> DataFrame:
         raise ValueError("a warehouse is loaded by whole months; stream from the tables behind it")
@@ -100,6 +132,10 @@ class Warehouse:
     def stored_schema(self, table: str) -> StructType | None:
         return self.version.schema(table) if table in self.version.tables else None
 
+    def _is_placed(self, table: str) -> bool:
+        schema = self.stored_schema(table)
+        return schema is not None and set(PARTITION_COLUMNS) <= set(schema.names)
+
     def _catalog_table(self, table: str) -> DataFrame:
         files = json.dumps([self.version.folder.uri, self.version.tables[table]])
         name = f"forecourt_{table}_{hashlib.sha256(files.encode()).hexdigest()[:16]}"
