@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.hierarchy import lineages
 from forecourt.operators.lookups import balanced_lookup, sieved
-from forecourt.sources.extract import OWNER, extract_versions
+from forecourt.session import fixed_shuffle_width, session_settings
+from forecourt.sources.extract import BUNDLE, OWNER, extract_versions
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import SalesTables, Source, open_tables
-from forecourt.storage.scratch import Output, output_folder
-from forecourt.storage.versions import Draft, Version
+from forecourt.storage.scratch import Output, materialize, output_folder, workspace
+from forecourt.storage.versions import Draft
+
+_LINES = "receipt_lines"
+
+# By default Spark lists a table's folders with one task for each.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def company_extract_publish(
@@ -23,58 +29,93 @@ def company_extract_publish(
     products' units and categories with all ancestors, and the lines' return links and returns.
     ``SalesTables(Extract(spark, output, company_id))`` gives that company the report of the whole
     tables. All extracts appear together, as a new version, in which a removed company has none.
+    No file is shared between companies.
 
     The listing has the rows and the range of the first column for each company and table.
     """
-    tables = open_tables(spark, source)
-    with extract_versions(output_folder(spark, output)).next_version() as draft:
-        _follow_references(tables, draft)
-    return _listing(draft)
+    tables, versions = open_tables(spark, source), extract_versions(output_folder(spark, output))
+    few_listers = session_settings(spark, {_LISTING_TASKS: str(fixed_shuffle_width(spark))})
+    with few_listers, workspace(spark), versions.next_version() as draft:
+        draft.tables.clear()
+        owned = _above_lines(tables)
+        lines = _below(tables.receipt_lines, owned["receipts"], "sale_id")
+        lines = _store(draft, _LINES, lines.select(*SCHEMAS[_LINES].names, OWNER))
+        bundle = _store(draft, BUNDLE, _bundled(owned | _named_by_lines(tables, lines)))
+    return _listing(lines, bundle)
 
 
-def _follow_references(tables: SalesTables, draft: Draft) -> None:
-    """Store the tables one by one, each from the stored rows that refer to it."""
+def _store(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
+    """Rebalancing gives a small company one file, and a large one as many tasks as it needs."""
+    return draft.write(name, rows.hint("rebalance", OWNER), [OWNER])
 
-    def store(table: str, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a small company one file, and a large one as many tasks as it needs.
-        owned = rows.select(*SCHEMAS[table].names, OWNER).hint("rebalance", OWNER)
-        return draft.write(table, owned, [OWNER])
 
-    def below(table: str, parents: DataFrame, key: str) -> DataFrame:
-        return store(table, getattr(tables, table).join(parents.select(key, OWNER), key))
+def _below(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    return rows.join(parents.select(key, OWNER), key)
 
-    def named(table: str, by: DataFrame, column: str) -> DataFrame:
-        key = SCHEMAS[table].names[0]
-        wanted = by.select(F.col(column).alias(key), OWNER).distinct()
-        return store(table, getattr(tables, table).join(wanted, key))
 
+def _above_lines(tables: SalesTables) -> dict[str, DataFrame]:
+    """The tables that lead from a company to its lines, each row with its owner."""
     companies = tables.companies.withColumn(OWNER, F.col("company_id"))
-    store("companies", companies)
     sessions = balanced_lookup(tables.till_sessions, companies, ["company_id"], "session_id")
-    receipts = below("receipts", store("till_sessions", sessions), "session_id")
-    lines = below("receipt_lines", receipts, "sale_id")
+    sessions = materialize(sessions.select(*SCHEMAS["till_sessions"].names, OWNER))
+    receipts = _below(tables.receipts, sessions, "session_id")
+    return {"companies": companies, "till_sessions": sessions, "receipts": receipts}
 
-    named("people", lines, "attendant_id")
-    named("stock_movements", lines, "stock_movement_id")
-    products = named("products", lines, "product_id")
-    named("measure_units", products, "unit_id")
-    ancestry = products.join(lineages(tables.categories), "category_id")
-    named("categories", ancestry.withColumn("ancestor", F.explode("lineage")), "ancestor")
 
-    links = tables.record_links.where(F.col("link_type") == tables.codes.return_link_type)
-    linked, _ = sieved(lines, tables.return_links, "line_id")
-    links = store("record_links", links.join(linked, F.col("source_id") == F.col("line_id")))
-    named("return_lines", links, "target_id")
+def _named_by_lines(tables: SalesTables, lines: DataFrame) -> dict[str, DataFrame]:
+    """The tables that the stored lines lead to, each row once for every owner that reaches it."""
 
+    def named(table: str, by: DataFrame, column: str) -> DataFrame:
+        key = SCHEMAS[table].names[0]
+        wanted = by.select(F.col(column).alias(key), OWNER).distinct()
+        return getattr(tables, table).join(wanted, key).select(*SCHEMAS[table].names, OWNER)
 
-def _listing(extracts: Version) -> DataFrame:
-    def ids(table: str) -> DataFrame:
-        return extracts.read(table).select(OWNER, F.lit(table), SCHEMAS[table].names[0])
+    products = materialize(named("products", lines, "product_id"))
+    ancestry = products.join(lineages(tables.categories), "category_id")
+    ancestry = ancestry.withColumn("ancestor", F.explode("lineage"))
 
-    # A row without an id for every table keeps the empty ones in the listing.
-    every_table = F.explode(F.lit(list(extracts.tables)))
-    blanks = extracts.read("companies").select(OWNER, every_table, F.lit(None))
-    rows = reduce(DataFrame.union, map(ids, extracts.tables), blanks)
+    links = tables.record_links.where(F.col("link_type") == tables.codes.return_link_type)
+    linked, _ = sieved(lines, tables.return_links, "line_id")
+    links = links.join(linked, F.col("source_id") == F.col("line_id"))
+    links = materialize(links.select(*SCHEMAS["record_links"].names, OWNER))
+    return {
+        "people": named("people", lines, "attendant_id"),
+        "stock_movements": named("stock_movements", lines, "stock_movement_id"),
+        "products": products,
+        "measure_units": named("measure_units", products, "unit_id"),
+        "categories": named("categories", ancestry, "ancestor"),
+        "record_links": links,
+        "return_lines": named("return_lines", links, "target_id"),
+    }
+
+
+def _bundled(owned: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all these tables, each as a struct in the column that is named for its table."""
+
+    def packed(table: str) -> DataFrame:
+        columns = {name: F.lit(None).cast(SCHEMAS[name]) for name in owned}
+        columns[table] = F.struct(*SCHEMAS[table].names)
+        return owned[table].select(OWNER, *[value.alias(name) for name, value in columns.items()])
+
+    return reduce(DataFrame.union, map(packed, owned))
+
+
+def _listing(lines: DataFrame, bundle: DataFrame) -> DataFrame:
+    """The tables are measured side by side, so that the empty ones are listed too."""
+    names = bundle.drop(OWNER).columns
+    ids = bundle.select(OWNER, *[F.col(name)[SCHEMAS[name].names[0]].alias(name) for name in names])
+    line_ids = lines.select(OWNER, F.col("line_id").alias(_LINES))
     figures = {"row_count": F.count, "min_id": F.min, "max_id": F.max}
-    by_table = rows.toDF("company_id", "table_name", "id").groupBy("company_id", "table_name")
-    return by_table.agg(*[figure("id").alias(name) for name, figure in figures.items()])
+    entries = [
+        F.struct(
+            F.lit(table).alias("table_name"),
+            *[figure(table).alias(name) for name, figure in figures.items()],
+        )
+        for table in (_LINES, *names)
+    ]
+    return (
+        ids.unionByName(line_ids, allowMissingColumns=True)
+        .groupBy(F.col(OWNER).alias("company_id"))
+        .agg(F.array(*entries).alias("entries"))
+        .select("company_id", F.inline("entries"))
+    )

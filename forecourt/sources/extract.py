@@ -3,6 +3,7 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.sources.schemas import SCHEMAS
@@ -13,6 +14,10 @@ from forecourt.storage.versions import VersionedTables
 # The partition column that names the company whose extract a row belongs to.
 OWNER = "extract_of"
 
+# A file costs about as much for ten rows as for thousands, so only the lines have files of their
+# own. A company's other tables share a bundle: a struct column each, of which a row fills one.
+BUNDLE = "bundle"
+
 
 class Extract:
     """A company's latest extract below ``path``. No other company's folder is even listed."""
@@ -24,17 +29,24 @@ class Extract:
             raise FileNotFoundError(f"{path} holds no extract of company {company_id}")
 
     def folder(self, table: str) -> SharedPath:
-        """Where the company's plain Parquet files of a table lie; missing if there are none."""
-        return self.version.partition(table, f"{OWNER}={self.company_id}")
+        """Where the company's Parquet files with that table lie; missing if there are none."""
+        holder = BUNDLE if self._is_bundled(table) else table
+        return self.version.partition(holder, f"{OWNER}={self.company_id}")
 
     def read(self, table: str) -> DataFrame:
-        return PartitionedTable(self.folder(table), SCHEMAS[table]).read()
+        if not self._is_bundled(table):
+            return PartitionedTable(self.folder(table), SCHEMAS[table]).read()
+        bundle = PartitionedTable(self.folder(table), StructType().add(table, SCHEMAS[table]))
+        return bundle.read().where(F.isnotnull(table)).select(f"{table}.*")
 
     def stream(self, table: str, **options: str) -> DataFrame:
         raise ValueError("an extract is published as a whole; stream from the tables behind it")
 
     def stored_schema(self, table: str) -> StructType | None:
-        return SCHEMAS[table] if table in self.version.tables else None
+        return SCHEMAS[table] if table in self.version.tables or self._is_bundled(table) else None
+
+    def _is_bundled(self, table: str) -> bool:
+        return BUNDLE in self.version.tables and table in self.version.schema(BUNDLE).names
 
 
 def extract_versions(output: SharedPath) -> VersionedTables:

@@ -10,8 +10,8 @@ from forecourt.report import sql as report_sql
 from forecourt.sources.extract import Extract
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.storage.tables import PartitionedTable
-from tests.chains import Chain
-from tests.support import Stopped, assert_matches_sql, data_files, rows_of, stopping
+from tests.chains import DIESEL, Chain
+from tests.support import Stopped, assert_matches_sql, data_files, rows_of, run_sql, stopping
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -168,3 +168,31 @@ def test_an_extract_alone_gives_its_companys_report(spark, messy, tmp_path):
     assert SalesTables(Extract(spark, tmp_path, 5)).receipt_lines.isEmpty()
     with pytest.raises(FileNotFoundError, match="company 2"):
         Extract(spark, tmp_path, 2)
+
+
+def test_a_small_companys_whole_extract_lies_in_two_files_of_its_own(spark, chain, tmp_path):
+    output = tmp_path / "out"
+    chain.take_back(chain.sell(9, company=2, attendant_id=3, stock_movement_id=7), 1, None)
+    chain.rows["stock_movements"] = [(6, 5), (7, None)]
+    chain.rows["record_links"] *= 2
+    source = chain.write(tmp_path / "in")
+    listing = loads.company_extract_publish(spark, source, output)
+    assert assert_matches_sql(listing, source, sql.COMPANY_EXTRACT_PUBLISH) == 22
+    folders = sorted(file.parent.name for file in data_files(output))
+    assert folders == ["extract_of=1"] * 2 + ["extract_of=2"] * 2
+
+    south = Extract(spark, output, 2)
+    ids = {
+        **dict.fromkeys(["till_sessions", "receipts", "receipt_lines", "record_links"], [4]),
+        **dict.fromkeys(["measure_units", "return_lines"], [1]),
+        "companies": [2],
+        "people": [3],
+        "stock_movements": [7],
+        "products": [DIESEL],
+        "categories": [1, 399],
+    }
+    for table, own in ids.items():
+        expected = [row for row in rows_of(run_sql(source, f"FROM {table}")) if row[0] in own]
+        assert rows_of(south.read(table)) == expected != []
+        assert south.read(table).schema == south.stored_schema(table) == SCHEMAS[table]
+    assert south.stored_schema("goal_plans") is None
