@@ -8,6 +8,7 @@ a join on the n-gram and a sum per document.
 
 import math
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -29,6 +30,11 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # The six-bit fields of a hash that pick its bits in a slot's Bloom filter.
 _BLOOM_SHIFTS = (0, 6, 12, 18)
 
+# A larger model is joined in passes over shares of its hashes, so that only one share's shuffle is
+# on disk. Each pass reads its input again, hence there are few. They change no result.
+GRAMS_PER_PASS = 3_000_000
+_MOST_PASSES = 4
+
 
 @dataclass(frozen=True)
 class ModelShape:
@@ -59,10 +65,12 @@ def train(texts: DataFrame, shape: ModelShape = ModelShape()) -> Model:
     spark = texts.sparkSession
     with workspace(spark) as keep:
         parts, lower = [], None
+        occurrences = _occurrences(texts, shape.order).withColumn("seen", F.lit(1))
+        levels = _adjusted_counts(occurrences, shape.order)
         # The counts are removed again before the orders' weights are put together.
-        with workspace(spark) as keep_part:
-            for grams in _adjusted_counts(_occurrences(texts, shape.order), shape.order):
-                grams = _with_discounts(grams)
+        with workspace(spark) as keep_part, closing(levels):
+            for order, grams in enumerate(levels, 1):
+                passes, grams = _passes(grams), _with_discounts(grams)
                 histories = keep_part(_histories(grams))
                 backoffs = histories.selectExpr("history AS gram", "log10(backoff) weight", "seen")
                 grams = grams.join(histories.drop("seen"), "history")
@@ -73,7 +81,10 @@ def train(texts: DataFrame, shape: ModelShape = ModelShape()) -> Model:
                 else:
                     parts.append(backoffs)
                     grams = grams.join(lower.selectExpr("gram suffix", "chance lower"), "suffix")
-                lower = keep_part(_interpolated(grams))
+                unused = ["chance"] if order == shape.order else []
+                shares = [grams.where(F.pmod("history", F.lit(passes)) == n) for n in range(passes)]
+                stored = [keep_part(_interpolated(share).drop(*unused)) for share in shares]
+                lower = reduce(DataFrame.union, stored)
                 parts.append(lower.drop("chance"))
 
         weights = reduce(DataFrame.union, parts).groupBy("gram")
@@ -88,18 +99,21 @@ def log_perplexities(texts: DataFrame, model: Model) -> DataFrame:
     the language. Tasks settle the commonest n-grams from the digest, so hot keys never reach the
     join, and they hold back those that the digest proves to be unknown.
     """
-    shape = model.shape
+    shape, passes = model.shape, _passes(model.weights)
     digest = texts.sparkSession.sparkContext.broadcast(_digest(model))
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def probe(batches: Iterator[pa.RecordBatch], share: int) -> Iterator[pa.RecordBatch]:
         slots = digest.value
         for batch in slices(batches, 1 << 20):
             tokens, keys = _gram_keys(batch, shape.order)
             grams = Ragged(np.stack(keys[1:], axis=1).reshape(-1), tokens.offsets * shape.order)
+            if passes > 1:
+                grams = grams.where(grams.values.view(np.int64) % passes == share)
             numbers = grams.values >> np.uint64(64 - shape.digest_bits)
             slot = slots.take(numbers.view(np.int64), axis=0)
             is_common = slot[:, 0] == grams.values
-            common = np.add.reduceat(slot[:, 1].view(float) * is_common, grams.offsets[:-1])
+            owners = np.repeat(np.arange(batch.num_rows), grams.lengths)
+            common = np.bincount(owners, slot[:, 1].view(float) * is_common, batch.num_rows)
             may_be_known = (~is_common).astype(np.uint64)
             for shift in _BLOOM_SHIFTS:
                 may_be_known &= slot[:, 2] >> (grams.values >> np.uint64(shift) & np.uint64(63))
@@ -109,7 +123,7 @@ def log_perplexities(texts: DataFrame, model: Model) -> DataFrame:
                     "doc_id": batch["doc_id"],
                     "language": batch["language"],
                     "n_tokens": tokens.lengths - 1,
-                    "common": common,
+                    "common": common.astype(float),
                     "others": Ragged(others.values.view(np.int64), others.offsets).to_lists(),
                 }
             )
@@ -118,24 +132,36 @@ def log_perplexities(texts: DataFrame, model: Model) -> DataFrame:
     # A text's own figures ride through the join on one more row, under a key that is no n-gram.
     exploded = F.posexplode(F.array_prepend("others", F.xxhash64("doc_id"))).alias("place", "gram")
     own = F.when(F.col("place") == 0, F.struct("language", "n_tokens", "common")).alias("own")
-    documents = (
-        texts.mapInArrow(probe, schema)
-        .select("*", exploded)
-        .select("doc_id", "gram", own)
-        .join(model.weights, "gram", "left")
-        .groupBy("doc_id")
-        .agg(
-            F.min("own.language").alias("language"),
-            F.sum("own.n_tokens").alias("n_tokens"),
-            (F.max("own.n_tokens") > 1).alias("has_words"),
-            F.sum(F.coalesce("own.common", "weight")).alias("known"),
+
+    def sums(share: int) -> DataFrame:
+        return (
+            texts.mapInArrow(lambda batches: probe(batches, share), schema)
+            .select("*", exploded)
+            .select("doc_id", "gram", own)
+            .join(model.weights.where(F.pmod("gram", F.lit(passes)) == share), "gram", "left")
+            .groupBy("doc_id")
+            .agg(
+                F.min("own.language").alias("language"),
+                F.sum("own.n_tokens").alias("n_tokens"),
+                (F.max("own.n_tokens") > 1).alias("has_words"),
+                F.sum(F.coalesce("own.common", "weight")).alias("known"),
+            )
         )
-    )
+
+    if passes == 1:
+        documents = sums(0)
+    else:
+        shares = reduce(DataFrame.union, [materialize(sums(share)) for share in range(passes)])
+        documents = shares.groupBy(shares.drop("known").columns).agg(F.sum("known").alias("known"))
     log_perplexity = -(F.col("floor") + F.col("known") / F.col("n_tokens"))
     scored = attach(documents, model.floors, ["language"])
     return scored.withColumn("log_perplexity", log_perplexity).drop("floor", "known")
 
 
+def _passes(grams: DataFrame) -> int:
+    return min(grams.count() // GRAMS_PER_PASS + 1, _MOST_PASSES)
+
+
 def _gram_keys(batch: pa.RecordBatch, order: int) -> tuple[Ragged, list[np.ndarray]]:
     """Each text's ``BEGIN``, words and ``END``, and the hashes of the n-grams that end at each.
 
@@ -168,16 +194,19 @@ def _occurrences(texts: DataFrame, order: int) -> DataFrame:
     return texts.select("language", "text").mapInArrow(list_grams, schema)
 
 
-def _adjusted_counts(occurrences: DataFrame, highest: int) -> list[DataFrame]:
-    """Each order's n-grams. Below the highest, ``count`` counts the different words before."""
-    levels, level = [], occurrences.withColumn("seen", F.lit(1))
-    for order in range(highest, 0, -1):
+def _adjusted_counts(longer: DataFrame, order: int) -> Iterator[DataFrame]:
+    """The n-grams of each order up to this one. Each is removed when the next is asked for.
+
+    Below the highest order, ``count`` counts the different words before.
+    """
+    with workspace(longer.sparkSession):
         counts = F.count("*").alias("count"), F.sum("seen").alias("seen")
-        level = materialize(level.groupBy(_key_names(order)).agg(*counts))
+        level = materialize(longer.groupBy(_key_names(order)).agg(*counts))
         roles = ["history_1 AS language", f"history_{order} AS history", f"gram_{order} AS gram"]
-        roles += [f"gram_{order - 1} AS suffix"] if order > 1 else []
-        levels.insert(0, level.selectExpr(*roles, "count", "seen"))
-    return levels
+        if order > 1:
+            yield from _adjusted_counts(level, order - 1)
+            roles.append(f"gram_{order - 1} AS suffix")
+        yield level.selectExpr(*roles, "count", "seen")
 
 
 def _with_discounts(grams: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm import kneser_ney
 from forecourt.llm.corpus import texts_of
 from forecourt.llm.kneser_ney import ModelShape
 from forecourt.operators.joins import attach
+from forecourt.operators.ordering import group_sum, running_count, scan_groups
 from forecourt.storage.scratch import materialize, workspace
 
 
@@ -16,13 +17,15 @@ from forecourt.storage.scratch import materialize, workspace
 class Calibration:
     """How a language's trusted documents are used.
 
-    Copies count once. Half of the texts, but at most ``max_training_texts``, train its model. All
-    the others set its threshold from the median and the ``upper_quantile`` of their
-    log-perplexities: ``upper + reach * (upper - median)``. With fewer than ``min_held_out`` of them
-    there is no threshold.
+    Copies count once, and every text takes part. Half of them train its model. A model finds its
+    own texts too likely, so the other half sets the threshold, from the median and the
+    ``upper_quantile`` of their log-perplexities: ``upper + reach * (upper - median)``. With fewer
+    than ``min_held_out`` of them there is no threshold.
+
+    A caller who wants a smaller model can set ``max_training_texts``. All other texts are held out.
     """
 
-    max_training_texts: int = 1000
+    max_training_texts: int | None = None
     upper_quantile: float = 0.9
     reach: float = 3.0
     min_held_out: int = 10
@@ -72,15 +75,13 @@ def classify_by_perplexity(
         )
 
 
-def _training_ids(good: DataFrame, most: int) -> DataFrame:
-    """Half of each language's texts, but at ``most`` that many, chosen by the hash of each."""
-    sized = attach(good, materialize(good.groupBy("language").count()), ["language"])
-    # The lowest hashes are taken, so all but a bounded number can go before they are ranked.
-    expected_place = (F.col("content") / 2.0**64 + 0.5) * F.col("count")
-    place = F.row_number().over(Window.partitionBy("language").orderBy("content"))
-    ranked = sized.where(expected_place <= 2 * most + 100).withColumn("place", place)
-    chosen = ranked.where((F.col("place") <= most) & F.expr("2 * place <= count + 1"))
-    return chosen.select("doc_id")
+def _training_ids(good: DataFrame, most: int | None) -> DataFrame:
+    """The half of each language's texts with the lower hashes, or the ``most`` lowest of these."""
+    ranked = scan_groups(
+        good, ["language"], ["content"], place=running_count(), texts=group_sum(F.lit(1))
+    )
+    half = ranked.where("2 * place <= texts + 1")
+    return (half if most is None else half.where(F.col("place") <= most)).select("doc_id")
 
 
 def _thresholds(scores: DataFrame, calibration: Calibration) -> DataFrame:

@@ -77,3 +77,24 @@ def test_a_perplexity_exactly_at_the_threshold_is_kept(spark):
 def test_nothing_is_trusted(spark, rows):
     result = classify_by_perplexity(frame(spark, DOCUMENTS, rows), frame(spark, "doc_id long", []))
     assert rows_of(result) == [(1, "en", 3, None, None, True)][: len(rows)]
+
+
+def test_the_model_learns_from_half_of_the_trusted_texts_however_many(spark):
+    # Made-up texts that share no word, so that a model knows only those it was trained on.
+    rows = [(n, f"a{n} b{n} c{n} d{n}", "en" if n < 2401 else "de") for n in range(2431)]
+    table = frame(spark, DOCUMENTS, rows)
+    learnt = classify_by_perplexity(table, table).where("perplexity < 10000")
+    assert rows_of(learnt.groupBy("lang").count()) == [("de", 15), ("en", 1201)]
+
+
+def test_a_model_that_is_joined_in_passes_follows_the_definition(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "GRAMS_PER_PASS", 10)
+    training = [prose(seed, 300) for seed in range(12)]
+    trusted = frame(spark, "language long, text string", [(1, text) for text in training])
+    model = kneser_ney.train(trusted, ModelShape(3, 1000, 8))
+    rows = [(n, 1, text) for n, text in enumerate([training[0], prose(50, 900), "", "one", ""])]
+    texts = frame(spark, "doc_id long, language long, text string", rows)
+    found = rows_of(kneser_ney.log_perplexities(texts, model), "doc_id", "log_perplexity")
+
+    plain = KneserNeyModel(training, 3, 1000)
+    assert found == [(n, pytest.approx(plain.log_perplexity(t), rel=1e-9)) for n, _, t in rows]
