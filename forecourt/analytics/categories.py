@@ -7,7 +7,9 @@ from forecourt.functions.amounts import cents, from_cents, sum_or_zero
 from forecourt.functions.flags import first_verdict
 from forecourt.operators.hierarchy import lineages, subtree
 from forecourt.sales.lines import live_lines
+from forecourt.session import tasks_sized_for
 from forecourt.sources.tables import Source, open_tables
+from forecourt.storage.scratch import materialize
 
 PATH_SEPARATOR = " > "
 
@@ -55,7 +57,8 @@ def category_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Each company's lines, receipts and gross in every category and everything below it.
 
     A receipt is reduced to one row per category before it climbs the tree. Those rows are kept
-    together, so counting each receipt once per ancestor needs no shuffle of the climbed rows.
+    together, so counting each receipt once per ancestor needs no shuffle of the climbed rows. A task
+    holds all its climbed rows at once, so the number of tasks grows with the number of lines.
     """
     tables = open_tables(spark, source)
     by_category = (
@@ -65,7 +68,7 @@ def category_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     )
     by_receipt = live_lines(tables, by_category).repartition("sale_id")
     is_own = F.col("category_id") == F.col("ancestor_id")
-    return (
+    rolled_up = (
         by_receipt.join(lineages(tables.categories), "category_id")
         .withColumn("ancestor_id", F.explode("lineage"))
         .groupBy("sale_id", "company_id", "ancestor_id")
@@ -82,3 +85,5 @@ def category_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
             from_cents(sum_or_zero("cents")).alias("subtree_gross"),
         )
     )
+    with tasks_sized_for(tables.receipt_lines):
+        return materialize(rolled_up)

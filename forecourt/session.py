@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +27,11 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# A task that sorts or hashes this many sale lines several times over needs well under a gigabyte.
+ROWS_PER_TASK = 400_000
+# Beyond this many tasks a shuffle's bookkeeping costs more than larger tasks that spill.
+_MOST_TASKS = 1 << 15
+
 
 def build_session(
     name: str = "forecourt", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -76,3 +81,25 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def tasks_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """Within a block, cut scans and shuffles into a task for every ``ROWS_PER_TASK`` of ``rows``.
+
+    Spark sizes tasks by compressed bytes, so it gives each millions of sale lines, which fill many
+    times that space in every sort and hash table. Unlike a ``repartition``, this leaves Spark free
+    to broadcast, to use buckets and to split hot keys. The ``rows`` are counted, so they should be
+    a stored table. Only what is computed before the block ends is affected.
+    """
+    spark = rows.sparkSession
+    tasks = min(-(-rows.count() // ROWS_PER_TASK), _MOST_TASKS)
+    cores = spark.sparkContext.defaultParallelism
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    defaults = {
+        "spark.sql.files.minPartitionNum": cores,
+        "spark.sql.shuffle.partitions": width,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": width,
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": cores,
+    }
+    too_low = [key for key in defaults if int(spark.conf.get(key, None) or defaults[key]) < tasks]
+    return session_settings(spark, dict.fromkeys(too_low, str(tasks)))
