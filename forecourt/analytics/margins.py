@@ -74,7 +74,13 @@ def carried_forward_costs(spark: SparkSession, source: Source) -> DataFrame:
     offer = F.when(~F.col("uncosted"), F.struct("sold_at", "line_id", "quantity", "cost"))
     order = ["sold_at", "uncosted", "line_id"]
     scanned = scan_stretches(
-        lines, keys, order, stretch_of_sale(), wanted=F.col("uncosted"), donor=running_max(offer)
+        lines,
+        keys,
+        order,
+        stretch_of_sale(),
+        wanted=F.col("uncosted"),
+        like_rows=tables.receipt_lines,
+        donor=running_max(offer),
     )
     estimate = prorate(F.col("donor.cost"), F.col("quantity"), F.col("donor.quantity"))
     return scanned.select(

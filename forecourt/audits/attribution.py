@@ -37,6 +37,7 @@ def unassigned_sales_attribution(spark: SparkSession, source: Source) -> DataFra
         ["sold_at", "reason", "line_id"],
         stretch_of_sale(),
         wanted=~is_assigned,
+        like_rows=tables.receipt_lines,
         earlier=running_max(earlier),
         later=remaining_min(later),
         earlier_on_receipt=running_max(earlier, "sale_id"),

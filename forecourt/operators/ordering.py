@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from forecourt.operators.joins import attach
-from forecourt.session import fixed_shuffle_width
+from forecourt.session import fixed_shuffle_width, tasks_sized_for
 from forecourt.storage.scratch import materialize, materialize_observed
 
 # monotonically_increasing_id() keeps the partition in its upper bits and counts rows in these.
@@ -119,16 +119,21 @@ def scan_stretches(
     order: Order,
     stretch: Column,
     wanted: Column,
+    like_rows: DataFrame | None = None,
     **scans: Scan,
 ) -> DataFrame:
     """The ``wanted`` rows of :func:`scan_groups`, without storing all rows to sample them.
 
     ``stretch`` cuts the large groups: it never falls along their order, and is null on all rows of
     the others. These are finished in their task, so only their wanted rows are ever stored.
+
+    A task sorts its rows anew for each direction and subgroup, so the rows are counted to keep the
+    tasks small. A stored table of at least as many, ``like_rows``, can be counted in their place.
     """
     is_cut = F.col("_slice").isNotNull()
     sliced = rows.withColumn("_slice", stretch).repartition("_slice", *keys)
-    local = materialize(_scan_slices(sliced, keys, order, scans).where(is_cut | wanted))
+    with tasks_sized_for(rows if like_rows is None else like_rows):
+        local = materialize(_scan_slices(sliced, keys, order, scans).where(is_cut | wanted))
     carried = _with_carries(local, local.where(is_cut), keys, scans)
     return carried.select(*rows.columns, *scans).where(wanted)
 

@@ -109,6 +109,7 @@ def goal_reached_times(
         order,
         stretch_of_sale(),
         wanted=F.col("volume") >= goals.total_goal,
+        like_rows=tables.receipt_lines,
         volume=running_sum("net_quantity"),
         final_volume=group_sum("net_quantity"),
         lines_needed=running_count(),
