@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.amounts import share
 from forecourt.operators.itemsets import frequent_itemsets
 from forecourt.sales.lines import standing_lines
+from forecourt.session import tasks_sized_for
 from forecourt.sources.tables import Source, open_tables
 from forecourt.storage.scratch import materialize
 
@@ -24,23 +25,28 @@ def frequent_baskets(
     """Pairs and triples of products on at least ``min_support`` of all receipts, with their lift.
 
     Rare products are dropped before a receipt's products are gathered, so a basket is never longer
-    than the list of frequent products, however many lines its receipt has.
+    than the list of frequent products, however many lines its receipt has. Most steps keep an entry
+    for nearly every row of a task, so the number of tasks grows with the number of lines.
     """
-    lines = standing_lines(open_tables(spark, source)).dropna(subset="product_id")
-    contents = materialize(lines.select("sale_id", "product_id").distinct())
-    receipts = contents.select("sale_id").distinct().count()
-    needed = max(math.ceil(receipts * min_support), min_baskets)
-
-    popular = materialize(contents.groupBy("product_id").count().where(F.col("count") >= needed))
-    baskets = materialize(
-        contents.join(popular, "product_id", "left_semi")
-        .groupBy("sale_id")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("items"))
-        .where(F.size("items") > 1)
-        .groupBy("items")
-        .agg(F.count("*").alias("baskets"))
-    )
-    sets = frequent_itemsets(baskets, needed, len(_MEMBERS)).select(
+    tables = open_tables(spark, source)
+    lines = standing_lines(tables).dropna(subset="product_id")
+    with tasks_sized_for(tables.receipt_lines):
+        contents = materialize(lines.select("sale_id", "product_id").distinct())
+        receipts = contents.select("sale_id").distinct().count()
+        needed = max(math.ceil(receipts * min_support), min_baskets)
+
+        counts = contents.groupBy("product_id").count()
+        popular = materialize(counts.where(F.col("count") >= needed))
+        baskets = materialize(
+            contents.join(popular, "product_id", "left_semi")
+            .groupBy("sale_id")
+            .agg(F.sort_array(F.collect_list("product_id")).alias("items"))
+            .where(F.size("items") > 1)
+            .groupBy("items")
+            .agg(F.count("*").alias("baskets"))
+        )
+        frequent = materialize(frequent_itemsets(baskets, needed, len(_MEMBERS)))
+    sets = frequent.select(
         *[F.get("items", index).alias(member) for index, member in enumerate(_MEMBERS)],
         "baskets",
         share("baskets", F.lit(receipts)).alias("support"),

@@ -35,6 +35,7 @@ def widest_stage(spark):
         "unassigned_sales_attribution",
         "carried_forward_costs",
         "goal_reached_times",
+        "frequent_baskets",
     ],
 )
 def test_the_tasks_follow_the_lines(spark, chain, tmp_path, monkeypatch, widest_stage, name):
