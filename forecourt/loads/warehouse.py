@@ -1,7 +1,6 @@
 """Loading the source tables into the layout of :mod:`forecourt.sources.warehouse`."""
 
 from dataclasses import asdict
-from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.amounts import sum_money
 from forecourt.functions.checksums import checksum, row_hash
 from forecourt.functions.clock import month_of
-from forecourt.operators.lookups import optional_lookup
+from forecourt.operators.lookups import optional_lookup, sieved
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import SalesTables, Source, open_tables
 from forecourt.sources.warehouse import (
@@ -23,6 +22,7 @@ from forecourt.sources.warehouse import (
     warehouse_versions,
 )
 from forecourt.storage.scratch import Output, materialize, output_folder, workspace
+from forecourt.storage.versions import Draft
 
 
 def warehouse_load(
@@ -40,38 +40,54 @@ def warehouse_load(
     """
     tables, folder = open_tables(spark, source), output_folder(spark, output)
     names = [name for name in SCHEMAS if tables.location.stored_schema(name) is not None]
-    placer, versions = _Placer(tables, names, layout), warehouse_versions(folder)
     settings = {"layout": asdict(layout), "return_link_type": tables.codes.return_link_type}
-    with workspace(spark), versions.next_version() as draft:
-        checksums = _checksums(tables, names, placer)
+    with workspace(spark), warehouse_versions(folder).next_version() as draft:
         is_laid_out_alike = all(draft.notes.get(key) == value for key, value in settings.items())
         if not is_laid_out_alike or draft.tables.keys() != set(names):
             draft.tables.clear()
-        for name in names:
-            rows, changed = getattr(tables, name), None
-            if name in draft.tables:
-                differences = checksums[name].items() ^ draft.notes["checksums"][name].items()
-                if not (changed := {int(month) for month, _ in differences}):
-                    continue
-            if name in placer.names:
-                placed, buckets = placer.placed(name, rows), layout.buckets(name)
-                gathered = placed if buckets else placed.hint("rebalance", *PARTITION_COLUMNS)
-                draft.write(name, gathered, PARTITION_COLUMNS, changed, buckets)
-            else:
-                draft.write(name, rows)
-        draft.notes.update(settings, checksums=checksums)
+        # The links serve several joins and filters, so they are fetched from the source just once.
+        loader = _Loader(tables.transform(record_links=materialize), names, layout, draft)
+        placers_first = [name for name in PLACED_BY | SCHEMAS if name in names]
+        draft.notes.update(settings, checksums={name: loader.load(name) for name in placers_first})
     return _control_totals(SalesTables(Warehouse(spark, folder.uri)))
 
 
-class _Placer:
-    """Finds the partitions of the tables in ``names``: those with a stored way to a session."""
+class _Loader:
+    """Brings a draft's tables up to date, each after the tables that decide its partitions.
 
-    def __init__(self, tables: SalesTables, stored: list[str], layout: Layout):
-        self._tables, self._layout = tables, layout
-        self.names = {name for name in PLACED_BY if placing_tables(name) <= set(stored)}
+    A table takes its partitions from their stored rows, so no join towards a session is repeated.
+    """
 
-    def placed(self, table: str, rows: DataFrame) -> DataFrame:
-        """Rows of the table with their partition columns. None is dropped or repeated."""
+    def __init__(self, tables: SalesTables, stored: list[str], layout: Layout, draft: Draft):
+        self._tables, self._layout, self._draft = tables, layout, draft
+        self._partitioned = {name for name in PLACED_BY if placing_tables(name) <= set(stored)}
+
+    def load(self, table: str) -> dict[str, str]:
+        """Write what the draft lacks of the table, and return its checksum per booked month.
+
+        A new table is written whole and summed up where it then lies. Of a known one, only keys and
+        hashes are shuffled to find the months that have changed.
+        """
+        rows = getattr(self._tables, table)
+        if table not in self._draft.tables:
+            return _checksums(self._write(table, rows).withColumn("hash", row_hash(rows)))
+        checksums = _checksums(self._placed(table, rows.withColumn("hash", row_hash(rows))))
+        differences = checksums.items() ^ self._draft.notes["checksums"][table].items()
+        if differences:
+            self._write(table, rows, {int(month) for month, _ in differences})
+        return checksums
+
+    def _write(self, table: str, rows: DataFrame, months: set[int] | None = None) -> DataFrame:
+        if table not in self._partitioned:
+            return self._draft.write(table, rows)
+        placed, buckets = self._placed(table, rows), self._layout.buckets(table)
+        gathered = placed if buckets else placed.hint("rebalance", *PARTITION_COLUMNS)
+        return self._draft.write(table, gathered, PARTITION_COLUMNS, months, buckets)
+
+    def _placed(self, table: str, rows: DataFrame) -> DataFrame:
+        """Rows of the table with its partition columns, if any. None is dropped or repeated."""
+        if table not in self._partitioned:
+            return rows
         if table == "till_sessions":
             placed = rows.withColumns(self._layout.partition_of_session())
         else:
@@ -84,21 +100,20 @@ class _Placer:
     def _homes(self, table: str) -> DataFrame:
         """The column of the table that decides its partition, and that partition for each value."""
         if table == "stock_movements":
-            return _common_home(self._lines, "stock_movement_id")
+            return _common_home(self._draft.read("receipt_lines"), "stock_movement_id")
         if table == "record_links":
-            return self._lines.select(F.col("line_id").alias("source_id"), *PARTITION_COLUMNS)
+            lines = self._lines_for(self._tables.record_links.selectExpr("source_id AS line_id"))
+            return lines.select(F.col("line_id").alias("source_id"), *PARTITION_COLUMNS)
         if table == "return_lines":
-            links = self._tables.return_links.distinct()
-            return _common_home(links.join(self._lines, "line_id"), "return_line_id")
+            links = self._tables.return_links
+            linked = links.distinct().join(self._lines_for(links), "line_id")
+            return _common_home(linked, "return_line_id")
         parent = PLACED_BY[table]
-        placed = self.placed(parent, getattr(self._tables, parent))
-        return placed.select(SCHEMAS[parent].names[0], *PARTITION_COLUMNS)
+        return self._draft.read(parent).select(SCHEMAS[parent].names[0], *PARTITION_COLUMNS)
 
-    @cached_property
-    def _lines(self) -> DataFrame:
-        """The lines' keys and partitions, stored once for the three tables that follow them."""
-        lines = self.placed("receipt_lines", self._tables.receipt_lines)
-        return materialize(lines.select("line_id", "stock_movement_id", *PARTITION_COLUMNS))
+    def _lines_for(self, links: DataFrame) -> DataFrame:
+        """The stored lines, less most of those whose ``line_id`` none of the links has."""
+        return sieved(self._draft.read("receipt_lines"), links, "line_id")[0]
 
 
 def _common_home(referrers: DataFrame, key: str) -> DataFrame:
@@ -110,25 +125,14 @@ def _common_home(referrers: DataFrame, key: str) -> DataFrame:
     return referrers.dropna(subset=key).groupBy(key).agg(*agreed)
 
 
-def _checksums(tables: SalesTables, names: list[str], placer: _Placer) -> dict[str, dict[str, str]]:
-    """A checksum per table and booked month. Only keys and hashes are shuffled to get them."""
-
-    def by_month(name: str) -> DataFrame:
-        rows = getattr(tables, name)
-        rows = rows.withColumns({"table": F.lit(name), "hash": row_hash(rows)})
-        if name in placer.names:
-            rows = placer.placed(name, rows)
-            # A line also has to move if only its session's company has changed.
-            rows = rows.withColumn("hash", F.xxhash64("hash", "company_bucket"))
-        else:
-            rows = rows.withColumn("booked_month", F.lit(UNBOOKED))
-        return rows.select("table", "booked_month", "hash")
-
-    months = reduce(DataFrame.union, map(by_month, names)).groupBy("table", "booked_month")
-    checksums = {name: {} for name in names}
-    for name, month, value in months.agg(checksum("hash")).collect():
-        checksums[name][str(month)] = str(value)
-    return checksums
+def _checksums(rows: DataFrame) -> dict[str, str]:
+    """A checksum of the rows' ``hash`` per booked month. Rows without partitions are unbooked."""
+    month, hashes = F.lit(UNBOOKED), F.col("hash")
+    if set(PARTITION_COLUMNS) <= set(rows.columns):
+        # A line also has to move if only its session's company has changed.
+        month, hashes = F.col("booked_month"), F.xxhash64("hash", "company_bucket")
+    months = rows.groupBy(month.alias("month")).agg(checksum(hashes)).collect()
+    return {str(month): str(value) for month, value in months}
 
 
 def _control_totals(stored: SalesTables) -> DataFrame:
