@@ -9,8 +9,10 @@ from forecourt.sales.lines import live_lines
 from forecourt.sales.pricing import with_adjustments, with_cost, zero_if_returned
 from forecourt.sales.returns import with_returned_flag
 from forecourt.sales.stretches import stretch_of_sale, with_stretch_lengths
+from forecourt.session import tasks_sized_for
 from forecourt.sources.schemas import ADJUSTMENTS
 from forecourt.sources.tables import Source, open_tables
+from forecourt.storage.scratch import materialize
 
 
 def product_margins(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,7 +40,8 @@ def product_margins(spark: SparkSession, source: Source) -> DataFrame:
 def adjustment_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """Each kind of discount and surcharge per company and month; 0 on lines with a return.
 
-    The kinds are added up side by side and become rows only afterwards.
+    The kinds are added up side by side and become rows only afterwards. Lines with all eleven are
+    wide when they are sorted to meet their receipts, so the number of tasks grows with the lines.
     """
     tables = open_tables(spark, source)
     lines = zero_if_returned(with_returned_flag(tables.receipt_lines, tables), *ADJUSTMENTS)
@@ -53,7 +56,8 @@ def adjustment_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     ]
     keys = ["company_id", "month_start"]
     totals = live_lines(tables, lines).groupBy(keys).agg(F.array(*components).alias("components"))
-    return totals.select(*keys, F.inline("components"))
+    with tasks_sized_for(tables.receipt_lines):
+        return materialize(totals.select(*keys, F.inline("components")))
 
 
 def carried_forward_costs(spark: SparkSession, source: Source) -> DataFrame:
