@@ -1,39 +1,48 @@
 """Interpolated modified Kneser-Ney models (Chen and Goodman, 1998), one per language.
 
-A model is a table with one weight per n-gram, such that a text's log10 probability is a floor per
-token plus the weights of all its n-grams that the table has. An n-gram's weight is what knowing it
-gains over backing off, plus the backoff that the next word pays if it is a history. Scoring is then
-a join on the n-gram and a sum per document.
+A model is a table of whole numbers, which take far less room than probabilities. An n-gram has its
+own count, the total count of the n-grams that continue it, and how many of these have a count of 1,
+of 2 and of more. Below the highest order, a count is the number of different words before. For each
+language and order there is also a tally of the n-grams with a count of 1 to 4 and of more.
+
+Texts go in blocks. A block fetches the counts of its own different n-grams and works out its texts'
+probabilities from them, so no machine ever holds the model.
 """
 
-import math
-from collections.abc import Iterator
-from contextlib import closing
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.batches import Ragged, slices
+from forecourt.llm import count_table
+from forecourt.llm.batches import Ragged, compress, decompress, find, numbered, slices
+from forecourt.llm.corpus import LARGE_ROWS, dealt_in_turn
+from forecourt.llm.count_table import WIDTH, Entries
 from forecourt.llm.hashing import BEGIN, END, extend, word_hashes
-from forecourt.operators.joins import attach
 from forecourt.storage.scratch import materialize, workspace
 
 # The discounts for counts of 1, 2 and more, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# The six-bit fields of a hash that pick its bits in a slot's Bloom filter.
-_BLOOM_SHIFTS = (0, 6, 12, 18)
-
-# A larger model is joined in passes over shares of its hashes, so that only one share's shuffle is
-# on disk. Each pass reads its input again, hence there are few. They change no result.
+# Texts with more n-grams are scored in passes over shares of them, so that only one share's shuffle
+# is on disk. Each pass reads the input and the model again, hence the bound. They change no result.
 GRAMS_PER_PASS = 3_000_000
-_MOST_PASSES = 4
+_MOST_PASSES = 12
+_USUAL_WORD_BYTES = 6
+
+_BLOCK_BYTES = 4 << 20
+_BLOCK_BITS = 32
+_BLOCKS = (
+    "block long, doc_ids array<long>, languages array<long>, lengths array<long>, n_tokens long, "
+    "vocabulary binary, labels binary"
+)
+_SCORES = "doc_id long, language long, n_tokens long, floor double, known double"
 
 
 @dataclass(frozen=True)
@@ -41,8 +50,8 @@ class ModelShape:
     """Models of n-grams up to ``order`` that finally back off to ``open_vocabulary`` equally likely
     words. That number is fixed so that an unknown word is costly however short the training text.
 
-    Each scoring task gets a digest of ``2 ** digest_bits`` slots of 24 bytes. A larger digest
-    spares the join more rows; no size changes a result.
+    Each scoring task gets a digest of up to ``2 ** digest_bits`` common n-grams, of 48 bytes each.
+    A larger digest leaves fewer to fetch; no size changes a result.
     """
 
     order: int = 3
@@ -51,203 +60,237 @@ class ModelShape:
 
 
 class Model(NamedTuple):
-    """``weights`` has ``gram``, ``weight`` and how often it was ``seen``; ``floors`` has each
-    ``language`` with the log10 probability of an unknown word without history as its ``floor``.
-    """
+    """``counts`` is a :mod:`count_table` with a row for each order and each of the ``shards``."""
 
     shape: ModelShape
-    weights: DataFrame
-    floors: DataFrame
+    counts: DataFrame
+    shards: int
 
 
 def train(texts: DataFrame, shape: ModelShape = ModelShape()) -> Model:
-    """Estimate the models from rows of a non-null ``text`` and a 64-bit ``language`` code."""
-    spark = texts.sparkSession
-    with workspace(spark) as keep:
-        parts, lower = [], None
-        occurrences = _occurrences(texts, shape.order).withColumn("seen", F.lit(1))
-        levels = _adjusted_counts(occurrences, shape.order)
-        # The counts are removed again before the orders' weights are put together.
-        with workspace(spark) as keep_part, closing(levels):
-            for order, grams in enumerate(levels, 1):
-                passes, grams = _passes(grams), _with_discounts(grams)
-                histories = keep_part(_histories(grams))
-                backoffs = histories.selectExpr("history AS gram", "log10(backoff) weight", "seen")
-                grams = grams.join(histories.drop("seen"), "history")
-                if lower is None:
-                    floor = F.col("weight") - math.log10(shape.open_vocabulary)
-                    floors = keep(backoffs.select("gram", floor).toDF("language", "floor"))
-                    grams = grams.withColumn("lower", F.lit(1 / shape.open_vocabulary))
-                else:
-                    parts.append(backoffs)
-                    grams = grams.join(lower.selectExpr("gram suffix", "chance lower"), "suffix")
-                unused = ["chance"] if order == shape.order else []
-                shares = [grams.where(F.pmod("history", F.lit(passes)) == n) for n in range(passes)]
-                stored = [keep_part(_interpolated(share).drop(*unused)) for share in shares]
-                lower = reduce(DataFrame.union, stored)
-                parts.append(lower.drop("chance"))
-
-        weights = reduce(DataFrame.union, parts).groupBy("gram")
-        weights = weights.agg(F.sum("weight").alias("weight"), F.max("seen").alias("seen"))
-        return Model(shape, keep(weights), floors)
+    """Estimate the models from rows of a non-null ``text`` and a 64-bit ``language`` code.
+
+    Orders are counted from the highest down. Of the blocks that have an n-gram, one is told its
+    count, and adds it to the two shorter n-grams that it starts and ends with.
+    """
+    with workspace(texts.sparkSession) as keep:
+        blocks = _Blocks.of(texts.withColumn("doc_id", F.lit(None).cast("long")))
+        shards = count_table.tasks_for(blocks.n_tokens * shape.order)
+        parts, receipts = [], None
+        for order in range(shape.order, -1, -1):
+            summed = count_table.add_up(_additions(blocks, order, receipts, shards), shards)
+            level = keep(summed, **LARGE_ROWS)
+            parts.append(level.where("block IS NULL"))
+            receipts = level.where("block IS NOT NULL").drop("keys")
+        return Model(shape, reduce(DataFrame.union, parts), shards)
 
 
 def log_perplexities(texts: DataFrame, model: Model) -> DataFrame:
     """Each ``doc_id`` and ``language`` with ``n_tokens``, ``has_words`` and ``log_perplexity``.
 
     That is minus the mean log10 probability of the words and the end, or null without a model for
-    the language. Tasks settle the commonest n-grams from the digest, so hot keys never reach the
-    join, and they hold back those that the digest proves to be unknown.
+    the language.
     """
-    shape, passes = model.shape, _passes(model.weights)
-    digest = texts.sparkSession.sparkContext.broadcast(_digest(model))
-
-    def probe(batches: Iterator[pa.RecordBatch], share: int) -> Iterator[pa.RecordBatch]:
-        slots = digest.value
-        for batch in slices(batches, 1 << 20):
-            tokens, keys = _gram_keys(batch, shape.order)
-            grams = Ragged(np.stack(keys[1:], axis=1).reshape(-1), tokens.offsets * shape.order)
-            if passes > 1:
-                grams = grams.where(grams.values.view(np.int64) % passes == share)
-            numbers = grams.values >> np.uint64(64 - shape.digest_bits)
-            slot = slots.take(numbers.view(np.int64), axis=0)
-            is_common = slot[:, 0] == grams.values
-            owners = np.repeat(np.arange(batch.num_rows), grams.lengths)
-            common = np.bincount(owners, slot[:, 1].view(float) * is_common, batch.num_rows)
-            may_be_known = (~is_common).astype(np.uint64)
-            for shift in _BLOOM_SHIFTS:
-                may_be_known &= slot[:, 2] >> (grams.values >> np.uint64(shift) & np.uint64(63))
-            others = grams.where(may_be_known > 0)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "language": batch["language"],
-                    "n_tokens": tokens.lengths - 1,
-                    "common": common.astype(float),
-                    "others": Ragged(others.values.view(np.int64), others.offsets).to_lists(),
-                }
-            )
-
-    schema = "doc_id long, language long, n_tokens long, common double, others array<long>"
-    # A text's own figures ride through the join on one more row, under a key that is no n-gram.
-    exploded = F.posexplode(F.array_prepend("others", F.xxhash64("doc_id"))).alias("place", "gram")
-    own = F.when(F.col("place") == 0, F.struct("language", "n_tokens", "common")).alias("own")
-
-    def sums(share: int) -> DataFrame:
-        return (
-            texts.mapInArrow(lambda batches: probe(batches, share), schema)
-            .select("*", exploded)
-            .select("doc_id", "gram", own)
-            .join(model.weights.where(F.pmod("gram", F.lit(passes)) == share), "gram", "left")
-            .groupBy("doc_id")
-            .agg(
-                F.min("own.language").alias("language"),
-                F.sum("own.n_tokens").alias("n_tokens"),
-                (F.max("own.n_tokens") > 1).alias("has_words"),
-                F.sum(F.coalesce("own.common", "weight")).alias("known"),
-            )
-        )
-
-    if passes == 1:
-        documents = sums(0)
-    else:
-        shares = reduce(DataFrame.union, [materialize(sums(share)) for share in range(passes)])
-        documents = shares.groupBy(shares.drop("known").columns).agg(F.sum("known").alias("known"))
-    log_perplexity = -(F.col("floor") + F.col("known") / F.col("n_tokens"))
-    scored = attach(documents, model.floors, ["language"])
-    return scored.withColumn("log_perplexity", log_perplexity).drop("floor", "known")
+    shape = model.shape
+    per_row = (1 << shape.digest_bits) // (model.shards * (shape.order + 1))
+    digest = count_table.commonest(model.counts, per_row)
+    passes, shares = _passes(texts, shape.order), []
+    for share in range(passes):
+        with workspace(texts.sparkSession) as keep:
+            blocks = _Blocks.of(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == share))
+            shares.append(keep(_scores(blocks, model, digest)))
+
+    n_tokens = F.sum("n_tokens")
+    documents = reduce(DataFrame.union, shares).groupBy("doc_id")
+    return documents.agg(
+        F.min("language").alias("language"),
+        n_tokens.alias("n_tokens"),
+        (F.max("n_tokens") > 1).alias("has_words"),
+        (-(F.min_by("floor", "language") + F.sum("known") / n_tokens)).alias("log_perplexity"),
+    )
 
 
-def _passes(grams: DataFrame) -> int:
-    return min(grams.count() // GRAMS_PER_PASS + 1, _MOST_PASSES)
+def _passes(texts: DataFrame, order: int) -> int:
+    tokens = texts.agg(F.sum(F.octet_length("text") / _USUAL_WORD_BYTES + 1)).first()[0]
+    return min(int(tokens or 0) * order // GRAMS_PER_PASS + 1, _MOST_PASSES)
+
+
+class _Blocks(NamedTuple):
+    """Stored ``rows`` of one block each, whose words are ``labels`` into its own ``vocabulary``."""
+
+    rows: DataFrame
+    n_blocks: int
+    n_tokens: int
+    turn: Column
+
+    @classmethod
+    def of(cls, texts: DataFrame) -> "_Blocks":
+        encoded = texts.select("doc_id", "language", "text").mapInArrow(_encode, _BLOCKS)
+        rows = materialize(encoded, **LARGE_ROWS)
+        origin, number = F.shiftright("block", _BLOCK_BITS), F.col("block") % 2**_BLOCK_BITS
+        sizes = rows.agg(F.count("*"), F.sum("n_tokens"), F.max(origin) + 1).first()
+        n_blocks, n_tokens, origins = (size or 0 for size in sizes)
+        return cls(rows, n_blocks, n_tokens, number * origins + origin)
+
+    def each(self, step: Callable[[pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(batch.num_rows):
+                    yield from step(batch.slice(row, 1)).to_batches()
+
+        return self.rows.mapInArrow(apply, schema)
+
+    def each_with(
+        self, answers: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        blocks = dealt_in_turn(self.rows, "block", self.turn, self.n_blocks)
+        answered = blocks.cogroup(dealt_in_turn(answers, "block", self.turn, self.n_blocks))
+        return answered.applyInArrow(step, schema)
+
+
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for number, batch in enumerate(slices(batches, _BLOCK_BYTES)):
+        tokens = word_hashes(batch["text"]).prepended(BEGIN).appended(END)
+        vocabulary, labels = numbered(tokens.values)
+        whole = [0, batch.num_rows]
+        yield pa.record_batch(
+            {
+                "block": [TaskContext.get().partitionId() << _BLOCK_BITS | number],
+                "doc_ids": pa.ListArray.from_arrays(whole, batch["doc_id"]),
+                "languages": pa.ListArray.from_arrays(whole, batch["language"]),
+                "lengths": [tokens.lengths],
+                "n_tokens": [len(labels)],
+                "vocabulary": [vocabulary.tobytes()],
+                "labels": [compress(labels)],
+            }
+        )
 
 
-def _gram_keys(batch: pa.RecordBatch, order: int) -> tuple[Ragged, list[np.ndarray]]:
-    """Each text's ``BEGIN``, words and ``END``, and the hashes of the n-grams that end at each.
+def _keys(block: pa.Table | pa.RecordBatch, order: int) -> tuple[Ragged, list[np.ndarray]]:
+    """Each text's ``BEGIN``, words and ``END``, and the keys of each order up to this one.
 
-    The hash of order 0 is the language. An n-gram that would start earlier repeats ``BEGIN``.
+    These are the hashes of the n-grams that end at each token, and then for each text the key of
+    its language's tally of the next order. The hash of order 0 is the language. An n-gram that
+    would start earlier repeats ``BEGIN``.
     """
-    tokens = word_hashes(batch["text"]).prepended(BEGIN).appended(END)
-    keys = [np.repeat(batch["language"].to_numpy().view(np.uint64), tokens.lengths)]
+    vocabulary = np.frombuffer(block["vocabulary"][0].as_py(), np.uint64)
+    words = vocabulary[decompress(block["labels"][0].as_py())]
+    tokens = Ragged.from_lengths(words, block["lengths"][0].values.to_numpy())
+    languages = block["languages"][0].values.to_numpy().view(np.uint64)
+    grams = [np.repeat(languages, tokens.lengths)]
     for _ in range(order):
-        histories = np.roll(keys[-1], 1)
-        histories[tokens.offsets[:-1]] = keys[-1][tokens.offsets[:-1]]
-        keys.append(extend(histories, tokens.values))
-    return tokens, keys
-
-
-def _key_names(order: int) -> list[str]:
-    return [f"{role}_{n}" for n in range(1, order + 1) for role in ("history", "gram")]
-
-
-def _occurrences(texts: DataFrame, order: int) -> DataFrame:
-    """One row per predicted token, with its n-gram and its history of each order."""
-
-    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            tokens, keys = _gram_keys(batch, order)
-            at = np.flatnonzero(tokens.values != BEGIN)
-            columns = [c for n in range(order) for c in (keys[n][at - 1], keys[n + 1][at])]
-            yield pa.record_batch([c.view(np.int64) for c in columns], _key_names(order))
-
-    schema = ", ".join(f"{name} long" for name in _key_names(order))
-    return texts.select("language", "text").mapInArrow(list_grams, schema)
-
-
-def _adjusted_counts(longer: DataFrame, order: int) -> Iterator[DataFrame]:
-    """The n-grams of each order up to this one. Each is removed when the next is asked for.
-
-    Below the highest order, ``count`` counts the different words before.
+        grams.append(extend(_before(grams[-1], tokens), words))
+    tallies = (extend(languages, END + np.uint64(n + 1)) for n in range(order + 1))
+    return tokens, [np.concatenate(keys) for keys in zip(grams, tallies)]
+
+
+def _before(per_token: np.ndarray, tokens: Ragged) -> np.ndarray:
+    """The value of the token before each. A text's first token keeps its own."""
+    earlier = np.roll(per_token, 1)
+    earlier[tokens.offsets[:-1]] = per_token[tokens.offsets[:-1]]
+    return earlier
+
+
+def _additions(blocks: _Blocks, order: int, receipts: DataFrame | None, shards: int) -> DataFrame:
+    """What the blocks add to an order, given their ``receipts`` for the one above, if any."""
+
+    def occurrences(block: pa.RecordBatch) -> pa.Table:
+        return count_table.additions(block["block"][0].as_py(), _occurrences(block, order), shards)
+
+    def adjusted(block: pa.Table, received: pa.Table) -> pa.Table:
+        entries = _adjusted_counts(block, order, count_table.counts_of(received)[:, 0])
+        return count_table.additions(block["block"][0].as_py(), entries, shards)
+
+    if receipts is None:
+        return blocks.each(occurrences, count_table.COUNTS)
+    return blocks.each_with(receipts, adjusted, count_table.COUNTS)
+
+
+def _occurrences(block: pa.RecordBatch, order: int) -> Entries:
+    tokens, keys = _keys(block, order)
+    different, places = numbered(keys[order])
+    counts = np.zeros((len(different), WIDTH), np.int64)
+    np.add.at(counts[:, 0], places[np.flatnonzero(tokens.values != BEGIN)], 1)
+    return Entries(different, counts)
+
+
+def _adjusted_counts(block: pa.Table, order: int, told: np.ndarray) -> Entries:
+    """What follows for an order from the counts that the block was ``told`` of the one above."""
+    tokens, keys = _keys(block, order + 1)
+    n_tokens = len(tokens.values)
+    ends = np.full(len(told), -1)
+    ends[numbered(keys[order + 1])[1][:n_tokens]] = np.arange(n_tokens)
+    is_own = (told > 0) & (ends >= 0)
+    ends, told = ends[is_own], told[is_own]
+
+    different, places = numbered(keys[order])
+    histories, tallies = places[ends - 1], places[n_tokens + tokens.owners[ends]]
+    counts = np.zeros((len(different), WIDTH), np.int64)
+    np.add.at(counts[:, 0], places[ends], 1)
+    np.add.at(counts[:, 1], histories, told)
+    np.add.at(counts, (histories, np.minimum(told, 3) + 1), 1)
+    np.add.at(counts, (tallies, np.minimum(told, WIDTH) - 1), 1)
+    return Entries(different, counts)
+
+
+def _scores(blocks: _Blocks, model: Model, digest: Callable[[], Entries]) -> DataFrame:
+    """Each text's log10 probability, as a ``floor`` per token plus what ``known`` n-grams add."""
+    shape, shards = model.shape, model.shards
+
+    def ask(block: pa.RecordBatch) -> pa.Table:
+        wanted, _ = numbered(np.concatenate(_keys(block, shape.order)[1]))
+        rare = wanted[find(digest().keys, wanted) < 0]
+        return count_table.questions(block["block"][0].as_py(), rare, shards)
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, keys = _keys(block, shape.order)
+        wanted, places = numbered(np.concatenate(keys))
+        at = find(digest().keys, wanted)
+        common, rare = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
+        counts = np.empty((len(wanted), WIDTH), np.int64)
+        counts[common] = digest().counts.take(at[common], axis=0)
+        counts[rare] = count_table.counts_of(answers)
+        scores = _score_texts(tokens, counts, places.reshape(len(keys), -1), shape.open_vocabulary)
+        texts = {"doc_id": block["doc_ids"][0].values, "language": block["languages"][0].values}
+        return pa.table(texts | scores)
+
+    asked = blocks.each(ask, count_table.QUESTIONS)
+    answered = count_table.look_up(asked, model.counts, shards, blocks.n_tokens * shape.order)
+    return blocks.each_with(answered, score, _SCORES)
+
+
+def _score_texts(tokens: Ragged, counts: np.ndarray, places: np.ndarray, vocabulary: int) -> dict:
+    """The texts' scores, given the ``places`` of each order's keys among the ``counts``.
+
+    The floor is that of an unknown word without history, as which ``BEGIN`` counts at order 1.
     """
-    with workspace(longer.sparkSession):
-        counts = F.count("*").alias("count"), F.sum("seen").alias("seen")
-        level = materialize(longer.groupBy(_key_names(order)).agg(*counts))
-        roles = ["history_1 AS language", f"history_{order} AS history", f"gram_{order} AS gram"]
-        if order > 1:
-            yield from _adjusted_counts(level, order - 1)
-            roles.append(f"gram_{order - 1} AS suffix")
-        yield level.selectExpr(*roles, "count", "seen")
-
-
-def _with_discounts(grams: DataFrame) -> DataFrame:
-    """Add one of three ``discount`` values that follow from the language's counts of counts."""
-    n = {count: F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)}
-    y = F.try_divide(n[1], n[1] + 2 * n[2])
-    estimates = [k - (k + 1) * y * F.try_divide(n[k + 1], n[k]) for k in (1, 2, 3)]
-    usable = reduce(and_, ((d > 0) & (d < k) for k, d in enumerate(estimates, 1)))
-    three = F.when(usable, F.array(estimates)).otherwise(F.lit(list(FALLBACK_DISCOUNTS)))
-    discounts = materialize(grams.groupBy("language").agg(three.alias("three")))
-    discount = F.get("three", F.least("count", F.lit(3)).cast("int") - 1)
-    return grams.join(discounts, "language").withColumn("discount", discount).drop("three")
-
-
-def _histories(grams: DataFrame) -> DataFrame:
-    """Each history's ``total`` count, and the share of it that discounts free for ``backoff``."""
-    return grams.groupBy("history").agg(
-        F.sum("count").alias("total"),
-        (F.sum("discount") / F.sum("count")).alias("backoff"),
-        F.sum("seen").alias("seen"),
-    )
-
-
-def _interpolated(grams: DataFrame) -> DataFrame:
-    """Each n-gram's ``chance``, and as its ``weight`` how far that exceeds backing off."""
-    backed_off = F.col("backoff") * F.col("lower")
-    chance = (F.col("count") - F.col("discount")) / F.col("total") + backed_off
-    gain = F.log10(chance / backed_off)
-    return grams.select("gram", gain.alias("weight"), "seen", chance.alias("chance"))
-
-
-def _digest(model: Model) -> np.ndarray:
-    """For each slot, its commonest n-gram, that one's weight, and a Bloom filter of them all."""
-    bits = model.shape.digest_bits
-    marks = " | ".join(f"shiftleft(1L, int(gram >> {shift} & 63))" for shift in _BLOOM_SHIFTS)
-    grams = model.weights.groupBy(F.shiftrightunsigned("gram", 64 - bits).alias("slot")).agg(
-        F.max(F.struct("seen", "gram", "weight")).alias("commonest"),
-        F.bit_or(F.expr(marks)).alias("marks"),
-    )
-    filled = grams.select("slot", "commonest.gram", "commonest.weight", "marks").toArrow()
-    slots = np.zeros((1 << bits, 3), np.uint64)
-    for column, name in enumerate(("gram", "weight", "marks")):
-        slots[filled["slot"].to_numpy(), column] = filled[name].to_numpy().view(np.uint64)
-    return slots
+    n_tokens, starts, owners = len(tokens.values), tokens.offsets[:-1], tokens.owners
+    grams, tallies = places[:, :n_tokens], places[:, n_tokens:]
+    chances = np.full(n_tokens, 1 / vocabulary)
+    for order in range(1, len(places)):
+        discounts = _discounts(counts[tallies[order - 1]])
+        count = counts[:, 0][grams[order]]
+        _, total, *followers = counts.take(_before(grams[order - 1], tokens), axis=0).T
+        freed = sum(discounts[:, k][owners] * n for k, n in enumerate(followers, 1))
+        own = count - discounts[owners, np.minimum(count, 3)]
+        np.divide(own + freed * chances, total, out=chances, where=total > 0)
+        if order == 1:
+            floors = chances[starts]
+
+    gains = np.log10(chances / floors[owners])
+    gains[starts] = 0
+    return {
+        "n_tokens": tokens.lengths - 1,
+        "floor": pa.array(np.log10(floors), mask=counts[grams[0, starts], 1] == 0),
+        "known": np.add.reduceat(gains, starts),
+    }
+
+
+def _discounts(tallies: np.ndarray) -> np.ndarray:
+    """For each tally of counts, what is taken from a count of 0, 1, 2 and more."""
+    k = np.arange(1, 4)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        y = tallies[:, :1] / (tallies[:, :1] + 2 * tallies[:, 1:2])
+        estimates = k - (k + 1) * y * (tallies[:, 1:4] / tallies[:, :3])
+    usable = ((estimates > 0) & (estimates < k)).all(axis=1, keepdims=True)
+    return np.insert(np.where(usable, estimates, FALLBACK_DISCOUNTS), 0, 0, axis=1)

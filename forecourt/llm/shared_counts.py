@@ -47,7 +47,7 @@ def questions(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) ->
             "block": np.full(len(firsts), block),
             "shard": owners[firsts],
             "keys": Ragged(keys, bounds).to_binary(),
-            "counts": _pack(counts, bounds),
+            "counts": pack_counts(counts, bounds),
         }
     )
 
@@ -81,7 +81,7 @@ def answer(
 
 def totals_of(answers: pa.Table) -> np.ndarray:
     """The totals in one block's answers, in the order of its keys."""
-    return _unpack(answers.sort_by("shard")["totals"])
+    return unpack_counts(answers.sort_by("shard")["totals"])
 
 
 def _add_up(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, Ragged]:
@@ -89,7 +89,7 @@ def _add_up(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, Ragged]:
     keys, offsets = Ragged.from_binary(asked["keys"], np.uint64)
     different, places = numbered(keys)
     sums = np.zeros(len(different), np.int64)
-    np.add.at(sums, places, _unpack(asked["counts"]))
+    np.add.at(sums, places, unpack_counts(asked["counts"]))
     return different, sums, Ragged(places, offsets)
 
 
@@ -98,7 +98,7 @@ def _answers(asked: pa.Table, places: Ragged, totals: np.ndarray, n_counted: int
         {
             "block": asked["block"],
             "shard": asked["shard"],
-            "totals": _pack(totals[places.values], places.offsets),
+            "totals": pack_counts(totals[places.values], places.offsets),
             "n_counted": n_counted * (np.arange(asked.num_rows) == 0),
         }
     )
@@ -114,7 +114,7 @@ def _hand_down(asked: pa.Table, of_team: pa.Table) -> pa.Table:
     return _answers(asked, _add_up(asked)[2], totals_of(of_team), n_counted)
 
 
-def _pack(counts: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def pack_counts(counts: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Rows of counts with seven bits per byte, lowest first; the eighth marks a count's end."""
     large = np.flatnonzero(counts > 127)
     leading = (np.frexp(counts[large])[1] - 1) // 7
@@ -125,7 +125,7 @@ def _pack(counts: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return Ragged(packed, offsets + np.searchsorted(owners, offsets)).to_binary()
 
 
-def _unpack(rows: pa.ChunkedArray) -> np.ndarray:
+def unpack_counts(rows: pa.ChunkedArray) -> np.ndarray:
     packed = Ragged.from_binary(rows).values
     ends = np.flatnonzero(packed > 127)
     counts, widths = (packed[ends] & 127).astype(np.int64), np.diff(ends, prepend=-1)

@@ -65,12 +65,12 @@ def cached(rows: DataFrame) -> Iterator[None]:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def workspace(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Bound the disk that a job of several steps needs.
 
     Within the block, each step's shuffle files are freed as soon as the step has ended, and the
     tables of :func:`materialize` last only until the block ends. The function that it yields
-    stores a result that has to outlast them.
+    stores a result that has to outlast them, and takes the same Parquet options.
     """
     outer = _workspace.get()
     with staging_folder(shared_folder(spark), "forecourt") as folder:
@@ -78,7 +78,7 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         entered = _workspace.set(folder)
         try:
             with session_settings(spark, _workspace_settings(spark)):
-                yield lambda rows: _store(rows, outer, {})
+                yield lambda rows, **options: _store(rows, outer, options)
         finally:
             _workspace.reset(entered)
     folder.file_system.cancelDeleteOnExit(folder.hadoop_path)

@@ -2,10 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from forecourt.llm import kneser_ney
+from forecourt.llm import count_table, kneser_ney
 from forecourt.llm.kneser_ney import ModelShape
 from forecourt.llm.quality_classifier import Calibration, classify_by_perplexity
+from forecourt.storage.scratch import shared_folder
 from tests.llm.brute_force import KneserNeyModel
 from tests.llm.texts import ODD_TEXTS, prose, with_clashing
 from tests.support import frame, rows_of
@@ -98,3 +100,34 @@ def test_a_model_that_is_joined_in_passes_follows_the_definition(spark, monkeypa
 
     plain = KneserNeyModel(training, 3, 1000)
     assert found == [(n, pytest.approx(plain.log_perplexity(t), rel=1e-9)) for n, _, t in rows]
+
+
+def test_many_shards_and_teams_follow_the_definition(spark, monkeypatch):
+    monkeypatch.setattr(count_table, "KEYS_PER_TASK", 2000)
+    training = [prose(seed % 10, 300) for seed in range(12)]
+    trusted = frame(spark, "language long, text string", [(1, text) for text in training])
+    model = kneser_ney.train(trusted, ModelShape(3, 1000, 8))
+    rows = [(n, 1, text) for n, text in enumerate([*training, prose(50, 2000), "", "one"])]
+    texts = frame(spark, "doc_id long, language long, text string", rows)
+    found = rows_of(kneser_ney.log_perplexities(texts, model), "doc_id", "log_perplexity")
+
+    plain = KneserNeyModel(training, 3, 1000)
+    assert model.shards > 1
+    assert found == [(n, pytest.approx(plain.log_perplexity(t), rel=1e-9)) for n, _, t in rows]
+
+
+def test_training_keeps_few_bytes_per_word_on_disk(spark, monkeypatch):
+    folder, sizes, write = shared_folder(spark), [], DataFrameWriter.parquet
+
+    def stored_bytes():
+        return folder.file_system.getContentSummary(folder.hadoop_path).getLength()
+
+    def measure(writer, *arguments):
+        write(writer, *arguments)
+        sizes.append(stored_bytes())
+
+    before = stored_bytes()
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure)
+    trusted = [(1, prose(seed, 1000)) for seed in range(100)]
+    kneser_ney.train(frame(spark, "language long, text string", trusted).coalesce(2))
+    assert (max(sizes) - before) / 100_000 < 20
