@@ -7,10 +7,11 @@ from pyspark.sql import DataFrameWriter
 from forecourt.llm import count_table, kneser_ney
 from forecourt.llm.kneser_ney import ModelShape
 from forecourt.llm.quality_classifier import Calibration, classify_by_perplexity
-from forecourt.storage.scratch import shared_folder
+from forecourt.session import session_settings
+from forecourt.storage.scratch import materialize, shared_folder
 from tests.llm.brute_force import KneserNeyModel
 from tests.llm.texts import ODD_TEXTS, prose, with_clashing
-from tests.support import frame, rows_of
+from tests.support import NO_BROADCASTS, frame, rows_of, shuffled_rows
 
 DOCUMENTS = "doc_id long, text string, lang string"
 
@@ -131,3 +132,23 @@ def test_training_keeps_few_bytes_per_word_on_disk(spark, monkeypatch):
     trusted = [(1, prose(seed, 1000)) for seed in range(100)]
     kneser_ney.train(frame(spark, "language long, text string", trusted).coalesce(2))
     assert (max(sizes) - before) / 100_000 < 20
+
+
+def test_shuffled_rows_grow_no_faster_than_the_texts_when_the_digest_is_full(spark, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def rows_shuffled(n_texts):
+        rows, sizes = [(n, 1, prose(n, 300)) for n in range(n_texts)], []
+        texts = frame(spark, "doc_id long, language long, text string", rows).coalesce(2)
+        model = kneser_ney.train(texts.where("doc_id % 5 = 0"), ModelShape(digest_bits=8))
+
+        def measure(writer, *arguments):
+            sizes.extend(shuffled_rows(writer._df))
+            write(writer, *arguments)
+
+        with monkeypatch.context() as patched, session_settings(spark, NO_BROADCASTS):
+            patched.setattr(DataFrameWriter, "parquet", measure)
+            materialize(kneser_ney.log_perplexities(texts, model))
+        return max(sizes)
+
+    assert rows_shuffled(50) <= 5 * rows_shuffled(10)
