@@ -1,7 +1,8 @@
 """A table with five counts for each 64-bit key, which blocks of text add to and look up.
 
-Ranges of keys form shards. A block sends each of its keys once, however frequent it is, in one row
-of packed arrays per shard. Answers come in the order of the question, so they need no keys.
+The table has levels, each with keys of its own, and ranges of keys form shards. A block sends each
+of its keys once, however frequent it is, in one row of packed arrays per level and shard. Answers
+come in the order of the question, so they need no keys.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,11 +11,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.batches import Ragged, compress, decompress, find, numbered
+from forecourt.llm.batches import Ragged, compress, decompress, numbered, reuse_freed_memory
 from forecourt.llm.corpus import dealt_in_turn, per_worker
+from forecourt.llm.hashing import HashIndex
 from forecourt.llm.shared_counts import pack_counts, unpack_counts
 
 WIDTH = 5
@@ -22,11 +24,12 @@ WIDTH = 5
 KEYS_PER_TASK = 1 << 20
 
 # Most counts are 0. A byte per key ``marks`` the others, and only those are in ``counts``.
-QUESTIONS = "block long, shard int, keys binary"
+QUESTIONS = "block long, level int, shard int, keys binary"
 COUNTS = f"{QUESTIONS}, marks binary, counts binary"
-_ANSWERS = "block long, shard int, marks binary, counts binary"
+_ANSWERS = "block long, level int, shard int, marks binary, counts binary"
 _BITS = (1 << np.arange(WIDTH)).astype(np.uint8)
 _MARKED = np.arange(1 << WIDTH)[:, None] & _BITS > 0
+_N_MARKED = bytes(marks.bit_count() for marks in range(256))
 
 
 class Entries(NamedTuple):
@@ -36,37 +39,68 @@ class Entries(NamedTuple):
     counts: np.ndarray
 
 
+class Digest(NamedTuple):
+    """A level's commonest keys, and a row of ``counts`` for each."""
+
+    keys: HashIndex
+    counts: np.ndarray
+
+
 def tasks_for(keys: int) -> int:
     return keys // KEYS_PER_TASK + 1
 
 
-def questions(block: int, keys: np.ndarray, shards: int) -> pa.Table:
+def questions(block: int, level: int, keys: np.ndarray, shards: int) -> pa.Table:
     """A block's rows that ask for its sorted, different ``keys``."""
-    owners = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
-    firsts = np.flatnonzero(np.diff(owners, prepend=-1))
-    rows = Ragged(keys, np.append(firsts, len(keys))).to_binary()
-    return pa.table({"block": np.full(len(firsts), block), "shard": owners[firsts], "keys": rows})
-
-
-def additions(block: int, entries: Entries, shards: int) -> pa.Table:
+    lowest = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
+    bounds = np.append(np.searchsorted(keys, lowest), len(keys))
+    asked = np.flatnonzero(np.diff(bounds)).astype(np.int32)
+    return pa.table(
+        {
+            "block": np.full(len(asked), block),
+            "level": np.full_like(asked, level),
+            "shard": asked,
+            "keys": Ragged(keys, np.unique(bounds)).to_binary(),
+        }
+    )
+
+
+def additions(block: int, level: int, entries: Entries, shards: int) -> pa.Table:
     """A block's rows that add its own ``entries`` to the table."""
-    return _with_counts(questions(block, entries.keys, shards), entries.counts)
+    rows = questions(block, level, entries.keys, shards)
+    offsets = Ragged.from_binary(rows["keys"], np.uint64).offsets
+    return pa.table(_address(rows) | {"keys": rows["keys"]} | _packed(entries.counts, offsets))
 
 
 def add_up(added: DataFrame, shards: int) -> DataFrame:
-    """The table, as rows without a ``block``, and a receipt for each of the :func:`additions`.
+    """One level, as rows without a ``block``, and a receipt for each of its :func:`additions`.
 
     Of the blocks that sent a key, exactly one finds the sum of its first count in its receipt.
     """
     return dealt_in_turn(added, "shard", F.col("shard"), shards).applyInArrow(_add_up_shard, COUNTS)
 
 
+def slot_of_shard(spark: SparkSession, shards: int, buckets: int) -> Column:
+    """Another number for each ``shard``, which Spark's hash spreads evenly over the buckets.
+
+    Hashing the shards' own numbers would leave some buckets empty and put several in others.
+    """
+    in_bucket = Window.partitionBy(F.pmod(F.hash("id"), F.lit(buckets))).orderBy("id")
+    numbers = spark.range(16 * shards).withColumn("turn", F.row_number().over(in_bucket))
+    slots = [row.id for row in numbers.orderBy("turn", "id").take(shards)]
+    return F.get(F.lit(np.array(slots, np.int64)), "shard")
+
+
 def look_up(asked: DataFrame, table: DataFrame, shards: int, keys: int) -> DataFrame:
-    """An answer to each of the :func:`questions`, which together have up to that many ``keys``.
+    """An answer to each of the :func:`questions`, which have up to that many ``keys`` per level.
 
-    Where these far outnumber the table's, teams of blocks each get a copy of a shard.
+    Both sides have their shard's ``slot``, and a table that is bucketed by it is not moved. Only
+    where the questions have more keys than the table do teams of blocks each get a copy of a shard.
     """
     teams = tasks_for(keys // shards)
+    if teams == 1:
+        together = asked.groupBy("slot").cogroup(table.groupBy("slot"))
+        return together.applyInArrow(_answer_shard, _ANSWERS)
 
     def by_copy(rows: DataFrame) -> GroupedData:
         copies = rows.withColumn("copy", F.col("team").cast("long") * shards + F.col("shard"))
@@ -77,92 +111,126 @@ def look_up(asked: DataFrame, table: DataFrame, shards: int, keys: int) -> DataF
     return by_copy(asked).cogroup(by_copy(table)).applyInArrow(_answer_shard, _ANSWERS)
 
 
-def counts_of(answers: pa.Table) -> np.ndarray:
-    """The counts in one block's answers or receipts, in the order of its keys; 0 if unknown."""
-    return _counts(answers.sort_by("shard")) if answers.num_rows else np.zeros((0, WIDTH), np.int64)
+def counts_of(answers: pa.Table, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of one block's keys have a count in its answers or receipts, and a row for each."""
+    rows = _of_level(answers, level).sort_by("shard")
+    marks = Ragged.from_binary(rows["marks"]).values
+    known = np.flatnonzero(marks != 0)
+    return known, _unpacked(marks.take(known), rows["counts"])
 
 
-def commonest(table: DataFrame, per_row: int) -> Callable[[], Entries]:
-    """A function for tasks that gives the entries with the highest counts in each of the rows."""
+def commonest(table: DataFrame, levels: int, per_row: int) -> Callable[[], list[Digest]]:
+    """A function for tasks that gives, by level, the keys with the highest counts in each row."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in (entries for batch in batches for entries in _stored_entries(batch)):
-            best = np.sort(np.argsort(-counts.max(axis=1))[:per_row])
-            yield pa.record_batch(_stored_row(Entries(keys[best], counts[best])))
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            keys, counts = _stored_entries(row)
+            highest = np.maximum.reduce(list(counts.T))
+            best = np.sort(np.argsort(-highest, kind="stable")[:per_row])
+            level = {"level": pa.array([row["level"]], pa.int32())}
+            yield pa.record_batch(level | _stored_row(Entries(keys[best], counts[best])))
 
     spark = table.sparkSession
-    rows = table.where(F.lit(per_row > 0)).select("keys", "marks", "counts")
+    rows = table.where(F.lit(per_row > 0)).select("level", "keys", "marks", "counts")
     picked = spark.sparkContext.broadcast(rows.mapInArrow(pick, rows.schema).toArrow())
 
-    def merge() -> Entries:
+    def merge(level: int) -> Digest:
         nothing = Entries(np.zeros(0, np.uint64), np.zeros((0, WIDTH), np.int64))
-        keys, counts = map(np.concatenate, zip(nothing, *_stored_entries(picked.value)))
+        parts = map(_stored_entries, _of_level(picked.value, level).to_pylist())
+        keys, counts = map(np.concatenate, zip(nothing, *parts))
         order = np.argsort(keys, kind="stable")
-        return Entries(keys[order], counts.take(order, axis=0))
+        narrow = counts.astype(np.min_scalar_type(-1 - counts.max(initial=0)))
+        return Digest(HashIndex(keys[order]), narrow.take(order, axis=0))
 
-    return per_worker(spark, merge)
+    return per_worker(spark, lambda: [merge(level) for level in range(levels)])
 
 
 def _add_up_shard(added: pa.Table) -> pa.Table:
-    keys, places = numbered(Ragged.from_binary(added["keys"], np.uint64).values)
-    counts, sums = _counts(added), np.zeros((len(keys), WIDTH), np.int64)
+    reuse_freed_memory()
+    sent = Ragged.from_binary(added["keys"], np.uint64)
+    keys, places = numbered(sent.values)
+    counts = _unpacked(Ragged.from_binary(added["marks"]).values, added["counts"])
+    sums = np.zeros((len(keys), WIDTH), np.int64)
     for column in range(WIDTH):
         np.add.at(sums[:, column], places, counts[:, column])
     chosen = np.empty(len(keys), np.int64)
     chosen[places] = np.arange(len(places))
-    counts[:] = 0
+    counts = np.zeros((len(places), 1), np.int64)
     counts[chosen, 0] = sums[:, 0]
-    receipts = _with_counts(added, counts).drop_columns("keys")
-    shard = {"block": pa.nulls(1, pa.int64()), "shard": added["shard"][:1]}
+    receipts = pa.table(_address(added) | _packed(counts, sent.offsets))
+    shard = _address(added[:1]) | {"block": pa.nulls(1, pa.int64())}
     stored = pa.table(shard | _stored_row(Entries(keys, sums)))
     return pa.concat_tables([stored, receipts], promote_options="default")
 
 
 def _answer_shard(asked: pa.Table, stored: pa.Table) -> pa.Table:
     if not asked.num_rows:
-        return stored.select(["block", "shard", "marks", "counts"])[:0]
-    wanted, places = numbered(Ragged.from_binary(asked["keys"], np.uint64).values)
-    found = np.zeros((len(wanted), WIDTH), np.int64)
-    for keys, counts in _stored_entries(stored):
-        at = find(wanted, keys)
-        hits = np.flatnonzero(at >= 0)
-        found[at[hits]] = counts.take(hits, axis=0)
-    return _with_counts(asked, found.take(places, axis=0)).drop_columns("keys")
+        return stored.select(["block", "level", "shard", "marks", "counts"])[:0]
+    reuse_freed_memory()
+    rows = {row["level"]: row for row in stored.to_pylist()}
+    levels = asked["level"].unique().to_pylist()
+    return pa.concat_tables(_answers(_of_level(asked, level), rows.get(level)) for level in levels)
 
 
-def _with_counts(rows: pa.Table, counts: np.ndarray) -> pa.Table:
-    """The rows with these ``counts`` for their keys."""
-    marks, packed = _packed(counts, Ragged.from_binary(rows["keys"], np.uint64).offsets)
-    named = {name: rows[name] for name in ("block", "shard", "keys")}
-    return pa.table(named | {"marks": marks, "counts": packed})
+def _answers(asked: pa.Table, stored: dict | None) -> pa.Table:
+    """Answer from a level's row, if it has one in this shard. Counts are copied still packed."""
+    wanted, offsets = Ragged.from_binary(asked["keys"], np.uint64)
+    marks = np.zeros(len(wanted), np.uint8)
+    counts = Ragged(marks[:0], np.zeros_like(offsets))
+    if stored:
+        at = HashIndex(_stored_keys(stored)).find(wanted)
+        known = Ragged(at, offsets).where(at >= 0)
+        stored_marks, stored_counts = _stored_counts(stored)
+        marks = np.append(stored_marks, np.uint8(0)).take(at)
+        counts = stored_counts.take(known.values).joined(known.offsets)
+    found = {"marks": Ragged(marks, offsets).to_binary(), "counts": counts.to_binary()}
+    return pa.table(_address(asked) | found)
 
 
-def _counts(rows: pa.Table) -> np.ndarray:
-    is_marked = _MARKED.take(Ragged.from_binary(rows["marks"]).values, axis=0)
-    counts = np.zeros(is_marked.size, np.int64)
-    counts[np.flatnonzero(is_marked)] = unpack_counts(rows["counts"])
-    return counts.reshape(-1, WIDTH)
+def _address(rows: pa.Table) -> dict[str, pa.ChunkedArray]:
+    return {name: rows[name] for name in ("block", "level", "shard")}
 
 
-def _packed(counts: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    is_marked = counts != 0
-    marked = Ragged(counts.reshape(-1), offsets * WIDTH).where(is_marked)
-    return Ragged(is_marked.view(np.uint8) @ _BITS, offsets).to_binary(), pack_counts(*marked)
+def _of_level(rows: pa.Table, level: int) -> pa.Table:
+    return rows.filter(rows["level"].to_numpy() == level)
+
+
+def _packed(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """The columns of rows that start at these keys. Counts left out at a key's end are 0."""
+    is_marked, width = counts != 0, counts.shape[1]
+    marked = Ragged(counts.reshape(-1), offsets * width).where(is_marked)
+    marks = Ragged(is_marked.view(np.uint8) @ _BITS[:width], offsets)
+    return {"marks": marks.to_binary(), "counts": pack_counts(*marked)}
+
+
+def _unpacked(marks: np.ndarray, packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    is_marked = _MARKED.take(marks, axis=0)
+    counts = np.zeros(is_marked.size, np.int64)
+    counts[np.flatnonzero(is_marked)] = unpack_counts(packed)
+    return counts.reshape(-1, WIDTH)
 
 
 def _stored_row(entries: Entries) -> dict[str, list[bytes]]:
     """Entries as one compressed row. Gaps between sorted keys take fewer bytes than the keys."""
     gaps = np.diff(entries.keys, prepend=np.uint64(0))
-    marks, counts = _packed(entries.counts, np.array([0, len(gaps)]))
-    return {
-        "keys": [compress(gaps.view("<u4").reshape(-1, 2).T)],
-        "marks": [zstandard.compress(marks[0].as_py(), 1)],
-        "counts": [zstandard.compress(counts[0].as_py(), 1)],
-    }
-
-
-def _stored_entries(rows: pa.Table | pa.RecordBatch) -> Iterator[Entries]:
-    for keys, *frames in zip(rows["keys"], rows["marks"], rows["counts"]):
-        gaps = np.stack(decompress(keys.as_py()).reshape(2, -1), axis=1).view("<u8")
-        packed = [pa.array([zstandard.decompress(frame.as_py())]) for frame in frames]
-        yield Entries(np.cumsum(gaps), _counts(pa.table(packed, ["marks", "counts"])))
+    packed = _packed(entries.counts, np.array([0, len(gaps)]))
+    frames = {name: [zstandard.compress(rows[0].as_py(), 1)] for name, rows in packed.items()}
+    return {"keys": [compress(gaps.view("<u4").reshape(-1, 2).T)]} | frames
+
+
+def _stored_keys(row: dict) -> np.ndarray:
+    return np.cumsum(np.stack(decompress(row["keys"]).reshape(2, -1), axis=1).view("<u8"))
+
+
+def _stored_counts(row: dict) -> tuple[np.ndarray, Ragged]:
+    """Each key's marks, and the bytes of its packed counts."""
+    marks = zstandard.decompress(row["marks"])
+    packed = np.frombuffer(zstandard.decompress(row["counts"]), np.uint8)
+    single_counts = Ragged(packed, np.flatnonzero(np.append(True, packed > 127)))
+    per_key = np.frombuffer(b"\0" + marks.translate(_N_MARKED), np.uint8)
+    return np.frombuffer(marks, np.uint8), single_counts.joined(np.cumsum(per_key, dtype=np.int64))
+
+
+def _stored_entries(row: dict) -> Entries:
+    marks, counts = (zstandard.decompress(row[name]) for name in ("marks", "counts"))
+    return Entries(_stored_keys(row), _unpacked(np.frombuffer(marks, np.uint8), pa.array([counts])))

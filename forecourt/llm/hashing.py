@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from forecourt.llm.batches import Ragged, ranges
+from forecourt.llm.batches import Ragged, find, ranges
 
 _SPACE = ord(" ")
 
@@ -20,6 +20,36 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+class HashIndex:
+    """Finds hashes among sorted, different ones, in whatever order they are asked for.
+
+    Hashes are spread evenly, so their leading bits lead almost straight to their place. Only those
+    in a crowded slot need a binary search.
+    """
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self._hashes = hashes
+        span = int(hashes[-1] - hashes[0]) if len(hashes) else 0
+        self._shift = max(span.bit_length() - len(hashes).bit_length() - 1, 0)
+        self._lasts = np.zeros((span >> self._shift) + 1, np.int32)
+        np.maximum.at(self._lasts, self._slots(hashes), np.arange(len(hashes), dtype=np.int32))
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The index of each wanted hash, or -1 where it is missing."""
+        if not len(self._hashes):
+            return np.full(len(wanted), -1)
+        at = self._lasts.take(self._slots(wanted), mode="clip").astype(np.int64)
+        at -= self._hashes[at] > wanted
+        nearest = self._hashes[at]
+        at = (at + 1) * (nearest == wanted) - 1
+        crowded = np.flatnonzero(nearest > wanted)
+        at[crowded] = find(self._hashes, wanted[crowded])
+        return at
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes - self._hashes[:1]) >> np.uint64(self._shift)).view(np.int64)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
     mixed = values ^ (values >> np.uint64(30))

@@ -6,12 +6,13 @@ of 2 and of more. Below the highest order, a count is the number of different wo
 language and order there is also a tally of the n-grams with a count of 1 to 4 and of more.
 
 Texts go in blocks. A block fetches the counts of its own different n-grams and works out its texts'
-probabilities from them, so no machine ever holds the model.
+probabilities from them, so no machine ever holds the model. Sorting is the costly part, so a block
+that is to be scored labels its n-grams once, when it is made, and all later steps go by the labels.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm import count_table
-from forecourt.llm.batches import Ragged, compress, decompress, find, numbered, slices
+from forecourt.llm.batches import compress, decompress, numbered, reuse_freed_memory, slices
 from forecourt.llm.corpus import LARGE_ROWS, dealt_in_turn
-from forecourt.llm.count_table import WIDTH, Entries
+from forecourt.llm.count_table import WIDTH, Digest, Entries
 from forecourt.llm.hashing import BEGIN, END, extend, word_hashes
-from forecourt.storage.scratch import materialize, workspace
+from forecourt.storage.scratch import materialize, step_folder, store_in_buckets, workspace
 
 # The discounts for counts of 1, 2 and more, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -36,21 +37,27 @@ GRAMS_PER_PASS = 3_000_000
 _MOST_PASSES = 12
 _USUAL_WORD_BYTES = 6
 
+# Shards share buckets beyond this many. A task takes a bucket's shards one by one.
+_MOST_BUCKETS = 1 << 15
+# Starting a task costs as much as scoring a small block, so a task takes several.
+_TOKENS_PER_TASK = 2 << 20
 _BLOCK_BYTES = 4 << 20
 _BLOCK_BITS = 32
 _BLOCKS = (
     "block long, doc_ids array<long>, languages array<long>, lengths array<long>, n_tokens long, "
-    "vocabulary binary, labels binary"
+    "vocabulary binary, labels array<binary>, common array<binary>"
 )
 _SCORES = "doc_id long, language long, n_tokens long, floor double, known double"
 
+_Digests = Callable[[], list[Digest]]
+
 
 @dataclass(frozen=True)
 class ModelShape:
     """Models of n-grams up to ``order`` that finally back off to ``open_vocabulary`` equally likely
     words. That number is fixed so that an unknown word is costly however short the training text.
 
-    Each scoring task gets a digest of up to ``2 ** digest_bits`` common n-grams, of 48 bytes each.
+    A scoring task gets a digest of up to ``2 ** digest_bits`` common n-grams, about 48 bytes each.
     A larger digest leaves fewer to fetch; no size changes a result.
     """
 
@@ -60,29 +67,39 @@ class ModelShape:
 
 
 class Model(NamedTuple):
-    """``counts`` is a :mod:`count_table` with a row for each order and each of the ``shards``."""
+    """``counts`` is a :mod:`count_table` with a level for each order, in so many ``shards``.
+
+    It is stored in buckets by each shard's ``slot``.
+    """
 
     shape: ModelShape
     counts: DataFrame
     shards: int
+    slot: Column
 
 
 def train(texts: DataFrame, shape: ModelShape = ModelShape()) -> Model:
     """Estimate the models from rows of a non-null ``text`` and a 64-bit ``language`` code.
 
     Orders are counted from the highest down. Of the blocks that have an n-gram, one is told its
-    count, and adds it to the two shorter n-grams that it starts and ends with.
+    count, and adds it to the two shorter n-grams that it starts and ends with. All blocks are on
+    disk at once and are shuffled for every order, so they keep only the labels of their words.
     """
-    with workspace(texts.sparkSession) as keep:
-        blocks = _Blocks.of(texts.withColumn("doc_id", F.lit(None).cast("long")))
-        shards = count_table.tasks_for(blocks.n_tokens * shape.order)
+    folder = step_folder(texts.sparkSession)
+    with workspace(texts.sparkSession):
+        blocks = _Blocks.of(texts.withColumn("doc_id", F.lit(None).cast("long")), order=1)
+        shards = count_table.tasks_for(blocks.n_tokens)
         parts, receipts = [], None
         for order in range(shape.order, -1, -1):
             summed = count_table.add_up(_additions(blocks, order, receipts, shards), shards)
-            level = keep(summed, **LARGE_ROWS)
+            level = materialize(summed, **LARGE_ROWS)
             parts.append(level.where("block IS NULL"))
             receipts = level.where("block IS NOT NULL").drop("keys")
-        return Model(shape, reduce(DataFrame.union, parts), shards)
+        buckets = min(shards, _MOST_BUCKETS)
+        slot = count_table.slot_of_shard(texts.sparkSession, shards, buckets)
+        rows = reduce(DataFrame.union, parts).withColumn("slot", slot)
+        counts = store_in_buckets(rows, folder, "slot", buckets, **LARGE_ROWS)
+        return Model(shape, counts, shards, slot)
 
 
 def log_perplexities(texts: DataFrame, model: Model) -> DataFrame:
@@ -93,12 +110,14 @@ def log_perplexities(texts: DataFrame, model: Model) -> DataFrame:
     """
     shape = model.shape
     per_row = (1 << shape.digest_bits) // (model.shards * (shape.order + 1))
-    digest = count_table.commonest(model.counts, per_row)
-    passes, shares = _passes(texts, shape.order), []
+    digests = count_table.commonest(model.counts, shape.order + 1, per_row)
+    tokens = int(texts.agg(F.sum(F.octet_length("text") / _USUAL_WORD_BYTES + 1)).first()[0] or 0)
+    passes, shares = min(tokens * shape.order // GRAMS_PER_PASS + 1, _MOST_PASSES), []
     for share in range(passes):
         with workspace(texts.sparkSession) as keep:
-            blocks = _Blocks.of(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == share))
-            shares.append(keep(_scores(blocks, model, digest)))
+            part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == share)
+            blocks = _Blocks.of(part.coalesce(_tasks(part, tokens // passes)), shape.order, digests)
+            shares.append(keep(_scores(blocks, model, digests)))
 
     n_tokens = F.sum("n_tokens")
     documents = reduce(DataFrame.union, shares).groupBy("doc_id")
@@ -110,48 +129,103 @@ def log_perplexities(texts: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def _passes(texts: DataFrame, order: int) -> int:
-    tokens = texts.agg(F.sum(F.octet_length("text") / _USUAL_WORD_BYTES + 1)).first()[0]
-    return min(int(tokens or 0) * order // GRAMS_PER_PASS + 1, _MOST_PASSES)
+def _tasks(rows: DataFrame, n_tokens: int) -> int:
+    return max(n_tokens // _TOKENS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+
+
+class _Block:
+    """Texts as tokens: each has a ``BEGIN``, its words and an ``END``.
+
+    An order has a key for the n-gram that ends at each token, and then for each text the key of its
+    language's tally of the next order. The key of the n-gram of order 0 is the language.
+    """
+
+    def __init__(self, row: pa.Table | pa.RecordBatch) -> None:
+        reuse_freed_memory()
+        self.row = row
+        self.number = row["block"][0].as_py()
+        self.languages = row["languages"][0].values.to_numpy().view(np.uint64)
+        self.lengths = row["lengths"][0].values.to_numpy()
+        self.n_tokens = row["n_tokens"][0].as_py()
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    @property
+    def owners(self) -> np.ndarray:
+        """The text of each token."""
+        return np.repeat(np.arange(len(self.lengths)), self.lengths)
+
+    @property
+    def words(self) -> np.ndarray:
+        """The key of each token on its own."""
+        vocabulary = np.frombuffer(self.row["vocabulary"][0].as_buffer(), np.uint64)
+        return vocabulary[self.labels(1)[: self.n_tokens]]
+
+    def keys(self, order: int) -> list[np.ndarray]:
+        """The keys of each order up to this one."""
+        return _keys(self.words, self.languages, self.lengths, order)
+
+    def labels(self, order: int) -> np.ndarray:
+        """The place of each of an order's keys among the different ones."""
+        stored = self.row["labels"][0]
+        if order > len(stored):
+            return numbered(self.keys(order)[order])[1].astype(np.int64)
+        if order:
+            return decompress(stored[order - 1].as_py()).astype(np.int64)
+        languages, tallies = numbered(_text_keys(self.languages))[1].astype(np.int64).reshape(2, -1)
+        return np.concatenate((np.repeat(languages, self.lengths), tallies))
+
+    def common(self, order: int) -> np.ndarray:
+        """Two rows: the labels of the keys that an order's digest has, and their places in it."""
+        gaps = decompress(self.row["common"][0][order].as_py())
+        return np.cumsum(gaps.reshape(2, -1), axis=1, dtype=np.int64)
 
 
 class _Blocks(NamedTuple):
-    """Stored ``rows`` of one block each, whose words are ``labels`` into its own ``vocabulary``."""
+    """Stored ``rows`` of one :class:`_Block` each."""
 
     rows: DataFrame
-    n_blocks: int
+    n_tasks: int
     n_tokens: int
     turn: Column
 
     @classmethod
-    def of(cls, texts: DataFrame) -> "_Blocks":
-        encoded = texts.select("doc_id", "language", "text").mapInArrow(_encode, _BLOCKS)
+    def of(cls, texts: DataFrame, order: int, digests: _Digests = list) -> "_Blocks":
+        """Blocks that keep their labels up to this ``order``, and which keys ``digests`` have."""
+        encode = partial(_encode, order=order, digests=digests)
+        encoded = texts.select("doc_id", "language", "text").mapInArrow(encode, _BLOCKS)
         rows = materialize(encoded, **LARGE_ROWS)
         origin, number = F.shiftright("block", _BLOCK_BITS), F.col("block") % 2**_BLOCK_BITS
         sizes = rows.agg(F.count("*"), F.sum("n_tokens"), F.max(origin) + 1).first()
         n_blocks, n_tokens, origins = (size or 0 for size in sizes)
-        return cls(rows, n_blocks, n_tokens, number * origins + origin)
+        return cls(rows, min(n_blocks, _tasks(rows, n_tokens)), n_tokens, number * origins + origin)
 
-    def each(self, step: Callable[[pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
+    def each(self, step: Callable[[_Block], pa.Table], schema: str) -> DataFrame:
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(batch.num_rows):
-                    yield from step(batch.slice(row, 1)).to_batches()
+                    yield from step(_Block(batch.slice(row, 1))).to_batches()
 
         return self.rows.mapInArrow(apply, schema)
 
     def each_with(
-        self, answers: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+        self, answers: DataFrame, step: Callable[[_Block, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
-        blocks = dealt_in_turn(self.rows, "block", self.turn, self.n_blocks)
-        answered = blocks.cogroup(dealt_in_turn(answers, "block", self.turn, self.n_blocks))
-        return answered.applyInArrow(step, schema)
+        blocks = dealt_in_turn(self.rows, "block", self.turn, self.n_tasks)
+        answered = blocks.cogroup(dealt_in_turn(answers, "block", self.turn, self.n_tasks))
+        return answered.applyInArrow(lambda row, received: step(_Block(row), received), schema)
 
 
-def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(
+    batches: Iterator[pa.RecordBatch], order: int, digests: _Digests
+) -> Iterator[pa.RecordBatch]:
+    reuse_freed_memory()
     for number, batch in enumerate(slices(batches, _BLOCK_BYTES)):
         tokens = word_hashes(batch["text"]).prepended(BEGIN).appended(END)
-        vocabulary, labels = numbered(tokens.values)
+        languages = batch["language"].to_numpy().view(np.uint64)
+        words = extend(np.repeat(languages, tokens.lengths), tokens.values)
+        keys = [_text_keys(languages), *_keys(words, languages, tokens.lengths, order)[1:]]
+        different, labels = zip(*map(numbered, keys))
+        common = list(map(_common, different, digests()))
         whole = [0, batch.num_rows]
         yield pa.record_batch(
             {
@@ -159,129 +233,177 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc_ids": pa.ListArray.from_arrays(whole, batch["doc_id"]),
                 "languages": pa.ListArray.from_arrays(whole, batch["language"]),
                 "lengths": [tokens.lengths],
-                "n_tokens": [len(labels)],
-                "vocabulary": [vocabulary.tobytes()],
-                "labels": [compress(labels)],
+                "n_tokens": [len(words)],
+                "vocabulary": [different[1].tobytes()],
+                "labels": [list(map(compress, labels[1:]))],
+                "common": pa.array([common], pa.list_(pa.binary())),
             }
         )
 
 
-def _keys(block: pa.Table | pa.RecordBatch, order: int) -> tuple[Ragged, list[np.ndarray]]:
-    """Each text's ``BEGIN``, words and ``END``, and the keys of each order up to this one.
+def _keys(
+    words: np.ndarray, languages: np.ndarray, lengths: np.ndarray, order: int
+) -> list[np.ndarray]:
+    """A block's keys of each order up to this one, given those of its single ``words``.
 
-    These are the hashes of the n-grams that end at each token, and then for each text the key of
-    its language's tally of the next order. The hash of order 0 is the language. An n-gram that
-    would start earlier repeats ``BEGIN``.
+    An n-gram that would start before its text repeats ``BEGIN``.
     """
-    vocabulary = np.frombuffer(block["vocabulary"][0].as_py(), np.uint64)
-    words = vocabulary[decompress(block["labels"][0].as_py())]
-    tokens = Ragged.from_lengths(words, block["lengths"][0].values.to_numpy())
-    languages = block["languages"][0].values.to_numpy().view(np.uint64)
-    grams = [np.repeat(languages, tokens.lengths)]
-    for _ in range(order):
-        grams.append(extend(_before(grams[-1], tokens), words))
-    tallies = (extend(languages, END + np.uint64(n + 1)) for n in range(order + 1))
-    return tokens, [np.concatenate(keys) for keys in zip(grams, tallies)]
-
-
-def _before(per_token: np.ndarray, tokens: Ragged) -> np.ndarray:
+    starts = np.cumsum(lengths) - lengths
+    grams = [np.repeat(languages, lengths), words]
+    for _ in range(1, order):
+        grams.append(extend(_before(grams[-1], starts), words))
+    return [np.concatenate((grams[n], _tally_keys(languages, n + 1))) for n in range(order + 1)]
+
+
+def _text_keys(languages: np.ndarray) -> np.ndarray:
+    """The keys of order 0, with each text's language once in place of once per token."""
+    return np.concatenate((languages, _tally_keys(languages, 1)))
+
+
+def _tally_keys(languages: np.ndarray, order: int) -> np.ndarray:
+    return extend(languages, END + np.uint64(order))
+
+
+def _common(keys: np.ndarray, digest: Digest) -> bytes:
+    at = digest.keys.find(keys)
+    labels = np.flatnonzero(at >= 0)
+    return compress(np.diff([labels, at[labels]], prepend=0))
+
+
+def _different(keys: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The different keys in order, which their labels give without another sort."""
+    different = np.empty(labels.max() + 1, np.uint64)
+    different[labels] = keys
+    return different
+
+
+def _rare(n_labels: int, common: np.ndarray) -> np.ndarray:
+    """The labels that are not ``common``, in order."""
+    is_rare = np.ones(n_labels, bool)
+    is_rare[common] = False
+    return np.flatnonzero(is_rare)
+
+
+def _before(per_token: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The value of the token before each. A text's first token keeps its own."""
     earlier = np.roll(per_token, 1)
-    earlier[tokens.offsets[:-1]] = per_token[tokens.offsets[:-1]]
+    earlier[starts] = per_token[starts]
     return earlier
 
 
 def _additions(blocks: _Blocks, order: int, receipts: DataFrame | None, shards: int) -> DataFrame:
     """What the blocks add to an order, given their ``receipts`` for the one above, if any."""
 
-    def occurrences(block: pa.RecordBatch) -> pa.Table:
-        return count_table.additions(block["block"][0].as_py(), _occurrences(block, order), shards)
-
-    def adjusted(block: pa.Table, received: pa.Table) -> pa.Table:
-        entries = _adjusted_counts(block, order, count_table.counts_of(received)[:, 0])
-        return count_table.additions(block["block"][0].as_py(), entries, shards)
+    def add(block: _Block, received: pa.Table | None = None) -> pa.Table:
+        labels = block.labels(order)
+        keys = _different(block.keys(order)[order], labels)
+        counts = np.zeros((len(keys), WIDTH), np.int64)
+        if received is None:
+            np.add.at(counts[:, 0], np.delete(labels[: block.n_tokens], block.starts), 1)
+        else:
+            _add_adjusted(counts, block, labels, *_own_grams(block, order + 1, received))
+        return count_table.additions(block.number, order, Entries(keys, counts), shards)
 
     if receipts is None:
-        return blocks.each(occurrences, count_table.COUNTS)
-    return blocks.each_with(receipts, adjusted, count_table.COUNTS)
-
-
-def _occurrences(block: pa.RecordBatch, order: int) -> Entries:
-    tokens, keys = _keys(block, order)
-    different, places = numbered(keys[order])
-    counts = np.zeros((len(different), WIDTH), np.int64)
-    np.add.at(counts[:, 0], places[np.flatnonzero(tokens.values != BEGIN)], 1)
-    return Entries(different, counts)
-
-
-def _adjusted_counts(block: pa.Table, order: int, told: np.ndarray) -> Entries:
-    """What follows for an order from the counts that the block was ``told`` of the one above."""
-    tokens, keys = _keys(block, order + 1)
-    n_tokens = len(tokens.values)
-    ends = np.full(len(told), -1)
-    ends[numbered(keys[order + 1])[1][:n_tokens]] = np.arange(n_tokens)
-    is_own = (told > 0) & (ends >= 0)
-    ends, told = ends[is_own], told[is_own]
-
-    different, places = numbered(keys[order])
-    histories, tallies = places[ends - 1], places[n_tokens + tokens.owners[ends]]
-    counts = np.zeros((len(different), WIDTH), np.int64)
-    np.add.at(counts[:, 0], places[ends], 1)
-    np.add.at(counts[:, 1], histories, told)
-    np.add.at(counts, (histories, np.minimum(told, 3) + 1), 1)
-    np.add.at(counts, (tallies, np.minimum(told, WIDTH) - 1), 1)
-    return Entries(different, counts)
-
-
-def _scores(blocks: _Blocks, model: Model, digest: Callable[[], Entries]) -> DataFrame:
+        return blocks.each(add, count_table.COUNTS)
+    return blocks.each_with(receipts, add, count_table.COUNTS)
+
+
+def _own_grams(block: _Block, order: int, receipts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For each n-gram whose count the block was told, a token that it ends at, and that count."""
+    own, told = count_table.counts_of(receipts, order)
+    labels = block.labels(order)
+    places = np.empty(labels.max() + 1, np.int64)
+    places[labels] = np.arange(len(labels))
+    ends = places[own]
+    is_gram = ends < block.n_tokens
+    return ends[is_gram], told[:, 0][is_gram]
+
+
+def _add_adjusted(
+    counts: np.ndarray, block: _Block, labels: np.ndarray, ends: np.ndarray, told: np.ndarray
+) -> None:
+    """Add what follows for an order from the counts that a block was ``told`` of the one above."""
+    cells, firsts = counts.reshape(-1), labels * WIDTH
+    histories, tallies = firsts[ends - 1], firsts[block.n_tokens + block.owners[ends]]
+    np.add.at(cells, firsts[ends], 1)
+    np.add.at(cells, histories + 1, told)
+    np.add.at(cells, histories + np.minimum(told, 3) + 1, 1)
+    np.add.at(cells, tallies + np.minimum(told, WIDTH) - 1, 1)
+
+
+def _scores(blocks: _Blocks, model: Model, digests: _Digests) -> DataFrame:
     """Each text's log10 probability, as a ``floor`` per token plus what ``known`` n-grams add."""
     shape, shards = model.shape, model.shards
 
-    def ask(block: pa.RecordBatch) -> pa.Table:
-        wanted, _ = numbered(np.concatenate(_keys(block, shape.order)[1]))
-        rare = wanted[find(digest().keys, wanted) < 0]
-        return count_table.questions(block["block"][0].as_py(), rare, shards)
-
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, keys = _keys(block, shape.order)
-        wanted, places = numbered(np.concatenate(keys))
-        at = find(digest().keys, wanted)
-        common, rare = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
-        counts = np.empty((len(wanted), WIDTH), np.int64)
-        counts[common] = digest().counts.take(at[common], axis=0)
-        counts[rare] = count_table.counts_of(answers)
-        scores = _score_texts(tokens, counts, places.reshape(len(keys), -1), shape.open_vocabulary)
-        texts = {"doc_id": block["doc_ids"][0].values, "language": block["languages"][0].values}
-        return pa.table(texts | scores)
-
-    asked = blocks.each(ask, count_table.QUESTIONS)
-    answered = count_table.look_up(asked, model.counts, shards, blocks.n_tokens * shape.order)
-    return blocks.each_with(answered, score, _SCORES)
-
-
-def _score_texts(tokens: Ragged, counts: np.ndarray, places: np.ndarray, vocabulary: int) -> dict:
-    """The texts' scores, given the ``places`` of each order's keys among the ``counts``.
-
+    def ask(block: _Block) -> pa.Table:
+        rows = []
+        for order, keys in enumerate(block.keys(shape.order)):
+            wanted = _different(keys, block.labels(order))
+            rare = wanted[_rare(len(wanted), block.common(order)[0])]
+            rows.append(count_table.questions(block.number, order, rare, shards))
+        return pa.concat_tables(rows)
+
+    def score(block: _Block, answers: pa.Table) -> pa.Table:
+        orders = (_counts(block, order, digest, answers) for order, digest in enumerate(digests()))
+        texts = {name: block.row[f"{name}s"][0].values for name in ("doc_id", "language")}
+        return pa.table(texts | _score_texts(block, orders, shape.open_vocabulary))
+
+    asked = blocks.each(ask, count_table.QUESTIONS).withColumn("slot", model.slot)
+    answered = count_table.look_up(asked, model.counts, shards, blocks.n_tokens)
+    return blocks._replace(rows=blocks.rows.drop("vocabulary")).each_with(answered, score, _SCORES)
+
+
+def _counts(
+    block: _Block, order: int, digest: Digest, answers: pa.Table
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of counts, and the row of each of an order's keys. Unknown keys share one of zeros."""
+    labels, (common, at) = block.labels(order), block.common(order)
+    answered, fetched = count_table.counts_of(answers, order)
+    counts = np.concatenate((np.zeros((1, WIDTH), np.int64), digest.counts.take(at, 0), fetched))
+    rows = np.zeros(labels.max() + 1, np.int32)
+    rows[np.concatenate((common, _rare(len(rows), common)[answered]))] = np.arange(1, len(counts))
+    return counts, rows[labels].astype(np.int64)
+
+
+def _score_texts(
+    block: _Block, orders: Iterator[tuple[np.ndarray, np.ndarray]], vocabulary: int
+) -> dict:
+    """The texts' scores, given the :func:`_counts` of all ``orders`` from 0 up.
+
+    Discounts are applied once for each different n-gram that the model knows, not for each token.
     The floor is that of an unknown word without history, as which ``BEGIN`` counts at order 1.
     """
-    n_tokens, starts, owners = len(tokens.values), tokens.offsets[:-1], tokens.owners
-    grams, tallies = places[:, :n_tokens], places[:, n_tokens:]
+    n_tokens, starts, owners = block.n_tokens, block.starts, block.owners
+
+    def texts_with(rows: np.ndarray, n_rows: int) -> np.ndarray:
+        texts = np.zeros(n_rows, np.int64)
+        texts[rows[:n_tokens]] = owners
+        return texts
+
+    counts, rows = next(orders)
+    texts, has_no_model = texts_with(rows, len(counts)), counts[rows[starts], 1] == 0
     chances = np.full(n_tokens, 1 / vocabulary)
-    for order in range(1, len(places)):
-        discounts = _discounts(counts[tallies[order - 1]])
-        count = counts[:, 0][grams[order]]
-        _, total, *followers = counts.take(_before(grams[order - 1], tokens), axis=0).T
-        freed = sum(discounts[:, k][owners] * n for k, n in enumerate(followers, 1))
-        own = count - discounts[owners, np.minimum(count, 3)]
-        np.divide(own + freed * chances, total, out=chances, where=total > 0)
+    for order, longer in enumerate(orders, 1):
+        discounts = _discounts(counts[rows[n_tokens:]])
+        histories = _before(rows[:n_tokens], starts)
+        _, total, *followers = counts.T
+        # A history that nothing follows leaves the chances as they are.
+        freed = sum(discounts[:, k][texts] * n for k, n in enumerate(followers, 1)) + (total == 0)
+        counts, rows = longer
+        texts, count = texts_with(rows, len(counts)), counts[:, 0]
+        own = count - discounts[texts, np.minimum(count, 3)]
+        chances *= freed[histories]
+        chances += own[rows[:n_tokens]]
+        chances /= np.maximum(total, 1.0)[histories]
         if order == 1:
             floors = chances[starts]
 
-    gains = np.log10(chances / floors[owners])
+    gains = np.log10(chances / np.repeat(floors, block.lengths))
     gains[starts] = 0
     return {
-        "n_tokens": tokens.lengths - 1,
-        "floor": pa.array(np.log10(floors), mask=counts[grams[0, starts], 1] == 0),
+        "n_tokens": block.lengths - 1,
+        "floor": pa.array(np.log10(floors), mask=has_no_model),
         "known": np.add.reduceat(gains, starts),
     }
 

@@ -101,6 +101,33 @@ def materialize_observed(rows: DataFrame, /, **aggregates: Column) -> tuple[Data
     return stored, observation.get
 
 
+def step_folder(spark: SparkSession) -> SharedPath:
+    """A new, empty folder that lasts as long as a table of :func:`materialize` would."""
+    parent = _workspace.get()
+    return _new_folder(parent, "step") if parent else scratch_folder(spark)
+
+
+def store_in_buckets(
+    rows: DataFrame, folder: SharedPath, column: str, buckets: int, /, **parquet_options: str
+) -> DataFrame:
+    """Store ``rows`` in an empty folder so that no later join on ``column`` has to shuffle them.
+
+    Spark knows buckets only of tables in its catalog. The entry is dropped as soon as the table is
+    opened, which leaves its files as they are. The catalog cannot open a folder with wildcards in
+    its path, so that one gets plain Parquet.
+    """
+    spark, name = rows.sparkSession, f"forecourt_{uuid.uuid4().hex}"
+    place, writer = SharedPath(spark, folder.absolute_uri), rows.write.options(**parquet_options)
+    if place.pattern != place.uri:
+        writer.mode("append").parquet(place.uri)
+        return place.read_parquet(rows.schema)
+    writer.bucketBy(buckets, column).saveAsTable(name, "parquet", path=place.uri)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _workspace_settings(spark: SparkSession) -> dict[str, str]:
     """Free a step's shuffle files, and let no stage that reads them outlive the step.
 

@@ -1,10 +1,13 @@
 """Kneser-Ney perplexities against the recursive definition, and the verdicts drawn from them."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from forecourt.llm import count_table, kneser_ney
+from forecourt.llm.batches import find
+from forecourt.llm.hashing import HashIndex
 from forecourt.llm.kneser_ney import ModelShape
 from forecourt.llm.quality_classifier import Calibration, classify_by_perplexity
 from forecourt.session import session_settings
@@ -152,3 +155,89 @@ def test_shuffled_rows_grow_no_faster_than_the_texts_when_the_digest_is_full(spa
         return max(sizes)
 
     assert rows_shuffled(50) <= 5 * rows_shuffled(10)
+
+
+def test_scoring_sorts_each_n_gram_once(spark, monkeypatch):
+    rows = [(n, 1, prose(n, 1000)) for n in range(20)]
+    texts = frame(spark, "doc_id long, language long, text string", rows)
+    model = kneser_ney.train(texts.where("doc_id % 5 = 0"), ModelShape(digest_bits=8))
+    sorted_keys, numbered = spark.sparkContext.accumulator(0), kneser_ney.numbered
+
+    def counted(keys):
+        sorted_keys.add(len(keys))
+        return numbered(keys)
+
+    for module in (kneser_ney, count_table):
+        monkeypatch.setattr(module, "numbered", counted)
+    assert kneser_ney.log_perplexities(texts, model).count() == 20
+    assert sorted_keys.value / 20_000 == pytest.approx(model.shape.order, abs=0.1)
+
+
+def rows_shuffled_to_score(texts, model, monkeypatch):
+    sizes, write = [], DataFrameWriter.parquet
+
+    def measure(writer, *arguments):
+        sizes.extend(shuffled_rows(writer._df))
+        write(writer, *arguments)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", measure)
+        kneser_ney.log_perplexities(texts, model)
+    return sum(sizes)
+
+
+def test_scoring_leaves_the_model_where_it_is_stored(spark, monkeypatch):
+    monkeypatch.setattr(count_table, "KEYS_PER_TASK", 100)
+    training, tables = [prose(seed, 300) for seed in range(10)], spark.catalog.listTables()
+    trusted = frame(spark, "language long, text string", [(1, text) for text in training])
+    model = kneser_ney.train(trusted, ModelShape(digest_bits=2))
+    texts = frame(spark, "doc_id long, language long, text string", [(1, 1, "one")])
+    assert 0 < rows_shuffled_to_score(texts, model, monkeypatch) < model.counts.count()
+    assert spark.catalog.listTables() == tables
+
+
+def test_small_partitions_are_scored_together(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(n, 1, prose(n, 30)) for n in range(10 * cores)]
+    texts = frame(spark, "doc_id long, language long, text string", rows).coalesce(1)
+    model = kneser_ney.train(texts, ModelShape(digest_bits=1))
+    few = rows_shuffled_to_score(texts.repartition(cores), model, monkeypatch)
+    assert rows_shuffled_to_score(texts.repartition(5 * cores), model, monkeypatch) <= few
+
+
+@pytest.mark.parametrize(("spread", "crowded"), [(0, 0), (1, 0), (5000, 0), (0, 500), (50, 500)])
+def test_a_hash_index_finds_what_a_binary_search_finds(spread, crowded):
+    rng = np.random.default_rng(0)
+    apart, close = rng.integers(0, 2**64, spread, "u8"), rng.integers(9, 999, crowded, "u8")
+    hashes = np.unique(np.concatenate((apart, close)))
+    others = np.append(rng.integers(0, 2**64, 999, "u8"), np.array([0, 2**63, 2**64 - 1], "u8"))
+    wanted = rng.permutation(np.concatenate((hashes, hashes, hashes - 1, hashes + 1, others)))
+    assert HashIndex(hashes).find(wanted).tolist() == find(hashes, wanted).tolist()
+
+
+def test_a_model_in_a_folder_with_wildcards_follows_the_definition(spark, tmp_path):
+    training = [prose(seed, 300) for seed in range(3)]
+    rows = [(n, 1, text) for n, text in enumerate(training)]
+    texts = frame(spark, "doc_id long, language long, text string", rows)
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path / "a [b] {c} *")}):
+            scores = kneser_ney.log_perplexities(texts, kneser_ney.train(texts, ModelShape(3, 99)))
+
+    plain = KneserNeyModel(training, 3, 99)
+    expected = [(n, pytest.approx(plain.log_perplexity(t), rel=1e-9)) for n, _, t in rows]
+    assert rows_of(scores, "doc_id", "log_perplexity") == expected
+
+
+def test_a_block_whose_n_grams_are_all_in_the_digest_needs_no_answers():
+    entries = count_table.Entries(np.zeros(0, "u8"), np.zeros((0, count_table.WIDTH), int))
+    nothing = pa.Table.from_batches([], count_table.additions(0, 1, entries, 3).schema)
+    known, counts = count_table.counts_of(nothing, 1)
+    assert (known.shape, counts.shape) == ((0,), entries.counts.shape)
+
+
+@pytest.mark.parametrize(("shards", "buckets"), [(1, 1), (20, 20), (60, 20)])
+def test_shards_fill_their_buckets_evenly(spark, shards, buckets):
+    slot = count_table.slot_of_shard(spark, shards, buckets)
+    slots = spark.range(shards).selectExpr("int(id) AS shard").select(slot.alias("slot")).distinct()
+    loads = slots.selectExpr(f"pmod(hash(slot), {buckets}) AS bucket").groupBy("bucket").count()
+    assert set(rows_of(loads)) == {(bucket, shards // buckets) for bucket in range(buckets)}
